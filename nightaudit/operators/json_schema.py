@@ -1,0 +1,39 @@
+"""Infer the fields of JSON objects as an aggregation, so that neither the objects nor their names are collected."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightaudit.functions.json_text import all_fields, allow_repeated_names, is_json_object, kind_of
+
+
+def infer_fields(rows: DataFrame, column: str, known: Sequence[str] = ()) -> DataFrame:
+    """One row per top-level field of the JSON objects in a text column, other than the ``known`` ones.
+
+    ``present`` counts the objects that have the field and ``filled`` those where it is not null. ``data_type`` is the
+    kind that all its values share; whole and fractional numbers make a double, and any other mixture a string.
+    """
+    allow_repeated_names(rows.sparkSession)
+    text = F.col(column)
+    fields = F.when(is_json_object(text), all_fields(text))
+    if known:
+        # Listing the names is much cheaper than reading the values, and most objects have nothing new.
+        fields = F.when(F.size(F.array_except(F.json_object_keys(text), F.lit(list(known)))) > 0, fields)
+    values = rows.select(F.explode(fields).alias("field_name", "value")).where(~F.col("field_name").isin(*known))
+    by_type = values.groupBy("field_name", F.schema_of_variant("value").alias("variant_type")).count()
+    by_field = (
+        by_type.withColumn("kind", kind_of(F.col("variant_type")))
+        .groupBy("field_name")
+        .agg(
+            F.expr("sort_array(collect_set(kind)) AS kinds"),
+            F.expr("sum(count) AS present"),
+            F.expr("sum(if(kind IS NULL, 0, count)) AS filled"),
+        )
+    )
+    data_type = """
+        CASE WHEN size(kinds) = 1 THEN kinds[0] WHEN kinds = array('bigint', 'double') THEN 'double' ELSE 'string' END
+    """
+    return by_field.selectExpr("field_name", f"{data_type} AS data_type", "present", "filled")
