@@ -1,20 +1,18 @@
 """Strict JSON handling.
 
 Spark's JSON readers are forgiving: they ignore text after the first value, take single quotes, and turn numbers into
-strings. A feed that is audited needs the opposite, so text is first checked to be one object, and its values are then
-read as variants, which remember how each was written.
+strings. A feed that is audited needs the opposite.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The one field name that is reserved: an object that uses it counts as invalid.
+# The one field name that is reserved: an object that uses it may count as invalid.
 SEAL = "#nightaudit end of text#"
 
 # For each kind of JSON value: the Spark type that stores it, and the variant types that count as that kind.
@@ -33,32 +31,40 @@ def allow_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one valid JSON object, with nothing but white space around it.
+def parse_sealed(text: str, types: Mapping[str, str]) -> Column:
+    """Parse a text column's named top-level fields to the given Spark types, for ``unseal`` to open.
 
     The text is parsed as the first element of an array whose second element is a seal: the text's own hash. Only one
     complete object lets the parser arrive at the seal in second place, and no text can bring its own hash along.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{SEAL}":'), seal.cast("string"), F.lit("}]}"))
-    schema = f"pair array<struct<`{SEAL}`: bigint>>, unreadable string"
-    parsed = F.from_json(sealed, schema, {**STRICT, "columnNameOfCorruptRecord": "unreadable"})
-    pair = F.array(F.struct(F.lit(None).alias("seal")), F.struct(seal.alias("seal")))
-    return parsed.eqNullSafe(F.struct(pair, F.lit(None)).cast(f"struct<{schema}>"))
+    sealed = F.expr(f"""concat('{{"pair":[', {text}, ',{{"{SEAL}":', xxhash64({text}), '}}]}}')""")
+    options = {**STRICT, "columnNameOfCorruptRecord": "unreadable"}
+    by_position = {f"field_{at}": data_type for at, data_type in enumerate(types.values())}
+    return F.from_json(sealed, _sealed_type(types), options).cast(_sealed_type(by_position))
 
 
-def field_values(text: Column, names: Sequence[str]) -> Column:
-    """A struct of an object's named top-level fields as variants. Of repeated names the last counts."""
-    return F.from_json(text, StructType([StructField(name, VariantType()) for name in names]), STRICT)
+def unseal(parsed: str, text: str) -> Column:
+    """The fields as a struct of ``field_0``, ``field_1`` and so on. Of repeated names the last counts.
+
+    It is null unless the text is exactly one valid JSON object and the parser could give each field its type.
+    """
+    is_intact = f"{parsed}.unreadable IS NULL AND get({parsed}.pair, 1).`{SEAL}` = xxhash64({text})"
+    return F.expr(f"CASE WHEN {is_intact} THEN get({parsed}.pair, 0) END")
+
+
+def is_json_object(text: str) -> Column:
+    """Whether a text column holds exactly one valid JSON object, with nothing but white space around it."""
+    intact = f"struct(array(struct(NULL AS seal), struct(xxhash64({text}) AS seal)), NULL)"
+    return parse_sealed(text, {}).eqNullSafe(F.expr(f"cast({intact} AS {_sealed_type({})})"))
 
 
-def field_texts(text: Column, names: Sequence[str]) -> Column:
+def field_texts(text: str, names: Sequence[str]) -> Column:
     """A struct of an object's named top-level fields: a string's content, or any other value's compact JSON."""
-    return F.from_json(text, StructType([StructField(name, StringType()) for name in names]), STRICT)
+    return F.from_json(text, _struct_type(dict.fromkeys(names, "string")), STRICT)
 
 
-def all_fields(text: Column) -> Column:
-    """A map from each top-level name of an object to its value as a variant."""
+def all_fields(text: str) -> Column:
+    """A map from each top-level name of an object to its value as a variant, which remembers how it was written."""
     return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
 
 
@@ -73,7 +79,7 @@ def kind_of(variant_type: Column) -> Column:
 
 
 def value_of_kind(variant: str, kind: str) -> Column:
-    """A variant column's value if it is of that kind, else null. Nothing is coerced, but any number is a double."""
+    """A variant's value if it is of that kind, else null. Nothing is coerced, but any number is a double."""
     spark_type, test = KINDS[kind]
     return F.expr(f"CASE WHEN schema_of_variant({variant}) {test} THEN try_cast({variant} AS {spark_type}) END")
 
@@ -81,3 +87,11 @@ def value_of_kind(variant: str, kind: str) -> Column:
 def json_record(*columns: Column | str) -> Column:
     """The columns as a JSON object on one line, with nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _sealed_type(types: Mapping[str, str]) -> str:
+    return f"struct<pair: array<{_struct_type({**types, SEAL: 'bigint'})}>, unreadable: string>"
+
+
+def _struct_type(types: Mapping[str, str]) -> str:
+    return "struct<" + ", ".join(f"`{name.replace('`', '``')}`: {data_type}" for name, data_type in types.items()) + ">"

@@ -66,7 +66,9 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     This is the lazy form, for plans that store nothing. Stored tables check and count every row as they are written.
     """
     for rule in with_action(rules, Action.FAIL):
-        rows = rows.where(F.assert_true(~rule.violated, f"A row violates the rule {rule.name}.").isNull())
+        # Naming the partition pins the check here. Otherwise the optimizer may copy it to the other side of a join.
+        message = F.format_string("A row in partition %d violates the rule %s.", F.spark_partition_id(), F.lit(rule.name))
+        rows = rows.where(F.assert_true(~rule.violated, message).isNull())
     for rule in with_action(rules, Action.DROP):
         rows = rows.where(rule.condition)
     return rows

@@ -3,19 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import parse_date
-from nightaudit.functions.json_text import (
-    allow_repeated_names,
-    field_texts,
-    field_values,
-    is_json_object,
-    value_of_kind,
-)
+from nightaudit.functions.json_text import field_texts
+from nightaudit.operators.json_fields import Field, with_typed_fields
 from nightaudit.operators.layout import use_all_cores
 from nightaudit.sources.warehouse import TableSpec
 
@@ -30,32 +25,6 @@ BRONZE = TableSpec(
 )
 BRONZE_PROBLEMS = TableSpec("bronze_problems", "The raw text of files and fields that bronze could not type.")
 
-
-@dataclass(frozen=True)
-class Field:
-    """A top-level field of the payload and the column that holds it.
-
-    ``kind`` is a kind of JSON value, or ``date`` for a string that spells a date, or ``text`` for any value at all.
-    """
-
-    name: str
-    kind: str
-    stored_as: str | None = None
-
-    @property
-    def column(self) -> str:
-        """The column's name, which is the field's unless that cannot be a column."""
-        return self.stored_as or self.name
-
-    def typed(self, variant: str) -> Column:
-        """The value of a variant column if it fits this field, else null."""
-        if self.kind == "date":
-            return parse_date(value_of_kind(variant, "string"))
-        if self.kind == "text":
-            return F.col(variant).cast("string")
-        return value_of_kind(variant, self.kind)
-
-
 PAYLOAD_FIELDS = (
     Field("hotel_id", "string"),
     Field("metric_date", "date"),
@@ -81,15 +50,14 @@ def bronze_rows(files: DataFrame, added: Sequence[Field] = (), rescue_all: bool
 
     ``_rescued_body`` keeps the text of each file that typing lost something of, or with ``rescue_all`` of every file.
     """
-    fields = (*PAYLOAD_FIELDS, *added)
-    lossy = " OR ".join([str(rescue_all), "is_corrupt", *map(_misfit, range(len(fields)))])
-    return _parse(files, fields).selectExpr(
+    typed = with_typed_fields(use_all_cores(files, "file_path"), "body", (*PAYLOAD_FIELDS, *added))
+    return typed.selectExpr(
         "file_path AS _file_path",
         "landed_at",
         f"'{SOURCE_NAME}' AS _source",
         "is_corrupt",
-        *(f"typed_{at} AS `{field.column}`" for at, field in enumerate(fields)),
-        f"CASE WHEN {lossy} THEN body END AS _rescued_body",
+        "fields.*",
+        f"CASE WHEN {rescue_all} OR is_corrupt OR has_misfit THEN body END AS _rescued_body",
     )
 
 
@@ -99,30 +67,22 @@ def typing_problems(bronze: DataFrame) -> DataFrame:
     Only the rescued bodies are parsed again.
     """
     rescued = bronze.where("_rescued_body IS NOT NULL").selectExpr("_file_path AS file_path", "_rescued_body AS body")
-    parsed = _parse(rescued, PAYLOAD_FIELDS).withColumn("texts", field_texts(F.col("body"), PAYLOAD_COLUMNS))
-    problems = [_problem("is_corrupt", "*", "'corrupt'", "body")]
-    for at, field in enumerate(PAYLOAD_FIELDS):
-        is_bad_date = f"{field.kind == 'date'} AND schema_of_variant(raw_{at}) = 'STRING'"
-        kind = f"if({is_bad_date}, 'bad_date', 'wrong_type')"
-        problems.append(_problem(_misfit(at), field.name, kind, f"texts.{field.name}"))
-    return parsed.select("file_path", F.inline(F.array_compact(F.array(*problems))))
-
-
-def _parse(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add ``is_corrupt`` and, for the nth field, the variant ``raw_n`` and its typed value ``typed_n``."""
-    allow_repeated_names(files.sparkSession)
-    body = F.col("body")
-    checked = use_all_cores(files, "file_path").withColumn("is_corrupt", ~is_json_object(body))
-    values = F.when(~F.col("is_corrupt"), field_values(body, [field.name for field in fields]))
-    # A generator of one row, unlike a projection, is not copied into later filters: each body is parsed once.
-    raw = checked.select("*", F.inline(F.array(values)).alias(*(f"raw_{at}" for at in range(len(fields)))))
-    return raw.withColumns({f"typed_{at}": field.typed(f"raw_{at}") for at, field in enumerate(fields)})
-
-
-def _misfit(at: int) -> str:
-    return f"(raw_{at} IS NOT NULL AND NOT is_variant_null(raw_{at}) AND typed_{at} IS NULL)"
-
-
-def _problem(condition: str, field_name: str, problem: str, raw_value: str) -> Column:
-    found = f"named_struct('field_name', '{field_name}', 'problem', {problem}, 'raw_value', {raw_value})"
-    return F.expr(f"CASE WHEN {condition} THEN {found} END")
+    dates = [field.name for field in PAYLOAD_FIELDS if field.kind == "date"]
+    as_written = [replace(field, kind="string") if field.name in dates else field for field in PAYLOAD_FIELDS]
+    texts = F.when(~F.col("is_corrupt"), field_texts("body", PAYLOAD_COLUMNS))
+    parsed = with_typed_fields(rescued, "body", as_written).withColumn("texts", texts)
+
+    problems = [_problem("*", "corrupt", "body", F.col("is_corrupt"))]
+    problems += [_problem(name, "wrong_type", f"texts.{name}", F.isnull(f"fields.{name}")) for name in PAYLOAD_COLUMNS]
+    problems += [
+        _problem(name, "bad_date", f"fields.{name}", F.isnull(parse_date(F.col(f"fields.{name}")))) for name in dates
+    ]
+    return parsed.select("file_path", F.inline(F.array(*problems))).where("raw_value IS NOT NULL")
+
+
+def _problem(field_name: str, problem: str, value: str, is_unfit: Column) -> Column:
+    return F.struct(
+        F.lit(field_name).alias("field_name"),
+        F.lit(problem).alias("problem"),
+        F.when(is_unfit, F.col(value)).alias("raw_value"),
+    )

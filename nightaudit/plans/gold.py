@@ -76,7 +76,7 @@ def with_kpis(hotel_days: DataFrame) -> DataFrame:
 
 def hotel_day_kpis(payloads: DataFrame, hotels: DataFrame) -> DataFrame:
     """Payloads with their hotel's attributes and KPIs. With one payload a day, no hotel is a hot key in this join."""
-    return with_kpis(payloads.join(hotels.select("hotel_id", *HOTEL_ATTRIBUTES, "rooms"), "hotel_id", "left"))
+    return with_kpis(payloads.join(hotels.selectExpr("hotel_id", *HOTEL_ATTRIBUTES, "rooms"), "hotel_id", "left"))
 
 
 def gold_to_check(payloads: DataFrame, hotels: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -86,9 +86,9 @@ def gold_to_check(payloads: DataFrame, hotels: DataFrame, bookings: DataFrame) -
     column, Spark removes that join and never scans the reservations.
     """
     lineage = [name for name in LINEAGE_COLUMNS if name in payloads.columns]
-    reported = payloads.select(*PAYLOAD_COLUMNS, *lineage)
-    booked = reported.join(bookings.select(*HOTEL_DAY, *BOOKING_TOTALS), list(HOTEL_DAY), "left")
-    return hotel_day_kpis(booked.fillna(0, list(BOOKING_TOTALS)), hotels).select(*GOLD_COLUMNS, *lineage)
+    reported = payloads.selectExpr(*PAYLOAD_COLUMNS, *lineage)
+    booked = reported.join(bookings.selectExpr(*HOTEL_DAY, *BOOKING_TOTALS), list(HOTEL_DAY), "left")
+    return hotel_day_kpis(booked.fillna(0, list(BOOKING_TOTALS)), hotels).selectExpr(*GOLD_COLUMNS, *lineage)
 
 
 def clean_gold(payloads: DataFrame, hotels: DataFrame, bookings: DataFrame) -> DataFrame:

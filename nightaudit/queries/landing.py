@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.functions.dates import Period
 from nightaudit.jobs.exports import archive_payloads, export_payloads
-from nightaudit.operators.json_schema import infer_fields
+from nightaudit.operators.json_fields import infer_fields
 from nightaudit.operators.layout import use_all_cores
 from nightaudit.plans import fanout, landing
 from nightaudit.plans.layers import Layers

@@ -72,7 +72,8 @@ class Warehouse:
         self.spark, self.namespace = spark, namespace
         self.storage = Storage(spark, root)
         self.root = self.storage.root
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)} LOCATION {_literal(self.root)}")
+        # Dropping a namespace deletes its location, so that must not be the folder that holds the tables.
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)} LOCATION {_literal(f'{self.root}/_namespace')}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:

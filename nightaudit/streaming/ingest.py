@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightaudit.operators.json_schema import infer_fields
+from nightaudit.operators.json_fields import Field, infer_fields
 from nightaudit.operators.layout import cached, use_all_cores
-from nightaudit.plans.bronze import PAYLOAD_COLUMNS, Field, bronze_rows, typing_problems
+from nightaudit.plans.bronze import PAYLOAD_COLUMNS, bronze_rows, typing_problems
 from nightaudit.sources.warehouse import Table, Version
 from nightaudit.streaming.runner import process_available, version_to_feed
 
