@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.functions.dates import date_parts, utc_date
+from nightaudit.functions.dates import date_parts, parse_date, utc_date
 from nightaudit.operators.layout import use_all_cores
-from nightaudit.plans.bronze import PAYLOAD_COLUMNS
+from nightaudit.plans.bronze import HOTEL_DAY, PAYLOAD_COLUMNS
 from nightaudit.sources.json_folders import archive_json_objects, read_json_tree, write_json_folders
 
 
@@ -15,13 +15,12 @@ def export_payloads(payloads: DataFrame, root: str) -> DataFrame:
     """Write clean payloads into year, month and day folders, replacing only those days, and read the lines back."""
     folders = date_parts("metric_date")
     write_json_folders(payloads.select(*PAYLOAD_COLUMNS).withColumns(folders), root, list(folders))
-    lines = payloads.sparkSession.read.schema("payload string, year string, month string, day string").text(root)
+    lines = payloads.sparkSession.read.text(root, recursiveFileLookup=True)
     return lines.select(
-        F.get_json_object("payload", "$.hotel_id").alias("hotel_id"),
-        F.expr("make_date(int(year), int(month), int(day)) AS metric_date"),
-        *(F.col(name).alias(f"path_{name}") for name in folders),
-        "payload",
-    )
+        F.json_tuple("value", *HOTEL_DAY).alias(*HOTEL_DAY),
+        *(F.regexp_extract("_metadata.file_path", f".*/{name}=([0-9]+)/", 1).alias(f"path_{name}") for name in folders),
+        F.col("value").alias("payload"),
+    ).withColumn("metric_date", parse_date(F.col("metric_date")))
 
 
 def archive_payloads(files: DataFrame, root: str) -> DataFrame:

@@ -74,8 +74,8 @@ class Medallion:
 
 
 def _row_account(table: Table) -> DataFrame:
-    version = table.current()
-    stored = version.read().select(F.lit(True).alias("kept"), violates_any(table.spec.rules, Action.WARN).alias("warned"))
+    version, is_warned = table.current(), violates_any(table.spec.rules, Action.WARN)
+    stored = version.read().select(F.lit(True).alias("kept"), is_warned.alias("warned"))
     return stored.unionByName(version.quarantine().selectExpr("false AS kept", "false AS warned")).selectExpr(
         "count(*) AS rows_checked",
         "count_if(NOT kept) AS rows_dropped",

@@ -17,7 +17,7 @@ from nightaudit.functions.dates import parse_date
 from nightaudit.operators.dedup import greatest_per_key
 from nightaudit.operators.joins import lookup
 from nightaudit.operators.layout import materialize
-from nightaudit.plans.silver import KNOWN_CHANNELS
+from nightaudit.plans.silver import KNOWN_CHANNELS, lead_days
 
 FEATURES = {
     "lead_weeks": "least(greatest(lead_days, 0) div 7, 26)",
@@ -31,8 +31,8 @@ MAX_LOG_ODDS = 15.0
 
 def score_cancellations(raw_reservations: DataFrame, train_before: date) -> DataFrame:
     """Learn from the stays that check in before a date, and give each later one its ``cancel_probability``."""
-    stays = _with_features(_labelled_stays(raw_reservations))
-    is_past = F.col("check_in") < train_before
+    labelled, is_past = _labelled_stays(raw_reservations), F.col("check_in") < train_before
+    stays = _with_features(labelled, labelled.where(is_past))
     log_odds = F.least(F.greatest(_fit(stays.where(is_past)), F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))
     probability = (1 / (1 + F.exp(-log_odds))).alias("cancel_probability")
     return stays.where(~is_past).select("reservation_id", "cancelled", probability)
@@ -40,20 +40,20 @@ def score_cancellations(raw_reservations: DataFrame, train_before: date) -> Data
 
 def _labelled_stays(raw_reservations: DataFrame) -> DataFrame:
     """One row per reservation that has a status and a check-in date, cancelled ones included."""
-    check_in, booked_on = parse_date(F.col("check_in")), parse_date(F.substring_index("booking_ts", " ", 1))
+    check_in = parse_date(F.col("check_in"))
     stays = greatest_per_key(raw_reservations, ["reservation_id"]).select(
         *("reservation_id", "hotel_id", "channel"),
         check_in.alias("check_in"),
         F.expr("status = 'CANCELLED' AS cancelled"),
-        F.datediff(check_in, booked_on).alias("lead_days"),
+        lead_days(check_in).alias("lead_days"),
         F.ln("adr_eur").alias("log_rate"),
     )
     return materialize(stays.dropna(subset=["check_in", "cancelled"]))
 
 
-def _with_features(stays: DataFrame) -> DataFrame:
-    """A price is dear or cheap relative to its hotel's usual one, which no reservation's outcome enters."""
-    usual = materialize(stays.groupBy("hotel_id").agg(F.round(F.avg("log_rate"), 6).alias("usual_log_rate")))
+def _with_features(stays: DataFrame, past: DataFrame) -> DataFrame:
+    """A price is dear or cheap relative to what its hotel usually charged in the past."""
+    usual = materialize(past.groupBy("hotel_id").agg(F.round(F.avg("log_rate"), 6).alias("usual_log_rate")))
     priced = lookup(stays, usual, "hotel_id", spread_by="reservation_id")
     return priced.withColumns({name: F.expr(f"double({expression})") for name, expression in FEATURES.items()})
 
@@ -64,11 +64,9 @@ def _fit(stays: DataFrame) -> Column:
     prior = stays.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS cancelled", "0.5D AS weight")
     counted = stays.groupBy("cancelled", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
     cells = counted.unionByName(prior, allowMissingColumns=True).fillna(0.0)
-    # The features bound the number of cells. In one sorted partition they are summed in the same order in every run.
-    training = cells.repartition(1).sortWithinPartitions(*cells.columns)
-    labelled = training.select(
-        F.col("cancelled").cast("double").alias("label"), "weight", array_to_vector(F.array(*FEATURES)).alias("features")
-    )
-    model = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3).fit(labelled)
-    terms = (F.col(name) * float(slope) for name, slope in zip(FEATURES, model.coefficients.toArray(), strict=True))
-    return sum(terms, F.lit(model.intercept))
+    features = array_to_vector(F.array(*FEATURES)).alias("features")
+    training = cells.select(F.expr("double(cancelled) AS label"), "weight", features)
+    model = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3).fit(training)
+    # The last digits depend on the order in which rows were summed; without them, equal input gives equal scores.
+    intercept, *slopes = (round(float(value), 6) for value in (model.intercept, *model.coefficients.toArray()))
+    return sum((F.col(name) * slope for name, slope in zip(FEATURES, slopes, strict=True)), F.lit(intercept))

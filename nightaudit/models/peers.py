@@ -98,6 +98,8 @@ def _assign(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list
 
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the centre that is nearest to ``point``."""
-    distances = (" + ".join(f"pow(point[{axis}] - ({x!r}D), 2)" for axis, x in enumerate(row)) for row in centres.tolist())
-    candidates = ", ".join(f"struct({distance} AS distance, {at} AS centre)" for at, distance in enumerate(distances))
-    return F.expr(f"array_min(array({candidates})).centre")
+    candidates = []
+    for at, centre in enumerate(centres.tolist()):
+        distance = " + ".join(f"pow(point[{axis}] - ({position!r}D), 2)" for axis, position in enumerate(centre))
+        candidates.append(f"struct({distance} AS distance, {at} AS centre)")
+    return F.expr(f"array_min(array({', '.join(candidates)})).centre")

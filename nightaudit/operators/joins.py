@@ -17,18 +17,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Attach a dimension that has one row per key to facts among which a key may be hot.
+def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, spread_by: str) -> DataFrame:
+    """Left-join a dimension that has one row per key to facts among which a key may be hot.
 
     A dimension that passes the size check is broadcast, and the facts are not shuffled. Otherwise each key's facts are
     split ``SALTS`` ways by a hash of ``spread_by``, which a retried task repeats exactly. Both sides then reach the
     join straight from a shuffle, which lets adaptive execution split what is still too large.
     """
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
+        return facts.join(F.broadcast(dimension), list(keys), "left")
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def on_days_of(rows: DataFrame, others: DataFrame, day: str) -> DataFrame:

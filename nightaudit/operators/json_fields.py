@@ -48,8 +48,8 @@ class Field:
 def with_typed_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add the struct ``fields``, in which a field that is missing or does not fit its kind is null.
 
-    ``is_corrupt`` tells that the text is not one JSON object, and ``has_misfit`` that some value did not fit. Nearly all
-    texts are parsed once, straight to their types. Only where that fails or leaves doubt are they read as variants.
+    ``is_corrupt`` tells that the text is not one JSON object, and ``has_misfit`` that some value did not fit. Texts
+    are parsed once, straight to their types. Only where that fails or leaves doubt are they read again, as variants.
     """
     allow_repeated_names(rows.sparkSession)
     careful = {field.name: "string" if field.kind in FROM_TEXT else "variant" for field in fields}

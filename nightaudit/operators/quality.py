@@ -67,7 +67,7 @@ def enforce(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     for rule in with_action(rules, Action.FAIL):
         # Naming the partition pins the check here. Otherwise the optimizer may copy it to the other side of a join.
-        message = F.format_string("A row in partition %d violates the rule %s.", F.spark_partition_id(), F.lit(rule.name))
+        message = F.format_string("Partition %d violates the rule %s.", F.spark_partition_id(), F.lit(rule.name))
         rows = rows.where(F.assert_true(~rule.violated, message).isNull())
     for rule in with_action(rules, Action.DROP):
         rows = rows.where(rule.condition)

@@ -19,7 +19,7 @@ from nightaudit.operators.joins import lookup
 from nightaudit.operators.stacking import stacked
 from nightaudit.plans.bronze import HOTEL_DAY
 from nightaudit.plans.gold import BOOKING_TOTALS
-from nightaudit.plans.silver import KNOWN_CHANNELS, clean_reservations
+from nightaudit.plans.silver import KNOWN_CHANNELS, clean_reservations, lead_days
 from nightaudit.sources.warehouse import TableSpec
 
 BOOKING_SKETCHES = TableSpec("booking_sketches", "A mergeable sketch of each hotel's distinct reservation ids.")
@@ -80,6 +80,28 @@ def channel_mix(reservations: DataFrame, hotels: DataFrame) -> DataFrame:
     return mix.withColumn("revenue_share_pct", percent(F.col("booked_revenue_eur"), all_channels))
 
 
+def booking_pace(reservations: DataFrame, hotels: DataFrame, days_ahead: Sequence[int]) -> DataFrame:
+    """Per segment and check-in month, what was on the books so many days before arrival, and its share of the revenue.
+
+    Reservations whose booking day is unknown count in the month's revenue but at none of the earlier points.
+    """
+    check_in = F.col("check_in")
+    reached = F.array_max(F.array(*(F.when(F.col("lead_days") >= days, days) for days in days_ahead))).alias("reached")
+    per_hotel = (
+        reservations.withColumn("lead_days", lead_days(check_in))
+        .groupBy("hotel_id", month_start(check_in).alias("month_start"), reached)
+        .agg(F.expr("count(*) AS stays"), F.expr("sum(total_revenue_eur) AS revenue"))
+    )
+    with_segment = per_hotel.join(hotels.select("hotel_id", "market_segment"), "hotel_id", "left")
+    points = with_segment.withColumn("days_ahead", F.explode(F.lit(list(days_ahead)).cast("array<bigint>")))
+    revenue = F.expr("sum(if(reached >= days_ahead, revenue, 0))")
+    return points.groupBy("market_segment", "month_start", "days_ahead").agg(
+        F.expr("sum(if(reached >= days_ahead, stays, 0)) AS reservations_count"),
+        revenue.alias("booked_revenue_eur"),
+        percent(revenue, F.sum("revenue")).alias("pct_of_final_revenue"),
+    )
+
+
 def reconcile_revenue(gold: DataFrame, bookings: DataFrame) -> DataFrame:
     """Reported beside booked revenue per hotel and month, and the bookings on days that gold has no row for."""
     reported = gold.selectExpr(*HOTEL_DAY, "daily_revenue_eur", "true AS in_gold")

@@ -13,10 +13,17 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import Period
 from nightaudit.functions.numbers import percent, ratio, settled, zero_fill
+from nightaudit.operators.joins import lookup
+from nightaudit.operators.layout import materialize
 from nightaudit.operators.metrics import MetricView
 from nightaudit.operators.sequences import top_rows_per_group
 
 LEADERBOARD_MEASURES = ("total_revenue_eur", "portfolio_revpar_eur")
+WEIGHTED_MEASURES = {
+    "weighted_adr_eur": "try_divide(sum(adr_eur * rooms_occupied), sum(nvl2(adr_eur, rooms_occupied, NULL)))",
+    "weighted_nps_score": "try_divide(sum(nps_score * nps_responses), sum(nvl2(nps_score, nps_responses, NULL)))",
+    "total_walkins": "sum(walkins)",
+}
 
 
 def headline(view: MetricView) -> DataFrame:
@@ -79,6 +86,30 @@ def gop_by_country(view: MetricView) -> DataFrame:
     return view.measure("total_gop_proxy_eur", by=["country"])
 
 
+def weighted_kpis(view: MetricView, by: Sequence[str]) -> DataFrame:
+    """Rate per room sold and guest score per response beside their plain means, and the walk-ins."""
+    return view.with_measures(**WEIGHTED_MEASURES).measure("avg_adr_eur", "avg_nps_score", *WEIGHTED_MEASURES, by=by)
+
+
+def revpar_index(view: MetricView) -> DataFrame:
+    """Each hotel's monthly RevPAR as a percentage of that of the other hotels in its destination.
+
+    The others' figures are the destination's totals less the hotel's own, so hotels are never paired with each other.
+    """
+    market, sums = ("destination", "month_start"), ("total_revenue_eur", "total_rooms_available")
+    monthly = view.where("destination IS NOT NULL").with_dimensions(month_start="trunc(metric_date, 'month')")
+    hotels = materialize(monthly.measure(*sums, "portfolio_revpar_eur", by=["hotel_id", *market]))
+    totals = hotels.groupBy(*market).agg(*(F.sum(name).alias(f"market_{name}") for name in sums))
+    others = ratio(*(F.col(f"market_{name}") - F.col(name) for name in sums))
+    return lookup(hotels, totals, *market, spread_by="hotel_id").select(
+        "hotel_id",
+        *market,
+        F.col("portfolio_revpar_eur").alias("revpar_eur"),
+        others.alias("others_revpar_eur"),
+        percent(F.col("portfolio_revpar_eur"), others).alias("revpar_index"),
+    )
+
+
 def morning_board(gold: DataFrame, hotels: DataFrame, as_of: date, weeks: int = 4) -> DataFrame:
     """Every active hotel's figures of yesterday beside its mean revenue on that weekday in the weeks before.
 

@@ -74,6 +74,11 @@ def with_stay_dates(reservations: DataFrame) -> DataFrame:
     return reservations.withColumns({name: parse_date(F.col(name)) for name in ("check_in", "check_out")})
 
 
+def lead_days(check_in: Column) -> Column:
+    """The days from a reservation's booking to its check-in; null if ``booking_ts`` does not start with a date."""
+    return F.datediff(check_in, parse_date(F.substring_index("booking_ts", " ", 1)))
+
+
 def reservations_to_check(reservations: DataFrame) -> DataFrame:
     """One row per reservation. Cancelled rows go first, so an id that is both cancelled and confirmed survives."""
     return with_stay_dates(greatest_per_key(exclude_cancelled(reservations), ["reservation_id"]))

@@ -14,10 +14,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def named_queries() -> dict[str, Query]:
     """The public functions of this package's modules, by name."""
-    modules = (importlib.import_module(f"{__name__}.{it.name}") for it in pkgutil.iter_modules(__path__) if not it.ispkg)
+    topics = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if not found.ispkg]
     return {
         name: function
-        for module in modules
+        for module in map(importlib.import_module, topics)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.operators.access import AccessPolicy
@@ -15,7 +17,7 @@ REGIONAL_COPY = TableSpec("masked_reservations", "The reservations that a region
 
 
 def reservations_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean reservations with statuses spelled as codes, no spelling of cancelled left, and their hotel's attributes."""
+    """Clean reservations with statuses spelled as codes, no spelling of cancelled left, and hotel attributes."""
     layers = Layers(spark, data_dir)
     return bookings.normalised_reservations(layers.inputs.read("reservations"), layers.hotels)
 
@@ -44,6 +46,12 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.channel_mix(layers.reservations, layers.hotels)
 
 
+def booking_pace(spark: SparkSession, data_dir: str, days_ahead: Sequence[int] = (0, 7, 14, 30, 60, 90)) -> DataFrame:
+    """How early each market segment's months fill up: the bookings in hand at fixed days before arrival."""
+    layers = Layers(spark, data_dir)
+    return bookings.booking_pace(layers.reservations, layers.hotels, days_ahead)
+
+
 def approx_distinct_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each hotel's raw reservations, and estimate distinct ones per hotel, country and overall."""
     layers = Layers(spark, data_dir)

@@ -29,7 +29,10 @@ def top_hotels_this_week(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 
 def compare_segments(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, segments: Sequence[str] = ("All-Inclusive", "Family Resort")
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    segments: Sequence[str] = ("All-Inclusive", "Family Resort"),
 ) -> DataFrame:
     """The occupancy of some market segments in the last complete quarter."""
     return questions.compare_segments(Layers(spark, data_dir).kpis, as_of, segments)
@@ -50,6 +53,16 @@ def gop_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.gop_by_country(Layers(spark, data_dir).kpis)
 
 
+def weighted_segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment's rate weighted by rooms sold and guest score weighted by responses, and its walk-ins."""
+    return questions.weighted_kpis(Layers(spark, data_dir).kpis, by=["market_segment"])
+
+
+def destination_revpar_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a hotel's weak month was its own or its market's: its RevPAR against its neighbours'."""
+    return questions.revpar_index(Layers(spark, data_dir).kpis)
+
+
 def morning_board(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How every active hotel did yesterday against its usual revenue on that weekday."""
     layers = Layers(spark, data_dir)

@@ -1,6 +1,7 @@
 WITH mix AS (
     SELECT date_trunc('month', check_in)::DATE AS month_start, market_segment,
-           if(channel IN ('DIRECT', 'BOOKING', 'EXPEDIA', 'HOTELBEDS', 'TUI', 'TRAVEL_AGENT'), channel, 'OTHER') AS channel,
+           if(channel IN ('DIRECT', 'BOOKING', 'EXPEDIA', 'HOTELBEDS', 'TUI', 'TRAVEL_AGENT'), channel, 'OTHER')
+               AS channel,
            count(*) AS reservations_count, sum(total_revenue_eur) AS booked_revenue_eur,
            avg(adr_eur) AS avg_booking_adr_eur
     FROM silver_reservations

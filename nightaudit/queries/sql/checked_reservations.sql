@@ -7,9 +7,9 @@ WITH greatest AS (
     ) = 1
 )
 SELECT * REPLACE (
-    CASE WHEN regexp_full_match(check_in, '\d{4}-\d\d-\d\d') AND check_in >= '0001' THEN try_cast(check_in AS DATE) END
-        AS check_in,
-    CASE WHEN regexp_full_match(check_out, '\d{4}-\d\d-\d\d') AND check_out >= '0001' THEN try_cast(check_out AS DATE) END
-        AS check_out
+    CASE WHEN regexp_full_match(check_in, '\d{4}-\d\d-\d\d') AND check_in >= '0001'
+        THEN try_cast(check_in AS DATE) END AS check_in,
+    CASE WHEN regexp_full_match(check_out, '\d{4}-\d\d-\d\d') AND check_out >= '0001'
+        THEN try_cast(check_out AS DATE) END AS check_out
 )
 FROM greatest

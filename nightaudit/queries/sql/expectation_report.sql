@@ -1,4 +1,4 @@
 SELECT table_name, rule_name, rule_action,
-       count(*) FILTER (outcome) AS passed, count(*) FILTER (outcome IS NOT TRUE) AS failed
+       count(*) FILTER (outcome) AS passed, count(*) FILTER (is_row AND outcome IS NOT TRUE) AS failed
 FROM rule_outcomes
 GROUP BY ALL

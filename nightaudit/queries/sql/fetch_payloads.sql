@@ -2,7 +2,9 @@ WITH answers AS (
     SELECT *, row_number() OVER (PARTITION BY endpoint_url, request_date ORDER BY response_id) AS attempts
     FROM endpoint_responses
 ), calls AS (
-    SELECT hotel_id, request_date, endpoint_url, unnest(range(1, 4)) AS attempts FROM fanout_requests WHERE error IS NULL
+    SELECT hotel_id, request_date, endpoint_url, unnest(range(1, 4)) AS attempts
+    FROM fanout_requests
+    WHERE error IS NULL
 )
 SELECT hotel_id, request_date, attempts, http_status,
        coalesce(http_status = 200 AND answers.body IS NOT NULL, false) AS delivered,

@@ -9,7 +9,8 @@ WITH yesterday AS (
     GROUP BY ALL
 )
 SELECT hotel_id, hotel_name, market_segment, yesterday.hotel_id IS NOT NULL AS reported, daily_revenue_eur,
-       occupancy_pct, revpar_eur, usual_revenue_eur, 100 * daily_revenue_eur / nullif(usual_revenue_eur, 0) AS pct_of_usual
+       occupancy_pct, revpar_eur, usual_revenue_eur,
+       100 * daily_revenue_eur / nullif(usual_revenue_eur, 0) AS pct_of_usual
 FROM silver_hotels
 LEFT JOIN yesterday USING (hotel_id)
 LEFT JOIN usual USING (hotel_id)

@@ -19,7 +19,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording each expression's Python call site makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream runs in a copy of the session. These two let the copies reuse the code that has been compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets larger methods, and typing a payload with many fields would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -3,10 +3,10 @@
 Overwriting a Parquet folder in place loses the table if the job fails. So every rebuild goes to a new version folder,
 every write to a new batch folder in it, and the catalog is pointed at the result when it is complete::
 
-    <root>/<table>/v000002/_published            readers use the highest version that has this marker
-                          /_checkpoint/          progress of the stream that feeds this version, if any
-                          /batch-000001/rows/    Parquet; rows that a rule dropped lie apart from the kept ones
-                          /batch-000001/batch.json   schema, quality counts and the folders that are live
+    <root>/<table>/v<n>/_published             readers use the highest version that has this marker
+                       /_checkpoint/           progress of the stream that feeds this version, if any
+                       /batch-<n>/rows/        Parquet; rows that a rule dropped lie apart from the kept ones
+                       /batch-<n>/batch.json   schema, quality counts and the folders that are live
 
 A batch is staged under another name and appears with one rename, which is what makes replaying it harmless. A table
 has one writer at a time. Nothing is ever deleted, so a reader keeps the version that it started with.
@@ -35,7 +35,8 @@ from nightaudit.operators.quality import (
     violation_counters,
     with_action,
 )
-from nightaudit.session import scratch_folder
+from nightaudit.session import shared_folder
+from nightaudit.sources import catalog
 from nightaudit.sources.storage import Storage
 
 logger = logging.getLogger(__name__)
@@ -73,12 +74,13 @@ class Warehouse:
         self.storage = Storage(spark, root)
         self.root = self.storage.root
         # Dropping a namespace deletes its location, so that must not be the folder that holds the tables.
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)} LOCATION {_literal(f'{self.root}/_namespace')}")
+        catalog.create_namespace(spark, namespace, f"{self.root}/_namespace")
 
     @classmethod
     def scratch(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder, by default with a namespace of its own."""
-        return cls(spark, scratch_folder(spark, "warehouse"), namespace or f"nightaudit_{uuid.uuid4().hex[:12]}")
+        """A namespace's warehouse in the cluster's shared folder; without a namespace, a new and empty one."""
+        namespace = namespace or f"nightaudit_{uuid.uuid4().hex}"
+        return cls(spark, f"{shared_folder(spark)}/nightaudit/{namespace}", namespace)
 
     def table(self, spec: TableSpec) -> Table:
         """The table of that specification, which need not exist yet."""
@@ -91,7 +93,7 @@ class Table:
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.spec, self.spark, self.storage = spec, warehouse.spark, warehouse.storage
         self.folder = f"{warehouse.root}/{spec.name}"
-        self.catalog_name = f"{_quoted(warehouse.namespace)}.{_quoted(spec.name)}"
+        self.catalog_name = catalog.quoted(warehouse.namespace, spec.name)
 
     def exists(self) -> bool:
         """Whether a version has been published."""
@@ -129,7 +131,7 @@ class Table:
 
 
 class Version:
-    """One build of a table: numbered batches. Each is stored wholly or not at all, and storing it again does nothing."""
+    """One build of a table: numbered batches, each stored wholly or not at all, and never twice."""
 
     def __init__(self, table: Table, number: int) -> None:
         self.table, self.number = table, number
@@ -198,8 +200,9 @@ class Version:
         if not self.storage.exists(marker):
             self.storage.write_text(marker, "")
         folders = self._latest()[KEPT] or [self._no_rows()]
-        location = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-        _register(self.spark, self.table.catalog_name, self.spec, self.schema(), f"{self.folder}/{location}")
+        location = f"{self.folder}/{folders[0]}" if len(folders) == 1 else f"{self.folder}/{{{','.join(folders)}}}"
+        description, properties = self.spec.description, self.spec.properties
+        catalog.register_table(self.spark, self.table.catalog_name, self.schema(), location, description, properties)
 
     def _write(self, rows: DataFrame, batch: int, replaced_periods: set[str]) -> None:
         staging = self._staging()
@@ -282,23 +285,5 @@ def _write_checked(rows: DataFrame, spec: TableSpec, folder: str) -> tuple[int,
     return counts["checked"], dict(zip(spec.rules, counts["violations"], strict=True))
 
 
-def _register(spark: SparkSession, name: str, spec: TableSpec, schema: StructType, location: str) -> None:
-    """Point an external table of the catalog at the files. Dropping such a table leaves its files alone."""
-    properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in spec.properties.items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet LOCATION {_literal(location)} "
-        f"COMMENT {_literal(spec.description)} {f'TBLPROPERTIES ({properties})' if properties else ''}"
-    )
-
-
 def _batch_name(batch: int) -> str:
-    return f"batch-{batch:06d}"
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"batch-{batch:09d}"

@@ -37,7 +37,8 @@ def maintain_corrected_gold(
 
     def store(batch_files: DataFrame, batch: int) -> None:
         with cached(_newest(keyed_payloads(bronze_rows(batch_files)))) as payloads:
-            version.merge(gold_to_check(payloads, hotels, on_days_of(bookings, payloads, "metric_date")), batch, _newest)
+            updates = gold_to_check(payloads, hotels, on_days_of(bookings, payloads, "metric_date"))
+            version.merge(updates, batch, _newest)
 
     process_available(files, version, store)
     return version.read()

@@ -193,7 +193,8 @@ class _OddRows:
         hotel_id, day = self.one(*self.IDS), self.one(*self.DAYS)
         regular = f"hotel_id={hotel_id}/year={day[:4]}/month={day[5:7]}/day={day[8:]}"
         folder = self.mostly(regular, "uploads", "hotel_id=/year=2024/month=01/day=01", regular[:-2] + "32")
-        return {"file_path": f"{folder}/m-{number}.json", "landed_at": self.instant(day), "body": self.body(hotel_id, day)}
+        path = f"{folder}/m-{number}.json"
+        return {"file_path": path, "landed_at": self.instant(day), "body": self.body(hotel_id, day)}
 
     def response(self, response_id: int) -> Record:
         day = self.one(*self.DAYS[5:])

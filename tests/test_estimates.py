@@ -49,7 +49,8 @@ def test_rate_percentiles_are_within_half_a_percent_of_their_rank(spark, data_di
         assert (size, estimates) == (len(values), sorted(estimates))
         for quantile, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates, strict=True):
             assert estimate in values
-            assert bisect_left(values, estimate) + 1 - slack <= quantile * size <= bisect_right(values, estimate) + slack
+            first_place, last_place = bisect_left(values, estimate) + 1, bisect_right(values, estimate)
+            assert first_place - slack <= quantile * size <= last_place + slack
 
 
 def test_clustered_files_hold_disjoint_ranges_of_even_size(spark, data_dir):
@@ -57,7 +58,8 @@ def test_clustered_files_hold_disjoint_ranges_of_even_size(spark, data_dir):
         return hotel_id is not None, hotel_id or "", check_in
 
     pairs = sorted(pair(row["hotel_id"], row["check_in"]) for row in exact("silver_reservations", data_dir))
-    files = [(row[0], pair(*row[1:3]), pair(*row[3:5]), row[5]) for row in tuples(cluster_reservations(spark, data_dir))]
+    described = tuples(cluster_reservations(spark, data_dir))
+    files = [(number, pair(*ends[:2]), pair(*ends[2:]), size) for number, *ends, size in described]
     assert [number for number, *_ in files] == list(range(1, len(files) + 1))
     assert len(files) >= 16
     assert sum(size for *_, size in files) == len(pairs)

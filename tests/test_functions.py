@@ -70,8 +70,8 @@ def test_revpar_takes_halves_away_from_zero(spark):
 
 
 def test_profit_proxy_uses_the_exact_segment(spark):
-    expected = {"Beachfront Luxury": 62.0, "All-Inclusive": 58.0, "Family Resort": 52.0, "Urban": 46.0, "Wellness": 55.0}
-    expected |= {"urban": 50.0, None: 50.0}
+    expected = {"Beachfront Luxury": 62.0, "All-Inclusive": 58.0, "Family Resort": 52.0, "Urban": 46.0}
+    expected |= {"Wellness": 55.0, "urban": 50.0, None: 50.0}
     assert evaluated(spark, "string", expected, kpis.gop_proxy(F.lit(100.0), F.col("x"))) == expected
 
 

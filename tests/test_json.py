@@ -70,8 +70,9 @@ def test_bronze_types_and_rescues_as_python_would(spark, texts):
     for row in bronze.toArrow().to_pylist():
         text = row["_file_path"]
         document = parsed_by_python(text)
-        expected = {field.name: typed_by_python((document or {}).get(field.name), field.kind) for field in PAYLOAD_FIELDS}
-        is_lossy = document is None or any(expected[name] is None and document.get(name) is not None for name in expected)
+        values = document or {}
+        expected = {field.name: typed_by_python(values.get(field.name), field.kind) for field in PAYLOAD_FIELDS}
+        is_lossy = document is None or any(expected[name] is None and values.get(name) is not None for name in expected)
         assert {name: row[name] for name in PAYLOAD_COLUMNS} == expected, text
         assert (row["is_corrupt"], row["_rescued_body"]) == (document is None, text if is_lossy else None), text
 

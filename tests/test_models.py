@@ -88,7 +88,8 @@ def test_the_forecast_beats_the_mean(spark, medium_dir):
     days = as_pandas(models.occupancy_forecast(spark, medium_dir))
     assert set(days.groupby("hotel_id").size()) == {14}
     assert days.forecast_pct.between(0, 100).all()
-    assert (days.forecast_pct - days.actual_pct).abs().mean() <= 0.7 * (days.baseline_pct - days.actual_pct).abs().mean()
+    errors = days[["forecast_pct", "baseline_pct"]].sub(days.actual_pct, axis=0).abs().mean()
+    assert errors.forecast_pct <= 0.7 * errors.baseline_pct
 
 
 def test_the_forecast_ignores_its_horizon_and_copes_with_scant_history(spark):
@@ -96,7 +97,8 @@ def test_the_forecast_ignores_its_horizon_and_copes_with_scant_history(spark):
     future = [("one day", MAY, 100.0), ("not yet open", MAY, 100.0)]
     gold = frame(spark, "hotel_id string, metric_date date, occupancy_pct double", *history, *future)
     forecast = forecast_occupancy(gold, Period(MAY, MAY + timedelta(6)))
-    assert tuples(forecast, "hotel_id", "forecast_pct") == [("long ago", 70.0)] * 7 + [("one day", pytest.approx(40))] * 7
+    expected = [("long ago", 70.0)] * 7 + [("one day", pytest.approx(40))] * 7
+    assert tuples(forecast, "hotel_id", "forecast_pct") == expected
 
 
 def test_cancellation_scores_rank_and_are_calibrated(spark, medium_dir):

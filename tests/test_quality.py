@@ -22,7 +22,8 @@ def rows(spark):
 
 
 def test_null_outcomes_are_violations_and_every_rule_sees_every_row(rows):
-    assert tuples(rule_report(rows, RULES)) == [("named", "drop", 4, 1), ("positive", "drop", 3, 2), ("small", "warn", 2, 3)]
+    expected = [("named", "drop", 4, 1), ("positive", "drop", 3, 2), ("small", "warn", 2, 3)]
+    assert tuples(rule_report(rows, RULES)) == expected
 
 
 def test_kept_and_dropped_rows_make_up_the_input(rows):

@@ -88,13 +88,15 @@ def test_a_file_cannot_be_written_outside_its_tree(spark, tmp_path):
 
 def test_a_second_fanout_replaces_only_the_days_it_delivers(spark, tmp_path):
     def fan_out(*responses):
-        return fetch_into_folders(requests, RecordedService(frame(spark, "endpoint_responses", *responses)), root)
+        summary = fetch_into_folders(requests, RecordedService(frame(spark, "endpoint_responses", *responses)), root)
+        assert tuples(summary.errors) == [("H-404", "u", "unknown_hotel")]
+        return summary.files_written, summary.hotel_folders
 
     root = str(tmp_path)
     control = frame(spark, "control_endpoints", ("H-1", "u", None, None, True), ("H-404", "u", None, None, True))
     requests = plan_requests(control, frame(spark, "hotels", hotel("H-1")), Period(MARCH_5, MARCH_6))
-    assert fan_out((1, "u", MARCH_5, 200, "old"), (2, "u", MARCH_6, 200, "old")) == (2, 1, 1)
-    assert fan_out((1, "u", MARCH_5, 404, "gone"), (2, "u", MARCH_6, 200, "new")) == (1, 1, 1)
+    assert fan_out((1, "u", MARCH_5, 200, "old"), (2, "u", MARCH_6, 200, "old")) == (2, 1)
+    assert fan_out((1, "u", MARCH_5, 404, "gone"), (2, "u", MARCH_6, 200, "new")) == (1, 1)
     assert tuples(read_files(spark, root), "file_path", "body") == [
         ("hotel_id=H-1/year=2024/month=03/day=05/metrics.json", "old"),
         ("hotel_id=H-1/year=2024/month=03/day=06/metrics.json", "new"),

@@ -29,6 +29,11 @@ from tests.comparison import assert_same_rows, run_sql
 from tests.samples import landed, odd_tables, payload, tuples, write_tables
 
 
+def after_landing(spark, folder, *files):
+    """The stream of a folder's landed files, once these have been added to it."""
+    return Inputs(spark, write_tables(folder, landed_files=list(files))).stream("landed_files")
+
+
 def silver_payloads(warehouse, layers, stream):
     return Medallion(warehouse).refresh_payloads(stream)
 
@@ -89,10 +94,10 @@ def test_two_runs_and_a_stop_give_the_table_of_one_run(
 
 def test_bronze_takes_each_file_once_and_gains_columns_of_any_name(spark, warehouse, tmp_path):
     def run(run_id, *files):
-        ingest.ingest_files(Inputs(spark, write_tables(tmp_path, landed_files=list(files))).stream(name), bronze, run_id)
+        ingest.ingest_files(after_landing(spark, tmp_path, *files), bronze, run_id)
         ingest.collect_problems(bronze, problems)
 
-    name, bronze, problems = "landed_files", warehouse.table(BRONZE), warehouse.table(BRONZE_PROBLEMS)
+    bronze, problems = warehouse.table(BRONZE), warehouse.table(BRONZE_PROBLEMS)
     run(1, landed("a", payload(later=None)), landed("broken", "{"))
     run(2, landed("b", payload(later=1, note="x", **{"Hotel_ID": [1], "_source": {"k": 2}, "a.b `c": 1.5, "": True})))
     run(3, landed("c", payload(later="of another kind", note={"any": "value"}, **{"a.b `c": 2})))
@@ -119,7 +124,7 @@ def test_fields_that_bronze_has_no_room_for_are_kept_in_the_body(spark, warehous
     monkeypatch.setattr(ingest, "MAX_ADDED_COLUMNS", 1)
     files = [landed("a", payload(common=1)), landed("b", payload(common=2, rare=3))]
     bronze = warehouse.table(BRONZE)
-    ingest.ingest_files(Inputs(spark, write_tables(tmp_path, landed_files=files)).stream("landed_files"), bronze)
+    ingest.ingest_files(after_landing(spark, tmp_path, *files), bronze)
     assert tuples(bronze.read(), "common", "_rescued_body") == [(1, files[0]["body"]), (2, files[1]["body"])]
 
 
@@ -141,7 +146,7 @@ def test_resends_are_remembered_across_runs_and_then_forgotten(spark, warehouse,
         [landed("resent", payload(), "2024-03-06 05:59"), landed("other hotel", payload("H-2"), "2024-03-06 09:00")],
         [landed("much later", payload(), "2024-03-06 09:30")],
     ):
-        drop_resends(bronze_rows(Inputs(spark, write_tables(tmp_path, landed_files=files)).stream("landed_files")), passed)
+        drop_resends(bronze_rows(after_landing(spark, tmp_path, *files)), passed)
     assert tuples(passed.read(), "_file_path") == [("first",), ("much later",), ("other hotel",)]
 
 

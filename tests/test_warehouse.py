@@ -106,3 +106,18 @@ def test_a_merge_rewrites_only_its_periods_and_may_empty_one(spark, warehouse):
     assert len(files_before & set(version.read().inputFiles())) == 1
     merge(2, (MARCH, -1))
     assert tuples(version.read()) == [(APRIL, 7)]
+
+
+def test_the_catalog_follows_a_refresh_that_keeps_the_schema(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    for number in range(2):
+        table.replace(spark.range(number, number + 1))
+        assert tuples(spark.table(table.catalog_name)) == [(number,)]
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    table = warehouse.table(NUMBERS)
+    spark.range(7, 8).write.saveAsTable(table.catalog_name)
+    with pytest.raises(ValueError, match="not an external table"):
+        table.replace(spark.range(1))
+    assert tuples(spark.table(table.catalog_name)) == [(7,)]
