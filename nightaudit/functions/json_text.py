@@ -1,34 +1,22 @@
 """Strict JSON handling.
 
-Spark's JSON readers are forgiving: they ignore text after the first value, take single quotes, and turn numbers into
-strings. A feed that is audited needs the opposite.
+Spark's JSON readers are forgiving: they ignore text after the first value, take single quotes, and hand any value to a
+string field as text. A feed that is audited needs the opposite.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The one field name that is reserved: an object that uses it may count as invalid.
 SEAL = "#nightaudit end of text#"
 
-# For each kind of JSON value: the Spark type that stores it, and the variant types that count as that kind.
-KINDS = {
-    "bigint": ("bigint", "= 'BIGINT'"),
-    "double": ("double", "NOT IN ('STRING', 'BOOLEAN')"),
-    "boolean": ("boolean", "= 'BOOLEAN'"),
-    "string": ("string", "= 'STRING'"),
-    "array": ("array<variant>", "LIKE 'ARRAY%'"),
-    "struct": ("map<string,variant>", "LIKE 'OBJECT%'"),
-}
-
-
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let variants hold objects that repeat a name, as JSON allows; the last value counts."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+NAME_OR_STRING = rf'("{STRING_CONTENT}"\s*+:)|("){STRING_CONTENT}(")'
 
 
 def parse_sealed(text: str, types: Mapping[str, str]) -> Column:
@@ -39,8 +27,7 @@ def parse_sealed(text: str, types: Mapping[str, str]) -> Column:
     """
     sealed = F.expr(f"""concat('{{"pair":[', {text}, ',{{"{SEAL}":', xxhash64({text}), '}}]}}')""")
     options = {**STRICT, "columnNameOfCorruptRecord": "unreadable"}
-    by_position = {f"field_{at}": data_type for at, data_type in enumerate(types.values())}
-    return F.from_json(sealed, _sealed_type(types), options).cast(_sealed_type(by_position))
+    return F.from_json(sealed, _sealed_type(types), options).cast(_sealed_type(_by_position(types)))
 
 
 def unseal(parsed: str, text: str) -> Column:
@@ -58,30 +45,27 @@ def is_json_object(text: str) -> Column:
     return parse_sealed(text, {}).eqNullSafe(F.expr(f"cast({intact} AS {_sealed_type({})})"))
 
 
-def field_texts(text: str, names: Sequence[str]) -> Column:
-    """A struct of an object's named top-level fields: a string's content, or any other value's compact JSON."""
-    return F.from_json(text, _struct_type(dict.fromkeys(names, "string")), STRICT)
-
+def field_texts(valid_object: Column | str, names: Sequence[str]) -> Column:
+    """The named fields as ``field_0``, ``field_1`` and so on: a string's content, or any other value's compact JSON."""
+    types = dict.fromkeys(names, "string")
+    return F.from_json(valid_object, _struct_type(types), STRICT).cast(_struct_type(_by_position(types)))
 
-def all_fields(text: str) -> Column:
-    """A map from each top-level name of an object to its value as a variant, which remembers how it was written."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
 
+def outline(valid_json: str) -> Column:
+    """The JSON with every string value emptied. A value's text then tells its kind: ``"1"`` cannot pass for ``1``."""
+    return F.regexp_replace(valid_json, NAME_OR_STRING, "$1$2$3")
 
-def kind_of(variant_type: Column) -> Column:
-    """The key of ``KINDS`` for a type as ``schema_of_variant`` spells it; null for JSON null."""
-    return (
-        F.when(variant_type.isin("BIGINT", "BOOLEAN", "STRING"), F.lower(variant_type))
-        .when(variant_type.startswith("ARRAY"), "array")
-        .when(variant_type.startswith("OBJECT"), "struct")
-        .when(variant_type != "VOID", "double")
-    )
 
-
-def value_of_kind(variant: str, kind: str) -> Column:
-    """A variant's value if it is of that kind, else null. Nothing is coerced, but any number is a double."""
-    spark_type, test = KINDS[kind]
-    return F.expr(f"CASE WHEN schema_of_variant({variant}) {test} THEN try_cast({variant} AS {spark_type}) END")
+def kind_of(outlined_value: str) -> Column:
+    """The kind of a value from its text in an ``outline``; null for JSON null."""
+    return F.expr(f"""
+        CASE WHEN {outlined_value} = '' THEN 'string'
+             WHEN {outlined_value} IN ('true', 'false') THEN 'boolean'
+             WHEN {outlined_value} LIKE '[%' THEN 'array'
+             WHEN {outlined_value} LIKE '{{%' THEN 'struct'
+             WHEN {outlined_value} NOT LIKE '%.%' AND try_cast({outlined_value} AS bigint) IS NOT NULL THEN 'bigint'
+             WHEN {outlined_value} IS NOT NULL THEN 'double' END
+    """)
 
 
 def json_record(*columns: Column | str) -> Column:
@@ -89,6 +73,11 @@ def json_record(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def _by_position(types: Mapping[str, str]) -> dict[str, str]:
+    """Spark looks names up regardless of case, so names that JSON tells apart must be replaced."""
+    return {f"field_{at}": data_type for at, data_type in enumerate(types.values())}
+
+
 def _sealed_type(types: Mapping[str, str]) -> str:
     return f"struct<pair: array<{_struct_type({**types, SEAL: 'bigint'})}>, unreadable: string>"
 

@@ -11,20 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import parse_date
-from nightaudit.functions.json_text import (
-    all_fields,
-    allow_repeated_names,
-    is_json_object,
-    kind_of,
-    parse_sealed,
-    unseal,
-    value_of_kind,
-)
-
-# Kinds that Spark's parser reads directly, and kinds that start from any value's text.
-SCALARS = ("bigint", "double", "boolean", "string")
-FROM_TEXT = ("date", "text")
-# The parser hands any value to a string field as text. Text that looks like this may not have been a string.
+from nightaudit.functions.json_text import field_texts, is_json_object, kind_of, outline, parse_sealed, unseal
+
+# For each kind of field: the type it is parsed to, and how to get that from a value's text and its outline.
+KINDS = {
+    "bigint": ("bigint", "try_cast({outline} AS bigint)"),
+    "double": ("double", "try_cast({outline} AS double)"),
+    "boolean": ("boolean", "if({outline} IN ('true', 'false'), {outline} = 'true', NULL)"),
+    "string": ("string", "if({outline} = '', {text}, NULL)"),
+    "array": ("array<string>", "if({outline} LIKE '[%', from_json({text}, 'array<string>'), NULL)"),
+    "struct": ("map<string,string>", "if({outline} LIKE '{{%', from_json({text}, 'map<string,string>'), NULL)"),
+    "date": ("string", "{text}"),
+    "text": ("string", "{text}"),
+}
+# What the parser puts into a string field when the value is no string, though a string may also look like it.
 OTHER_VALUE = r'\A(?:[\[{"]|(?:true|false|-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)\z)'
 
 
@@ -33,6 +33,7 @@ class Field:
     """A top-level field of an object and the column that holds it.
 
     ``kind`` is a kind of JSON value, or ``date`` for a string that spells a date, or ``text`` for any value at all.
+    Nothing is coerced, except that any number is a double.
     """
 
     name: str
@@ -49,22 +50,24 @@ def with_typed_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> Da
     """Add the struct ``fields``, in which a field that is missing or does not fit its kind is null.
 
     ``is_corrupt`` tells that the text is not one JSON object, and ``has_misfit`` that some value did not fit. Texts
-    are parsed once, straight to their types. Only where that fails or leaves doubt are they read again, as variants.
+    are parsed once, straight to their types. Only where that fails or leaves doubt is each value examined.
     """
-    allow_repeated_names(rows.sparkSession)
-    careful = {field.name: "string" if field.kind in FROM_TEXT else "variant" for field in fields}
-    quick = careful | {field.name: field.kind for field in fields if field.kind in SCALARS}
-    doubts = [F.col(f"_quick.field_{at}").rlike(OTHER_VALUE) for at, it in enumerate(fields) if it.kind == "string"]
+    names = [field.name for field in fields]
+    doubts = [F.col(f"_typed.field_{at}").rlike(OTHER_VALUE) for at, it in enumerate(fields) if it.kind == "string"]
     parsed = (
-        rows.withColumn("_quick", parse_sealed(text, quick))
-        .withColumn("_quick", unseal("_quick", text))
-        .withColumn("_quick", F.when(reduce(or_, doubts, F.lit(False)), None).otherwise(F.col("_quick")))
-        .withColumn("_careful", F.when(F.isnull("_quick"), parse_sealed(text, careful)))
-        .withColumn("_careful", unseal("_careful", text))
-        .withColumn("fields", F.struct(*(_typed(field, at).alias(field.column) for at, field in enumerate(fields))))
+        rows.withColumn("_typed", parse_sealed(text, {field.name: KINDS[field.kind][0] for field in fields}))
+        .withColumn("_typed", unseal("_typed", text))
+        .withColumn("_typed", F.when(reduce(or_, doubts, F.lit(False)), None).otherwise(F.col("_typed")))
+        .withColumn("_texts", F.when(F.isnull("_typed"), parse_sealed(text, dict.fromkeys(names, "string"))))
+        .withColumn("_texts", unseal("_texts", text))
+        .withColumn("_outlines", F.when(F.isnotnull("_texts"), field_texts(outline(text), names)))
+        .withColumn("fields", F.struct(*(_value(field, at).alias(field.column) for at, field in enumerate(fields))))
     )
-    misfits = ", ".join(_misfit(field, at) for at, field in enumerate(fields))
-    flags = f"_quick IS NULL AND _careful IS NULL AS is_corrupt, array_contains(array({misfits}), true) AS has_misfit"
+    misfits = ", ".join(
+        f"fields.`{field.column}` IS NULL AND (_typed.field_{at} IS NOT NULL OR _texts.field_{at} IS NOT NULL)"
+        for at, field in enumerate(fields)
+    )
+    flags = f"_typed IS NULL AND _texts IS NULL AS is_corrupt, array_contains(array({misfits}), true) AS has_misfit"
     result = parsed.selectExpr(*rows.columns, f"struct({flags}, fields) AS _result")
     # A generator of one row, unlike a projection, is not copied into later filters, which would parse again.
     return result.selectExpr(*rows.columns, "inline(array(_result))")
@@ -76,44 +79,33 @@ def infer_fields(rows: DataFrame, text: str, known: Sequence[str] = ()) -> DataF
     ``present`` counts the objects that have the field and ``filled`` those where it is not null. ``data_type`` is the
     kind that all its values share; whole and fractional numbers make a double, and any other mixture a string.
     """
-    allow_repeated_names(rows.sparkSession)
-    fields = F.when(is_json_object(text), all_fields(text))
+    is_wanted = is_json_object(text)
     if known:
-        # Listing the names is much cheaper than reading the values, and most objects have nothing new.
-        fields = F.when(F.size(F.array_except(F.json_object_keys(text), F.lit(list(known)))) > 0, fields)
-    values = rows.select(F.explode(fields).alias("field_name", "value")).where(~F.col("field_name").isin(*known))
-    by_type = values.groupBy("field_name", F.schema_of_variant("value").alias("variant_type")).count()
-    by_field = (
-        by_type.withColumn("kind", kind_of(F.col("variant_type")))
-        .groupBy("field_name")
-        .agg(
-            F.expr("sort_array(collect_set(kind)) AS kinds"),
-            F.expr("sum(count) AS present"),
-            F.expr("sum(if(kind IS NULL, 0, count)) AS filled"),
-        )
-    )
+        # Listing the names is much cheaper than examining the values, and most objects have nothing new.
+        is_wanted = (F.size(F.array_except(F.json_object_keys(text), F.lit(list(known)))) > 0) & is_wanted
+    objects = rows.select(F.when(is_wanted, F.from_json(outline(text), "map<string,string>")).alias("object"))
+    values = _last_of_each_name(objects).where(~F.col("key").isin(*known))
+    by_kind = values.groupBy(F.col("key").alias("field_name"), kind_of("value").alias("kind")).count()
     data_type = """
-        CASE WHEN size(kinds) = 1 THEN kinds[0] WHEN kinds = array('bigint', 'double') THEN 'double' ELSE 'string' END
+        CASE WHEN count(kind) = 1 THEN max(kind)
+             WHEN every(kind IN ('bigint', 'double')) THEN 'double'
+             ELSE 'string' END
     """
-    return by_field.selectExpr("field_name", f"{data_type} AS data_type", "present", "filled")
-
-
-def _typed(field: Field, at: int) -> Column:
-    found = _found(field, at)
-    if field.kind in FROM_TEXT:
-        return parse_date(F.expr(found)) if field.kind == "date" else F.expr(found)
-    checked = value_of_kind(found, field.kind)
-    return F.coalesce(f"_quick.field_{at}", checked) if field.kind in SCALARS else checked
+    return by_kind.groupBy("field_name").agg(
+        F.expr(f"{data_type} AS data_type"),
+        F.expr("sum(count) AS present"),
+        F.expr("sum(if(kind IS NULL, 0, count)) AS filled"),
+    )
 
 
-def _misfit(field: Field, at: int) -> str:
-    found = _found(field, at)
-    has_value = f"{found} IS NOT NULL" + ("" if field.kind in FROM_TEXT else f" AND NOT is_variant_null({found})")
-    return f"{has_value} AND fields.`{field.column}` IS NULL"
+def _value(field: Field, at: int) -> Column:
+    examined = KINDS[field.kind][1].format(text=f"_texts.field_{at}", outline=f"_outlines.field_{at}")
+    value = F.expr(f"coalesce(_typed.field_{at}, {examined})")
+    return parse_date(value) if field.kind == "date" else value
 
 
-def _found(field: Field, at: int) -> str:
-    """The value whose kind is still to be checked."""
-    if field.kind in SCALARS:
-        return f"_careful.field_{at}"
-    return f"coalesce(_quick.field_{at}, _careful.field_{at})"
+def _last_of_each_name(objects: DataFrame) -> DataFrame:
+    """The ``key`` and ``value`` entries of the parsed maps in ``object``, which keep all entries of a repeated name."""
+    listed = objects.selectExpr("map_entries(object) AS entries", "map_keys(object) AS names")
+    last_ones = "filter(entries, (entry, at) -> NOT array_contains(slice(names, at + 2, size(names)), entry.key))"
+    return listed.selectExpr(f"inline(if(size(array_distinct(names)) < size(names), {last_ones}, entries))")

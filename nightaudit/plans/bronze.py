@@ -73,10 +73,10 @@ def typing_problems(bronze: DataFrame) -> DataFrame:
     parsed = with_typed_fields(rescued, "body", as_written).withColumn("texts", texts)
 
     problems = [_problem("*", "corrupt", "body", F.col("is_corrupt"))]
-    problems += [_problem(name, "wrong_type", f"texts.{name}", F.isnull(f"fields.{name}")) for name in PAYLOAD_COLUMNS]
-    problems += [
-        _problem(name, "bad_date", f"fields.{name}", F.isnull(parse_date(F.col(f"fields.{name}")))) for name in dates
-    ]
+    for at, name in enumerate(PAYLOAD_COLUMNS):
+        problems.append(_problem(name, "wrong_type", f"texts.field_{at}", F.isnull(f"fields.{name}")))
+    for name in dates:
+        problems.append(_problem(name, "bad_date", f"fields.{name}", F.isnull(parse_date(F.col(f"fields.{name}")))))
     return parsed.select("file_path", F.inline(F.array(*problems))).where("raw_value IS NOT NULL")
 
 

@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Keeps stream state off the heap, where a backlog could exhaust it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording each expression's Python call site makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each stream runs in a copy of the session. These two let the copies reuse the code that has been compiled.

@@ -17,6 +17,7 @@ from tests.samples import frame, landed, payload, tuples
 VALUES = [
     *("1", "-0", "1.0", "1e2", "2.5", "9223372036854775807", "9223372036854775808", "true", "null", "[1]", "{}"),
     *('"1"', '""', '"NaN"', '"true"', '"[1]"', '" H-1 "', '"2024-02-29"', '"2023-02-29"', '{"a":{"b":1,"b":2}}'),
+    *('"a\\": 1"', '"\\\\"', '["x", {"y": ":"}]'),
 ]
 DAMAGE = [*"{}[],:\"\\ \n\t'0-.e", "null", "NaN", "{}", ",{}", "]}", '"k":', "\x00", "﻿", "é"]
 
@@ -112,3 +113,9 @@ def test_one_odd_value_decides_the_inferred_type(spark):
         ("twice", "boolean", 1, 1),
         ("whole", "bigint", 2, 2),
     ]
+
+
+def test_long_strings_full_of_escapes_are_read_whole(spark):
+    remark = '"\\: ' * 50_000
+    bronze = bronze_rows(frame(spark, "landed_files", landed("a", payload(source_endpoint=remark, walkins="1"))))
+    assert tuples(bronze, "source_endpoint", "walkins", "nps_score") == [(remark, None, 60.5)]

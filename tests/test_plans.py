@@ -42,7 +42,8 @@ def test_filters_do_not_parse_the_bodies_again(spark, small_dir):
     def parses(rows):
         return physical_plan(rows).count("from_json(")
 
-    assert parses(metrics.measures_filtered(spark, small_dir)) == parses(Layers(spark, small_dir).bronze) == 2
+    # One parse of every body, and two more that only doubtful bodies reach.
+    assert parses(metrics.measures_filtered(spark, small_dir)) == parses(Layers(spark, small_dir).bronze) == 3
 
 
 def test_duplicates_are_reduced_before_the_shuffle_and_cancellations_in_the_scan(spark, small_dir):
