@@ -11,19 +11,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightaudit.functions.dates import Period
 from nightaudit.jobs.change_capture import update_gold_from_logs
 from nightaudit.jobs.daily import run_daily_job
 from nightaudit.jobs.dashboard import refresh_dashboard
+from nightaudit.jobs.fetching import fetch_into_folders
 from nightaudit.jobs.medallion import Medallion
 from nightaudit.operators.metrics import MetricDefinition
+from nightaudit.plans.fanout import plan_requests
 from nightaudit.plans.gold import HOTEL_KPIS
+from nightaudit.plans.landing import inventory
+from nightaudit.plans.silver import clean_hotels
 from nightaudit.queries import named_queries
 from nightaudit.queries.defaults import HISTORY_DAYS
 from nightaudit.session import build_session
-from nightaudit.sources.file_tree import stream_files
+from nightaudit.sources.file_tree import read_files, stream_files
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.metric_store import open_metrics, publish_metrics
-from nightaudit.sources.service import HttpService, RecordedService
+from nightaudit.sources.service import HttpService, RecordedService, Service
 from nightaudit.sources.warehouse import Warehouse
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -31,15 +36,19 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 def daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the sources, fetch and land payloads, refresh bronze to gold and publish the measures."""
-    inputs = Inputs(spark, options.data)
-    if options.recorded:
-        service = RecordedService(inputs.read("endpoint_responses"))
-    else:
-        service = HttpService(json.loads(options.headers.read_text()) if options.headers else {})
-    warehouse, full = _warehouse(spark, options), not options.incremental
+    inputs, warehouse, full = Inputs(spark, options.data), _warehouse(spark, options), not options.incremental
+    service = _service(inputs, options)
     return run_daily_job(inputs, service, warehouse, options.landing, options.as_of, options.history_days, full)
 
 
+def fanout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fetch payloads into one JSON file per hotel and day, and take stock of the folder tree."""
+    inputs, period = Inputs(spark, options.data), Period.days_before(options.as_of, options.history_days)
+    requests = plan_requests(inputs.read("control_endpoints"), clean_hotels(inputs.read("hotels")), period)
+    fetch_into_folders(requests, _service(inputs, options), options.landing)
+    return inventory(read_files(spark, options.landing))
+
+
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Refresh bronze, silver and gold from the files that have landed."""
     inputs, medallion = Inputs(spark, options.data), Medallion(_warehouse(spark, options))
@@ -97,6 +106,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
+def _service(inputs: Inputs, options: argparse.Namespace) -> Service:
+    if options.recorded:
+        return RecordedService(inputs.read("endpoint_responses"))
+    return HttpService(json.loads(options.headers.read_text()) if options.headers else {})
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.namespace)
 
@@ -117,13 +132,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--show", type=int, default=50, help="rows to print")
         return sub
 
-    sub = add(daily, data=True)
-    sub.add_argument("--landing", required=True, help="folder in which payloads are landed")
-    sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day after the last to fetch")
-    sub.add_argument("--history-days", type=int, default=HISTORY_DAYS, help="how many days to fetch")
+    sub = _with_fetch_options(add(daily, data=True))
     sub.add_argument("--incremental", action="store_true", help="fetch and ingest only what is missing")
-    sub.add_argument("--recorded", action="store_true", help="replay endpoint_responses instead of calling the service")
-    sub.add_argument("--headers", type=Path, help="JSON file with the HTTP headers to send for each auth method")
+
+    _with_fetch_options(add(fanout, data=True, warehouse=False))
 
     sub = add(refresh, data=True)
     sub.add_argument("--full", action="store_true", help="rebuild from all files instead of adding the new ones")
@@ -147,3 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
     sub.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in named_queries().items())
     return parser
+
+
+def _with_fetch_options(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    sub.add_argument("--landing", required=True, help="folder in which payloads are landed")
+    sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day after the last to fetch")
+    sub.add_argument("--history-days", type=int, default=HISTORY_DAYS, help="how many days to fetch")
+    sub.add_argument("--recorded", action="store_true", help="replay endpoint_responses instead of calling the service")
+    sub.add_argument("--headers", type=Path, help="JSON file with the HTTP headers to send for each auth method")
+    return sub

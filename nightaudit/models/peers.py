@@ -87,10 +87,11 @@ def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Ro
 
 def _assign(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list[Row]:
     """One pass over all hotels that gives one row per centre."""
-    summary = points.groupBy(_nearest(centres).alias("centre")).agg(
+    assigned = points.withColumns({"centre": _nearest(centres), "earlier_centre": _nearest(earlier)})
+    summary = assigned.groupBy("centre").agg(
         F.array(*(F.avg(F.get("point", axis)) for axis in range(centres.shape[1]))).alias("mean"),
         F.count("*").alias("hotels"),
-        F.count_if(_nearest(centres) != _nearest(earlier)).alias("moved"),
+        F.expr("count_if(centre != earlier_centre) AS moved"),
         F.min("hotel_id").alias("lowest_id"),
     )
     return sorted(summary.collect())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,11 @@ def top_rows_per_group(
 def numbered(rows: DataFrame, order: Sequence[Column | str], number_as: str) -> DataFrame:
     """All rows, numbered from 1: a row's place in its block plus the sizes of the blocks before it."""
     blocks = in_blocks(rows, order)
-    sizes = blocks.groupBy("_block").count()
-    # One row per shuffle partition, whatever the size of the data.
-    offsets = sizes.select("_block", (F.sum("count").over(Window.orderBy("_block")) - F.col("count")).alias("_offset"))
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy("_block").orderBy(*order))
-    return blocks.join(F.broadcast(offsets), "_block").select(number.alias(number_as), *rows.columns)
+    # At most one block per shuffle partition, whatever the size of the data.
+    sizes = dict(blocks.groupBy("_block").count().collect())
+    offsets = F.lit(list(accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=0)))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(*order)).cast("bigint")
+    return blocks.select((F.get(offsets, "_block") + place).alias(number_as), *rows.columns)
 
 
 def with_next(rows: DataFrame, key: str, sequence: str, value: str, name: str) -> DataFrame:

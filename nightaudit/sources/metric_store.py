@@ -13,8 +13,7 @@ from nightaudit.sources.warehouse import TableSpec, Warehouse
 
 def publish_metrics(warehouse: Warehouse, definition: MetricDefinition) -> None:
     """Create or replace a definition, as a table of one row. One that does not fit its source is refused."""
-    source = warehouse.table(TableSpec(definition.source)).read()
-    definition.over(source).measure(by=list(definition.dimensions))
+    _view(warehouse, definition).measure(by=list(definition.dimensions))
     row = warehouse.spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(definition))).alias("definition"))
     spec = TableSpec(definition.name, definition.description, properties={"source": definition.source})
     warehouse.table(spec).replace(row)
@@ -22,5 +21,10 @@ def publish_metrics(warehouse: Warehouse, definition: MetricDefinition) -> None:
 
 def open_metrics(warehouse: Warehouse, name: str) -> MetricView:
     """A published definition over the current version of its source, which the view then sticks to."""
-    definition = MetricDefinition(**json.loads(warehouse.table(TableSpec(name)).read().first().definition))
-    return definition.over(warehouse.table(TableSpec(definition.source)).read())
+    stored = warehouse.table(TableSpec(name)).read().first()
+    return _view(warehouse, MetricDefinition(**json.loads(stored.definition)))
+
+
+def _view(warehouse: Warehouse, definition: MetricDefinition) -> MetricView:
+    """The source is a table of this warehouse, whichever catalog and namespace the definition qualifies it with."""
+    return definition.over(warehouse.table(TableSpec(definition.source.rpartition(".")[2])).read())

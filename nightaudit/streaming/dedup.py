@@ -19,11 +19,12 @@ RESEND_SALTS = 256
 PASSED_PAYLOADS = TableSpec("payloads_without_resends", "Payloads, less those resent within the hour.")
 
 
-def unseen_hotel_days(payloads: DataFrame, seen: Version) -> DataFrame:
-    """The payloads whose hotel-day a stored table lacks. Only its keys on the payloads' dates enter the join."""
+def first_unseen_payloads(bronze: DataFrame, seen: Version, order: Sequence[Column | str] = ARRIVAL_ORDER) -> DataFrame:
+    """The first row of each hotel-day that a stored table lacks. Only its keys on the rows' dates enter the join."""
+    firsts = payloads_to_check(bronze, order)
     if seen.is_empty():
-        return payloads
-    return without_keys(payloads, on_days_of(seen.read_with_dropped(), payloads, "metric_date"), HOTEL_DAY)
+        return firsts
+    return without_keys(firsts, on_days_of(seen.read_with_dropped(), bronze, "metric_date"), HOTEL_DAY)
 
 
 def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | str] = ARRIVAL_ORDER) -> None:
@@ -38,7 +39,7 @@ def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | s
     version.start_empty(payloads_to_check(source.read()).schema)
 
     def store(rows: DataFrame, batch: int) -> None:
-        version.append(unseen_hotel_days(payloads_to_check(rows, order), version), batch)
+        version.append(first_unseen_payloads(rows, version, order), batch)
 
     process_available(stream.withWatermark("_ingested_ts", INGESTION_DELAY), version, store)
 

@@ -9,12 +9,13 @@ from nightaudit.operators.layout import cached
 from nightaudit.operators.quality import enforce
 from nightaudit.plans.bronze import HOTEL_DAY, bronze_rows
 from nightaudit.plans.gold import GOLD, HOTEL_KPIS, hotel_day_kpis
-from nightaudit.plans.silver import clean_payloads
+from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads
 from nightaudit.sources.warehouse import TableSpec, Version, Warehouse
-from nightaudit.streaming.dedup import unseen_hotel_days
+from nightaudit.streaming.dedup import first_unseen_payloads
 from nightaudit.streaming.runner import process_available, version_to_feed
 
 GRAIN = ("market_segment", "metric_date")
+REPORTED_FIGURES = ("rooms_occupied", "occupancy_rate", "daily_revenue_eur")
 MEASURES = ("total_revenue_eur", "portfolio_occupancy_pct", "portfolio_revpar_eur")
 # The measures above are made of sums alone, so they are the same over running sums as over the hotel-days themselves.
 RUNNING_SUMS = ("hotels_reporting", "daily_revenue_eur", "rooms_occupied", "rooms_total")
@@ -36,9 +37,8 @@ def maintain_segment_kpis(warehouse: Warehouse, files: DataFrame, hotels: DataFr
     counted.start_empty(typed.select(*HOTEL_DAY).schema)
 
     def store(batch_files: DataFrame, batch: int) -> None:
-        payloads = clean_payloads(bronze_rows(batch_files))
-        with cached(payloads.select(*HOTEL_DAY, "rooms_occupied", "occupancy_rate", "daily_revenue_eur")) as firsts:
-            new = unseen_hotel_days(firsts, counted)
+        reported = keyed_payloads(bronze_rows(batch_files)).select(*HOTEL_DAY, *ARRIVAL_ORDER, *REPORTED_FIGURES)
+        with cached(reported), cached(first_unseen_payloads(reported, counted)) as new:
             # The keys go last: after a stop in between, the replay must still find these hotel-days unseen.
             totals.merge(_added_up(_contributions(new, hotels)), batch, _added_up)
             counted.append(new.select(*HOTEL_DAY), batch)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from nightaudit.functions import kpis
 from nightaudit.functions.dates import Period, date_parts, parse_date, utc_date, utc_hour
 from nightaudit.functions.numbers import percent, ratio, zero_fill
-from nightaudit.functions.paths import folder_day, folder_keys, landing_path, requested_hotel
+from nightaudit.functions.paths import folder_day, landing_path, requested_hotel
 from nightaudit.functions.text import as_code
+from nightaudit.plans.landing import with_path_keys
 from tests.samples import at, frame, tuples
 
 
@@ -97,5 +98,5 @@ def test_irregular_paths_have_no_keys(spark):
         "hotel_id=H/year=2024/month=03/day=05/deeper/a.json",
         "above/hotel_id=H/year=2024/month=03/day=05/a.json",
     ]
-    keys = frame(spark, "path string", *((path,) for path in paths)).withColumns(folder_keys("path"))
+    keys = with_path_keys(frame(spark, "file_path string", *((path,) for path in paths)))
     assert set(tuples(keys, "path_hotel_id", "path_date")) == {(None, None)}

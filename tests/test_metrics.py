@@ -16,7 +16,7 @@ from tests.samples import frame, tuples
 
 SALES = MetricDefinition(
     "sales_view",
-    source="sales",
+    source="some_catalog.some_namespace.sales",
     dimensions={"shop": "shop", "initial": "left(shop, 1)"},
     measures={"takings": "sum(amount)", "sales": "count(*)"},
     description="It's what the shops took.",

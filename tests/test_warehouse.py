@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from nightaudit.operators.quality import Action, Rule, RuleViolation
@@ -43,6 +44,17 @@ def test_rules_are_counted_and_dropped_rows_kept(spark, warehouse):
     assert tuples(table.current().quarantine()) == [(3, ["small"]), (4, ["small"])]
 
 
+def test_rows_are_stored_and_counted_once_when_tasks_die_halfway(spark, warehouse):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    table = warehouse.table(NUMBERS)
+    assert tuples(table.replace(spark.range(0, 40, 1, 2).mapInArrow(dying_once, "id bigint"))) == [(0,), (1,), (2,)]
+    assert tuples(table.current().quality_log(), "passed", "failed") == [(3, 37), (40, 0)]
+
+
 def test_a_failed_refresh_leaves_the_table_and_needs_no_cleanup(spark, warehouse):
     table = warehouse.table(NUMBERS)
     table.replace(spark.range(1))
