@@ -12,7 +12,8 @@ from nightaudit.operators import changes as log
 from nightaudit.operators.quality import Action, Rule
 from nightaudit.session import in_parallel
 from nightaudit.sources.inputs import Inputs
-from nightaudit.sources.warehouse import Table, TableSpec, Warehouse
+from nightaudit.sources.warehouse import Table, Warehouse
+from nightaudit.sources.writer import TableSpec
 
 HIDE_DELETES = (Rule("not_deleted", log.NOT_DELETED, Action.DROP),)
 

@@ -11,7 +11,8 @@ from nightaudit.operators.metrics import MetricView
 from nightaudit.operators.stacking import stacked
 from nightaudit.plans.dashboard import TABS
 from nightaudit.session import in_parallel
-from nightaudit.sources.warehouse import TableSpec, Warehouse
+from nightaudit.sources.warehouse import Warehouse
+from nightaudit.sources.writer import TableSpec
 
 
 def refresh_dashboard(warehouse: Warehouse, view: MetricView) -> DataFrame:

@@ -16,7 +16,7 @@ from nightaudit.operators.dedup import repeated_keys
 from nightaudit.operators.stacking import stacked
 from nightaudit.plans import gold, silver
 from nightaudit.plans.bronze import HOTEL_DAY, PAYLOAD_COLUMNS
-from nightaudit.sources.warehouse import TableSpec
+from nightaudit.sources.writer import TableSpec
 
 QUARANTINE = TableSpec("quarantine", "Every row that a rule dropped from silver or gold, with the rules it broke.")
 

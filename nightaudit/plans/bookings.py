@@ -20,7 +20,7 @@ from nightaudit.operators.stacking import stacked
 from nightaudit.plans.bronze import HOTEL_DAY
 from nightaudit.plans.gold import BOOKING_TOTALS
 from nightaudit.plans.silver import KNOWN_CHANNELS, clean_reservations, lead_days
-from nightaudit.sources.warehouse import TableSpec
+from nightaudit.sources.writer import TableSpec
 
 BOOKING_SKETCHES = TableSpec("booking_sketches", "A mergeable sketch of each hotel's distinct reservation ids.")
 

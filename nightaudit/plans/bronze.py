@@ -12,7 +12,7 @@ from nightaudit.functions.dates import parse_date
 from nightaudit.functions.json_text import field_texts
 from nightaudit.operators.json_fields import Field, with_typed_fields
 from nightaudit.operators.layout import use_all_cores
-from nightaudit.sources.warehouse import TableSpec
+from nightaudit.sources.writer import TableSpec
 
 SOURCE_NAME = "mock_http_fanout"
 HOTEL_DAY = ("hotel_id", "metric_date")

@@ -11,7 +11,7 @@ from nightaudit.functions import kpis
 from nightaudit.operators.metrics import MetricDefinition
 from nightaudit.operators.quality import Action, Rule, enforce
 from nightaudit.plans.bronze import HOTEL_DAY, PAYLOAD_COLUMNS
-from nightaudit.sources.warehouse import TableSpec
+from nightaudit.sources.writer import TableSpec
 
 GOLD = TableSpec(
     "gold_hotel_daily_kpis",

@@ -15,7 +15,7 @@ from nightaudit.functions.dates import parse_date
 from nightaudit.operators.dedup import first_per_key, greatest_per_key
 from nightaudit.operators.quality import Action, Rule, enforce
 from nightaudit.plans.bronze import HOTEL_DAY
-from nightaudit.sources.warehouse import TableSpec
+from nightaudit.sources.writer import TableSpec
 
 # The sales channels that the booking system is expected to report.
 KNOWN_CHANNELS = ("DIRECT", "BOOKING", "EXPEDIA", "HOTELBEDS", "TUI", "TRAVEL_AGENT")

@@ -10,7 +10,8 @@ from nightaudit.operators.access import AccessPolicy
 from nightaudit.plans import bookings
 from nightaudit.plans.layers import Layers
 from nightaudit.plans.silver import exclude_cancelled
-from nightaudit.sources.warehouse import TableSpec, Warehouse
+from nightaudit.sources.warehouse import Warehouse
+from nightaudit.sources.writer import TableSpec
 
 REGIONAL_READER = AccessPolicy(row_filter="country IN ('XA', 'XB')", shown_when={"guests": "country = 'XA'"})
 REGIONAL_COPY = TableSpec("masked_reservations", "The reservations that a regional reader may see.")

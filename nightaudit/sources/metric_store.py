@@ -8,7 +8,8 @@ from dataclasses import asdict
 from pyspark.sql import functions as F
 
 from nightaudit.operators.metrics import MetricDefinition, MetricView
-from nightaudit.sources.warehouse import TableSpec, Warehouse
+from nightaudit.sources.warehouse import Warehouse
+from nightaudit.sources.writer import TableSpec
 
 
 def publish_metrics(warehouse: Warehouse, definition: MetricDefinition) -> None:

@@ -1,12 +1,13 @@
-"""Named Parquet tables that are written, audited against their quality rules, and only then published.
+"""Named Parquet tables that are written, audited, and only then published.
 
 Overwriting a Parquet folder in place loses the table if the job fails. So every rebuild goes to a new version folder,
 every write to a new batch folder in it, and the catalog is pointed at the result when it is complete::
 
-    <root>/<table>/v<n>/_published             readers use the highest version that has this marker
-                       /_checkpoint/           progress of the stream that feeds this version, if any
-                       /batch-<n>/rows/        Parquet; rows that a rule dropped lie apart from the kept ones
-                       /batch-<n>/batch.json   schema, quality counts and the folders that are live
+    <root>/<table>/v<n>/_published                  readers use the highest version that has this marker
+                       /_checkpoint/                progress of the stream that feeds this version, if any
+                       /batch-<n>/_dropped=false/   the table's rows
+                       /batch-<n>/_dropped=true/    the rows that its rules dropped
+                       /batch-<n>/batch.json        schema and quality counts
 
 A batch is staged under another name and appears with one rename, which is what makes replaying it harmless. A table
 has one writer at a time. Nothing is ever deleted, so a reader keeps the version that it started with.
@@ -17,55 +18,25 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
+from posixpath import basename
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from nightaudit.operators.layout import cached
-from nightaudit.operators.quality import (
-    Action,
-    Rule,
-    RuleViolation,
-    violated_names,
-    violates_any,
-    violation_counters,
-    with_action,
-)
 from nightaudit.session import shared_folder
 from nightaudit.sources import catalog
 from nightaudit.sources.storage import Storage
+from nightaudit.sources.writer import DROPPED, KEPT, Audit, TableSpec, write_audited
 
 logger = logging.getLogger(__name__)
 
-KEPT, DROPPED = "kept", "dropped"
 QUALITY_LOG_SCHEMA = (
     "batch bigint, rules array<struct<rule_name: string, rule_action: string, passed: bigint, failed: bigint>>"
 )
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """What a stored table is called, how it is laid out and which rules guard it.
-
-    Each file holds one range of ``cluster_by``, in order, so that filters on those columns skip files. ``spread_by``
-    is a SQL expression that lets the rows of one hot key span files, and ``files`` fixes their number. ``period_by`` is
-    a SQL date expression that splits the table into the pieces that a merge rewrites.
-    """
-
-    name: str
-    description: str = ""
-    cluster_by: tuple[str, ...] = ()
-    spread_by: str | None = None
-    files: int | None = None
-    period_by: str | None = None
-    rules: tuple[Rule, ...] = ()
-    properties: Mapping[str, str] = field(default_factory=dict)
-
-
 class Warehouse:
     """A folder of tables that also appear in a namespace of the session's catalog."""
 
@@ -141,149 +112,110 @@ class Version:
 
     def has_batch(self, batch: int) -> bool:
         """Whether that batch is stored."""
-        return self.storage.exists(f"{self.folder}/{_batch_name(batch)}")
+        return self.storage.exists(self._batch_folder(batch))
+
+    def is_empty(self) -> bool:
+        """Whether no rows have been written yet."""
+        return not self._folders(KEPT, DROPPED)
 
     def schema(self) -> StructType:
         """The schema of the latest batch. Earlier batches read as null in columns that they lack."""
-        return StructType.fromJson(self._latest()["schema"])
-
-    def is_empty(self) -> bool:
-        """Whether no batch has brought a row, kept or dropped."""
-        latest = self._latest()
-        return not (latest[KEPT] or latest[DROPPED])
+        latest = self.storage.find(self.folder, "batch-*")[-1]
+        return StructType.fromJson(json.loads(self.storage.read_text(f"{self.folder}/{latest}/batch.json"))["schema"])
 
     def read(self) -> DataFrame:
         """The rows that passed the dropping rules."""
-        return self._scan([KEPT])
+        return self._scan(self._folders(KEPT), self.schema())
 
     def read_with_dropped(self) -> DataFrame:
         """All rows that the rules saw."""
-        return self._scan([KEPT, DROPPED])
+        return self._scan(self._folders(KEPT, DROPPED), self.schema())
 
     def quarantine(self) -> DataFrame:
         """The rows that the rules dropped, whole, with the array ``failed_rules``."""
-        reasons = StructField("_failed_rules", ArrayType(StringType()))
-        return self._scan([DROPPED], extra=[reasons]).withColumnRenamed("_failed_rules", "failed_rules")
+        dropped = self._scan(self._folders(DROPPED), self.schema().add("_failed_rules", ArrayType(StringType())))
+        return dropped.withColumnRenamed("_failed_rules", "failed_rules")
 
     def quality_log(self) -> DataFrame:
         """How many rows passed and failed each rule in each batch."""
-        batches = self.spark.read.schema(QUALITY_LOG_SCHEMA).json(self._paths(self._batch_notes()))
-        return batches.selectExpr("batch", "inline(rules)")
+        notes = [f"{self.folder}/{note}" for note in self.storage.find(self.folder, "batch-*/batch.json")]
+        return self.spark.read.schema(QUALITY_LOG_SCHEMA).json(notes).selectExpr("batch", "inline(rules)")
 
     def stream(self) -> DataFrame:
-        """The kept rows as an append stream."""
-        return self.spark.readStream.schema(self.schema()).parquet(f"{self.folder}/batch-*/{self._pattern(KEPT)}")
+        """The kept rows of a table that is only appended to, as a stream."""
+        return self.spark.readStream.schema(self.schema()).parquet(f"{self.folder}/batch-*/{KEPT}")
 
     def start_empty(self, schema: StructType) -> None:
         """Store batch 0 without rows, which needs no Spark job."""
         if not self.has_batch(0):
-            self._commit(self._staging(), 0, schema, {KEPT: [], DROPPED: []}, [])
+            self._commit(self._staging_folder(), 0, schema, Audit(0, {}))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add rows as that batch."""
         if not self.has_batch(batch):
-            self._write(rows, batch, replaced_periods=set())
+            self._write(rows, batch)
 
     def merge(self, updates: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the periods that the updates fall in, as ``combine`` makes them from stored rows and updates."""
         if self.has_batch(batch):
             return
         with cached(updates):
-            found = updates.selectExpr(f"cast({self.spec.period_by} AS string)").distinct()
-            periods = {f"_period={period}" for (period,) in found.collect()}
-            stored = self._scan([KEPT, DROPPED], periods)
+            found = updates.selectExpr(f"concat('_period=', {self.spec.period_by})").distinct()
+            periods = {period for (period,) in found.collect()}
+            folders = [folder for folder in self._folders(KEPT, DROPPED) if basename(folder) in periods]
+            stored = self._scan(folders, self.schema())
             self._write(combine(stored.unionByName(updates, allowMissingColumns=True)), batch, periods)
 
     def publish(self) -> None:
         """Make this the version that readers get, here and under the table's name in the catalog."""
-        marker = f"{self.folder}/_published"
+        location, spec = f"{self.folder}/{self._catalog_pattern()}", self.spec
+        name, marker = self.table.catalog_name, f"{self.folder}/_published"
+        catalog.register_table(self.spark, name, self.schema(), location, spec.description, spec.properties)
         if not self.storage.exists(marker):
             self.storage.write_text(marker, "")
-        folders = self._latest()[KEPT] or [self._no_rows()]
-        location = f"{self.folder}/{folders[0]}" if len(folders) == 1 else f"{self.folder}/{{{','.join(folders)}}}"
-        description, properties = self.spec.description, self.spec.properties
-        catalog.register_table(self.spark, self.table.catalog_name, self.schema(), location, description, properties)
-
-    def _write(self, rows: DataFrame, batch: int, replaced_periods: set[str]) -> None:
-        staging = self._staging()
-        checked, violations = _write_checked(rows, self.spec, f"{staging}/rows")
-        for rule in with_action(self.spec.rules, Action.FAIL):
-            if violations[rule]:
-                raise RuleViolation(self.spec.name, rule.name, violations[rule])
-        before, live = self._latest(), {}
-        for verdict in (KEPT, DROPPED):
-            written = self.storage.find(staging, self._pattern(verdict)) if checked else []
-            live[verdict] = [folder for folder in before[verdict] if replaced_periods.isdisjoint(folder.split("/"))]
-            live[verdict] += [f"{_batch_name(batch)}/{folder}" for folder in written]
-        counts = [
-            {"rule_name": rule.name, "rule_action": rule.action, "passed": checked - failed, "failed": failed}
-            for rule, failed in violations.items()
-        ]
-        self._commit(staging, batch, rows.schema, live, counts)
-        broken = {rule.name: failed for rule, failed in violations.items() if failed}
-        logger.info("%s, batch %d: %d rows checked, violations: %s", self.spec.name, batch, checked, broken or "none")
 
-    def _commit(self, staging: str, batch: int, schema: StructType, live: dict, counts: list[dict]) -> None:
-        note = {"batch": batch, "schema": schema.jsonValue(), "rules": counts, **live}
+    def _write(self, rows: DataFrame, batch: int, periods: Iterable[str] = ()) -> None:
+        staging = self._staging_folder()
+        audit = write_audited(rows, self.spec, staging)
+        for period in periods:
+            # A period that is left without rows needs its folders too, or its earlier ones would still count.
+            self.storage.make_folder(f"{staging}/{KEPT}/{period}")
+            self.storage.make_folder(f"{staging}/{DROPPED}/{period}")
+        self._commit(staging, batch, rows.schema, audit)
+        broken = {rule.name: failed for rule, failed in audit.violations.items() if failed}
+        logger.info("%s, batch %d: %d rows, violations: %s", self.spec.name, batch, audit.rows, broken or "none")
+
+    def _commit(self, staging: str, batch: int, schema: StructType, audit: Audit) -> None:
+        rules = [
+            {"rule_name": rule.name, "rule_action": rule.action, "passed": audit.rows - failed, "failed": failed}
+            for rule, failed in audit.violations.items()
+        ]
+        note = {"batch": batch, "rules": rules, "schema": schema.jsonValue()}
         self.storage.write_text(f"{staging}/batch.json", json.dumps(note))
-        self.storage.rename(staging, f"{self.folder}/{_batch_name(batch)}")
-
-    def _scan(
-        self, verdicts: Sequence[str], periods: set[str] | None = None, extra: Sequence[StructField] = ()
-    ) -> DataFrame:
-        latest = self._latest()
-        folders = [folder for verdict in verdicts for folder in latest[verdict]]
-        if periods is not None:
-            folders = [folder for folder in folders if periods.intersection(folder.split("/"))]
-        schema = StructType([*StructType.fromJson(latest["schema"]), *extra])
-        return self.spark.read.schema(schema).parquet(*self._paths(folders or [self._no_rows()]))
-
-    def _latest(self) -> dict[str, Any]:
-        notes = self._batch_notes()
-        return json.loads(self.storage.read_text(f"{self.folder}/{notes[-1]}")) if notes else {KEPT: [], DROPPED: []}
-
-    def _batch_notes(self) -> list[str]:
-        return self.storage.find(self.folder, "batch-*/batch.json")
-
-    def _pattern(self, verdict: str) -> str:
-        period = "/_period=*" if self.spec.period_by else ""
-        is_split = verdict == DROPPED or with_action(self.spec.rules, Action.DROP)
-        return f"rows{period}/_verdict={verdict}" if is_split else f"rows{period}"
-
-    def _no_rows(self) -> str:
-        self.storage.make_folder(f"{self.folder}/no-rows")
-        return "no-rows"
-
-    def _staging(self) -> str:
+        self.storage.rename(staging, self._batch_folder(batch))
+
+    def _folders(self, *verdicts: str) -> list[str]:
+        """The data folders of all batches or, in a table with periods, of the latest batch that has each period."""
+        batches = f"batch-*/{{{','.join(verdicts)}}}"
+        if not self.spec.period_by:
+            return self.storage.find(self.folder, batches)
+        oldest_first = self.storage.find(self.folder, f"{batches}/_period=*")
+        return list({folder.partition("/")[2]: folder for folder in oldest_first}.values())
+
+    def _catalog_pattern(self) -> str:
+        folders = self._folders(KEPT)
+        if not folders:
+            self.storage.make_folder(f"{self.folder}/no-rows")
+            return "no-rows"
+        if len(folders) == 1:
+            return folders[0]
+        return f"{{{','.join(folders)}}}" if self.spec.period_by else f"batch-*/{KEPT}"
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))
+
+    def _batch_folder(self, batch: int) -> str:
+        return f"{self.folder}/batch-{batch:09d}"
+
+    def _staging_folder(self) -> str:
         return f"{self.folder}/staging-{uuid.uuid4().hex}"
-
-    def _paths(self, relative: Iterable[str]) -> list[str]:
-        return [f"{self.folder}/{path}" for path in relative]
-
-
-def _write_checked(rows: DataFrame, spec: TableSpec, folder: str) -> tuple[int, dict[Rule, int]]:
-    """Lay rows out, count violations and set dropped rows apart, all in one write. Returns rows and violations."""
-    subfolders = {}
-    if spec.period_by:
-        subfolders["_period"] = F.expr(spec.period_by)
-    ranges = [F.expr(key) for key in (spec.period_by, *spec.cluster_by, spec.spread_by) if key]
-    if ranges:
-        rows = rows.repartitionByRange(*([spec.files] if spec.files else []), *ranges)
-    # Counting after the shuffle counts each row once: not again for the range sample, nor for a retried task.
-    observation = Observation()
-    rows = rows.observe(observation, *violation_counters(spec.rules))
-    if with_action(spec.rules, Action.DROP):
-        is_dropped = violates_any(spec.rules, Action.DROP)
-        rows = rows.withColumn("_failed_rules", F.when(is_dropped, violated_names(spec.rules, Action.DROP)))
-        subfolders["_verdict"] = F.when(is_dropped, DROPPED).otherwise(KEPT)
-    if subfolders:
-        rows = rows.withColumns(subfolders)
-    if spec.cluster_by:
-        rows = rows.sortWithinPartitions(*subfolders, *spec.cluster_by)
-    rows.write.partitionBy(*subfolders).parquet(folder)
-    counts = observation.get
-    return counts["checked"], dict(zip(spec.rules, counts["violations"], strict=True))
-
-
-def _batch_name(batch: int) -> str:
-    return f"batch-{batch:09d}"

@@ -10,7 +10,8 @@ from nightaudit.operators.layout import cached
 from nightaudit.operators.quality import enforce
 from nightaudit.plans.bronze import HOTEL_DAY
 from nightaudit.plans.silver import SILVER_RESERVATIONS, exclude_cancelled, with_stay_dates
-from nightaudit.sources.warehouse import TableSpec, Version, Warehouse
+from nightaudit.sources.warehouse import Version, Warehouse
+from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming.runner import process_available, version_to_feed
 
 KEY = "reservation_id"

@@ -11,7 +11,8 @@ from nightaudit.operators.layout import cached
 from nightaudit.plans.bronze import HOTEL_DAY, bronze_rows
 from nightaudit.plans.gold import GOLD, gold_to_check
 from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads
-from nightaudit.sources.warehouse import TableSpec, Warehouse
+from nightaudit.sources.warehouse import Warehouse
+from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming.runner import process_available, version_to_feed
 
 CORRECTED_GOLD = TableSpec(

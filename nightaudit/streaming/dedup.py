@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from nightaudit.operators.joins import on_days_of, without_keys
 from nightaudit.plans.bronze import HOTEL_DAY
 from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads, payloads_to_check
-from nightaudit.sources.warehouse import Table, TableSpec, Version
+from nightaudit.sources.warehouse import Table, Version
+from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming.runner import process_available, version_to_feed
 
 INGESTION_DELAY = "1 hour"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from nightaudit.functions.dates import utc_date, utc_hour
 from nightaudit.operators.dedup import first_per_key
 from nightaudit.plans.bronze import bronze_rows
-from nightaudit.sources.warehouse import TableSpec, Warehouse
+from nightaudit.sources.warehouse import Warehouse
+from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming.runner import process_available, version_to_feed
 
 FEED_HEALTH = TableSpec(

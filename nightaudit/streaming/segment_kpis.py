@@ -10,7 +10,8 @@ from nightaudit.operators.quality import enforce
 from nightaudit.plans.bronze import HOTEL_DAY, bronze_rows
 from nightaudit.plans.gold import GOLD, HOTEL_KPIS, hotel_day_kpis
 from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads
-from nightaudit.sources.warehouse import TableSpec, Version, Warehouse
+from nightaudit.sources.warehouse import Version, Warehouse
+from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming.dedup import first_unseen_payloads
 from nightaudit.streaming.runner import process_available, version_to_feed
 

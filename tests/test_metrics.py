@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from nightaudit.operators.metrics import MetricDefinition
 from nightaudit.plans.gold import HOTEL_KPIS
 from nightaudit.sources.metric_store import open_metrics, publish_metrics
-from nightaudit.sources.warehouse import TableSpec
+from nightaudit.sources.writer import TableSpec
 from tests.samples import frame, tuples
 
 SALES = MetricDefinition(

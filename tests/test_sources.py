@@ -22,7 +22,7 @@ from nightaudit.sources.database import embedded_database
 from nightaudit.sources.file_tree import read_files, write_files
 from nightaudit.sources.json_folders import read_json_tree
 from nightaudit.sources.landing import LandingZone
-from nightaudit.sources.service import Answer, CallPolicy, HttpService, RecordedService, call_with_retries
+from nightaudit.sources.service import Answer, CallPolicy, HttpService, RecordedService, call_with_retries, fetch
 from tests.comparison import physical_plan, run_sql
 from tests.samples import frame, hotel, landed, payload, tuples
 
@@ -73,6 +73,13 @@ def test_the_http_service_sends_parameters_date_and_credentials(monkeypatch):
         get(REQUEST | {"endpoint_url": "file:///somewhere"}, 1)
 
 
+def test_an_endpoint_that_cannot_be_called_fails_only_its_own_request(spark):
+    schema = "hotel_id string, request_date date, endpoint_url string, auth_method string, params_json string"
+    requests = frame(spark, schema, ("H-1", MARCH_5, "no address", None, None))
+    service = HttpService(policy=CallPolicy(max_calls=2, backoff_seconds=0))
+    assert tuples(fetch(requests, service)) == [("H-1", MARCH_5, 2, None, False, None)]
+
+
 def test_a_file_tree_returns_every_body_unchanged(spark, tmp_path):
     files = [("a/b/empty.json", ""), ("a/lines.json", "é\r\n☂\n"), ("c/not-really.gz", "plain"), ("top.json", "{}")]
     for _ in range(2):

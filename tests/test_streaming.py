@@ -19,14 +19,16 @@ from nightaudit.queries.streams import stream_dedup_bounded_state
 from nightaudit.sources.file_tree import stream_files
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.storage import Storage
+from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming import ingest
 from nightaudit.streaming.booking_rollup import LIVE_ROLLUP, maintain_booking_rollup
 from nightaudit.streaming.corrected_gold import CORRECTED_GOLD, maintain_corrected_gold
 from nightaudit.streaming.dedup import PASSED_PAYLOADS, drop_resends
 from nightaudit.streaming.monitor import FEED_HEALTH, monitor_feed
+from nightaudit.streaming.runner import process_available, version_to_feed
 from nightaudit.streaming.segment_kpis import LIVE_SEGMENTS, maintain_segment_kpis
 from tests.comparison import assert_same_rows, run_sql
-from tests.samples import landed, odd_tables, payload, tuples, write_tables
+from tests.samples import frame, landed, odd_tables, payload, tuples, write_tables
 
 
 def after_landing(spark, folder, *files):
@@ -92,6 +94,26 @@ def test_two_runs_and_a_stop_give_the_table_of_one_run(
     assert_same_rows(run().select(expected.column_names), expected)
 
 
+def test_a_rebuild_in_several_batches_is_seen_only_when_complete(spark, warehouse, tmp_path):
+    def rebuild(fails_at):
+        def store(files, batch):
+            assert batch != fails_at
+            version.append(files, batch)
+
+        version = version_to_feed(table, rebuild=True)
+        process_available(Inputs(spark, str(tmp_path)).stream("landed_files", files_per_batch=1), version, store)
+
+    table = warehouse.table(TableSpec("copied_files"))
+    table.replace(frame(spark, "landed_files", landed("before", "")))
+    for name in ("a", "b"):
+        write_tables(tmp_path, landed_files=[landed(name, "")])
+    with pytest.raises(StreamingQueryException):
+        rebuild(fails_at=2)
+    assert tuples(table.read(), "file_path") == [("before",)]
+    rebuild(fails_at=None)
+    assert tuples(table.read(), "file_path") == [("a",), ("b",)]
+
+
 def test_bronze_takes_each_file_once_and_gains_columns_of_any_name(spark, warehouse, tmp_path):
     def run(run_id, *files):
         ingest.ingest_files(after_landing(spark, tmp_path, *files), bronze, run_id)

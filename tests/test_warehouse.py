@@ -13,7 +13,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from nightaudit.operators.quality import Action, Rule, RuleViolation
-from nightaudit.sources.warehouse import TableSpec, Warehouse
+from nightaudit.sources.warehouse import Warehouse
+from nightaudit.sources.writer import TableSpec
 from tests.samples import frame, tuples
 
 NUMBERS = TableSpec(
@@ -117,7 +118,8 @@ def test_a_merge_rewrites_only_its_periods_and_may_empty_one(spark, warehouse):
     assert tuples(version.read()) == [(MARCH, 1), (APRIL, 7)]
     assert len(files_before & set(version.read().inputFiles())) == 1
     merge(2, (MARCH, -1))
-    assert tuples(version.read()) == [(APRIL, 7)]
+    version.publish()
+    assert tuples(version.read()) == tuples(spark.table(version.table.catalog_name)) == [(APRIL, 7)]
 
 
 def test_the_catalog_follows_a_refresh_that_keeps_the_schema(spark, warehouse):
