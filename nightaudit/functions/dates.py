@@ -20,7 +20,8 @@ def parse_date(text: Column) -> Column:
 
 def date_parts(day: Column | str) -> dict[str, Column]:
     """The zero-padded ``year``, ``month`` and ``day`` that name a date's folders."""
-    return {"year": F.date_format(day, "yyyy"), "month": F.date_format(day, "MM"), "day": F.date_format(day, "dd")}
+    parts = {"year": (F.year(day), 4), "month": (F.month(day), 2), "day": (F.dayofmonth(day), 2)}
+    return {name: F.lpad(number.cast("string"), digits, "0") for name, (number, digits) in parts.items()}
 
 
 def month_start(day: Column | str) -> Column:

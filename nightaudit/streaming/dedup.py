@@ -50,10 +50,12 @@ def drop_resends(bronze_stream: DataFrame, passed: Table, within: str = "1 hour"
 
     A first, salted pass thins out a hotel-day that is resent in floods before its rows meet in one task.
     """
-    payloads = keyed_payloads(bronze_stream).withWatermark("landed_at", within)
+    # A watermark starts at 1970, so a file from a machine whose clock was never set would count as late.
+    clock = F.greatest("landed_at", F.timestamp_seconds(F.lit(1)))
+    payloads = keyed_payloads(bronze_stream).withColumn("_clock", clock).withWatermark("_clock", within)
     salted = payloads.withColumn("_salt", F.pmod(F.hash("_file_path"), F.lit(RESEND_SALTS)))
     thinned = salted.dropDuplicatesWithinWatermark([*HOTEL_DAY, "_salt"]).drop("_salt")
-    stream = thinned.dropDuplicatesWithinWatermark(list(HOTEL_DAY))
+    stream = thinned.dropDuplicatesWithinWatermark(list(HOTEL_DAY)).drop("_clock")
     version = version_to_feed(passed)
     version.start_empty(stream.schema)
     process_available(stream, version, version.append)

@@ -18,15 +18,13 @@ from tests import samples
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session that retries a failed task once, in a time zone so far from UTC that any dependence on it shows."""
-    folder = tmp_path_factory.mktemp("session")
-    # Tests are too short to repay the JVM's optimising compiler.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.warehouse.dir": str(folder / "catalog"),
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Tests are too short to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }
     session = build_session("local[*, 2]", settings)

@@ -91,9 +91,9 @@ def landed(file_path: str, body: str, landed_at: str = "2024-03-06 05:00") -> Re
     return {"file_path": file_path, "landed_at": at(landed_at), "body": body}
 
 
-def odd_tables() -> dict[str, list[Record]]:
+def odd_tables(seed: int = 7) -> dict[str, list[Record]]:
     """All raw tables, drawn from few values so that keys collide, orders tie and limits are met exactly."""
-    draw = _OddRows(random.Random(7))
+    draw = _OddRows(random.Random(seed))
     return {
         "hotels": draw.repeated([draw.hotel(hotel_id) for hotel_id in draw.KNOWN + draw.KNOWN[1:4]]),
         "destinations_geo": [
@@ -133,7 +133,8 @@ class _OddRows:
         return self.random.sample(rows, len(rows))
 
     def instant(self, day: str) -> datetime:
-        return at(day) + timedelta(days=self.one(0, 1, 1, 1, 40), microseconds=self.one(-1, 0, 0, 1, 1_900_000_000))
+        delay = timedelta(days=self.one(0, 1, 1, 1, 40), microseconds=self.one(-1, 0, 0, 1, 1_900_000_000))
+        return at(self.one(*[day] * 30, "1970-01-01")) + delay
 
     def hotel(self, hotel_id: str) -> Record:
         return hotel(
@@ -177,7 +178,7 @@ class _OddRows:
         later = {"no_shows": self.one(1, 1.5), "Walkins": self.one("a", 3), "areas": []} if day > "2024-05" else {}
         text = payload(
             self.mostly(hotel_id, *self.IDS, None, 7),
-            self.mostly(day, "2042-05-05", 20240531, *self.BAD_DAYS),
+            self.mostly(day, "2042-05-05", "0001-01-01", "1582-10-10", "9999-12-31", 20240531, *self.BAD_DAYS),
             rooms_total=self.mostly(100, 0, "100", None),
             rooms_occupied=self.mostly(self.one(4, 50, 90), 0, 2.5, None),
             occupancy_rate=self.mostly(self.one(0.5, 0.501, 0.9), 0, 1, 1.01, -1, None),
