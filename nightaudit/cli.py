@@ -16,6 +16,7 @@ from nightaudit.jobs.change_capture import update_gold_from_logs
 from nightaudit.jobs.daily import run_daily_job
 from nightaudit.jobs.dashboard import refresh_dashboard
 from nightaudit.jobs.fetching import fetch_into_folders
+from nightaudit.jobs.live import LIVE_TABLES
 from nightaudit.jobs.medallion import Medallion
 from nightaudit.operators.metrics import MetricDefinition
 from nightaudit.plans.fanout import plan_requests
@@ -64,6 +65,11 @@ def apply_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return Medallion(warehouse).row_accounts()
 
 
+def stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring a table that a stream keeps current up to date. Some of them read the stored bronze or silver tables."""
+    return LIVE_TABLES[options.table](_warehouse(spark, options), Inputs(spark, options.data))
+
+
 def quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Show what each quality rule counted while the current tables were written."""
     return Medallion(_warehouse(spark, options)).quality_log()
@@ -143,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--run-id", type=int, default=1, help="number to stamp on the rows that this run ingests")
 
     add(apply_changes, data=True)
+    add(stream, data=True).add_argument("table", choices=LIVE_TABLES)
     add(quality)
     add(publish).add_argument("--definition", help="TOML, JSON or YAML file; by default the built-in hotel measures")
 

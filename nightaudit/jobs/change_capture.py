@@ -34,7 +34,7 @@ def merge_into_current(table: Table, key: str, snapshot: DataFrame, changes: Dat
 def merge_into_history(table: Table, key: str, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge a change log into a table of versions, which starts as the snapshot, and return all versions."""
     if not table.exists():
-        table.replace(log.version_history(log.snapshot_as_changes(snapshot, key), key))
+        table.replace(log.snapshot_as_history(snapshot, key))
     versions = table.replace(log.merge_history(table.current().read_with_dropped(), changes, key))
     return versions.select(*snapshot.columns, "change_seq", "valid_from", "valid_to", "is_current")
 

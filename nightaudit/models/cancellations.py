@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nightaudit.functions.dates import parse_date
 from nightaudit.operators.dedup import greatest_per_key
 from nightaudit.operators.joins import lookup
-from nightaudit.operators.layout import materialize
+from nightaudit.operators.layout import cached, materialize
 from nightaudit.plans.silver import KNOWN_CHANNELS, lead_days
 
 FEATURES = {
@@ -65,8 +65,8 @@ def _fit(stays: DataFrame) -> Column:
     counted = stays.groupBy("cancelled", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
     cells = counted.unionByName(prior, allowMissingColumns=True).fillna(0.0)
     features = array_to_vector(F.array(*FEATURES)).alias("features")
-    training = cells.select(F.expr("double(cancelled) AS label"), "weight", features)
-    model = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3).fit(training)
+    with cached(cells.select(F.expr("double(cancelled) AS label"), "weight", features)) as training:
+        model = LogisticRegression(weightCol="weight", family="binomial", regParam=1e-3).fit(training)
     # The last digits depend on the order in which rows were summed; without them, equal input gives equal scores.
     intercept, *slopes = (round(float(value), 6) for value in (model.intercept, *model.coefficients.toArray()))
     return sum((F.col(name) * slope for name, slope in zip(FEATURES, slopes, strict=True)), F.lit(intercept))

@@ -7,10 +7,13 @@ change. Deletes are kept as rows too, so logs may be replayed or arrive in any o
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators.dedup import first_per_key, greatest_per_key
+from nightaudit.operators.joins import fits_broadcast
 from nightaudit.operators.sequences import with_next
 
 LOG_COLUMNS = {"change_seq": "bigint", "change_type": "string", "commit_ts": "timestamp"}
@@ -34,24 +37,37 @@ def live_rows(changes: DataFrame) -> DataFrame:
 
 
 def merge_changes(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Bring the newest row of every key up to date. Only the keys that the log names are sorted again."""
-    touched, untouched = _split_by_keys(current, changes, key)
-    return untouched.unionByName(newest_changes(touched.unionByName(changes), key)).select(*current.columns)
+    """Bring the newest row of every key up to date."""
+    return _merge(current, changes, key, newest_changes)
 
 
 def version_history(changes: DataFrame, key: str) -> DataFrame:
     """Every distinct change with ``valid_from``, its commit time, and ``valid_to``, that of the key's next change."""
-    spans = with_next(changes.distinct(), key, "change_seq", "commit_ts", "valid_to")
-    return spans.selectExpr(*changes.columns, "commit_ts AS valid_from", "valid_to", "valid_to IS NULL AS is_current")
+    return _with_validity(with_next(changes.distinct(), key, "change_seq", "commit_ts", "valid_to"))
+
+
+def snapshot_as_history(snapshot: DataFrame, key: str) -> DataFrame:
+    """The ``version_history`` of a snapshot that nothing has changed yet."""
+    return _with_validity(snapshot_as_changes(snapshot, key).withColumn("valid_to", F.lit(None).cast("timestamp")))
 
 
 def merge_history(history: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Add changes to a ``version_history``. Only the keys that the log names get their spans worked out again."""
-    touched, untouched = _split_by_keys(history, changes, key)
-    renewed = version_history(touched.select(*changes.columns).unionByName(changes), key)
-    return untouched.unionByName(renewed).select(*history.columns)
+    """Add changes to a ``version_history``."""
+    return _merge(history, changes, key, version_history)
+
+
+def _with_validity(spans: DataFrame) -> DataFrame:
+    return spans.selectExpr("*", "commit_ts AS valid_from", "valid_to IS NULL AS is_current")
+
 
+def _merge(rows: DataFrame, changes: DataFrame, key: str, resolve: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Resolve stored rows together with changes.
 
-def _split_by_keys(rows: DataFrame, changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    If the log's keys can be broadcast, the rows that it does not name are not shuffled at all. Otherwise telling them
+    apart would cost more shuffles than resolving everything.
+    """
     keys = changes.select(key).distinct()
-    return rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti")
+    if not fits_broadcast(keys):
+        return resolve(rows.select(*changes.columns).unionByName(changes), key)
+    touched, untouched = (rows.join(F.broadcast(keys), key, how) for how in ("left_semi", "left_anti"))
+    return resolve(touched.select(*changes.columns).unionByName(changes), key).unionByName(untouched)

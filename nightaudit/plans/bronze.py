@@ -43,6 +43,7 @@ PAYLOAD_FIELDS = (
 PAYLOAD_COLUMNS = tuple(field.column for field in PAYLOAD_FIELDS)
 AUDIT_COLUMNS = ("_file_path", "landed_at", "_source")
 BRONZE_COLUMNS = (*AUDIT_COLUMNS, "is_corrupt", *PAYLOAD_COLUMNS)
+BRONZE_ONLY_COLUMNS = ("is_corrupt", "_rescued_body")
 
 
 def bronze_rows(files: DataFrame, added: Sequence[Field] = (), rescue_all: bool = False) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from nightaudit.functions.dates import parse_date
 from nightaudit.operators.dedup import first_per_key, greatest_per_key
 from nightaudit.operators.quality import Action, Rule, enforce
-from nightaudit.plans.bronze import HOTEL_DAY
+from nightaudit.plans.bronze import BRONZE_ONLY_COLUMNS, HOTEL_DAY
 from nightaudit.sources.writer import TableSpec
 
 # The sales channels that the booking system is expected to report.
@@ -91,7 +91,7 @@ def clean_reservations(reservations: DataFrame) -> DataFrame:
 
 def payloads_to_check(bronze: DataFrame, order: Sequence[Column | str] = ARRIVAL_ORDER) -> DataFrame:
     """The first bronze row of each hotel-day, even if a later one corrects it."""
-    return first_per_key(bronze.drop("is_corrupt", "_rescued_body"), HOTEL_DAY, order)
+    return first_per_key(bronze.drop(*BRONZE_ONLY_COLUMNS), HOTEL_DAY, order)
 
 
 def clean_payloads(bronze: DataFrame) -> DataFrame:
@@ -101,4 +101,4 @@ def clean_payloads(bronze: DataFrame) -> DataFrame:
 
 def keyed_payloads(bronze: DataFrame) -> DataFrame:
     """All bronze rows that name a hotel and a day, repeats included."""
-    return enforce(bronze.drop("is_corrupt", "_rescued_body"), SILVER_PAYLOADS.rules)
+    return enforce(bronze.drop(*BRONZE_ONLY_COLUMNS), SILVER_PAYLOADS.rules)

@@ -27,7 +27,7 @@ def archive_json_objects(rows: DataFrame, column: str, root: str, folders: Seque
 
     Valid JSON has line breaks only between tokens, so spaces can take their place.
     """
-    lines = rows.where(is_json_object(column)).select(F.translate(column, "\r\n", "  "), *folders)
+    lines = rows.where(is_json_object(column)).select(F.regexp_replace(column, "[\r\n]", " "), *folders)
     lines.write.mode("append").partitionBy(*folders).text(root)
 
 

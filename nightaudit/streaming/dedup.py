@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators.joins import on_days_of, without_keys
-from nightaudit.plans.bronze import HOTEL_DAY
+from nightaudit.plans.bronze import BRONZE_ONLY_COLUMNS, HOTEL_DAY
 from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads, payloads_to_check
 from nightaudit.sources.warehouse import Table, Version
 from nightaudit.sources.writer import TableSpec
@@ -36,8 +36,8 @@ def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | s
     Silver's version follows bronze's, so a rebuilt bronze rebuilds silver too.
     """
     source = bronze.current()
-    version, stream = Version(silver, source.number), source.stream()
-    version.start_empty(payloads_to_check(source.read()).schema)
+    version, stream = Version(silver, source.number), source.stream().drop(*BRONZE_ONLY_COLUMNS)
+    version.start_empty(stream.schema)
 
     def store(rows: DataFrame, batch: int) -> None:
         version.append(first_unseen_payloads(rows, version, order), batch)
