@@ -1,4 +1,8 @@
-"""Named queries. Each takes a session and the folder of raw tables, and returns a DataFrame."""
+"""Named queries. Each takes a session and the folder of raw tables, and returns a DataFrame.
+
+A query that stores tables puts them into the cluster's shared folder. With a ``namespace`` it replaces or resumes what
+earlier calls left there; without one it starts from nothing.
+"""
 
 from __future__ import annotations
 

@@ -23,11 +23,13 @@ def reservations_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.normalised_reservations(layers.inputs.read("reservations"), layers.hotels)
 
 
-def masked_reservations(spark: SparkSession, data_dir: str, policy: AccessPolicy = REGIONAL_READER) -> DataFrame:
+def masked_reservations(
+    spark: SparkSession, data_dir: str, namespace: str | None = None, policy: AccessPolicy = REGIONAL_READER
+) -> DataFrame:
     """Store a copy of the clean reservations that holds only what a restricted reader may see."""
     layers = Layers(spark, data_dir)
     visible = bookings.visible_reservations(layers.reservations, layers.hotels, policy)
-    return Warehouse.scratch(spark).table(REGIONAL_COPY).replace(visible)
+    return Warehouse.shared(spark, namespace).table(REGIONAL_COPY).replace(visible)
 
 
 def reservations_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +55,11 @@ def booking_pace(spark: SparkSession, data_dir: str, days_ahead: Sequence[int] =
     return bookings.booking_pace(layers.reservations, layers.hotels, days_ahead)
 
 
-def approx_distinct_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_bookings(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store a sketch of each hotel's raw reservations, and estimate distinct ones per hotel, country and overall."""
     layers = Layers(spark, data_dir)
     sketches = bookings.booking_sketches(exclude_cancelled(layers.inputs.read("reservations")))
-    stored = Warehouse.scratch(spark).table(bookings.BOOKING_SKETCHES).replace(sketches)
+    stored = Warehouse.shared(spark, namespace).table(bookings.BOOKING_SKETCHES).replace(sketches)
     return bookings.estimate_distinct_bookings(stored, layers.hotels)
 
 

@@ -11,22 +11,23 @@ from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.warehouse import Warehouse
 
 
-def apply_reservation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_reservation_changes(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store the reservations, merge the booking system's inserts, updates and deletes, and return the result."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table(change_capture.CURRENT_RESERVATIONS)
+    inputs = Inputs(spark, data_dir)
+    table = Warehouse.shared(spark, namespace).table(change_capture.CURRENT_RESERVATIONS)
     snapshot, changes = inputs.read("reservations"), inputs.read("reservation_changes")
     return change_capture.merge_into_current(table, "reservation_id", snapshot, changes)
 
 
-def apply_hotel_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_hotel_changes(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Merge the master's change log into a table of versions: each hotel's current row and all its earlier ones."""
-    inputs, table = Inputs(spark, data_dir), Warehouse.scratch(spark).table(change_capture.HOTEL_VERSIONS)
+    inputs, table = Inputs(spark, data_dir), Warehouse.shared(spark, namespace).table(change_capture.HOTEL_VERSIONS)
     return change_capture.merge_into_history(table, "hotel_id", inputs.read("hotels"), inputs.read("hotel_changes"))
 
 
-def gold_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_after_changes(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store gold from the snapshots, then update it from the hotel and reservation change logs."""
-    layers, warehouse = Layers(spark, data_dir), Warehouse.scratch(spark)
+    layers, warehouse = Layers(spark, data_dir), Warehouse.shared(spark, namespace)
     payloads = warehouse.table(silver.SILVER_PAYLOADS).replace(silver.payloads_to_check(layers.bronze))
     warehouse.table(gold.GOLD).replace(gold.gold_to_check(payloads, layers.hotels, layers.bookings))
     return change_capture.update_gold_from_logs(warehouse, layers.inputs).select(*gold.GOLD_COLUMNS)

@@ -11,9 +11,9 @@ from nightaudit.plans.layers import Layers
 from nightaudit.sources.warehouse import Warehouse
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store gold and, from that one version, all fifteen datasets; return the rows and revenue that each holds."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.shared(spark, namespace)
     return refresh_dashboard(warehouse, HOTEL_KPIS.over(Layers(spark, data_dir).store_gold(warehouse)))
 
 

@@ -1,4 +1,4 @@
-"""Building bronze, silver and gold. Each query stores its tables in a new warehouse in the shared folder."""
+"""Building bronze, silver and gold."""
 
 from __future__ import annotations
 
@@ -34,22 +34,22 @@ def daily_performance_job(
     history_days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Run the whole daily chain against the recorded service, and return the portfolio's headline figures."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, namespace)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.shared(spark, namespace)
     service = RecordedService(inputs.read("endpoint_responses"))
     landing_folder = landing_folder or scratch_folder(spark, "landing")
     return run_daily_job(inputs, service, warehouse, landing_folder, as_of, history_days)
 
 
-def bronze_web_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_web_metrics(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Stream the landed files into bronze: one typed row per file, with where and when it landed."""
-    table = Warehouse.scratch(spark).table(bronze.BRONZE)
+    table = Warehouse.shared(spark, namespace).table(bronze.BRONZE)
     ingest_files(Inputs(spark, data_dir).stream("landed_files"), table)
     return table.read().select(*bronze.BRONZE_COLUMNS)
 
 
-def rescue_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescue_bad_payloads(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Ingest the landed files, and store beside bronze the raw text of every file and field that could not be typed."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.shared(spark, namespace)
     table, problems = warehouse.table(bronze.BRONZE), warehouse.table(bronze.BRONZE_PROBLEMS)
     ingest_files(Inputs(spark, data_dir).stream("landed_files"), table)
     collect_problems(table, problems)
@@ -60,25 +60,28 @@ def ingest_with_new_columns(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = (MARCH, MAY)
 ) -> DataFrame:
     """Replay the landed files in successive runs, and report the columns that bronze gained on the way."""
-    table = Warehouse.scratch(spark).table(bronze.BRONZE)
+    table = Warehouse.shared(spark).table(bronze.BRONZE)
     for run_id, files in replay_runs(Inputs(spark, data_dir).read("landed_files"), run_times):
         ingest_files(files, table, run_id)
     return added_column_report(table.read())
 
 
-def silver_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_hotels(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store the hotel master with one row per hotel and trimmed names, under its three rules."""
-    return Medallion(Warehouse.scratch(spark)).refresh_hotels(Inputs(spark, data_dir).read("hotels"))
+    inputs, medallion = Inputs(spark, data_dir), Medallion(Warehouse.shared(spark, namespace))
+    return medallion.refresh_hotels(inputs.read("hotels"))
 
 
-def silver_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_reservations(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store the reservations that are not cancelled, one row each with typed dates, under their three rules."""
-    return Medallion(Warehouse.scratch(spark)).refresh_reservations(Inputs(spark, data_dir).read("reservations"))
+    inputs, medallion = Inputs(spark, data_dir), Medallion(Warehouse.shared(spark, namespace))
+    return medallion.refresh_reservations(inputs.read("reservations"))
 
 
-def silver_daily_web_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_daily_web_metrics(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Stream the landed files through bronze into silver, which keeps each hotel-day's first payload."""
-    payloads = Medallion(Warehouse.scratch(spark)).refresh_payloads(Inputs(spark, data_dir).stream("landed_files"))
+    inputs, medallion = Inputs(spark, data_dir), Medallion(Warehouse.shared(spark, namespace))
+    payloads = medallion.refresh_payloads(inputs.stream("landed_files"))
     return payloads.select(*bronze.PAYLOAD_COLUMNS, *bronze.AUDIT_COLUMNS)
 
 
@@ -87,14 +90,14 @@ def booking_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return Layers(spark, data_dir).bookings
 
 
-def gold_hotel_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_hotel_daily_kpis(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store the hotel-day fact table: occupancy, ADR, RevPAR, guest score, bookings and the profit proxy."""
-    return Layers(spark, data_dir).store_gold(Warehouse.scratch(spark)).select(*gold.GOLD_COLUMNS)
+    return Layers(spark, data_dir).store_gold(Warehouse.shared(spark, namespace)).select(*gold.GOLD_COLUMNS)
 
 
-def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_full_refresh(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Rebuild all five tables from every landed file, and account for the rows that each checked, dropped and kept."""
-    inputs, medallion = Inputs(spark, data_dir), Medallion(Warehouse.scratch(spark))
+    inputs, medallion = Inputs(spark, data_dir), Medallion(Warehouse.shared(spark, namespace))
     medallion.refresh(inputs.stream("landed_files"), inputs.read("hotels"), inputs.read("reservations"), full=True)
     return medallion.row_accounts()
 
@@ -103,20 +106,24 @@ def medallion_incremental_refresh(
     spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = (MARCH, JUNE)
 ) -> DataFrame:
     """Replay the landed files in successive refreshes, and return gold with the run that first brought each row."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.shared(spark)
     for run_id, files in replay_runs(inputs.read("landed_files"), run_times):
         Medallion(warehouse).refresh(files, inputs.read("hotels"), inputs.read("reservations"), run_id=run_id)
     return warehouse.table(gold.GOLD).read().selectExpr(*gold.GOLD_COLUMNS, "_run_id AS first_run")
 
 
 def cluster_reservations(
-    spark: SparkSession, data_dir: str, keys: Sequence[str] = ("hotel_id", "check_in"), min_files: int = 32
+    spark: SparkSession,
+    data_dir: str,
+    namespace: str | None = None,
+    keys: Sequence[str] = ("hotel_id", "check_in"),
+    min_files: int = 32,
 ) -> DataFrame:
     """Store the clean reservations with one range of the keys in each file, and list the files' ranges as written."""
     layers = Layers(spark, data_dir)
     files = max(min_files, files_for(layers.inputs.read("reservations")))
     spec = replace(silver.SILVER_RESERVATIONS, cluster_by=tuple(keys), spread_by=None, files=files)
-    stored = Warehouse.scratch(spark).table(spec).replace(layers.reservations)
+    stored = Warehouse.shared(spark, namespace).table(spec).replace(layers.reservations)
     return numbered(file_ranges(stored, keys), ["lowest"], "file_no").selectExpr(
         "file_no",
         *(f"lowest.{key} AS min_{key}" for key in keys),

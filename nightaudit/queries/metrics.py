@@ -16,9 +16,9 @@ UPSCALE_SPRING = (
 )
 
 
-def publish_metric_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_metric_view(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store gold, publish the metric definition over it, and evaluate every published measure for the portfolio."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = Warehouse.shared(spark, namespace)
     Layers(spark, data_dir).store_gold(warehouse)
     publish_metrics(warehouse, HOTEL_KPIS)
     return open_metrics(warehouse, HOTEL_KPIS.name).measure()

@@ -20,10 +20,10 @@ def expectation_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.warnings(_checked_tables(Layers(spark, data_dir), parse_once=False))
 
 
-def quarantine_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_dropped_rows(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Store every row that a rule drops from silver or gold, and list them with the rules they broke."""
     dropped = audits.quarantined(_checked_tables(Layers(spark, data_dir), parse_once=True))
-    return Warehouse.scratch(spark).table(audits.QUARANTINE).replace(dropped).drop("row_json")
+    return Warehouse.shared(spark, namespace).table(audits.QUARANTINE).replace(dropped).drop("row_json")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

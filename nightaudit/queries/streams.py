@@ -16,34 +16,34 @@ from nightaudit.streaming.monitor import monitor_feed
 from nightaudit.streaming.segment_kpis import maintain_segment_kpis
 
 
-def stream_corrected_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_gold(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Gold kept current from the payload stream, with each correction replacing the figures it corrects."""
     layers = Layers(spark, data_dir)
     files = layers.inputs.stream("landed_files")
-    facts = maintain_corrected_gold(Warehouse.scratch(spark), files, layers.hotels, layers.bookings)
+    facts = maintain_corrected_gold(Warehouse.shared(spark, namespace), files, layers.hotels, layers.bookings)
     return facts.select(*GOLD_COLUMNS)
 
 
-def stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Drop payloads resent within an hour using only an hour of state, and count what was received and passed."""
-    layers, passed = Layers(spark, data_dir), Warehouse.scratch(spark).table(PASSED_PAYLOADS)
+    layers, passed = Layers(spark, data_dir), Warehouse.shared(spark, namespace).table(PASSED_PAYLOADS)
     drop_resends(bronze_rows(layers.inputs.stream("landed_files")), passed)
     return resend_counts(layers.bronze, passed.read())
 
 
-def stream_booking_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_booking_rollup(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Booked revenue per hotel and check-in day, kept current from the stream of reservation changes."""
     inputs = Inputs(spark, data_dir)
     snapshot, changes = inputs.read("reservations"), inputs.stream("reservation_changes")
-    return maintain_booking_rollup(Warehouse.scratch(spark), snapshot, changes)
+    return maintain_booking_rollup(Warehouse.shared(spark, namespace), snapshot, changes)
 
 
-def stream_segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_segment_kpis(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Revenue, occupancy and RevPAR per market segment and day, kept current as payloads land."""
-    layers = Layers(spark, data_dir)
-    return maintain_segment_kpis(Warehouse.scratch(spark), layers.inputs.stream("landed_files"), layers.hotels)
+    layers, warehouse = Layers(spark, data_dir), Warehouse.shared(spark, namespace)
+    return maintain_segment_kpis(warehouse, layers.inputs.stream("landed_files"), layers.hotels)
 
 
-def stream_ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_monitor(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """The feed's volume, faults and delay per hour, kept current as files land."""
-    return monitor_feed(Warehouse.scratch(spark), Inputs(spark, data_dir).stream("landed_files"))
+    return monitor_feed(Warehouse.shared(spark, namespace), Inputs(spark, data_dir).stream("landed_files"))

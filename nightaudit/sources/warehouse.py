@@ -48,7 +48,7 @@ class Warehouse:
         catalog.create_namespace(spark, namespace, f"{self.root}/_namespace")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
+    def shared(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
         """A namespace's warehouse in the cluster's shared folder; without a namespace, a new and empty one."""
         namespace = namespace or f"nightaudit_{uuid.uuid4().hex}"
         return cls(spark, f"{shared_folder(spark)}/nightaudit/{namespace}", namespace)
@@ -81,6 +81,15 @@ class Table:
         """A version that no run, finished or stopped, has written to."""
         return Version(self, max(self._numbers("v*"), default=0) + 1)
 
+    def version_following(self, source: Version) -> Version:
+        """The version that is fed from a version of another table, so that rebuilding that table rebuilds this one."""
+        marker, upcoming = f"_follows_v{source.number}", self.next_version()
+        latest = Version(self, upcoming.number - 1)
+        if self.storage.exists(f"{latest.folder}/{marker}"):
+            return latest
+        self.storage.write_text(f"{upcoming.folder}/{marker}", "")
+        return upcoming
+
     def read(self) -> DataFrame:
         """The published rows. Later refreshes do not change the returned DataFrame."""
         return self.current().read()

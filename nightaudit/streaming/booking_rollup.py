@@ -10,7 +10,7 @@ from nightaudit.operators.layout import cached
 from nightaudit.operators.quality import enforce
 from nightaudit.plans.bronze import HOTEL_DAY
 from nightaudit.plans.silver import SILVER_RESERVATIONS, exclude_cancelled, with_stay_dates
-from nightaudit.sources.warehouse import Version, Warehouse
+from nightaudit.sources.warehouse import Warehouse
 from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming.runner import process_available, version_to_feed
 
@@ -34,7 +34,7 @@ def maintain_booking_rollup(warehouse: Warehouse, snapshot: DataFrame, changes:
     put in. A batch thus writes its own rows to the ledger and rewrites only the rollup's months that it touches.
     """
     rollup = version_to_feed(warehouse.table(LIVE_ROLLUP))
-    ledger = Version(warehouse.table(LEDGER), rollup.number)
+    ledger = warehouse.table(LEDGER).version_following(rollup)
     ledger.append(snapshot_as_changes(snapshot, KEY), batch=0)
     rollup.append(_added_up(_contributions(ledger.read(), sign=1)), batch=0)
 

@@ -33,10 +33,9 @@ def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | s
 
     The table is its own memory. A state store would have to hold every hotel-day for ever, and would keep an arbitrary
     row of a batch rather than the first. So the watermark only reports progress, and no row is lost for being late.
-    Silver's version follows bronze's, so a rebuilt bronze rebuilds silver too.
     """
     source = bronze.current()
-    version, stream = Version(silver, source.number), source.stream().drop(*BRONZE_ONLY_COLUMNS)
+    version, stream = silver.version_following(source), source.stream().drop(*BRONZE_ONLY_COLUMNS)
     version.start_empty(stream.schema)
 
     def store(rows: DataFrame, batch: int) -> None:

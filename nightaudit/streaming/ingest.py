@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from nightaudit.operators.json_fields import Field, infer_fields
 from nightaudit.operators.layout import cached, use_all_cores
 from nightaudit.plans.bronze import PAYLOAD_COLUMNS, bronze_rows, typing_problems
-from nightaudit.sources.warehouse import Table, Version
+from nightaudit.sources.warehouse import Table
 from nightaudit.streaming.runner import process_available, version_to_feed
 
 logger = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def ingest_files(files: DataFrame, bronze: Table, run_id: int = 1, rebuild: bool
 def collect_problems(bronze: Table, problems: Table) -> None:
     """Append what bronze could not type since the last call to a table beside it."""
     source = bronze.current()
-    version, stream = Version(problems, source.number), typing_problems(source.stream())
+    version, stream = problems.version_following(source), typing_problems(source.stream())
     version.start_empty(stream.schema)
     process_available(stream, version, version.append)
 

@@ -10,7 +10,7 @@ from nightaudit.operators.quality import enforce
 from nightaudit.plans.bronze import HOTEL_DAY, bronze_rows
 from nightaudit.plans.gold import GOLD, HOTEL_KPIS, hotel_day_kpis
 from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads
-from nightaudit.sources.warehouse import Version, Warehouse
+from nightaudit.sources.warehouse import Warehouse
 from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming.dedup import first_unseen_payloads
 from nightaudit.streaming.runner import process_available, version_to_feed
@@ -32,7 +32,7 @@ COUNTED = TableSpec("live_segment_hotel_days", "The hotel-days whose first paylo
 def maintain_segment_kpis(warehouse: Warehouse, files: DataFrame, hotels: DataFrame) -> DataFrame:
     """Add each hotel-day's first payload from a stream of landed files in arrival order, and return the figures."""
     totals = version_to_feed(warehouse.table(LIVE_SEGMENTS))
-    counted = Version(warehouse.table(COUNTED), totals.number)
+    counted = warehouse.table(COUNTED).version_following(totals)
     typed = bronze_rows(files)
     totals.start_empty(_added_up(_contributions(typed, hotels)).schema)
     counted.start_empty(typed.select(*HOTEL_DAY).schema)
