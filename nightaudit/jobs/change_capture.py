@@ -50,7 +50,7 @@ def update_gold_from_logs(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
         warehouse.spark,
         lambda: medallion.refresh_hotels(merged(CURRENT_HOTELS, "hotel_id", "hotels", "hotel_changes")),
         lambda: medallion.refresh_reservations(
-            merged(CURRENT_RESERVATIONS, "reservation_id", "reservations", "reservation_changes")
+            merged(CURRENT_RESERVATIONS, "reservation_id", "reservations", "reservation_changes"), ids_are_unique=True
         ),
     )
     return medallion.refresh_gold()

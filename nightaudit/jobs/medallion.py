@@ -52,9 +52,9 @@ class Medallion:
         """Rebuild silver from the raw hotel master."""
         return self.hotels.replace(silver.hotels_to_check(hotels))
 
-    def refresh_reservations(self, reservations: DataFrame) -> DataFrame:
+    def refresh_reservations(self, reservations: DataFrame, ids_are_unique: bool = False) -> DataFrame:
         """Rebuild silver from the raw reservations."""
-        return self.reservations.replace(silver.reservations_to_check(reservations))
+        return self.reservations.replace(silver.reservations_to_check(reservations, ids_are_unique))
 
     def refresh_gold(self) -> DataFrame:
         """Rebuild gold from the three stored silver tables."""

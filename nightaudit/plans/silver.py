@@ -69,24 +69,24 @@ def exclude_cancelled(reservations: DataFrame) -> DataFrame:
     return reservations.where(F.col("status") != "CANCELLED")
 
 
-def with_stay_dates(reservations: DataFrame) -> DataFrame:
-    """Check-in and check-out as dates; null where the text is no real ISO date."""
-    return reservations.withColumns({name: parse_date(F.col(name)) for name in ("check_in", "check_out")})
-
-
 def lead_days(check_in: Column) -> Column:
     """The days from a reservation's booking to its check-in; null if ``booking_ts`` does not start with a date."""
     return F.datediff(check_in, parse_date(F.substring_index("booking_ts", " ", 1)))
 
 
-def reservations_to_check(reservations: DataFrame) -> DataFrame:
-    """One row per reservation. Cancelled rows go first, so an id that is both cancelled and confirmed survives."""
-    return with_stay_dates(greatest_per_key(exclude_cancelled(reservations), ["reservation_id"]))
+def reservations_to_check(reservations: DataFrame, ids_are_unique: bool = False) -> DataFrame:
+    """One row per reservation, with typed dates. ``ids_are_unique`` saves the shuffle that looks for repeats.
+
+    Cancelled rows go first, so an id that is both cancelled and confirmed survives.
+    """
+    booked = exclude_cancelled(reservations)
+    unique = booked if ids_are_unique else greatest_per_key(booked, ["reservation_id"])
+    return unique.withColumns({name: parse_date(F.col(name)) for name in ("check_in", "check_out")})
 
 
-def clean_reservations(reservations: DataFrame) -> DataFrame:
+def clean_reservations(reservations: DataFrame, ids_are_unique: bool = False) -> DataFrame:
     """The rows of ``silver_reservations``."""
-    return enforce(reservations_to_check(reservations), SILVER_RESERVATIONS.rules)
+    return enforce(reservations_to_check(reservations, ids_are_unique), SILVER_RESERVATIONS.rules)
 
 
 def payloads_to_check(bronze: DataFrame, order: Sequence[Column | str] = ARRIVAL_ORDER) -> DataFrame:

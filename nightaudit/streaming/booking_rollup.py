@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from nightaudit.operators.changes import live_rows, newest_changes, snapshot_as_changes
 from nightaudit.operators.layout import cached
-from nightaudit.operators.quality import enforce
 from nightaudit.plans.bronze import HOTEL_DAY
-from nightaudit.plans.silver import SILVER_RESERVATIONS, exclude_cancelled, with_stay_dates
+from nightaudit.plans.silver import clean_reservations
 from nightaudit.sources.warehouse import Warehouse
 from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming.runner import process_available, version_to_feed
@@ -54,8 +53,7 @@ def maintain_booking_rollup(warehouse: Warehouse, snapshot: DataFrame, changes:
 
 def _contributions(versions: DataFrame, sign: int) -> DataFrame:
     """What the versions that silver would keep add to their groups, or with a sign of -1 take from them."""
-    valid = enforce(with_stay_dates(exclude_cancelled(live_rows(versions))), SILVER_RESERVATIONS.rules)
-    return valid.selectExpr(
+    return clean_reservations(live_rows(versions), ids_are_unique=True).selectExpr(
         "hotel_id",
         "check_in AS metric_date",
         f"bigint({sign}) AS reservations_count",
