@@ -53,8 +53,8 @@ def fanout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Refresh bronze, silver and gold from the files that have landed."""
     inputs, medallion = Inputs(spark, options.data), Medallion(_warehouse(spark, options))
-    files = stream_files(spark, options.json_tree) if options.json_tree else inputs.stream("landed_files")
-    medallion.refresh(files, inputs.read("hotels"), inputs.read("reservations"), options.full, options.run_id)
+    files = stream_files(spark, options.json_tree) if options.json_tree else None
+    medallion.refresh_from(inputs, files, options.full, options.run_id)
     return medallion.row_accounts()
 
 

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightaudit.operators.joins import on_days_of
 from nightaudit.operators.quality import Action, violates_any
 from nightaudit.operators.stacking import stacked
 from nightaudit.plans import bronze, gold, silver
 from nightaudit.session import in_parallel
+from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.warehouse import Table, Warehouse
 from nightaudit.streaming.dedup import keep_first_payloads
 from nightaudit.streaming.ingest import ingest_files
@@ -28,38 +30,62 @@ class Medallion:
         self.gold = warehouse.table(gold.GOLD)
 
     def refresh(
-        self, files: DataFrame, hotels: DataFrame, reservations: DataFrame, full: bool = False, run_id: int = 1
+        self,
+        files: DataFrame,
+        hotels: DataFrame,
+        reservations: DataFrame,
+        full: bool = False,
+        run_id: int = 1,
+        stamp: str | None = None,
     ) -> None:
         """Take the newly landed files of a stream, or with ``full`` all of them afresh, and bring gold up to date.
 
         The three silver tables are built side by side. A table that fails keeps its contents, and gold is not built.
+        ``stamp`` names the state of hotels and reservations; while it stays the same, only a full refresh cleans them.
         """
+        stamp = None if full else stamp
         in_parallel(
             self.spark,
             lambda: self.refresh_payloads(files, full, run_id),
-            lambda: self.refresh_hotels(hotels),
-            lambda: self.refresh_reservations(reservations),
+            lambda: self.refresh_hotels(hotels, stamp),
+            lambda: self.refresh_reservations(reservations, stamp),
         )
         self.refresh_gold()
 
+    def refresh_from(self, inputs: Inputs, files: DataFrame | None = None, full: bool = False, run_id: int = 1) -> None:
+        """Refresh from a folder of raw tables, by default with its own landed files."""
+        files = inputs.stream("landed_files") if files is None else files
+        stamp = inputs.stamp("hotels", "reservations")
+        self.refresh(files, inputs.read("hotels"), inputs.read("reservations"), full, run_id, stamp)
+
     def refresh_payloads(self, files: DataFrame, full: bool = False, run_id: int = 1) -> DataFrame:
         """Stream landed files into bronze, and bronze into silver."""
         ingest_files(files, self.bronze, run_id, rebuild=full)
         keep_first_payloads(self.bronze, self.payloads, self.first_by)
         return self.payloads.read()
 
-    def refresh_hotels(self, hotels: DataFrame) -> DataFrame:
+    def refresh_hotels(self, hotels: DataFrame, stamp: str | None = None) -> DataFrame:
         """Rebuild silver from the raw hotel master."""
-        return self.hotels.replace(silver.hotels_to_check(hotels))
+        return self.hotels.replace(silver.hotels_to_check(hotels), stamp)
 
-    def refresh_reservations(self, reservations: DataFrame, ids_are_unique: bool = False) -> DataFrame:
+    def refresh_reservations(
+        self, reservations: DataFrame, stamp: str | None = None, ids_are_unique: bool = False
+    ) -> DataFrame:
         """Rebuild silver from the raw reservations."""
-        return self.reservations.replace(silver.reservations_to_check(reservations, ids_are_unique))
+        return self.reservations.replace(silver.reservations_to_check(reservations, ids_are_unique), stamp)
 
     def refresh_gold(self) -> DataFrame:
-        """Rebuild gold from the three stored silver tables."""
-        bookings = gold.booking_rollup(self.reservations.read())
-        return self.gold.replace(gold.gold_to_check(self.payloads.read(), self.hotels.read(), bookings))
+        """Rebuild gold if a silver table was rebuilt. Otherwise add only the hotel-days that silver has gained."""
+        payloads, hotels, reservations = self.payloads.current(), self.hotels.current(), self.reservations.current()
+        version = self.gold.version_from(f"{payloads.label}+{hotels.label}+{reservations.label}")
+        due = range(version.last_batch() + 1, payloads.last_batch() + 1)
+        if due:
+            hotel_days, bookings = payloads.read(due), gold.booking_rollup(reservations.read())
+            if not version.is_empty():
+                bookings = on_days_of(bookings, hotel_days, "metric_date")
+            version.append(gold.gold_to_check(hotel_days, hotels.read(), bookings), due[-1])
+        version.publish()
+        return version.read()
 
     def row_accounts(self) -> DataFrame:
         """Per table, the rows that its rules saw, dropped, warned about and kept, counted from what is stored."""

@@ -97,8 +97,8 @@ def gold_hotel_daily_kpis(spark: SparkSession, data_dir: str, namespace: str | N
 
 def medallion_full_refresh(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Rebuild all five tables from every landed file, and account for the rows that each checked, dropped and kept."""
-    inputs, medallion = Inputs(spark, data_dir), Medallion(Warehouse.shared(spark, namespace))
-    medallion.refresh(inputs.stream("landed_files"), inputs.read("hotels"), inputs.read("reservations"), full=True)
+    medallion = Medallion(Warehouse.shared(spark, namespace))
+    medallion.refresh_from(Inputs(spark, data_dir), full=True)
     return medallion.row_accounts()
 
 
@@ -108,7 +108,7 @@ def medallion_incremental_refresh(
     """Replay the landed files in successive refreshes, and return gold with the run that first brought each row."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.shared(spark)
     for run_id, files in replay_runs(inputs.read("landed_files"), run_times):
-        Medallion(warehouse).refresh(files, inputs.read("hotels"), inputs.read("reservations"), run_id=run_id)
+        Medallion(warehouse).refresh_from(inputs, files, run_id=run_id)
     return warehouse.table(gold.GOLD).read().selectExpr(*gold.GOLD_COLUMNS, "_run_id AS first_run")
 
 

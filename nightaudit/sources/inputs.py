@@ -49,6 +49,12 @@ class Inputs:
         # A file stream takes a plain path for a folder, whereas a pattern may also match a single file.
         return reader.parquet(self._path(f"{{{name}}}"))
 
+    def stamp(self, *names: str) -> str:
+        """A text that changes whenever a file of these tables is added, removed or rewritten. No data is read."""
+        files = self.spark.read.load([self._path(name) for name in names], "binaryFile", recursiveFileLookup=True)
+        [digest] = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+        return f"files-{digest}"
+
     def add(self, name: str, rows: DataFrame) -> None:
         """Append rows to a table."""
         rows.write.mode("append").parquet(self._path(name))

@@ -81,9 +81,12 @@ class Table:
         """A version that no run, finished or stopped, has written to."""
         return Version(self, max(self._numbers("v*"), default=0) + 1)
 
-    def version_following(self, source: Version) -> Version:
-        """The version that is fed from a version of another table, so that rebuilding that table rebuilds this one."""
-        marker, upcoming = f"_follows_v{source.number}", self.next_version()
+    def version_from(self, origin: str) -> Version:
+        """The latest version if it was started from the same origin, or else a new one.
+
+        The origin names what the table is made from, such as another table's ``Version.label``.
+        """
+        marker, upcoming = f"_from_{origin}", self.next_version()
         latest = Version(self, upcoming.number - 1)
         if self.storage.exists(f"{latest.folder}/{marker}"):
             return latest
@@ -94,9 +97,12 @@ class Table:
         """The published rows. Later refreshes do not change the returned DataFrame."""
         return self.current().read()
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace data and schema, and return the stored rows. On any failure the previous table stays as it is."""
-        version = self.next_version()
+    def replace(self, rows: DataFrame, origin: str | None = None) -> DataFrame:
+        """Replace data and schema, and return the stored rows. On any failure the previous table stays as it is.
+
+        A table that was last built from the given ``origin`` is up to date, and is not built again.
+        """
+        version = self.version_from(origin) if origin else self.next_version()
         version.append(rows, batch=0)
         version.publish()
         return version.read()
@@ -118,23 +124,29 @@ class Version:
         self.spec, self.spark, self.storage = table.spec, table.spark, table.storage
         self.folder = f"{table.folder}/v{number:06d}"
         self.checkpoint = f"{self.folder}/_checkpoint"
+        self.label = f"{table.spec.name}.v{number}"
 
     def has_batch(self, batch: int) -> bool:
         """Whether that batch is stored."""
         return self.storage.exists(self._batch_folder(batch))
 
+    def last_batch(self) -> int:
+        """The number of the latest batch, or -1 if there is none."""
+        return max(map(_batch_number, self.storage.find(self.folder, "batch-*")), default=-1)
+
     def is_empty(self) -> bool:
         """Whether no rows have been written yet."""
         return not self._folders(KEPT, DROPPED)
 
     def schema(self) -> StructType:
         """The schema of the latest batch. Earlier batches read as null in columns that they lack."""
-        latest = self.storage.find(self.folder, "batch-*")[-1]
-        return StructType.fromJson(json.loads(self.storage.read_text(f"{self.folder}/{latest}/batch.json"))["schema"])
+        note = self.storage.read_text(f"{self._batch_folder(self.last_batch())}/batch.json")
+        return StructType.fromJson(json.loads(note)["schema"])
 
-    def read(self) -> DataFrame:
-        """The rows that passed the dropping rules."""
-        return self._scan(self._folders(KEPT), self.schema())
+    def read(self, batches: range | None = None) -> DataFrame:
+        """The rows that passed the dropping rules: all, or those appended in some batches."""
+        folders = [folder for folder in self._folders(KEPT) if batches is None or _batch_number(folder) in batches]
+        return self._scan(folders, self.schema())
 
     def read_with_dropped(self) -> DataFrame:
         """All rows that the rules saw."""
@@ -228,3 +240,7 @@ class Version:
 
     def _staging_folder(self) -> str:
         return f"{self.folder}/staging-{uuid.uuid4().hex}"
+
+
+def _batch_number(relative_path: str) -> int:
+    return int(relative_path.split("/")[0].removeprefix("batch-"))

@@ -33,7 +33,7 @@ def maintain_booking_rollup(warehouse: Warehouse, snapshot: DataFrame, changes:
     put in. A batch thus writes its own rows to the ledger and rewrites only the rollup's months that it touches.
     """
     rollup = version_to_feed(warehouse.table(LIVE_ROLLUP))
-    ledger = warehouse.table(LEDGER).version_following(rollup)
+    ledger = warehouse.table(LEDGER).version_from(rollup.label)
     ledger.append(snapshot_as_changes(snapshot, KEY), batch=0)
     rollup.append(_added_up(_contributions(ledger.read(), sign=1)), batch=0)
 

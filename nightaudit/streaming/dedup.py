@@ -35,7 +35,7 @@ def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | s
     row of a batch rather than the first. So the watermark only reports progress, and no row is lost for being late.
     """
     source = bronze.current()
-    version, stream = silver.version_following(source), source.stream().drop(*BRONZE_ONLY_COLUMNS)
+    version, stream = silver.version_from(source.label), source.stream().drop(*BRONZE_ONLY_COLUMNS)
     version.start_empty(stream.schema)
 
     def store(rows: DataFrame, batch: int) -> None:

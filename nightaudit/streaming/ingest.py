@@ -55,7 +55,7 @@ def ingest_files(files: DataFrame, bronze: Table, run_id: int = 1, rebuild: bool
 def collect_problems(bronze: Table, problems: Table) -> None:
     """Append what bronze could not type since the last call to a table beside it."""
     source = bronze.current()
-    version, stream = problems.version_following(source), typing_problems(source.stream())
+    version, stream = problems.version_from(source.label), typing_problems(source.stream())
     version.start_empty(stream.schema)
     process_available(stream, version, version.append)
 

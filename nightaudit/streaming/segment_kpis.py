@@ -32,7 +32,7 @@ COUNTED = TableSpec("live_segment_hotel_days", "The hotel-days whose first paylo
 def maintain_segment_kpis(warehouse: Warehouse, files: DataFrame, hotels: DataFrame) -> DataFrame:
     """Add each hotel-day's first payload from a stream of landed files in arrival order, and return the figures."""
     totals = version_to_feed(warehouse.table(LIVE_SEGMENTS))
-    counted = warehouse.table(COUNTED).version_following(totals)
+    counted = warehouse.table(COUNTED).version_from(totals.label)
     typed = bronze_rows(files)
     totals.start_empty(_added_up(_contributions(typed, hotels)).schema)
     counted.start_empty(typed.select(*HOTEL_DAY).schema)

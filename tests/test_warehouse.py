@@ -97,11 +97,11 @@ def test_files_hold_sorted_ranges_and_a_hot_key_spans_several(spark, warehouse):
 def test_a_following_version_is_resumed_until_either_table_is_rebuilt(spark, warehouse):
     source, follower = warehouse.table(NUMBERS), warehouse.table(TableSpec("follower"))
     source.replace(spark.range(1))
-    assert [follower.version_following(source.current()).number for _ in range(2)] == [1, 1]
+    assert [follower.version_from(source.current().label).number for _ in range(2)] == [1, 1]
     source.replace(spark.range(1))
-    assert follower.version_following(source.current()).number == 2
+    assert follower.version_from(source.current().label).number == 2
     follower.replace(spark.range(1))
-    assert follower.version_following(source.current()).number == 4
+    assert follower.version_from(source.current().label).number == 4
 
 
 def test_appends_may_add_columns_and_ignore_a_replayed_batch(spark, warehouse):
