@@ -38,7 +38,9 @@ def run_daily_job(
     so the remedy for any stop is to run the job again.
     """
     period, landing = Period.days_before(as_of, history_days), LandingZone(warehouse.spark, landing_folder)
+    run_id = int(f"{as_of:%Y%m%d}")
 
+    stamp = None if full else inputs.stamp("hotels", "reservations")
     sources = load_sources(warehouse, inputs)
 
     requests = plan_requests(sources["control_endpoints"], clean_hotels(sources["hotels"]), period)
@@ -46,7 +48,7 @@ def run_daily_job(
 
     # One run's files land together, so the request decides which of two claims to a hotel-day is the first.
     medallion = Medallion(warehouse, first_by=[requested_hotel("_file_path"), "_file_path"])
-    medallion.refresh(landing.stream(), sources["hotels"], sources["reservations"], full, run_id=int(f"{as_of:%Y%m%d}"))
+    medallion.refresh(landing.stream(), sources["hotels"], sources["reservations"], full, run_id, stamp)
 
     publish_metrics(warehouse, HOTEL_KPIS)
     return headline(open_metrics(warehouse, HOTEL_KPIS.name))

@@ -14,6 +14,7 @@ from nightaudit.operators.json_fields import Field, with_typed_fields
 from nightaudit.operators.layout import use_all_cores
 from nightaudit.sources.writer import TableSpec
 
+# What consumers of bronze know this feed by.
 SOURCE_NAME = "mock_http_fanout"
 HOTEL_DAY = ("hotel_id", "metric_date")
 
@@ -25,6 +26,7 @@ BRONZE = TableSpec(
 )
 BRONZE_PROBLEMS = TableSpec("bronze_problems", "The raw text of files and fields that bronze could not type.")
 
+# The fields that the web service has agreed to send, in its order.
 PAYLOAD_FIELDS = (
     Field("hotel_id", "string"),
     Field("metric_date", "date"),
