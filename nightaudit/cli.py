@@ -52,19 +52,17 @@ def fanout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Refresh bronze, silver and gold from the files that have landed."""
-    inputs, medallion = Inputs(spark, options.data), Medallion(_warehouse(spark, options))
-    files = stream_files(spark, options.json_tree) if options.json_tree else None
-    medallion.refresh_from(inputs, files, options.full, options.run_id)
+    inputs, warehouse = Inputs(spark, options.data), _warehouse(spark, options)
+    files = stream_files(spark, options.json_tree) if options.json_tree else inputs.stream("landed_files")
+    medallion = Medallion(warehouse)
+    if options.change_logs:
+        medallion.refresh_payloads(files, options.full, options.run_id)
+        update_gold_from_logs(warehouse, inputs)
+    else:
+        medallion.refresh_from(inputs, files, options.full, options.run_id)
     return medallion.row_accounts()
 
 
-def apply_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Merge the hotel and reservation change logs, and update silver and gold."""
-    warehouse = _warehouse(spark, options)
-    update_gold_from_logs(warehouse, Inputs(spark, options.data))
-    return Medallion(warehouse).row_accounts()
-
-
 def stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring a table that a stream keeps current up to date. Some of them read the stored bronze or silver tables."""
     return LIVE_TABLES[options.table](_warehouse(spark, options), Inputs(spark, options.data))
@@ -145,10 +143,10 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = add(refresh, data=True)
     sub.add_argument("--full", action="store_true", help="rebuild from all files instead of adding the new ones")
+    sub.add_argument("--change-logs", action="store_true", help="merge the hotel and reservation change logs first")
     sub.add_argument("--json-tree", help="ingest this folder tree of JSON files instead of the landed_files table")
     sub.add_argument("--run-id", type=int, default=1, help="number to stamp on the rows that this run ingests")
 
-    add(apply_changes, data=True)
     add(stream, data=True).add_argument("table", choices=LIVE_TABLES)
     add(quality)
     add(publish).add_argument("--definition", help="TOML, JSON or YAML file; by default the built-in hotel measures")
