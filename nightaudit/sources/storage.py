@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Storage:
-    """The file system that holds ``root``, with the session's credentials."""
+    """The file system that holds a folder, with the session's credentials. ``root`` is the folder's full URI."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")

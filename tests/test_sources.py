@@ -82,8 +82,8 @@ def test_an_endpoint_that_cannot_be_called_fails_only_its_own_request(spark):
 
 def test_a_file_tree_returns_every_body_unchanged(spark, tmp_path):
     files = [("a/b/empty.json", ""), ("a/lines.json", "é\r\n☂\n"), ("c/not-really.gz", "plain"), ("top.json", "{}")]
-    for _ in range(2):
-        assert write_files(frame(spark, "file_path string, body string", *files), f"file:{tmp_path}").count() == 4
+    for root in (f"file:{tmp_path}", f"file://{tmp_path}/"):
+        assert write_files(frame(spark, "file_path string, body string", *files), root).count() == 4
     (tmp_path / "a" / "_SUCCESS").touch()
     assert tuples(read_files(spark, str(tmp_path)), "file_path", "body") == files
 
