@@ -10,18 +10,14 @@ bounds, are iterated on, and each step is one pass over a single row per hotel.
 from __future__ import annotations
 
 import json
-from collections import deque
-from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightaudit.models.scaling import solve_factors
 from nightaudit.operators.layout import cached, materialize
 
-MAX_PASSES = 2_000
-REMEMBERED_STEPS = 50
-
 
 def fit_revenue_baseline(gold: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Each hotel-day with revenue, its expected revenue, and the ratio of the two as ``performance_index``."""
@@ -48,30 +44,6 @@ def fit_revenue_baseline(gold: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     return fitted.withColumn("performance_index", F.try_divide("daily_revenue_eur", "expected_revenue_eur"))
 
 
-def solve_factors(actual: np.ndarray, weights_for: Callable[[np.ndarray], np.ndarray], tolerance: float) -> np.ndarray:
-    """Factors for which ``factors * weights_for(factors)`` equals ``actual`` within a relative tolerance.
-
-    Plain rescaling crawls when hotels share few dates, so each step is extrapolated from the earlier ones (Anderson
-    acceleration, on logarithms). A step that makes the fit much worse is taken back in favour of a plain one.
-    """
-    point, fallback, error_bound = np.log(actual), None, np.inf
-    steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)
-    for _ in range(MAX_PASSES):
-        correction = np.log(actual / weights_for(np.exp(point))) - point
-        if np.all(np.abs(correction) <= tolerance):
-            return np.exp(point)
-        error = np.linalg.norm(correction)
-        if len(steps) > 1 and not error <= error_bound:
-            point = fallback
-            steps.clear()
-            continue
-        fallback, error_bound = point + correction, 2 * error
-        steps.append((fallback, correction))
-        moves, changes = (np.diff(history, axis=0).T for history in zip(*steps, strict=True))
-        point = fallback - np.clip(moves @ np.linalg.lstsq(changes, correction, rcond=None)[0], -20, 20)
-    raise ArithmeticError(f"The revenue baseline did not converge in {MAX_PASSES} passes.")
-
-
 def _hotel_factor_sums(calendars: DataFrame, date_factors: np.ndarray) -> np.ndarray:
     """For each date, the summed factors of the hotels that have revenue on it."""
     days = _with_hotel_factor(calendars, date_factors).select("hotel_factor", F.explode("slots").alias("slot"))

@@ -27,10 +27,10 @@ def peer_groups(view: MetricView, groups: int = 5, measures: Sequence[str] = PRO
     """Each hotel that has all the measures, with its ``peer_group``. Groups are numbered by their lowest hotel id."""
     profiles = materialize(view.measure(*measures, by=["hotel_id"]).dropna(subset=list(measures)))
     points = profiles.withColumn("point", _standardised(profiles, measures))
-    seeds = _seed_points(points)
+    seeds, weights = _weighted_sample(points)
     if not len(seeds):
         return profiles.withColumn("peer_group", F.lit(None).cast("bigint"))
-    centres, members = _refine(points, _starting_centres(seeds, min(groups, len(seeds))))
+    centres, members = _refine(points, _starting_centres(seeds, weights, min(groups, len(seeds))))
     numbering = F.lit([group.centre for group in sorted(members, key=lambda group: group.lowest_id)])
     return points.select(*profiles.columns, F.array_position(numbering, _nearest(centres)).alias("peer_group"))
 
@@ -46,30 +46,48 @@ def _standardised(profiles: DataFrame, measures: Sequence[str]) -> Column:
     )
 
 
-def _seed_points(points: DataFrame) -> np.ndarray:
-    """A repeatable sample of distinct points. It only chooses the start; refining uses every hotel."""
-    distinct = points.groupBy("point").agg(F.min("hotel_id").alias("hotel_id"))
-    return np.array([row.point for row in distinct.orderBy(F.xxhash64("hotel_id"), "hotel_id").take(SEED_POINTS)])
+def _weighted_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Some distinct points, and how many hotels each stands for. They only choose the start; refining uses every hotel.
+
+    This is priority sampling with a hash for chance. Far-out points are favoured, as a few can hold most of the spread.
+    """
+    distinct = points.groupBy("point").agg(
+        F.expr("count(*) AS hotels"),
+        F.expr("aggregate(point, 1D, (total, x) -> total + x * x) AS reach"),
+        F.expr("(pmod(xxhash64(min(hotel_id)), 1e15D) + 1) / 1e15D AS chance"),
+    )
+    ranked = distinct.withColumn("priority", F.expr("hotels * reach / chance"))
+    sample = ranked.orderBy(F.desc("priority"), "point").take(SEED_POINTS + 1)
+    threshold = sample.pop().priority if len(sample) > SEED_POINTS else 0.0
+    weights = [max(row.hotels, threshold / row.reach) for row in sample]
+    return np.array([row.point for row in sample]), np.array(weights)
 
 
-def _starting_centres(seeds: np.ndarray, groups: int) -> np.ndarray:
-    """The best of several k-means runs on the seeds. Each centre is the nearest one to at least one seed."""
+def _starting_centres(seeds: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
+    """The best of several k-means++ runs on the seeds. Each centre is the nearest one to at least one seed."""
     random = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((seeds[:, None] - centres) ** 2).sum(axis=2)
 
+    def scatter() -> np.ndarray:
+        centres, odds = [], weights
+        for _ in range(groups):
+            centres.append(random.choice(seeds, p=odds / odds.sum()))
+            odds = weights * distances(np.array(centres)).min(axis=1)
+        return np.array(centres)
+
     def settle(centres: np.ndarray) -> np.ndarray:
         for _ in range(MAX_PASSES):
             nearest = distances(centres).argmin(axis=1)
-            means = np.array([seeds[nearest == group].mean(axis=0) for group in range(groups)])
+            means = np.array([np.average(seeds, 0, weights * (nearest == group)) for group in range(groups)])
             if np.array_equal(means, centres) or len(set(distances(means).argmin(axis=1))) < groups:
                 break
             centres = means
         return centres
 
-    runs = (settle(random.choice(seeds, groups, replace=False)) for _ in range(RESTARTS))
-    return min(runs, key=lambda centres: distances(centres).min(axis=1).sum())
+    runs = (settle(scatter()) for _ in range(RESTARTS))
+    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Row]]:

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import Period
-from nightaudit.models.baseline import solve_factors
 from nightaudit.models.cancellations import score_cancellations
 from nightaudit.models.forecast import forecast_occupancy
 from nightaudit.models.peers import PROFILE, peer_groups
+from nightaudit.models.scaling import solve_factors
 from nightaudit.operators.metrics import MetricDefinition
 from nightaudit.queries import models
 from nightaudit.sources.inputs import Inputs
@@ -20,6 +20,10 @@ from tests.samples import frame, reservation, tuples
 
 MAY = date(2024, 5, 1)
 POINTS = MetricDefinition("points", "points", {"hotel_id": "hotel_id"}, {"x": "max(x)", "y": "max(y)"})
+# Which hotel is open on which date. Single shared dates hold these together, which takes plain rescaling ages.
+CHAIN_OF_HOTELS = np.eye(30, 31) + np.eye(30, 31, 1)
+THREE_SEASONS = np.kron(np.eye(3), np.ones((20, 50)))
+THREE_SEASONS[0, 50] = THREE_SEASONS[20, 100] = 1
 
 
 def as_pandas(rows):
@@ -49,9 +53,8 @@ def test_expected_revenue_adds_up_for_every_hotel_and_date(request, spark, table
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_the_baseline_converges_when_hotels_share_few_dates(seed):
-    # Each hotel overlaps with the next on a single date, which takes plain rescaling many thousands of passes.
-    is_open = np.eye(30, 31) + np.eye(30, 31, 1)
+@pytest.mark.parametrize("is_open", [CHAIN_OF_HOTELS, THREE_SEASONS], ids=["chain", "seasons"])
+def test_the_baseline_converges_when_hotels_share_few_dates(is_open, seed):
     revenue = is_open * np.random.default_rng(seed).lognormal(8, 1.5, is_open.shape)
     passes = []
 
@@ -78,6 +81,12 @@ def test_peer_groups_of_many_hotels_do_not_depend_on_partitioning(spark):
     assert tuples(hotels) == tuples(grouped(7))
 
 
+def test_peer_groups_find_the_few_hotels_that_hold_most_of_the_spread(spark):
+    columns = "id AS hotel_id", "if(id = 7, 1e4, sin(id)) AS x", "if(id = 8, 1e4, cos(id * id)) AS y"
+    hotels = peer_groups(POINTS.over(spark.range(20_000).selectExpr(*columns)), measures=["x", "y"])
+    assert_good_groups(as_pandas(hotels), ["x", "y"])
+
+
 def test_equal_hotels_share_a_group_when_there_are_too_few_to_fill_five(spark):
     rows = [("c", 1.0, 0.1), ("a", 2.0, 0.1), ("b", 1.0, 0.1), ("d", None, 0.1)]
     groups = peer_groups(POINTS.over(frame(spark, "hotel_id string, x double, y double", *rows)), measures=["x", "y"])
