@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nightaudit.jobs.medallion import Medallion
-from nightaudit.plans.bronze import BRONZE_PROBLEMS
+from nightaudit.plans.bronze import BRONZE_PROBLEMS, bronze_rows
 from nightaudit.plans.gold import booking_rollup
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.warehouse import Warehouse
 from nightaudit.streaming.booking_rollup import maintain_booking_rollup
 from nightaudit.streaming.corrected_gold import maintain_corrected_gold
+from nightaudit.streaming.dedup import PASSED_PAYLOADS, drop_resends
 from nightaudit.streaming.ingest import collect_problems
 from nightaudit.streaming.monitor import monitor_feed
 from nightaudit.streaming.segment_kpis import maintain_segment_kpis
@@ -34,6 +35,12 @@ def _feed_health(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     return monitor_feed(warehouse, inputs.stream("landed_files"))
 
 
+def _without_resends(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    passed = warehouse.table(PASSED_PAYLOADS)
+    drop_resends(bronze_rows(inputs.stream("landed_files")), passed)
+    return passed.read()
+
+
 def _bronze_problems(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     problems = warehouse.table(BRONZE_PROBLEMS)
     collect_problems(Medallion(warehouse).bronze, problems)
@@ -45,5 +52,6 @@ LIVE_TABLES = {
     "segment-kpis": _segment_kpis,
     "booking-rollup": _bookings,
     "feed-health": _feed_health,
+    "without-resends": _without_resends,
     "bronze-problems": _bronze_problems,
 }

@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightaudit.operators.layout import files_for, use_all_cores
 from nightaudit.session import scratch_folder
 from nightaudit.sources.inputs import Inputs
 
 
+def even_run_times(archive: DataFrame, runs: int | None = None) -> list[datetime]:
+    """The times that cut an archive into runs of about equal size; by default, of one good-sized file per core."""
+    runs = runs or ceil(files_for(archive) / archive.sparkSession.sparkContext.defaultParallelism)
+    if runs == 1:
+        return []
+    seconds = archive.select(F.unix_seconds("landed_at").alias("second"))
+    cuts = seconds.approxQuantile("second", [run / runs for run in range(1, runs)], relativeError=0.1 / runs)
+    return [datetime.fromtimestamp(cut, UTC) for cut in sorted(set(cuts))]
+
+
 def replay_runs(archive: DataFrame, run_times: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
     """Yield a run's number and its stream of files for each of the times, and for a last run that gets the rest.
 
@@ -21,5 +33,6 @@ def replay_runs(archive: DataFrame, run_times: Sequence[datetime]) -> Iterator[t
     inbox = Inputs(archive.sparkSession, scratch_folder(archive.sparkSession, "inbox"))
     for run_id, (start, end) in enumerate(pairwise([None, *sorted(run_times), None]), start=1):
         due = archive.where(F.col("landed_at") >= start) if start else archive
-        inbox.add("landed_files", due.where(F.col("landed_at") < end) if end else due)
+        due = due.where(F.col("landed_at") < end) if end else due
+        inbox.add("landed_files", use_all_cores(due, "file_path"))
         yield run_id, inbox.stream("landed_files")

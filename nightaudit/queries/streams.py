@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightaudit.jobs.replay import even_run_times, replay_runs
 from nightaudit.plans.bronze import bronze_rows
 from nightaudit.plans.gold import GOLD_COLUMNS
 from nightaudit.plans.layers import Layers
@@ -24,10 +25,13 @@ def stream_corrected_gold(spark: SparkSession, data_dir: str, namespace: str | N
     return facts.select(*GOLD_COLUMNS)
 
 
-def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
-    """Drop payloads resent within an hour using only an hour of state, and count what was received and passed."""
-    layers, passed = Layers(spark, data_dir), Warehouse.shared(spark, namespace).table(PASSED_PAYLOADS)
-    drop_resends(bronze_rows(layers.inputs.stream("landed_files")), passed)
+def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, runs: int | None = None) -> DataFrame:
+    """Drop payloads that are resent within an hour, and count per hotel-day what was received and what passed."""
+    layers, passed = Layers(spark, data_dir), Warehouse.shared(spark).table(PASSED_PAYLOADS)
+    archive = layers.inputs.read("landed_files")
+    # Hotel-days are forgotten only between batches, so a large backlog is fed in slices, in order of arrival.
+    for _, files in replay_runs(archive, even_run_times(archive, runs)):
+        drop_resends(bronze_rows(files), passed)
     return resend_counts(layers.bronze, passed.read())
 
 

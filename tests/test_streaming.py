@@ -172,12 +172,13 @@ def test_resends_are_remembered_across_runs_and_then_forgotten(spark, warehouse,
     assert tuples(passed.read(), "_file_path") == [("first",), ("much later",), ("other hotel",)]
 
 
-def test_every_hotel_day_passes_at_least_once_and_at_most_hourly(spark, odd_dir):
+@pytest.mark.parametrize("runs", [None, 4])
+def test_every_hotel_day_passes_at_least_once_and_at_most_hourly(spark, odd_dir, runs):
     arrivals = defaultdict(list)
     for row in run_sql(sql.statement("bronze_web_metrics"), odd_dir).to_pylist():
         if row["hotel_id"] is not None and row["metric_date"] is not None:
             arrivals[row["hotel_id"], row["metric_date"]].append(row["landed_at"])
-    counts = tuples(stream_dedup_bounded_state(spark, odd_dir))
+    counts = tuples(stream_dedup_bounded_state(spark, odd_dir, runs))
     assert len(counts) == len(arrivals)
     for hotel_id, day, received, passed in counts:
         spaced = []
