@@ -69,12 +69,15 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Result]) -> list[Resul
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting for the duration of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def ship_with_tasks(module_name: str) -> None:
