@@ -8,11 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
 
 from nightaudit.llm.arrays import runs, scramble
 from nightaudit.llm.label_model import LabelModel, fit_label_model
@@ -53,9 +50,10 @@ LABELLERS = {
     ),
 }
 
-REGULARISATION = 1e-5
-MOST_ITERATIONS = 40
-LEAST_LABEL_WEIGHT = 1e-3
+DESCENT_STEPS = 200
+# A text's word frequencies, its shape frequencies and the intercept each have a norm of at most one, which bounds the
+# curvature of the logistic loss by three quarters.
+STEP_SIZE = 4 / 3
 
 
 @dataclass(frozen=True)
@@ -77,7 +75,7 @@ class QualityScorer:
                 features, text = _hashed_features(part["text"], len(weights))
                 n_words = np.bincount(text, minlength=len(part))
                 margin = intercept + np.bincount(text, weights[features].sum(axis=0), len(part)) / n_words.clip(1)
-                scores.append(np.where(n_words > 0, (1 + np.tanh(margin / 2)) / 2, 0.0))
+                scores.append(np.where(n_words > 0, _sigmoid(margin), 0.0))
             return pa.array(np.concatenate(scores))
 
         return quality_score(text)
@@ -86,13 +84,13 @@ class QualityScorer:
 def train_quality_scorer(
     docs: DataFrame,
     labellers: Mapping[str, tuple[str, str]] = LABELLERS,
-    sample_size: int = 10_000,
-    features: int = 1 << 16,
+    sample_size: int = 5000,
+    features: int = 1 << 14,
 ) -> QualityScorer:
     """Estimate the labellers' accuracies on all rows, and fit the scorer to the posterior labels of a sample.
 
     The sample is the ``sample_size`` distinct texts with the smallest hashes, so it is the same in every run, and
-    copies count once in it. A text enters as good with the weight of its posterior and as bad with the rest. If there
+    copies count once in it. Only its sparse vectors, of at most ``features`` entries each, leave the cluster. If there
     is nothing to tell apart, all texts with a word get the same score: high unless the whole sample is bad.
     """
     texts = docs.select(F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
@@ -110,7 +108,8 @@ def train_quality_scorer(
         if lowest is None or lowest >= 0.5 or highest < 0.5:
             return QualityScorer(np.zeros(1), -np.inf if highest is not None and highest < 0.5 else np.inf, model)
         sample = texts.join(F.broadcast(chosen), "text_hash").dropDuplicates(["text_hash"])
-        return QualityScorer(*_fit_logistic(work, sample, features), model)
+        vectors = _sparse_vectors(sample, features).toArrow().sort_by("text_hash")
+    return QualityScorer(*_fit_logistic(vectors, features), model)
 
 
 def classify_quality(docs: DataFrame, scorer: QualityScorer, threshold: float = 0.5) -> DataFrame:
@@ -127,30 +126,43 @@ def drop_low_quality(docs: DataFrame, scorer: QualityScorer, threshold: float =
     return docs.where(scorer.score("text") >= threshold)
 
 
-def _fit_logistic(work: Workspace, sample: DataFrame, size: int) -> tuple[np.ndarray, float]:
-    def sparse_vectors(part: pa.RecordBatch) -> Columns:
+def _sparse_vectors(sample: DataFrame, size: int) -> DataFrame:
+    def count_features(part: pa.RecordBatch) -> Columns:
         features, text = _hashed_features(part["text"], size)
         cells = np.sort((text * size + features).ravel())
         starts, counts = runs(cells)
         row, column = np.divmod(cells[starts], size)
         offsets = np.searchsorted(row, np.arange(len(part) + 1))
         return {
+            "text_hash": part["text_hash"],
             "posterior": part["posterior"],
             "indices": pa.ListArray.from_arrays(offsets, column.astype(np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, counts / np.bincount(text)[row]),
+            "values": pa.ListArray.from_arrays(offsets, (counts / np.bincount(text)[row]).astype(np.float32)),
         }
 
-    sparse = map_slices(sample, sparse_vectors, "posterior double, indices array<int>, values array<double>")
-    # Parquet stores a vector as this struct, so reading it back with the vector type converts it without Python.
-    vector = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size"), "indices", "values")
-    schema = StructType().add("posterior", DoubleType()).add("features", VectorUDT())
-    rows = work.store(sparse.select("posterior", vector.alias("features")), schema)
-    weighted = rows.selectExpr("features", "stack(2, 1D, posterior, 0D, 1 - posterior) AS (label, weight)")
-    regression = LogisticRegression(
-        weightCol="weight", regParam=REGULARISATION, maxIter=MOST_ITERATIONS, standardization=False
-    )
-    fitted = regression.fit(weighted.where(F.col("weight") >= LEAST_LABEL_WEIGHT))
-    return fitted.coefficients.toArray(), fitted.intercept
+    schema = "text_hash long, posterior double, indices array<int>, values array<float>"
+    return map_slices(sample, count_features, schema)
+
+
+def _fit_logistic(vectors: pa.Table, size: int) -> tuple[np.ndarray, float]:
+    """Minimise the cross-entropy with the posteriors by accelerated gradient descent.
+
+    Features are not scaled and the descent stops early, so a rare word cannot gain the weight to decide a text alone.
+    """
+    columns, values = (pc.list_flatten(vectors[name]).to_numpy() for name in ("indices", "values"))
+    lengths, labels = pc.list_value_length(vectors["indices"]).to_numpy(), vectors["posterior"].to_numpy()
+    columns, starts = columns.astype(np.intp), np.cumsum(lengths) - lengths
+    weights = ahead = np.zeros(size + 1)
+    for step in range(DESCENT_STEPS):
+        errors = _sigmoid(np.add.reduceat(ahead[columns] * values, starts) + ahead[-1]) - labels
+        gradient = np.append(np.bincount(columns, np.repeat(errors, lengths) * values, size), errors.sum())
+        before, weights = weights, ahead - STEP_SIZE * gradient / len(labels)
+        ahead = weights + step / (step + 3) * (weights - before)
+    return weights[:-1], float(weights[-1])
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margins / 2)) / 2
 
 
 def _word_traits(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, dict[str, np.ndarray]]:

@@ -6,7 +6,6 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nightaudit.operators.joins import fits_broadcast
 from nightaudit.session import scratch_folder, setting
@@ -49,17 +48,17 @@ class Workspace:
     def __exit__(self, *error: object) -> None:
         self._files.delete(self._path, True)
 
-    def store(self, rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    def store(self, rows: DataFrame) -> DataFrame:
         """Compute rows once, and cut their lineage."""
-        return _write(rows, f"{self._folder}/{uuid.uuid4().hex}", read_as)
+        return _write(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
 
-def _write(rows: DataFrame, folder: str, read_as: StructType | None = None) -> DataFrame:
+def _write(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     # Once the table is written, nothing will read the shuffle files that led to it.
     with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(folder)
-    return spark.read.schema(read_as or rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def join_groups(
