@@ -26,7 +26,7 @@ def fit_revenue_baseline(gold: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     calendar = F.posexplode(_array([day for day, _ in by_date], "int")).alias("slot", "day")
     slots = cells.sparkSession.range(1, numPartitions=1).select(calendar)
     hotels = (
-        cells.join(F.broadcast(slots), F.unix_date("metric_date") == F.col("day"))
+        cells.join(slots, F.unix_date("metric_date") == F.col("day"))
         .groupBy("hotel_id")
         .agg(
             F.sum("daily_revenue_eur").alias("revenue"),

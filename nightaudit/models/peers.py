@@ -16,7 +16,6 @@ from nightaudit.operators.layout import materialize
 from nightaudit.operators.metrics import MetricView
 
 PROFILE = ("avg_adr_eur", "portfolio_occupancy_pct", "avg_nps_score")
-SEED_POINTS = 512
 RESTARTS = 8
 MAX_PASSES = 100
 # Refining stops when at most this share of the hotels is nearer to another group's mean than to its own.
@@ -27,10 +26,9 @@ def peer_groups(view: MetricView, groups: int = 5, measures: Sequence[str] = PRO
     """Each hotel that has all the measures, with its ``peer_group``. Groups are numbered by their lowest hotel id."""
     profiles = materialize(view.measure(*measures, by=["hotel_id"]).dropna(subset=list(measures)))
     points = profiles.withColumn("point", _standardised(profiles, measures))
-    seeds, weights = _weighted_sample(points)
-    if not len(seeds):
+    if profiles.isEmpty():
         return profiles.withColumn("peer_group", F.lit(None).cast("bigint"))
-    centres, members = _refine(points, _starting_centres(seeds, weights, min(groups, len(seeds))))
+    centres, members = _refine(points, _starting_centres(points, groups))
     numbering = F.lit([group.centre for group in sorted(members, key=lambda group: group.lowest_id)])
     return points.select(*profiles.columns, F.array_position(numbering, _nearest(centres)).alias("peer_group"))
 
@@ -46,48 +44,25 @@ def _standardised(profiles: DataFrame, measures: Sequence[str]) -> Column:
     )
 
 
-def _weighted_sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Some distinct points, and how many hotels each stands for. They only choose the start; refining uses every hotel.
+def _starting_centres(points: DataFrame, groups: int) -> np.ndarray:
+    """The tightest of several k-means++ starts. One aggregate over all hotels draws the next centre of every start.
 
-    This is priority sampling with a hash for chance. Far-out points are favoured, as a few can hold most of the spread.
+    The hotels race with hashed exponential times, each as fast as its squared distance from the centres so far. There
+    are fewer centres than ``groups`` only if no further distinct point is left.
     """
-    distinct = points.groupBy("point").agg(
-        F.expr("count(*) AS hotels"),
-        F.expr("aggregate(point, 1D, (total, x) -> total + x * x) AS reach"),
-        F.expr("(pmod(xxhash64(min(hotel_id)), 1e15D) + 1) / 1e15D AS chance"),
-    )
-    ranked = distinct.withColumn("priority", F.expr("hotels * reach / chance"))
-    sample = ranked.orderBy(F.desc("priority"), "point").take(SEED_POINTS + 1)
-    threshold = sample.pop().priority if len(sample) > SEED_POINTS else 0.0
-    weights = [max(row.hotels, threshold / row.reach) for row in sample]
-    return np.array([row.point for row in sample]), np.array(weights)
-
-
-def _starting_centres(seeds: np.ndarray, weights: np.ndarray, groups: int) -> np.ndarray:
-    """The best of several k-means++ runs on the seeds. Each centre is the nearest one to at least one seed."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((seeds[:, None] - centres) ** 2).sum(axis=2)
-
-    def scatter() -> np.ndarray:
-        centres, odds = [], weights
-        for _ in range(groups):
-            centres.append(random.choice(seeds, p=odds / odds.sum()))
-            odds = weights * distances(np.array(centres)).min(axis=1)
-        return np.array(centres)
-
-    def settle(centres: np.ndarray) -> np.ndarray:
-        for _ in range(MAX_PASSES):
-            nearest = distances(centres).argmin(axis=1)
-            means = np.array([np.average(seeds, 0, weights * (nearest == group)) for group in range(groups)])
-            if np.array_equal(means, centres) or len(set(distances(means).argmin(axis=1))) < groups:
-                break
-            centres = means
-        return centres
-
-    runs = (settle(scatter()) for _ in range(RESTARTS))
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=1))
+    starts: list[list[list[float]]] = [[] for _ in range(RESTARTS)]
+    for step in range(groups):
+        draws = []
+        for number, centres in enumerate(starts):
+            time = F.expr(f"-ln((pmod(xxhash64(hotel_id, {number}, {step}), {2**52}) + 1) / {2**52}D)")
+            draws.append(F.min_by("point", F.try_divide(time, _closest(centres).distance) if centres else time))
+        drawn = list(points.agg(*draws).first())
+        if None in drawn:
+            break
+        starts = [[*centres, centre] for centres, centre in zip(starts, drawn, strict=True)]
+    spreads = points.agg(*(F.sum(_closest(centres).distance) for centres in starts)).first()
+    # Rounding keeps the order of summation from choosing between starts that are equally good.
+    return np.array(starts[np.argmin(np.array(spreads, np.float32))])
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, list[Row]]:
@@ -117,8 +92,13 @@ def _assign(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> list
 
 def _nearest(centres: np.ndarray) -> Column:
     """The index of the centre that is nearest to ``point``."""
+    return _closest(centres.tolist()).centre
+
+
+def _closest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` from ``point`` to the nearest ``centre``, and that one's index."""
     candidates = []
-    for at, centre in enumerate(centres.tolist()):
+    for at, centre in enumerate(centres):
         distance = " + ".join(f"pow(point[{axis}] - ({position!r}D), 2)" for axis, position in enumerate(centre))
         candidates.append(f"struct({distance} AS distance, {at} AS centre)")
-    return F.expr(f"array_min(array({', '.join(candidates)})).centre")
+    return F.expr(f"array_min(array({', '.join(candidates)}))")
