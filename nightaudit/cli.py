@@ -6,31 +6,36 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightaudit import queries
 from nightaudit.functions.dates import Period
+from nightaudit.jobs.alerting import check_alerts
 from nightaudit.jobs.change_capture import update_gold_from_logs
 from nightaudit.jobs.daily import run_daily_job
 from nightaudit.jobs.dashboard import refresh_dashboard
 from nightaudit.jobs.fetching import fetch_into_folders
 from nightaudit.jobs.live import LIVE_TABLES
 from nightaudit.jobs.medallion import Medallion
+from nightaudit.jobs.refetch import fill_gaps
 from nightaudit.operators.metrics import MetricDefinition
 from nightaudit.plans.fanout import plan_requests
 from nightaudit.plans.gold import HOTEL_KPIS
 from nightaudit.plans.landing import inventory
 from nightaudit.plans.silver import clean_hotels
-from nightaudit.queries import named_queries
 from nightaudit.queries.defaults import HISTORY_DAYS
 from nightaudit.session import build_session
-from nightaudit.sources.file_tree import read_files, stream_files
+from nightaudit.sources.file_tree import read_files
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.metric_store import open_metrics, publish_metrics
 from nightaudit.sources.service import HttpService, RecordedService, Service
 from nightaudit.sources.warehouse import Warehouse
+from nightaudit.streaming.ingest import stream_tree
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -38,8 +43,8 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 def daily(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the sources, fetch and land payloads, refresh bronze to gold and publish the measures."""
     inputs, warehouse, full = Inputs(spark, options.data), _warehouse(spark, options), not options.incremental
-    service = _service(inputs, options)
-    return run_daily_job(inputs, service, warehouse, options.landing, options.as_of, options.history_days, full)
+    service, logs = _service(inputs, options), inputs if options.change_logs else None
+    return run_daily_job(inputs, service, warehouse, options.landing, options.as_of, options.history_days, full, logs)
 
 
 def fanout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -53,19 +58,26 @@ def fanout(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Refresh bronze, silver and gold from the files that have landed."""
     inputs, warehouse = Inputs(spark, options.data), _warehouse(spark, options)
-    files = stream_files(spark, options.json_tree) if options.json_tree else inputs.stream("landed_files")
+    files = partial(stream_tree, options.json_tree) if options.json_tree else inputs.stream("landed_files")
     medallion = Medallion(warehouse)
     if options.change_logs:
         medallion.refresh_payloads(files, options.full, options.run_id)
-        update_gold_from_logs(warehouse, inputs)
+        update_gold_from_logs(warehouse, inputs, options.full)
     else:
         medallion.refresh_from(inputs, files, options.full, options.run_id)
     return medallion.row_accounts()
 
 
+def refetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fetch the days that a warehouse built from a tree of JSON files lacks, land them there and take them to gold."""
+    inputs, period = Inputs(spark, options.data), Period.days_before(options.as_of, options.history_days)
+    control, feed = inputs.read("control_endpoints"), partial(stream_tree, options.landing)
+    return fill_gaps(_warehouse(spark, options), control, _service(inputs, options), period, options.landing, feed)
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring a table that a stream keeps current up to date. Some of them read the stored bronze or silver tables."""
-    return LIVE_TABLES[options.table](_warehouse(spark, options), Inputs(spark, options.data))
+    return LIVE_TABLES[options.table](_warehouse(spark, options), Inputs(spark, options.data), options.full)
 
 
 def quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -93,9 +105,20 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return refresh_dashboard(warehouse, open_metrics(warehouse, HOTEL_KPIS.name))
 
 
+def alerts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Check the alerts on the published measures, log which were raised or cleared, and show the log's newest first."""
+    log = check_alerts(_warehouse(spark, options), options.revpar_drop, options.nps_below, options.cancellations_over)
+    return log.orderBy("run_no", ascending=False)
+
+
+def ask(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer a named question, alert or dashboard dataset from the published measures."""
+    return queries.ask(_warehouse(spark, options), options.name, **dict(options.parameters))
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a named query straight from the raw tables."""
-    return named_queries()[options.name](spark, options.data)
+    return queries.named_queries()[options.name](spark, options.data)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -110,6 +133,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """Read ``name=value``. The value is a number or other JSON, or else a date, or else text."""
+    name, value = text.split("=", 1)
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(value)
+    return name, value
+
+
 def _service(inputs: Inputs, options: argparse.Namespace) -> Service:
     if options.recorded:
         return RecordedService(inputs.read("endpoint_responses"))
@@ -138,8 +170,10 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = _with_fetch_options(add(daily, data=True))
     sub.add_argument("--incremental", action="store_true", help="fetch and ingest only what is missing")
+    sub.add_argument("--change-logs", action="store_true", help="merge the hotel and reservation change logs first")
 
     _with_fetch_options(add(fanout, data=True, warehouse=False))
+    _with_fetch_options(add(refetch, data=True))
 
     sub = add(refresh, data=True)
     sub.add_argument("--full", action="store_true", help="rebuild from all files instead of adding the new ones")
@@ -147,7 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--json-tree", help="ingest this folder tree of JSON files instead of the landed_files table")
     sub.add_argument("--run-id", type=int, default=1, help="number to stamp on the rows that this run ingests")
 
-    add(stream, data=True).add_argument("table", choices=LIVE_TABLES)
+    sub = add(stream, data=True)
+    sub.add_argument("table", choices=LIVE_TABLES)
+    sub.add_argument("--full", action="store_true", help="rebuild from all input, which folds the revisions in")
+
     add(quality)
     add(publish).add_argument("--definition", help="TOML, JSON or YAML file; by default the built-in hotel measures")
 
@@ -159,10 +196,19 @@ def _parser() -> argparse.ArgumentParser:
 
     add(dashboard)
 
+    sub = add(alerts)
+    sub.add_argument("--revpar-drop", type=float, default=15, help="percent of RevPAR lost from one week to the next")
+    sub.add_argument("--nps-below", type=float, default=50, help="guest score of a week")
+    sub.add_argument("--cancellations-over", type=int, default=30, help="cancellations of a day")
+
+    sub = add(ask)
+    sub.add_argument("name", choices=queries.view_queries())
+    sub.add_argument("parameters", nargs="*", type=_parameter, help="such as hotel_id=H-7 or as_of=2024-06-07")
+
     sub = add(query, data=True, warehouse=False)
-    sub.add_argument("name", choices=named_queries(), metavar="NAME", help="one of the queries below")
+    sub.add_argument("name", choices=queries.named_queries(), metavar="NAME", help="one of the queries below")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in named_queries().items())
+    sub.epilog = "\n".join(f"{name}: {function.__doc__}" for name, function in queries.named_queries().items())
     return parser
 
 

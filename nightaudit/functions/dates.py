@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -39,6 +40,21 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
+def is_among(column: str, days: Iterable[int | None]) -> Column:
+    """Whether a date column has one of some days since 1970, or null. They are constants, so a scan can skip folders.
+
+    Numbers are compared because a filter on dates would reach Parquet through a calendar that lacks ten days of 1582.
+    """
+    days = set(days)
+    listed = ", ".join(map(str, sorted(days - {None})))
+    return F.expr(f"unix_date({column}) IN ({listed or 'NULL'}) OR ({column} IS NULL AND {None in days})")
+
+
+def mondays_of(days: Iterable[int | None]) -> set[int | None]:
+    """The first day of each day's week, all counted from Thursday 1970-01-01."""
+    return {None if day is None else day - (day + 3) % 7 for day in days}
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from ``first`` to ``last``, both inclusive."""
@@ -74,6 +90,10 @@ class Period:
         """Whether a date column lies in the period."""
         return F.col(column).between(self.first, self.last)
 
+    def day_numbers(self) -> range:
+        """The period's days, counted from 1970."""
+        return range((self.first - date(1970, 1, 1)).days, (self.last - date(1970, 1, 1)).days + 1)
+
     def each_day(self) -> Column:
         """A generator that repeats a row for every day of the period."""
         return F.explode(F.sequence(F.lit(self.first), F.lit(self.last)))

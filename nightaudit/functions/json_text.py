@@ -17,6 +17,7 @@ SEAL = "#nightaudit end of text#"
 
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 NAME_OR_STRING = rf'("{STRING_CONTENT}"\s*+:)|("){STRING_CONTENT}(")'
+UP_TO_NEXT_NUMBER = rf'\G((?:"{STRING_CONTENT}"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
 
 def parse_sealed(text: str, types: Mapping[str, str]) -> Column:
@@ -51,6 +52,19 @@ def field_texts(valid_object: Column | str, names: Sequence[str]) -> Column:
     return F.from_json(valid_object, _struct_type(types), STRICT).cast(_struct_type(_by_position(types)))
 
 
+def written_texts(valid_object: str, names: Sequence[str]) -> Column:
+    """Like ``field_texts``, but as an array, and with every number at any depth exactly as it was written.
+
+    The parser would pass numbers through a double. So they cross it as strings, inside marks that hold the text's own
+    hash and therefore cannot occur in it.
+    """
+    mark = F.hex(F.xxhash64(valid_object))
+    quoted = F.regexp_replace(valid_object, F.lit(UP_TO_NEXT_NUMBER), F.format_string('$1"<%s:$2:%1$s>"', mark))
+    texts, marks = field_texts(quoted, names), F.format_string('"?<%s:|:%1$s>"?', mark)
+    listed = F.transform(F.array(texts), lambda row: F.array(*(row[f"field_{at}"] for at in range(len(names)))))[0]
+    return F.transform(listed, lambda text: F.regexp_replace(text, marks, F.lit("")))
+
+
 def outline(valid_json: str) -> Column:
     """The JSON with every string value emptied. A value's text then tells its kind: ``"1"`` cannot pass for ``1``."""
     return F.regexp_replace(valid_json, NAME_OR_STRING, "$1$2$3")

@@ -5,6 +5,9 @@ Deletes are stored like rows that a rule dropped: hidden from readers, yet there
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from nightaudit.jobs.medallion import Medallion
@@ -24,33 +27,78 @@ CURRENT_RESERVATIONS = TableSpec(
 HOTEL_VERSIONS = TableSpec("hotel_versions", "Every version of every hotel, and when it held.", rules=HIDE_DELETES)
 
 
-def merge_into_current(table: Table, key: str, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a change log into a table, which starts as the snapshot, and return its live rows."""
-    if not table.exists():
-        table.replace(log.snapshot_as_changes(snapshot, key))
-    return log.live_rows(table.replace(log.merge_changes(table.current().read_with_dropped(), changes, key)))
+class LoggedSource(NamedTuple):
+    """The names of a raw snapshot, of the change log that continues it, and of their key."""
+
+    snapshot: str
+    changes: str
+    key: str
+
+
+HOTELS = LoggedSource("hotels", "hotel_changes", "hotel_id")
+RESERVATIONS = LoggedSource("reservations", "reservation_changes", "reservation_id")
+
+
+class CurrentSources(NamedTuple):
+    """Hotels and reservations with all changes merged in. The ``stamp`` changes whenever either of them does."""
+
+    hotels: DataFrame
+    reservations: DataFrame
+    stamp: str
 
 
-def merge_into_history(table: Table, key: str, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge a change log into a table of versions, which starts as the snapshot, and return all versions."""
-    if not table.exists():
-        table.replace(log.snapshot_as_history(snapshot, key))
-    versions = table.replace(log.merge_history(table.current().read_with_dropped(), changes, key))
-    return versions.select(*snapshot.columns, "change_seq", "valid_from", "valid_to", "is_current")
+def merge_into_current(
+    table: Table, source: LoggedSource, inputs: Inputs, logs: Inputs, full: bool = False
+) -> DataFrame:
+    """Merge a change log into a table, and return its live rows.
 
+    The table starts from the snapshot: at first, with ``full``, and whenever the snapshot's files have changed.
+    """
+    return log.live_rows(_merge(table, source, inputs, logs, full, log.snapshot_as_changes, log.merge_changes))
 
-def update_gold_from_logs(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    """Merge both change logs, clean the results, and rebuild gold from them and the stored silver payloads."""
-    medallion = Medallion(warehouse)
 
-    def merged(spec: TableSpec, key: str, snapshot: str, changes: str) -> DataFrame:
-        return merge_into_current(warehouse.table(spec), key, inputs.read(snapshot), inputs.read(changes))
+def merge_into_history(
+    table: Table, source: LoggedSource, inputs: Inputs, logs: Inputs, full: bool = False
+) -> DataFrame:
+    """Like ``merge_into_current``, for a table that keeps all versions."""
+    versions = _merge(table, source, inputs, logs, full, log.snapshot_as_history, log.merge_history)
+    return versions.select(*inputs.read(source.snapshot).columns, "change_seq", "valid_from", "valid_to", "is_current")
 
+
+def merge_sources(warehouse: Warehouse, inputs: Inputs, logs: Inputs, full: bool = False) -> CurrentSources:
+    """Bring hotels and reservations up to date from the snapshots in ``inputs`` and the changes in ``logs``."""
+    hotels, reservations = warehouse.table(CURRENT_HOTELS), warehouse.table(CURRENT_RESERVATIONS)
+    merged = in_parallel(
+        warehouse.spark,
+        lambda: merge_into_current(hotels, HOTELS, inputs, logs, full),
+        lambda: merge_into_current(reservations, RESERVATIONS, inputs, logs, full),
+    )
+    return CurrentSources(*merged, f"{hotels.current().label}+{reservations.current().label}")
+
+
+def update_gold_from_logs(warehouse: Warehouse, inputs: Inputs, full: bool = False) -> DataFrame:
+    """Merge both change logs, clean the results, and bring gold up to date from them and the stored silver payloads."""
+    medallion, current = Medallion(warehouse), merge_sources(warehouse, inputs, inputs, full)
     in_parallel(
         warehouse.spark,
-        lambda: medallion.refresh_hotels(merged(CURRENT_HOTELS, "hotel_id", "hotels", "hotel_changes")),
-        lambda: medallion.refresh_reservations(
-            merged(CURRENT_RESERVATIONS, "reservation_id", "reservations", "reservation_changes"), ids_are_unique=True
-        ),
+        lambda: medallion.refresh_hotels(current.hotels, current.stamp),
+        lambda: medallion.refresh_reservations(current.reservations, current.stamp, ids_are_unique=True),
     )
     return medallion.refresh_gold()
+
+
+def _merge(
+    table: Table,
+    source: LoggedSource,
+    inputs: Inputs,
+    logs: Inputs,
+    full: bool,
+    start: Callable[[DataFrame, str], DataFrame],
+    merge: Callable[[DataFrame, DataFrame, str], DataFrame],
+) -> DataFrame:
+    """Each version's origin names the files of the snapshot and of the log, so unchanged files cost no rewrite."""
+    seed = f"{inputs.stamp(source.snapshot)}+"
+    if full or not table.exists() or not (table.current().origin() or "").startswith(seed):
+        table.replace(start(inputs.read(source.snapshot), source.key), seed)
+    origin = seed + logs.stamp(source.changes)
+    return table.replace(merge(table.current().read_with_dropped(), logs.read(source.changes), source.key), origin)

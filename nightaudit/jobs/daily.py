@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import Period
-from nightaudit.functions.paths import requested_hotel
-from nightaudit.jobs.fetching import fetch_into_bundles
+from nightaudit.functions.paths import request_order
+from nightaudit.jobs.change_capture import merge_sources
+from nightaudit.jobs.fetching import FETCH_LOG, fetch_all, fetch_missing
 from nightaudit.jobs.loading import load_sources
 from nightaudit.jobs.medallion import Medallion
-from nightaudit.plans.fanout import plan_requests
+from nightaudit.operators.metrics import MetricView
+from nightaudit.plans.fanout import delivered_files, plan_requests
 from nightaudit.plans.gold import HOTEL_KPIS
 from nightaudit.plans.questions import headline
 from nightaudit.plans.silver import clean_hotels
@@ -20,6 +24,10 @@ from nightaudit.sources.landing import LandingZone
 from nightaudit.sources.metric_store import open_metrics, publish_metrics
 from nightaudit.sources.service import Service
 from nightaudit.sources.warehouse import Warehouse
+from nightaudit.sources.writer import TableSpec
+from nightaudit.streaming.runner import version_to_feed
+
+DAILY_RUNS = TableSpec("daily_runs", "Each finished run of the daily job: its work, table sizes and headline figures.")
 
 
 def run_daily_job(
@@ -30,25 +38,53 @@ def run_daily_job(
     as_of: date,
     history_days: int,
     full: bool = True,
+    change_logs: Inputs | None = None,
 ) -> DataFrame:
     """Load the sources, fetch and land payloads, refresh bronze to gold, publish the measures and report from them.
 
     A ``full`` run fetches every history day again, which picks up revised figures, and rebuilds all tables. Otherwise
-    only the missing days are fetched and ingested. A task that fails stops the later ones, and each can be repeated,
-    so the remedy for any stop is to run the job again.
+    only the days that silver lacks are fetched and ingested, and unchanged sources are left alone. With
+    ``change_logs``, hotels and reservations are first brought up to date from the logs in that folder.
+
+    The result is the run's row of ``daily_runs``. A task that fails stops the later ones, and a run keeps its number
+    until that row is stored; so the remedy for any stop is to run the job again. A landing folder serves one warehouse.
     """
     period, landing = Period.days_before(as_of, history_days), LandingZone(warehouse.spark, landing_folder)
-    run_id = int(f"{as_of:%Y%m%d}")
+    runs, log = version_to_feed(warehouse.table(DAILY_RUNS)), warehouse.table(FETCH_LOG)
+    run_no = max(runs.last_batch(), 0) + 1
 
     stamp = None if full else inputs.stamp("hotels", "reservations")
-    sources = load_sources(warehouse, inputs)
+    sources = load_sources(warehouse, inputs, only_changed=not full)
+    hotels, reservations = sources["hotels"], sources["reservations"]
+    if change_logs:
+        hotels, reservations, stamp = merge_sources(warehouse, inputs, change_logs, full)
 
-    requests = plan_requests(sources["control_endpoints"], clean_hotels(sources["hotels"]), period)
-    fetch_into_bundles(warehouse, requests, service, landing, period, refetch=full)
+    requests = plan_requests(sources["control_endpoints"], clean_hotels(hotels), period)
+    if full:
+        outcomes = fetch_all(log, requests, service, run_no)
+        landing.replace(delivered_files(outcomes), period)
+    else:
+        outcomes = fetch_missing(log, requests, service, period, run_no)
+        landing.add(delivered_files(outcomes, f"metrics-{run_no}.json"), run_no)
 
     # One run's files land together, so the request decides which of two claims to a hotel-day is the first.
-    medallion = Medallion(warehouse, first_by=[requested_hotel("_file_path"), "_file_path"])
-    medallion.refresh(landing.stream(), sources["hotels"], sources["reservations"], full, run_id, stamp)
+    medallion = Medallion(warehouse, first_by=request_order("_file_path"))
+    medallion.refresh(landing.stream(), hotels, reservations, full, run_no, stamp, ids_are_unique=bool(change_logs))
 
     publish_metrics(warehouse, HOTEL_KPIS)
-    return headline(open_metrics(warehouse, HOTEL_KPIS.name))
+    summary = _summary(outcomes, medallion, open_metrics(warehouse, HOTEL_KPIS.name))
+    runs.append(summary.select(F.lit(run_no).cast("bigint").alias("run_no"), F.lit(as_of).alias("as_of"), "*"), run_no)
+    runs.publish()
+    return runs.read([run_no])
+
+
+def _summary(outcomes: DataFrame, medallion: Medallion, view: MetricView) -> DataFrame:
+    """One row from several aggregates of one row each."""
+    work = outcomes.selectExpr(
+        "count(attempts) AS requests", "coalesce(sum(attempts), 0) AS calls", "count_if(delivered) AS files_landed"
+    )
+    tables = {"bronze": medallion.bronze, "silver": medallion.payloads, "gold": medallion.gold}
+    sizes = [table.read().selectExpr(f"count(*) AS {layer}_rows") for layer, table in tables.items()]
+    parts = [work, *sizes, headline(view, "total_reservations")]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return together.agg(*(F.max(name).alias(name) for name in together.columns))

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from nightaudit.jobs.medallion import Medallion
-from nightaudit.plans.bronze import BRONZE_PROBLEMS, bronze_rows
-from nightaudit.plans.gold import booking_rollup
+from nightaudit.plans.bronze import BRONZE, BRONZE_PROBLEMS, bronze_rows
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.warehouse import Warehouse
 from nightaudit.streaming.booking_rollup import maintain_booking_rollup
@@ -17,33 +15,34 @@ from nightaudit.streaming.monitor import monitor_feed
 from nightaudit.streaming.segment_kpis import maintain_segment_kpis
 
 
-def _corrected_gold(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    stored = Medallion(warehouse)
-    hotels, bookings = stored.hotels.read(), booking_rollup(stored.reservations.read())
-    return maintain_corrected_gold(warehouse, inputs.stream("landed_files"), hotels, bookings)
+def _corrected_gold(warehouse: Warehouse, inputs: Inputs, rebuild: bool) -> DataFrame:
+    return maintain_corrected_gold(warehouse, inputs.stream("landed_files"), rebuild)
 
 
-def _segment_kpis(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    return maintain_segment_kpis(warehouse, inputs.stream("landed_files"), Medallion(warehouse).hotels.read())
+def _segment_kpis(warehouse: Warehouse, inputs: Inputs, rebuild: bool) -> DataFrame:
+    return maintain_segment_kpis(warehouse, inputs.stream("landed_files"), rebuild)
 
 
-def _bookings(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    return maintain_booking_rollup(warehouse, inputs.read("reservations"), inputs.stream("reservation_changes"))
+def _bookings(warehouse: Warehouse, inputs: Inputs, rebuild: bool) -> DataFrame:
+    snapshot, changes = inputs.read("reservations"), inputs.stream("reservation_changes")
+    return maintain_booking_rollup(warehouse, snapshot, changes, rebuild)
 
 
-def _feed_health(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
-    return monitor_feed(warehouse, inputs.stream("landed_files"))
+def _feed_health(warehouse: Warehouse, inputs: Inputs, rebuild: bool) -> DataFrame:
+    return monitor_feed(warehouse, inputs.stream("landed_files"), rebuild)
 
 
-def _without_resends(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+def _without_resends(warehouse: Warehouse, inputs: Inputs, rebuild: bool) -> DataFrame:
     passed = warehouse.table(PASSED_PAYLOADS)
-    drop_resends(bronze_rows(inputs.stream("landed_files")), passed)
+    # A run is one batch: files need not be in order of arrival, and a watermark would drop the older ones.
+    drop_resends(bronze_rows(inputs.stream("landed_files", batch_bytes=None)), passed, rebuild=rebuild)
     return passed.read()
 
 
-def _bronze_problems(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+def _bronze_problems(warehouse: Warehouse, inputs: Inputs, rebuild: bool) -> DataFrame:
+    """This table is rebuilt when bronze is, and only then."""
     problems = warehouse.table(BRONZE_PROBLEMS)
-    collect_problems(Medallion(warehouse).bronze, problems)
+    collect_problems(warehouse.table(BRONZE), problems)
     return problems.read()
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.joins import on_days_of
+from nightaudit.operators.layout import days_in
 from nightaudit.operators.quality import Action, violates_any
 from nightaudit.operators.stacking import stacked
 from nightaudit.plans import bronze, gold, silver
@@ -15,7 +15,7 @@ from nightaudit.session import in_parallel
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.warehouse import Table, Warehouse
 from nightaudit.streaming.dedup import keep_first_payloads
-from nightaudit.streaming.ingest import ingest_files
+from nightaudit.streaming.ingest import Feed, ingest_files
 
 
 class Medallion:
@@ -31,12 +31,13 @@ class Medallion:
 
     def refresh(
         self,
-        files: DataFrame,
+        files: Feed,
         hotels: DataFrame,
         reservations: DataFrame,
         full: bool = False,
         run_id: int = 1,
         stamp: str | None = None,
+        ids_are_unique: bool = False,
     ) -> None:
         """Take the newly landed files of a stream, or with ``full`` all of them afresh, and bring gold up to date.
 
@@ -48,17 +49,17 @@ class Medallion:
             self.spark,
             lambda: self.refresh_payloads(files, full, run_id),
             lambda: self.refresh_hotels(hotels, stamp),
-            lambda: self.refresh_reservations(reservations, stamp),
+            lambda: self.refresh_reservations(reservations, stamp, ids_are_unique),
         )
         self.refresh_gold()
 
-    def refresh_from(self, inputs: Inputs, files: DataFrame | None = None, full: bool = False, run_id: int = 1) -> None:
+    def refresh_from(self, inputs: Inputs, files: Feed | None = None, full: bool = False, run_id: int = 1) -> None:
         """Refresh from a folder of raw tables, by default with its own landed files."""
         files = inputs.stream("landed_files") if files is None else files
         stamp = inputs.stamp("hotels", "reservations")
         self.refresh(files, inputs.read("hotels"), inputs.read("reservations"), full, run_id, stamp)
 
-    def refresh_payloads(self, files: DataFrame, full: bool = False, run_id: int = 1) -> DataFrame:
+    def refresh_payloads(self, files: Feed, full: bool = False, run_id: int = 1) -> DataFrame:
         """Stream landed files into bronze, and bronze into silver."""
         ingest_files(files, self.bronze, run_id, rebuild=full)
         keep_first_payloads(self.bronze, self.payloads, self.first_by)
@@ -80,9 +81,9 @@ class Medallion:
         version = self.gold.version_from(f"{payloads.label}+{hotels.label}+{reservations.label}")
         due = range(version.last_batch() + 1, payloads.last_batch() + 1)
         if due:
-            hotel_days, bookings = payloads.read(due), gold.booking_rollup(reservations.read())
-            if not version.is_empty():
-                bookings = on_days_of(bookings, hotel_days, "metric_date")
+            hotel_days = payloads.read(due)
+            days = None if version.is_empty() else days_in(hotel_days, "metric_date")
+            bookings = gold.booking_rollup(reservations.read(days=days))
             version.append(gold.gold_to_check(hotel_days, hotels.read(), bookings), due[-1])
         version.publish()
         return version.read()

@@ -3,36 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
-from itertools import pairwise
-from math import ceil
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.layout import files_for, use_all_cores
+from nightaudit.operators.layout import use_all_cores
 from nightaudit.session import scratch_folder
-from nightaudit.sources.inputs import Inputs
+from nightaudit.sources.inputs import BATCH_BYTES, batch_limit
+from nightaudit.sources.storage import Storage
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-def even_run_times(archive: DataFrame, runs: int | None = None) -> list[datetime]:
-    """The times that cut an archive into runs of about equal size; by default, of one good-sized file per core."""
-    runs = runs or ceil(files_for(archive) / archive.sparkSession.sparkContext.defaultParallelism)
-    if runs == 1:
-        return []
-    seconds = archive.select(F.unix_seconds("landed_at").alias("second"))
-    cuts = seconds.approxQuantile("second", [run / runs for run in range(1, runs)], relativeError=0.1 / runs)
-    return [datetime.fromtimestamp(cut, UTC) for cut in sorted(set(cuts))]
 
+def scheduled_run_times(archive: DataFrame, every: timedelta) -> list[datetime]:
+    """The times that cut an archive into runs at a fixed interval, counted from 1970. No run is left without files."""
+    slots = archive.select(F.floor(F.unix_seconds("landed_at") / every.total_seconds())).distinct()
+    return [EPOCH + slot * every for (slot,) in sorted(slots.collect())[1:]]
 
-def replay_runs(archive: DataFrame, run_times: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
+
+def replay_runs(
+    archive: DataFrame, run_times: Sequence[datetime], batch_bytes: int | None = BATCH_BYTES
+) -> Iterator[tuple[int, DataFrame]]:
     """Yield a run's number and its stream of files for each of the times, and for a last run that gets the rest.
 
-    Before each run, the files that landed before its time are released into the folder that the stream watches.
+    One pass sorts the archive into a folder for each run. Before a run, its folder moves to where the stream watches.
     """
-    inbox = Inputs(archive.sparkSession, scratch_folder(archive.sparkSession, "inbox"))
-    for run_id, (start, end) in enumerate(pairwise([None, *sorted(run_times), None]), start=1):
-        due = archive.where(F.col("landed_at") >= start) if start else archive
-        due = due.where(F.col("landed_at") < end) if end else due
-        inbox.add("landed_files", use_all_cores(due, "file_path"))
-        yield run_id, inbox.stream("landed_files")
+    spark = archive.sparkSession
+    storage = Storage(spark, scratch_folder(spark, "replay"))
+    waiting, inbox = f"{storage.root}/waiting", f"{storage.root}/inbox"
+    times = F.array(*map(F.lit, run_times)).cast("array<timestamp>")
+    run = F.size(F.filter(times, lambda time: time <= F.col("landed_at"))) + 1
+    use_all_cores(archive, "file_path").withColumn("run", run).write.partitionBy("run").parquet(waiting)
+    storage.make_folder(inbox)
+    for run_id in range(1, len(run_times) + 2):
+        if storage.exists(f"{waiting}/run={run_id}"):
+            storage.rename(f"{waiting}/run={run_id}", f"{inbox}/run-{run_id}")
+        reader = spark.readStream.schema(archive.schema).options(**batch_limit(batch_bytes))
+        yield run_id, reader.parquet(inbox, recursiveFileLookup=True)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from nightaudit.operators.layout import estimated_bytes
 
-SALTS = 32
+HOT_KEYS = 1_000
+SALTS = 256
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -20,27 +21,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, spread_by: str) -> DataFrame:
     """Left-join a dimension that has one row per key to facts among which a key may be hot.
 
-    A dimension that passes the size check is broadcast, and the facts are not shuffled. Otherwise each key's facts are
-    split ``SALTS`` ways by a hash of ``spread_by``, which a retried task repeats exactly. Both sides then reach the
-    join straight from a shuffle, which lets adaptive execution split what is still too large.
+    A dimension that passes the size check is broadcast, and the facts are not shuffled. Otherwise the facts of the
+    ``HOT_KEYS`` most frequent keys are split ``SALTS`` ways by a hash of ``spread_by``, which a retried task repeats
+    exactly, and only those keys' dimension rows are copied. Both sides then reach the join straight from a shuffle,
+    which lets adaptive execution split what is still too large.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), "left")
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    # As text, a key has the same hash on both sides even if their types differ in width.
+    key_hash = f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+    frequent = facts.groupBy(F.expr(key_hash)).count().where(F.col("count") > SALTS).orderBy(F.desc("count"))
+    hot = ", ".join(f"{number}L" for number, _ in frequent.take(HOT_KEYS))
+    ways = F.expr(f"if({key_hash} IN ({hot or 'NULL'}), {SALTS}, 1)")
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def on_days_of(rows: DataFrame, others: DataFrame, day: str) -> DataFrame:
-    """The rows whose date, or lack of one, also occurs in the others. The calendar bounds what is broadcast."""
-    days = others.select(F.col(day).alias("_day")).distinct()
-    return rows.join(F.broadcast(days), F.col(day).eqNullSafe(F.col("_day")), "left_semi")
+def with_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is among the known ones. Null equals null within a key."""
+    return _filter_by_keys(rows, known, keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not among the known ones. Null equals null within a key."""
-    theirs = known.selectExpr(*(f"{key} AS _known_{key}" for key in keys))
-    return rows.join(theirs, F.expr(" AND ".join(f"{key} <=> _known_{key}" for key in keys)), "left_anti")
+    return _filter_by_keys(rows, known, keys, "left_anti")
 
 
 def as_of_day(facts: DataFrame, versions: DataFrame, key: str, day: str, sequence: str) -> DataFrame:
@@ -56,3 +61,8 @@ def as_of_day(facts: DataFrame, versions: DataFrame, key: str, day: str, sequenc
     up_to_day = Window.partitionBy(key).orderBy(day).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     matched = timeline.withColumn("_version", F.max("_version").over(up_to_day)).where("_is_fact")
     return matched.select(*facts.columns, "_version.*")
+
+
+def _filter_by_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    theirs = known.selectExpr(*(f"{key} AS _known_{key}" for key in keys))
+    return rows.join(theirs, F.expr(" AND ".join(f"{key} <=> _known_{key}" for key in keys)), how)

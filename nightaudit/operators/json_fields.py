@@ -73,25 +73,34 @@ def with_typed_fields(rows: DataFrame, text: str, fields: Sequence[Field]) -> Da
     return result.selectExpr(*rows.columns, "inline(array(_result))")
 
 
-def infer_fields(rows: DataFrame, text: str, known: Sequence[str] = ()) -> DataFrame:
-    """One row per top-level field of the JSON objects in a text column, other than the ``known`` ones.
+def infer_fields(rows: DataFrame, text: str) -> DataFrame:
+    """One row per top-level field of the JSON objects in a text column, as ``field_types`` describes it."""
+    return field_types(count_kinds(rows, text))
 
-    ``present`` counts the objects that have the field and ``filled`` those where it is not null. ``data_type`` is the
-    kind that all its values share; whole and fractional numbers make a double, and any other mixture a string.
-    """
+
+def count_kinds(rows: DataFrame, text: str, known: Sequence[str] = ()) -> DataFrame:
+    """How often each top-level field, other than the ``known`` ones, has each ``kind`` of value. Counts add up."""
     is_wanted = is_json_object(text)
     if known:
         # Listing the names is much cheaper than examining the values, and most objects have nothing new.
         is_wanted = (F.size(F.array_except(F.json_object_keys(text), F.lit(list(known)))) > 0) & is_wanted
     objects = rows.select(F.when(is_wanted, F.from_json(outline(text), "map<string,string>")).alias("object"))
     values = _last_of_each_name(objects).where(~F.col("key").isin(*known))
-    by_kind = values.groupBy(F.col("key").alias("field_name"), kind_of("value").alias("kind")).count()
+    return values.groupBy(F.col("key").alias("field_name"), kind_of("value").alias("kind")).count()
+
+
+def field_types(kinds: DataFrame) -> DataFrame:
+    """Sum up counted kinds by field.
+
+    ``present`` counts the objects that have the field and ``filled`` those where it is not null. ``data_type`` is the
+    kind that all its values share; whole and fractional numbers make a double, and any other mixture a string.
+    """
     data_type = """
-        CASE WHEN count(kind) = 1 THEN max(kind)
+        CASE WHEN min(kind) = max(kind) THEN max(kind)
              WHEN every(kind IN ('bigint', 'double')) THEN 'double'
              ELSE 'string' END
     """
-    return by_kind.groupBy("field_name").agg(
+    return kinds.groupBy("field_name").agg(
         F.expr(f"{data_type} AS data_type"),
         F.expr("sum(count) AS present"),
         F.expr("sum(if(kind IS NULL, 0, count)) AS filled"),

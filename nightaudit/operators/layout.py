@@ -32,6 +32,16 @@ def use_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows.repartition(cores, unique_key) if estimated_bytes(rows) < cores * SMALLEST_SCAN_SPLIT_BYTES else rows
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks small rows need that each stand for slow work, so that a lost task repeats a bounded share."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // rows_per_task + 1)
+
+
+def in_tasks(rows: DataFrame, rows_per_task: int, unique_key: str) -> DataFrame:
+    """Spread stored rows over ``tasks_for`` them."""
+    return rows.repartition(tasks_for(rows, rows_per_task), unique_key)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     folder = scratch_folder(rows.sparkSession, "rows")
@@ -48,6 +58,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def days_in(rows: DataFrame, day: str) -> list[int | None]:
+    """The distinct values of a date column, as days since 1970. The calendar bounds their number."""
+    return [number for (number,) in rows.select(F.unix_date(day)).distinct().collect()]
+
+
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut ordered rows into consecutive ranges of about equal size, numbered in ``_block``.
 

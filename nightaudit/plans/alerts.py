@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from nightaudit.functions.numbers import percent, settled
 from nightaudit.operators.metrics import MetricView
+from nightaudit.operators.stacking import stacked
+
+ALERT_KEY = ("alert_name", "hotel_id", "period_start")
 
 
 def occupancy_drops(view: MetricView, more_than_pct: float = 10) -> DataFrame:
@@ -34,6 +37,35 @@ def cancellation_spikes(view: MetricView, more_than: int) -> DataFrame:
     return days.where(F.col("total_cancellations") > more_than)
 
 
+def holding_alerts(view: MetricView, revpar_drop_pct: float, nps_below: float, cancellations_over: int) -> DataFrame:
+    """The alerts on RevPAR, guest score and cancellations in one shape, with the ``alert_value`` behind each."""
+    found = {
+        "alert_revpar_wow": (revpar_drops(view, revpar_drop_pct), "week_start", "drop_pct"),
+        "alert_low_nps": (low_nps_weeks(view, nps_below), "week_start", "avg_nps_score"),
+        "alert_cancellations": (cancellation_spikes(view, cancellations_over), "metric_date", "total_cancellations"),
+    }
+    alike = {
+        name: rows.selectExpr("hotel_id", f"{start} AS period_start", f"double({value}) AS alert_value")
+        for name, (rows, start, value) in found.items()
+    }
+    return stacked("alert_name", alike)
+
+
+def alert_events(holding: DataFrame, log: DataFrame) -> DataFrame:
+    """What a log lacks: ``raised`` for holding alerts that it has not left raised, and ``cleared`` for the reverse.
+
+    An alert's events alternate, so it has been left raised exactly if it has an odd number of them.
+    """
+    both = holding.unionByName(log.select(*ALERT_KEY, "event"), allowMissingColumns=True)
+    states = both.groupBy(*ALERT_KEY).agg(
+        F.expr("count(event) % 2 = 1 AS held"),
+        F.expr("any(event IS NULL) AS holds"),
+        F.expr("max(alert_value) AS alert_value"),
+    )
+    changed = states.where("holds != held")
+    return changed.selectExpr(*ALERT_KEY, "if(holds, 'raised', 'cleared') AS event", "alert_value")
+
+
 def _by_period(view: MetricView, unit: str) -> MetricView:
     return view.with_dimensions(**{f"{unit}_start": f"trunc(metric_date, '{unit}')"})
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import parse_date
-from nightaudit.functions.json_text import field_texts
+from nightaudit.functions.json_text import written_texts
 from nightaudit.operators.json_fields import Field, with_typed_fields
 from nightaudit.operators.layout import use_all_cores
 from nightaudit.sources.writer import TableSpec
@@ -48,10 +48,10 @@ BRONZE_COLUMNS = (*AUDIT_COLUMNS, "is_corrupt", *PAYLOAD_COLUMNS)
 BRONZE_ONLY_COLUMNS = ("is_corrupt", "_rescued_body")
 
 
-def bronze_rows(files: DataFrame, added: Sequence[Field] = (), rescue_all: bool = False) -> DataFrame:
+def bronze_rows(files: DataFrame, added: Sequence[Field] = ()) -> DataFrame:
     """Type landed files. A field that does not fit is null and leaves the others intact.
 
-    ``_rescued_body`` keeps the text of each file that typing lost something of, or with ``rescue_all`` of every file.
+    ``_rescued_body`` keeps the text of each file that typing lost something of.
     """
     typed = with_typed_fields(use_all_cores(files, "file_path"), "body", (*PAYLOAD_FIELDS, *added))
     return typed.selectExpr(
@@ -60,7 +60,7 @@ def bronze_rows(files: DataFrame, added: Sequence[Field] = (), rescue_all: bool
         f"'{SOURCE_NAME}' AS _source",
         "is_corrupt",
         "fields.*",
-        f"CASE WHEN {rescue_all} OR is_corrupt OR has_misfit THEN body END AS _rescued_body",
+        "CASE WHEN is_corrupt OR has_misfit THEN body END AS _rescued_body",
     )
 
 
@@ -72,12 +72,12 @@ def typing_problems(bronze: DataFrame) -> DataFrame:
     rescued = bronze.where("_rescued_body IS NOT NULL").selectExpr("_file_path AS file_path", "_rescued_body AS body")
     dates = [field.name for field in PAYLOAD_FIELDS if field.kind == "date"]
     as_written = [replace(field, kind="string") if field.name in dates else field for field in PAYLOAD_FIELDS]
-    texts = F.when(~F.col("is_corrupt"), field_texts("body", PAYLOAD_COLUMNS))
+    texts = F.when(~F.col("is_corrupt"), written_texts("body", PAYLOAD_COLUMNS))
     parsed = with_typed_fields(rescued, "body", as_written).withColumn("texts", texts)
 
     problems = [_problem("*", "corrupt", "body", F.col("is_corrupt"))]
     for at, name in enumerate(PAYLOAD_COLUMNS):
-        problems.append(_problem(name, "wrong_type", f"texts.field_{at}", F.isnull(f"fields.{name}")))
+        problems.append(_problem(name, "wrong_type", f"texts[{at}]", F.isnull(f"fields.{name}")))
     for name in dates:
         problems.append(_problem(name, "bad_date", f"fields.{name}", F.isnull(parse_date(F.col(f"fields.{name}")))))
     return parsed.select("file_path", F.inline(F.array(*problems))).where("raw_value IS NOT NULL")
@@ -87,5 +87,5 @@ def _problem(field_name: str, problem: str, value: str, is_unfit: Column) -> Col
     return F.struct(
         F.lit(field_name).alias("field_name"),
         F.lit(problem).alias("problem"),
-        F.when(is_unfit, F.col(value)).alias("raw_value"),
+        F.when(is_unfit, F.expr(value)).alias("raw_value"),
     )

@@ -11,6 +11,14 @@ from nightaudit.plans import bronze, gold, silver
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.warehouse import Warehouse
 
+# What a question is asked of: a folder of raw tables, or a metric view, such as the published one of a warehouse.
+Source = str | MetricView
+
+
+def kpis_of(spark: SparkSession, source: Source) -> MetricView:
+    """The view itself, or the measures over the gold that the raw tables would give."""
+    return source if isinstance(source, MetricView) else Layers(spark, source).kpis
+
 
 class Layers:
     """The rows that a full refresh would store. Spark prunes each plan to the tables and columns a query reads."""

@@ -18,6 +18,13 @@ from nightaudit.operators.layout import materialize
 from nightaudit.operators.metrics import MetricView
 from nightaudit.operators.sequences import top_rows_per_group
 
+HEADLINE_NAMES = {
+    "total_revenue_eur": "total_revenue",
+    "portfolio_occupancy_pct": "occupancy_pct",
+    "portfolio_revpar_eur": "revpar",
+    "avg_adr_eur": "adr",
+    "avg_nps_score": "nps",
+}
 LEADERBOARD_MEASURES = ("total_revenue_eur", "portfolio_revpar_eur")
 WEIGHTED_MEASURES = {
     "weighted_adr_eur": "try_divide(sum(adr_eur * rooms_occupied), sum(nvl2(adr_eur, rooms_occupied, NULL)))",
@@ -26,16 +33,9 @@ WEIGHTED_MEASURES = {
 }
 
 
-def headline(view: MetricView) -> DataFrame:
-    """The five figures that a finished daily run reports, under their short names."""
-    names = {
-        "total_revenue_eur": "total_revenue",
-        "portfolio_occupancy_pct": "occupancy_pct",
-        "portfolio_revpar_eur": "revpar",
-        "avg_adr_eur": "adr",
-        "avg_nps_score": "nps",
-    }
-    return view.measure(*names).withColumnsRenamed(names)
+def headline(view: MetricView, *other_measures: str) -> DataFrame:
+    """The five figures that a finished daily run reports, under their short names, after any other measures."""
+    return view.measure(*other_measures, *HEADLINE_NAMES).withColumnsRenamed(HEADLINE_NAMES)
 
 
 def trailing_days(view: MetricView, as_of: date, days: int) -> DataFrame:

@@ -20,6 +20,7 @@ from nightaudit.sources.writer import TableSpec
 # The sales channels that the booking system is expected to report.
 KNOWN_CHANNELS = ("DIRECT", "BOOKING", "EXPEDIA", "HOTELBEDS", "TUI", "TRAVEL_AGENT")
 ARRIVAL_ORDER = ("landed_at", "_file_path")
+IS_BOOKED = "status != 'CANCELLED'"
 
 SILVER_HOTELS = TableSpec(
     "silver_hotels",
@@ -36,6 +37,7 @@ SILVER_RESERVATIONS = TableSpec(
     "Reservations that are not cancelled, one row each, with typed dates.",
     cluster_by=("hotel_id", "check_in"),
     spread_by="reservation_id",
+    weeks_of="check_in",
     rules=(
         Rule("valid_dates", "check_in <= check_out", Action.DROP),
         Rule("positive_revenue", "total_revenue_eur >= 0", Action.DROP),
@@ -46,6 +48,7 @@ SILVER_PAYLOADS = TableSpec(
     "silver_daily_web_metrics",
     "The first payload received for each hotel and day.",
     cluster_by=HOTEL_DAY,
+    weeks_of="metric_date",
     rules=(
         Rule("hotel_id_set", "hotel_id IS NOT NULL", Action.DROP),
         Rule("metric_date_set", "metric_date IS NOT NULL", Action.DROP),
@@ -66,7 +69,12 @@ def clean_hotels(hotels: DataFrame) -> DataFrame:
 
 def exclude_cancelled(reservations: DataFrame) -> DataFrame:
     """Reservations whose status is known and not exactly ``CANCELLED``."""
-    return reservations.where(F.col("status") != "CANCELLED")
+    return reservations.where(IS_BOOKED)
+
+
+def with_stay_dates(reservations: DataFrame) -> DataFrame:
+    """Type ``check_in`` and ``check_out``; a text that is no date becomes null."""
+    return reservations.withColumns({name: parse_date(F.col(name)) for name in ("check_in", "check_out")})
 
 
 def lead_days(check_in: Column) -> Column:
@@ -80,8 +88,7 @@ def reservations_to_check(reservations: DataFrame, ids_are_unique: bool = False)
     Cancelled rows go first, so an id that is both cancelled and confirmed survives.
     """
     booked = exclude_cancelled(reservations)
-    unique = booked if ids_are_unique else greatest_per_key(booked, ["reservation_id"])
-    return unique.withColumns({name: parse_date(F.col(name)) for name in ("check_in", "check_out")})
+    return with_stay_dates(booked if ids_are_unique else greatest_per_key(booked, ["reservation_id"]))
 
 
 def clean_reservations(reservations: DataFrame, ids_are_unique: bool = False) -> DataFrame:

@@ -1,7 +1,8 @@
 """Named queries. Each takes a session and the folder of raw tables, and returns a DataFrame.
 
 A query that stores tables puts them into the cluster's shared folder. With a ``namespace`` it replaces or resumes what
-earlier calls left there; without one it starts from nothing.
+earlier calls left there; without one it starts from nothing. A query whose second argument is called ``source`` also
+takes a published metric view in place of the folder, and then reads nothing but stored gold.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightaudit.plans.gold import HOTEL_KPIS
+from nightaudit.sources.metric_store import open_metrics
+from nightaudit.sources.warehouse import Warehouse
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
@@ -25,3 +30,13 @@ def named_queries() -> dict[str, Query]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def view_queries() -> dict[str, Query]:
+    """The named queries that can be asked of a published metric view."""
+    return {name: query for name, query in named_queries().items() if "source" in inspect.signature(query).parameters}
+
+
+def ask(warehouse: Warehouse, name: str, **parameters: object) -> DataFrame:
+    """Answer one of the ``view_queries`` from a warehouse's published measures. No table is built or changed."""
+    return view_queries()[name](warehouse.spark, open_metrics(warehouse, HOTEL_KPIS.name), **parameters)

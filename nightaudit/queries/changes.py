@@ -15,14 +15,13 @@ def apply_reservation_changes(spark: SparkSession, data_dir: str, namespace: str
     """Store the reservations, merge the booking system's inserts, updates and deletes, and return the result."""
     inputs = Inputs(spark, data_dir)
     table = Warehouse.shared(spark, namespace).table(change_capture.CURRENT_RESERVATIONS)
-    snapshot, changes = inputs.read("reservations"), inputs.read("reservation_changes")
-    return change_capture.merge_into_current(table, "reservation_id", snapshot, changes)
+    return change_capture.merge_into_current(table, change_capture.RESERVATIONS, inputs, inputs)
 
 
 def apply_hotel_changes(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Merge the master's change log into a table of versions: each hotel's current row and all its earlier ones."""
     inputs, table = Inputs(spark, data_dir), Warehouse.shared(spark, namespace).table(change_capture.HOTEL_VERSIONS)
-    return change_capture.merge_into_history(table, "hotel_id", inputs.read("hotels"), inputs.read("hotel_changes"))
+    return change_capture.merge_into_history(table, change_capture.HOTELS, inputs, inputs)
 
 
 def gold_after_changes(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightaudit.jobs.dashboard import refresh_dashboard
 from nightaudit.plans import dashboard
 from nightaudit.plans.gold import HOTEL_KPIS
-from nightaudit.plans.layers import Layers
+from nightaudit.plans.layers import Layers, Source, kpis_of
 from nightaudit.sources.warehouse import Warehouse
 
 
@@ -17,79 +17,79 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, namespace: str | None
     return refresh_dashboard(warehouse, HOTEL_KPIS.over(Layers(spark, data_dir).store_gold(warehouse)))
 
 
-def kpi_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_counters(spark: SparkSession, source: Source) -> DataFrame:
     """The portfolio's revenue, occupancy, RevPAR, ADR, guest score and profit proxy."""
-    return dashboard.kpi_counters(Layers(spark, data_dir).kpis)
+    return dashboard.kpi_counters(kpis_of(spark, source))
 
 
-def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Portfolio revenue per day."""
-    return dashboard.revenue_trend(Layers(spark, data_dir).kpis)
+    return dashboard.revenue_trend(kpis_of(spark, source))
 
 
-def occupancy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Pooled portfolio occupancy per day."""
-    return dashboard.occupancy_trend(Layers(spark, data_dir).kpis)
+    return dashboard.occupancy_trend(kpis_of(spark, source))
 
 
-def revpar_vs_adr(spark: SparkSession, data_dir: str) -> DataFrame:
+def revpar_vs_adr(spark: SparkSession, source: Source) -> DataFrame:
     """Pooled RevPAR and mean ADR per day."""
-    return dashboard.revpar_vs_adr(Layers(spark, data_dir).kpis)
+    return dashboard.revpar_vs_adr(kpis_of(spark, source))
 
 
-def top_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_hotels(spark: SparkSession, source: Source) -> DataFrame:
     """The fifteen hotels with the most revenue."""
-    return dashboard.top_hotels(Layers(spark, data_dir).kpis)
+    return dashboard.top_hotels(kpis_of(spark, source))
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The headline figures of each market segment."""
-    return dashboard.segment_summary(Layers(spark, data_dir).kpis)
+    return dashboard.segment_summary(kpis_of(spark, source))
 
 
-def occupancy_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+def occupancy_by_destination(spark: SparkSession, source: Source) -> DataFrame:
     """Pooled occupancy of each destination."""
-    return dashboard.occupancy_by_destination(Layers(spark, data_dir).kpis)
+    return dashboard.occupancy_by_destination(kpis_of(spark, source))
 
 
-def segment_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_revenue_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each market segment's share of revenue."""
-    return dashboard.segment_revenue_share(Layers(spark, data_dir).kpis)
+    return dashboard.segment_revenue_share(kpis_of(spark, source))
 
 
-def segment_revpar_adr(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_revpar_adr(spark: SparkSession, source: Source) -> DataFrame:
     """Pooled RevPAR and mean ADR of each market segment."""
-    return dashboard.segment_revpar_adr(Layers(spark, data_dir).kpis)
+    return dashboard.segment_revpar_adr(kpis_of(spark, source))
 
 
-def adr_vs_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def adr_vs_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """Each hotel's rate, occupancy, revenue and segment."""
-    return dashboard.adr_vs_occupancy(Layers(spark, data_dir).kpis)
+    return dashboard.adr_vs_occupancy(kpis_of(spark, source))
 
 
-def segment_revpar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_revpar_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Pooled RevPAR per market segment and day."""
-    return dashboard.segment_revpar_trend(Layers(spark, data_dir).kpis)
+    return dashboard.segment_revpar_trend(kpis_of(spark, source))
 
 
-def operations_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def operations_counters(spark: SparkSession, source: Source) -> DataFrame:
     """The portfolio's cancellations and guest score."""
-    return dashboard.operations_counters(Layers(spark, data_dir).kpis)
+    return dashboard.operations_counters(kpis_of(spark, source))
 
 
-def cancellations_vs_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellations_vs_reservations(spark: SparkSession, source: Source) -> DataFrame:
     """Reported cancellations and arriving reservations per day."""
-    return dashboard.cancellations_vs_reservations(Layers(spark, data_dir).kpis)
+    return dashboard.cancellations_vs_reservations(kpis_of(spark, source))
 
 
-def nps_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
+def nps_by_hotel(spark: SparkSession, source: Source) -> DataFrame:
     """All hotels from the worst guest score to the best."""
-    return dashboard.nps_by_hotel(Layers(spark, data_dir).kpis)
+    return dashboard.nps_by_hotel(kpis_of(spark, source))
 
 
-def at_risk_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_hotels(spark: SparkSession, source: Source) -> DataFrame:
     """Hotels with a guest score below 55 or occupancy below 50%."""
-    return dashboard.at_risk_hotels(Layers(spark, data_dir).kpis)
+    return dashboard.at_risk_hotels(kpis_of(spark, source))
 
 
 def destination_map(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from nightaudit.operators.layout import file_ranges, files_for
 from nightaudit.operators.sequences import numbered
 from nightaudit.plans import bronze, gold, silver
 from nightaudit.plans.layers import Layers
+from nightaudit.plans.questions import HEADLINE_NAMES
 from nightaudit.queries.defaults import AS_OF, HISTORY_DAYS
 from nightaudit.session import scratch_folder
 from nightaudit.sources.inputs import Inputs
@@ -37,7 +38,8 @@ def daily_performance_job(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.shared(spark, namespace)
     service = RecordedService(inputs.read("endpoint_responses"))
     landing_folder = landing_folder or scratch_folder(spark, "landing")
-    return run_daily_job(inputs, service, warehouse, landing_folder, as_of, history_days)
+    run = run_daily_job(inputs, service, warehouse, landing_folder, as_of, history_days)
+    return run.select(*HEADLINE_NAMES.values())
 
 
 def bronze_web_metrics(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
@@ -122,7 +124,7 @@ def cluster_reservations(
     """Store the clean reservations with one range of the keys in each file, and list the files' ranges as written."""
     layers = Layers(spark, data_dir)
     files = max(min_files, files_for(layers.inputs.read("reservations")))
-    spec = replace(silver.SILVER_RESERVATIONS, cluster_by=tuple(keys), spread_by=None, files=files)
+    spec = replace(silver.SILVER_RESERVATIONS, cluster_by=tuple(keys), spread_by=None, weeks_of=None, files=files)
     stored = Warehouse.shared(spark, namespace).table(spec).replace(layers.reservations)
     return numbered(file_ranges(stored, keys), ["lowest"], "file_no").selectExpr(
         "file_no",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.plans.gold import HOTEL_KPIS
-from nightaudit.plans.layers import Layers
+from nightaudit.plans.layers import Layers, Source, kpis_of
 from nightaudit.sources.metric_store import open_metrics, publish_metrics
 from nightaudit.sources.warehouse import Warehouse
 
@@ -26,22 +26,22 @@ def publish_metric_view(spark: SparkSession, data_dir: str, namespace: str | Non
 
 def measures_by_grain(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     by: Sequence[str] = ("country", "market_segment", "stars"),
     measures: Sequence[str] = (),
 ) -> DataFrame:
     """The chosen measures, by default all, per combination of the chosen dimensions."""
-    return Layers(spark, data_dir).kpis.measure(*measures, by=by)
+    return kpis_of(spark, source).measure(*measures, by=by)
 
 
 def measures_filtered(
-    spark: SparkSession, data_dir: str, where: str = UPSCALE_SPRING, by: Sequence[str] = ("destination", "metric_date")
+    spark: SparkSession, source: Source, where: str = UPSCALE_SPRING, by: Sequence[str] = ("destination", "metric_date")
 ) -> DataFrame:
     """All measures over the hotel-days that pass a filter on dimensions, by default per destination and day."""
-    return Layers(spark, data_dir).kpis.where(where).measure(by=by)
+    return kpis_of(spark, source).where(where).measure(by=by)
 
 
-def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_cube(spark: SparkSession, source: Source) -> DataFrame:
     """All measures at every combination of month, country and segment, with subtotals for drilling down."""
-    view = Layers(spark, data_dir).kpis.with_dimensions(month_start="trunc(metric_date, 'month')")
+    view = kpis_of(spark, source).with_dimensions(month_start="trunc(metric_date, 'month')")
     return view.cube(by=["month_start", "country", "market_segment"])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nightaudit.jobs.replay import even_run_times, replay_runs
+from nightaudit.jobs.medallion import Medallion
+from nightaudit.jobs.replay import replay_runs, scheduled_run_times
 from nightaudit.plans.bronze import bronze_rows
 from nightaudit.plans.gold import GOLD_COLUMNS
 from nightaudit.plans.layers import Layers
@@ -19,18 +22,21 @@ from nightaudit.streaming.segment_kpis import maintain_segment_kpis
 
 def stream_corrected_gold(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Gold kept current from the payload stream, with each correction replacing the figures it corrects."""
-    layers = Layers(spark, data_dir)
-    files = layers.inputs.stream("landed_files")
-    facts = maintain_corrected_gold(Warehouse.shared(spark, namespace), files, layers.hotels, layers.bookings)
-    return facts.select(*GOLD_COLUMNS)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.shared(spark, namespace)
+    medallion, stamp = Medallion(warehouse), inputs.stamp("hotels", "reservations")
+    medallion.refresh_hotels(inputs.read("hotels"), stamp)
+    medallion.refresh_reservations(inputs.read("reservations"), stamp)
+    return maintain_corrected_gold(warehouse, inputs.stream("landed_files")).select(*GOLD_COLUMNS)
 
 
-def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, runs: int | None = None) -> DataFrame:
+def stream_dedup_bounded_state(
+    spark: SparkSession, data_dir: str, run_every: timedelta = timedelta(weeks=4)
+) -> DataFrame:
     """Drop payloads that are resent within an hour, and count per hotel-day what was received and what passed."""
     layers, passed = Layers(spark, data_dir), Warehouse.shared(spark).table(PASSED_PAYLOADS)
     archive = layers.inputs.read("landed_files")
-    # Hotel-days are forgotten only between batches, so a large backlog is fed in slices, in order of arrival.
-    for _, files in replay_runs(archive, even_run_times(archive, runs)):
+    # Hotel-days are forgotten only between batches, so the backlog is fed as one batch for each span of arrival times.
+    for _, files in replay_runs(archive, scheduled_run_times(archive, run_every), batch_bytes=None):
         drop_resends(bronze_rows(files), passed)
     return resend_counts(layers.bronze, passed.read())
 
@@ -44,8 +50,9 @@ def stream_booking_rollup(spark: SparkSession, data_dir: str, namespace: str | N
 
 def stream_segment_kpis(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
     """Revenue, occupancy and RevPAR per market segment and day, kept current as payloads land."""
-    layers, warehouse = Layers(spark, data_dir), Warehouse.shared(spark, namespace)
-    return maintain_segment_kpis(warehouse, layers.inputs.stream("landed_files"), layers.hotels)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.shared(spark, namespace)
+    Medallion(warehouse).refresh_hotels(inputs.read("hotels"), inputs.stamp("hotels"))
+    return maintain_segment_kpis(warehouse, inputs.stream("landed_files"))
 
 
 def stream_ingest_monitor(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:

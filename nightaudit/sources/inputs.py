@@ -30,6 +30,15 @@ SCHEMAS = {
 }
 
 
+# A backlog is taken in batches of this many bytes of files, so that a stop loses little and a batch can be cached.
+BATCH_BYTES = 64 << 30
+
+
+def batch_limit(batch_bytes: int | None) -> dict[str, int]:
+    """The options that make a file stream take at most so many bytes at a time, though at least one file."""
+    return {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table of ``SCHEMAS`` as ``<name>.parquet``, be that one file or a folder of files."""
@@ -41,11 +50,9 @@ class Inputs:
         """A table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the Parquet files that it has and gains."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+        """A table as a stream of the Parquet files that it has and gains. Without a limit, all new ones are a batch."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(batch_bytes))
         # A file stream takes a plain path for a folder, whereas a pattern may also match a single file.
         return reader.parquet(self._path(f"{{{name}}}"))
 

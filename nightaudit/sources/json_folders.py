@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from posixpath import dirname
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from nightaudit.functions.json_text import is_json_object
-from nightaudit.session import setting
+from nightaudit.functions.json_text import SEAL, is_json_object
+from nightaudit.operators.json_fields import infer_fields
+from nightaudit.sources.storage import Storage
+
+SCALAR_TYPES = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
 
 
 def write_json_folders(rows: DataFrame, root: str, folders: Sequence[str], replace: bool = True) -> None:
@@ -25,27 +29,27 @@ def write_json_folders(rows: DataFrame, root: str, folders: Sequence[str], repla
 def archive_json_objects(rows: DataFrame, column: str, root: str, folders: Sequence[str]) -> None:
     """Append the texts that are valid JSON objects as one line each, otherwise unchanged.
 
-    Valid JSON has line breaks only between tokens, so spaces can take their place.
+    Valid JSON has line breaks only between tokens, so spaces can take their place. Spark's text writer names its files
+    ``.txt``, so they are written aside and then moved into place as ``.json``.
     """
+    storage, staging = Storage(rows.sparkSession, root), f"{root}/_staging-{uuid.uuid4().hex}"
     lines = rows.where(is_json_object(column)).select(F.regexp_replace(column, "[\r\n]", " "), *folders)
-    lines.write.mode("append").partitionBy(*folders).text(root)
+    lines.hint("rebalance", *folders).write.partitionBy(*folders).text(staging, compression="none")
+    for name in storage.find(staging, "*/" * len(folders) + "part-*.txt"):
+        storage.make_folder(dirname(f"{root}/{name}"))
+        storage.rename(f"{staging}/{name}", f"{root}/{name.removesuffix('.txt')}.json")
 
 
 def read_json_tree(spark: SparkSession, root: str, as_text: Sequence[str] = ()) -> DataFrame:
-    """Read the JSON Lines files at all levels under a folder, with the schema inferred from them.
+    """Read the JSON Lines files at all levels under a folder, with the top-level fields inferred from them.
 
-    Folder names add no columns. The fields ``as_text`` always exist and hold any value as its text. Of names that
-    differ only in case, Spark can have one as a column: one of ``as_text``, or else the first.
+    Folder names add no columns. Arrays, objects and mixed values are read as their text, as are the fields ``as_text``,
+    which always exist. Of a name that an object repeats, the last value counts. Of names that differ only in case,
+    Spark can have one as a column: one of ``as_text``, or else the first.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    try:
-        with setting(spark, "spark.sql.caseSensitive", "true"):
-            inferred = reader.json(root).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        inferred = StructType()
+    inferred = infer_fields(spark.read.text(root, recursiveFileLookup=True), "value").select("field_name", "data_type")
     fields: dict[str, StructField] = {}
-    for field in (*(StructField(name, StringType()) for name in as_text), *inferred):
-        fields.setdefault(field.name.lower(), field)
-    return reader.schema(StructType(list(fields.values()))).json(root)
+    for name, data_type in (*((name, "string") for name in as_text), *sorted(inferred.collect())):
+        fields.setdefault(name.lower(), StructField(name, SCALAR_TYPES.get(data_type, StringType())))
+    reader = spark.read.schema(StructType(list(fields.values())))
+    return reader.json(root, recursiveFileLookup=True, columnNameOfCorruptRecord=SEAL)

@@ -6,11 +6,13 @@ valid JSON or not. The number of real files then follows the bytes landed instea
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.functions.dates import Period
 from nightaudit.functions.paths import folder_day
-from nightaudit.sources.inputs import SCHEMAS
+from nightaudit.sources.inputs import BATCH_BYTES, SCHEMAS, batch_limit
 from nightaudit.sources.json_folders import write_json_folders
 from nightaudit.sources.storage import Storage
 
@@ -18,30 +20,37 @@ LINE_SCHEMA = SCHEMAS["landed_files"]
 
 
 class LandingZone:
-    """The bundles under ``root``, in one ``request_date=`` folder per business day."""
+    """The bundles under ``root``, in one ``request_date=`` folder per business day.
+
+    Those of runs that fetch everything again lie under ``latest``, and each run that fills gaps has a folder beside it.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root
-        Storage(spark, root).make_folder(root)
+        self.spark, self.root, self.storage = spark, root, Storage(spark, root)
+        self.latest = f"{root}/latest"
+        self.storage.make_folder(self.latest)
 
     def files(self, period: Period) -> DataFrame:
-        """What has landed for the days of a period. Other days' folders are not read."""
-        lines = self.spark.read.schema(f"{LINE_SCHEMA}, request_date date").json(self.root)
+        """The replaceable files of a period. Other days' folders are not read."""
+        lines = self.spark.read.schema(f"{LINE_SCHEMA}, request_date date").json(self.latest)
         return lines.where(period.contains("request_date")).drop("request_date")
 
-    def stream(self) -> DataFrame:
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """Everything that has landed and lands, as a stream."""
-        return self.spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", True).json(self.root)
+        reader = self.spark.readStream.schema(LINE_SCHEMA).options(**batch_limit(batch_bytes))
+        return reader.json(self.root, recursiveFileLookup=True)
 
-    def add(self, files: DataFrame) -> None:
-        """Land files beside the earlier ones."""
-        self._write(files, replace=False)
+    def add(self, files: DataFrame, delivery: int) -> None:
+        """Land files beside the earlier ones, all at once. A delivery that has already landed is left as it is."""
+        folder, staging = f"{self.root}/delivery-{delivery:06d}", f"{self.root}/_staging-{uuid.uuid4().hex}"
+        if not self.storage.exists(folder):
+            self._write(files, staging, replace=False)
+            self.storage.rename(staging, folder)
 
     def replace(self, files: DataFrame, period: Period) -> None:
         """Land files of a period in place of earlier ones with the same path. All other files stay."""
         others = self.files(period).join(files.select("file_path"), "file_path", "left_anti")
-        self._write(files.unionByName(others), replace=True)
+        self._write(files.unionByName(others), self.latest, replace=True)
 
-    def _write(self, files: DataFrame, replace: bool) -> None:
-        dated = files.withColumn("request_date", folder_day("file_path"))
-        write_json_folders(dated, self.root, ["request_date"], replace)
+    def _write(self, files: DataFrame, folder: str, replace: bool) -> None:
+        write_json_folders(files.withColumn("request_date", folder_day("file_path")), folder, ["request_date"], replace)

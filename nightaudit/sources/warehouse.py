@@ -18,20 +18,24 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
+from nightaudit.functions.dates import is_among, mondays_of
 from nightaudit.operators.layout import cached
 from nightaudit.session import shared_folder
 from nightaudit.sources import catalog
+from nightaudit.sources.inputs import batch_limit
 from nightaudit.sources.storage import Storage
-from nightaudit.sources.writer import DROPPED, KEPT, Audit, TableSpec, write_audited
+from nightaudit.sources.writer import DROPPED, KEPT, WEEK, Audit, TableSpec, write_audited
 
 logger = logging.getLogger(__name__)
 
+Days = Collection[int | None]
+
 QUALITY_LOG_SCHEMA = (
     "batch bigint, rules array<struct<rule_name: string, rule_action: string, passed: bigint, failed: bigint>>"
 )
@@ -62,7 +66,7 @@ class Table:
     """A table's succession of versions."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
-        self.spec, self.spark, self.storage = spec, warehouse.spark, warehouse.storage
+        self.warehouse, self.spec, self.spark, self.storage = warehouse, spec, warehouse.spark, warehouse.storage
         self.folder = f"{warehouse.root}/{spec.name}"
         self.catalog_name = catalog.quoted(warehouse.namespace, spec.name)
 
@@ -126,6 +130,14 @@ class Version:
         self.checkpoint = f"{self.folder}/_checkpoint"
         self.label = f"{table.spec.name}.v{number}"
 
+    def companion(self, spec: TableSpec) -> Version:
+        """The version of a side table that belongs to this one: it is resumed and rebuilt whenever this one is."""
+        return Version(self.table.warehouse.table(spec), self.number)
+
+    def origin(self) -> str | None:
+        """What this version was started from, if that was named."""
+        return next((marker.removeprefix("_from_") for marker in self.storage.find(self.folder, "_from_*")), None)
+
     def has_batch(self, batch: int) -> bool:
         """Whether that batch is stored."""
         return self.storage.exists(self._batch_folder(batch))
@@ -143,14 +155,14 @@ class Version:
         note = self.storage.read_text(f"{self._batch_folder(self.last_batch())}/batch.json")
         return StructType.fromJson(json.loads(note)["schema"])
 
-    def read(self, batches: range | None = None) -> DataFrame:
-        """The rows that passed the dropping rules: all, or those appended in some batches."""
+    def read(self, batches: Collection[int] | None = None, days: Days | None = None) -> DataFrame:
+        """The rows that passed the dropping rules: all, or those appended in some batches, or those of some days."""
         folders = [folder for folder in self._folders(KEPT) if batches is None or _batch_number(folder) in batches]
-        return self._scan(folders, self.schema())
+        return self._scan(folders, self.schema(), days)
 
-    def read_with_dropped(self) -> DataFrame:
-        """All rows that the rules saw."""
-        return self._scan(self._folders(KEPT, DROPPED), self.schema())
+    def read_with_dropped(self, days: Days | None = None) -> DataFrame:
+        """The rows that the rules saw: all, or those of some days."""
+        return self._scan(self._folders(KEPT, DROPPED), self.schema(), days)
 
     def quarantine(self) -> DataFrame:
         """The rows that the rules dropped, whole, with the array ``failed_rules``."""
@@ -162,9 +174,10 @@ class Version:
         notes = [f"{self.folder}/{note}" for note in self.storage.find(self.folder, "batch-*/batch.json")]
         return self.spark.read.schema(QUALITY_LOG_SCHEMA).json(notes).selectExpr("batch", "inline(rules)")
 
-    def stream(self) -> DataFrame:
-        """The kept rows of a table that is only appended to, as a stream."""
-        return self.spark.readStream.schema(self.schema()).parquet(f"{self.folder}/batch-*/{KEPT}")
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The kept rows of a table that is only appended to, as a stream. By default, all new rows are one batch."""
+        reader = self.spark.readStream.schema(self.schema()).options(**batch_limit(batch_bytes))
+        return reader.parquet(f"{self.folder}/{self._kept_pattern()}")
 
     def start_empty(self, schema: StructType) -> None:
         """Store batch 0 without rows, which needs no Spark job."""
@@ -224,16 +237,27 @@ class Version:
         return list({folder.partition("/")[2]: folder for folder in oldest_first}.values())
 
     def _catalog_pattern(self) -> str:
-        folders = self._folders(KEPT)
+        folders = self._folders(KEPT) if self.spec.period_by else self.storage.find(self.folder, self._kept_pattern())
         if not folders:
             self.storage.make_folder(f"{self.folder}/no-rows")
             return "no-rows"
         if len(folders) == 1:
             return folders[0]
-        return f"{{{','.join(folders)}}}" if self.spec.period_by else f"batch-*/{KEPT}"
-
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{folder}" for folder in folders))
+        return f"{{{','.join(folders)}}}" if self.spec.period_by else self._kept_pattern()
+
+    def _kept_pattern(self) -> str:
+        return f"batch-*/{KEPT}/{WEEK}=*" if self.spec.weeks_of else f"batch-*/{KEPT}"
+
+    def _scan(self, folders: Sequence[str], schema: StructType, days: Days | None = None) -> DataFrame:
+        paths = [f"{self.folder}/{folder}" for folder in folders]
+        if not self.spec.weeks_of:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # The option lets each batch be the root of its own week folders.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        rows = reader.schema(StructType([*schema, StructField(WEEK, DateType())])).parquet(*paths)
+        if days is not None:
+            rows = rows.where(is_among(WEEK, mondays_of(days)) & is_among(self.spec.weeks_of, days))
+        return rows.drop(WEEK)
 
     def _batch_folder(self, batch: int) -> str:
         return f"{self.folder}/batch-{batch:09d}"

@@ -13,6 +13,7 @@ from nightaudit.operators import quality
 from nightaudit.operators.quality import Action, Rule
 
 KEPT, DROPPED = "_dropped=false", "_dropped=true"
+WEEK = "_week"
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,8 @@ class TableSpec:
 
     Each file holds one range of ``cluster_by``, in order, so that filters on those columns skip files. ``spread_by``
     is a SQL expression that lets the rows of one hot key span files, and ``files`` fixes their number. ``period_by`` is
-    a SQL date expression that splits the table into the folders that a merge rewrites.
+    a SQL date expression that splits the table into the folders that a merge rewrites. A table that is only appended
+    to may instead have a folder for each week of the date column ``weeks_of``, so that reading some days skips others.
     """
 
     name: str
@@ -30,6 +32,7 @@ class TableSpec:
     spread_by: str | None = None
     files: int | None = None
     period_by: str | None = None
+    weeks_of: str | None = None
     rules: tuple[Rule, ...] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
 
@@ -43,7 +46,9 @@ class Audit(NamedTuple):
 
 def write_audited(rows: DataFrame, spec: TableSpec, folder: str) -> Audit:
     """Write rows into the subfolders ``KEPT`` and ``DROPPED`` of a new folder. Raise if any violates a failing rule."""
-    ranges = [F.expr(key) for key in (spec.period_by, *spec.cluster_by, spec.spread_by) if key]
+    week = spec.weeks_of and f"trunc({spec.weeks_of}, 'week')"
+    date_folders = {name: value for name, value in (("_period", spec.period_by), (WEEK, week)) if value}
+    ranges = [F.expr(key) for key in (*date_folders.values(), *spec.cluster_by, spec.spread_by) if key]
     if ranges:
         rows = rows.repartitionByRange(spec.files, *ranges) if spec.files else rows.repartitionByRange(*ranges)
     # Counting after the shuffle counts each row once: not again for the range sample, nor for a retried task.
@@ -58,9 +63,9 @@ def write_audited(rows: DataFrame, spec: TableSpec, folder: str) -> Audit:
         subfolders.append("_dropped")
     else:
         folder = f"{folder}/{KEPT}"
-    if spec.period_by:
-        rows = rows.withColumn("_period", F.expr(spec.period_by))
-        subfolders.append("_period")
+    for name, value in date_folders.items():
+        rows = rows.withColumn(name, F.expr(value))
+        subfolders.append(name)
     if spec.cluster_by:
         rows = rows.sortWithinPartitions(*subfolders, *spec.cluster_by)
     rows.write.partitionBy(*subfolders).parquet(folder)

@@ -5,67 +5,91 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.changes import live_rows, newest_changes, snapshot_as_changes
-from nightaudit.operators.layout import cached
+from nightaudit.operators.changes import NOT_DELETED, newest_changes, snapshot_as_changes
+from nightaudit.operators.dedup import first_per_key
+from nightaudit.operators.joins import with_keys
+from nightaudit.operators.layout import cached, days_in
+from nightaudit.operators.quality import Action, violates_any
 from nightaudit.plans.bronze import HOTEL_DAY
-from nightaudit.plans.silver import clean_reservations
-from nightaudit.sources.warehouse import Warehouse
+from nightaudit.plans.silver import IS_BOOKED, SILVER_RESERVATIONS, with_stay_dates
+from nightaudit.sources.warehouse import Version, Warehouse
 from nightaudit.sources.writer import TableSpec
+from nightaudit.streaming.revisions import IS_LIVE, publish_newest
 from nightaudit.streaming.runner import process_available, version_to_feed
 
 KEY = "reservation_id"
-# Running totals are decimals, so taking a booking out again leaves exactly what was there before.
-MONEY = "decimal(38, 12)"
+NEWEST_FIRST = ("change_seq", IS_LIVE)
 
 LIVE_ROLLUP = TableSpec(
-    "live_booking_rollup",
-    "Booked revenue, reservations and mean rate per hotel and check-in day, as of the latest change.",
+    "live_booking_rollup_revisions",
+    "Booked revenue, reservations and mean rate per hotel and check-in day, after each batch that changed them.",
     cluster_by=HOTEL_DAY,
-    period_by="trunc(metric_date, 'month')",
 )
-LEDGER = TableSpec("live_booking_ledger", "Each version of a reservation that the live rollup has counted.")
+LEDGER = TableSpec(
+    "live_booking_ledger",
+    "Each time that a reservation entered or left the bookings of a hotel and check-in day.",
+    cluster_by=(KEY,),
+    weeks_of="metric_date",
+)
 
 
-def maintain_booking_rollup(warehouse: Warehouse, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+def maintain_booking_rollup(
+    warehouse: Warehouse, snapshot: DataFrame, changes: DataFrame, rebuild: bool = False
+) -> DataFrame:
     """Start from the raw reservations, apply a stream of changes in any order, and return the rollup.
 
-    For the reservations that a batch names, the version counted so far is taken out of its group and the newest one is
-    put in. A batch thus writes its own rows to the ledger and rewrites only the rollup's months that it touches.
+    A batch appends its reservations' moves to a ledger, adds up the groups that they touch from the ledger's entries of
+    those days, and appends just these groups. Nothing is subtracted, so no amount leaves a trace once it is gone. A
+    ``rebuild`` starts from the snapshot again, which folds the revisions in.
     """
-    rollup = version_to_feed(warehouse.table(LIVE_ROLLUP))
-    ledger = warehouse.table(LEDGER).version_from(rollup.label)
-    ledger.append(snapshot_as_changes(snapshot, KEY), batch=0)
-    rollup.append(_added_up(_contributions(ledger.read(), sign=1)), batch=0)
+    rollup = version_to_feed(warehouse.table(LIVE_ROLLUP), rebuild)
+    ledger = rollup.companion(LEDGER)
+    ledger.append(_entries(snapshot_as_changes(snapshot, KEY)), batch=0)
+    rollup.append(_added_up(ledger.read(), batch=0), batch=0)
 
     def store(batch_changes: DataFrame, batch: int) -> None:
-        named = batch_changes.select(KEY).distinct()
-        with cached(newest_changes(ledger.read().join(named, KEY, "left_semi"), KEY)) as counted:
-            newest = newest_changes(batch_changes.unionByName(counted), KEY)
-            difference = _contributions(newest, sign=1).unionByName(_contributions(counted, sign=-1))
-            # The ledger goes last: after a stop in between, the replay must still find the old versions there.
-            rollup.merge(difference, batch, _added_up)
-            ledger.append(newest, batch)
+        with cached(_entries(newest_changes(batch_changes, KEY))) as entries:
+            ledger.append(_moves(entries, ledger), batch)
+        moves = ledger.read([batch])
+        touched = with_keys(ledger.read(days=days_in(moves, "metric_date")), moves, HOTEL_DAY)
+        rollup.append(_added_up(_newest(touched, [*HOTEL_DAY, KEY]), batch), batch)
 
     process_available(changes, rollup, store)
     ledger.publish()
-    return rollup.read().select(*HOTEL_DAY, "booked_revenue_eur", "reservations_count", "avg_booking_adr_eur")
-
-
-def _contributions(versions: DataFrame, sign: int) -> DataFrame:
-    """What the versions that silver would keep add to their groups, or with a sign of -1 take from them."""
-    return clean_reservations(live_rows(versions), ids_are_unique=True).selectExpr(
-        "hotel_id",
-        "check_in AS metric_date",
-        f"bigint({sign}) AS reservations_count",
-        f"cast({sign} * total_revenue_eur AS {MONEY}) AS _revenue",
-        f"cast({sign} * adr_eur AS {MONEY}) AS _rate_sum",
-        f"{sign} * bigint(adr_eur IS NOT NULL) AS _rates",
+    return publish_newest(rollup, "live_booking_rollup", HOTEL_DAY, ["_batch"]).drop("_batch")
+
+
+def _entries(versions: DataFrame) -> DataFrame:
+    """Versions of reservations in the ledger's shape. Those that silver would keep are live."""
+    is_kept = F.expr(f"{NOT_DELETED} AND {IS_BOOKED}") & ~violates_any(SILVER_RESERVATIONS.rules, Action.DROP)
+    return with_stay_dates(versions).select(
+        *(KEY, "change_seq", "hotel_id", "total_revenue_eur", "adr_eur"),
+        F.col("check_in").alias("metric_date"),
+        is_kept.eqNullSafe(True).alias(IS_LIVE),
     )
 
 
-def _added_up(contributions: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("reservations_count", "_revenue", "_rate_sum", "_rates")]
-    groups = contributions.groupBy(*HOTEL_DAY).agg(*sums).where("reservations_count > 0")
-    return groups.selectExpr(
-        "*", "double(_revenue) AS booked_revenue_eur", "try_divide(double(_rate_sum), _rates) AS avg_booking_adr_eur"
+def _moves(entries: DataFrame, ledger: Version) -> DataFrame:
+    """The entries that are news to the ledger, and for each an entry that takes its predecessor out of its group.
+
+    The ledger's files are sorted by id, so the range of the batch's ids skips those of long settled reservations.
+    """
+    lowest, highest = entries.agg(F.min(KEY), F.max(KEY)).first()
+    named = ledger.read().where(F.col(KEY).between(lowest, highest)).join(entries.select(KEY), KEY, "left_semi")
+    known = _newest(named, [KEY]).select(KEY, F.struct("change_seq", IS_LIVE, *HOTEL_DAY).alias("before"))
+    news = entries.join(known, KEY, "left").where("before.change_seq IS NULL OR before.change_seq < change_seq")
+    exits = news.where(f"before.{IS_LIVE}").select(KEY, "change_seq", "before.hotel_id", "before.metric_date")
+    return news.drop("before").unionByName(exits.withColumn(IS_LIVE, F.lit(False)), allowMissingColumns=True)
+
+
+def _newest(entries: DataFrame, keys: list[str]) -> DataFrame:
+    return first_per_key(entries, keys, [F.desc(name) for name in NEWEST_FIRST])
+
+
+def _added_up(entries: DataFrame, batch: int) -> DataFrame:
+    groups = entries.groupBy(*HOTEL_DAY).agg(
+        F.expr(f"sum(total_revenue_eur) FILTER (WHERE {IS_LIVE}) AS booked_revenue_eur"),
+        F.expr(f"count_if({IS_LIVE}) AS reservations_count"),
+        F.expr(f"avg(adr_eur) FILTER (WHERE {IS_LIVE}) AS avg_booking_adr_eur"),
     )
+    return groups.selectExpr("*", f"reservations_count > 0 AS {IS_LIVE}", f"bigint({batch}) AS _batch")

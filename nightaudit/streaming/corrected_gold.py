@@ -2,48 +2,51 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators.dedup import first_per_key
-from nightaudit.operators.joins import on_days_of
-from nightaudit.operators.layout import cached
+from nightaudit.operators.layout import cached, days_in
+from nightaudit.operators.quality import Action, violates_any
 from nightaudit.plans.bronze import HOTEL_DAY, bronze_rows
-from nightaudit.plans.gold import GOLD, gold_to_check
-from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads
-from nightaudit.sources.warehouse import Warehouse
+from nightaudit.plans.gold import GOLD, booking_rollup, gold_to_check
+from nightaudit.plans.silver import ARRIVAL_ORDER, SILVER_HOTELS, SILVER_RESERVATIONS, keyed_payloads
+from nightaudit.sources.warehouse import Days, Warehouse
 from nightaudit.sources.writer import TableSpec
+from nightaudit.streaming.revisions import IS_LIVE, publish_newest
 from nightaudit.streaming.runner import process_available, version_to_feed
 
+# Gold's rules are counted here but drop nothing: a row that breaks one is stored as the removal of its hotel-day.
 CORRECTED_GOLD = TableSpec(
-    "gold_corrected_daily_kpis",
-    "Gold from the newest payload of each hotel and day instead of the first.",
+    "gold_corrected_daily_kpis_revisions",
+    "Gold from each batch's newest payload of a hotel and day.",
     cluster_by=HOTEL_DAY,
-    period_by="trunc(metric_date, 'month')",
-    rules=GOLD.rules,
+    rules=tuple(replace(rule, action=Action.WARN) for rule in GOLD.rules),
     properties=GOLD.properties,
 )
 
 
-def maintain_corrected_gold(
-    warehouse: Warehouse, files: DataFrame, hotels: DataFrame, bookings: DataFrame
-) -> DataFrame:
+def maintain_corrected_gold(warehouse: Warehouse, files: DataFrame, rebuild: bool = False) -> DataFrame:
     """Upsert a stream of landed files, in any order, and return the table.
 
-    Each row remembers when its payload landed, and a row that gold's rules drop is remembered in the quarantine. So an
-    older payload that is read later never wins. A batch rewrites only the months that it has payloads for.
+    A batch writes one row for each hotel-day that it names, from the stored silver hotels and the stored silver
+    reservations of its days. Each row remembers when its payload landed, so an older payload that is read later never
+    wins. A ``rebuild`` starts from all files again, which folds the revisions in.
     """
-    version = version_to_feed(warehouse.table(CORRECTED_GOLD))
-    version.start_empty(gold_to_check(bronze_rows(files), hotels, bookings).schema)
+    version = version_to_feed(warehouse.table(CORRECTED_GOLD), rebuild)
+    hotels, reservations = warehouse.table(SILVER_HOTELS).read(), warehouse.table(SILVER_RESERVATIONS).current()
+
+    def revisions(payloads: DataFrame, days: Days) -> DataFrame:
+        rows = gold_to_check(payloads, hotels, booking_rollup(reservations.read(days=days)))
+        return rows.withColumn(IS_LIVE, ~violates_any(GOLD.rules, Action.DROP))
 
     def store(batch_files: DataFrame, batch: int) -> None:
-        with cached(_newest(keyed_payloads(bronze_rows(batch_files)))) as payloads:
-            updates = gold_to_check(payloads, hotels, on_days_of(bookings, payloads, "metric_date"))
-            version.merge(updates, batch, _newest)
+        newest_first = [F.desc(name) for name in ARRIVAL_ORDER]
+        with cached(first_per_key(keyed_payloads(bronze_rows(batch_files)), HOTEL_DAY, newest_first)) as payloads:
+            version.append(revisions(payloads, days_in(payloads, "metric_date")), batch)
 
+    version.start_empty(revisions(bronze_rows(files), []).schema)
     process_available(files, version, store)
-    return version.read()
-
-
-def _newest(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, HOTEL_DAY, [F.desc(name) for name in ARRIVAL_ORDER])
+    return publish_newest(version, "gold_corrected_daily_kpis", HOTEL_DAY, ARRIVAL_ORDER)

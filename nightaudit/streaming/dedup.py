@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.joins import on_days_of, without_keys
+from nightaudit.operators.joins import without_keys
+from nightaudit.operators.layout import days_in
 from nightaudit.plans.bronze import BRONZE_ONLY_COLUMNS, HOTEL_DAY
 from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads, payloads_to_check
 from nightaudit.sources.warehouse import Table, Version
@@ -21,11 +22,11 @@ PASSED_PAYLOADS = TableSpec("payloads_without_resends", "Payloads, less those re
 
 
 def first_unseen_payloads(bronze: DataFrame, seen: Version, order: Sequence[Column | str] = ARRIVAL_ORDER) -> DataFrame:
-    """The first row of each hotel-day that a stored table lacks. Only its keys on the rows' dates enter the join."""
+    """The first row of each hotel-day that a stored table lacks. Only its keys in the rows' weeks are read."""
     firsts = payloads_to_check(bronze, order)
     if seen.is_empty():
         return firsts
-    return without_keys(firsts, on_days_of(seen.read_with_dropped(), bronze, "metric_date"), HOTEL_DAY)
+    return without_keys(firsts, seen.read_with_dropped(days_in(bronze, "metric_date")), HOTEL_DAY)
 
 
 def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | str] = ARRIVAL_ORDER) -> None:
@@ -33,6 +34,7 @@ def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | s
 
     The table is its own memory. A state store would have to hold every hotel-day for ever, and would keep an arbitrary
     row of a batch rather than the first. So the watermark only reports progress, and no row is lost for being late.
+    Bronze's batches follow its input files, which need not be in order of arrival; so all that it gained is one batch.
     """
     source = bronze.current()
     version, stream = silver.version_from(source.label), source.stream().drop(*BRONZE_ONLY_COLUMNS)
@@ -44,7 +46,7 @@ def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | s
     process_available(stream.withWatermark("_ingested_ts", INGESTION_DELAY), version, store)
 
 
-def drop_resends(bronze_stream: DataFrame, passed: Table, within: str = "1 hour") -> None:
+def drop_resends(bronze_stream: DataFrame, passed: Table, within: str = "1 hour", rebuild: bool = False) -> None:
     """Append the payloads of a stream in arrival order, remembering each hotel-day only until its time has run out.
 
     A first, salted pass thins out a hotel-day that is resent in floods before its rows meet in one task.
@@ -55,7 +57,7 @@ def drop_resends(bronze_stream: DataFrame, passed: Table, within: str = "1 hour"
     salted = payloads.withColumn("_salt", F.pmod(F.hash("_file_path"), F.lit(RESEND_SALTS)))
     thinned = salted.dropDuplicatesWithinWatermark([*HOTEL_DAY, "_salt"]).drop("_salt")
     stream = thinned.dropDuplicatesWithinWatermark(list(HOTEL_DAY)).drop("_clock")
-    version = version_to_feed(passed)
+    version = version_to_feed(passed, rebuild)
     version.start_empty(stream.schema)
     process_available(stream, version, version.append)
 

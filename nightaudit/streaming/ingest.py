@@ -4,24 +4,31 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
+from functools import cache
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightaudit.operators.json_fields import Field, infer_fields
-from nightaudit.operators.layout import cached, use_all_cores
+from nightaudit.operators.json_fields import Field, count_kinds, field_types
+from nightaudit.operators.layout import cached, in_tasks, materialize, use_all_cores
 from nightaudit.plans.bronze import PAYLOAD_COLUMNS, bronze_rows, typing_problems
-from nightaudit.sources.warehouse import Table
-from nightaudit.streaming.runner import process_available, version_to_feed
+from nightaudit.sources.file_tree import FILES_PER_TASK, list_files, with_bodies
+from nightaudit.sources.inputs import BATCH_BYTES
+from nightaudit.sources.warehouse import Table, Version
+from nightaudit.sources.writer import TableSpec
+from nightaudit.streaming.runner import process_available, run_available, version_to_feed
 
 logger = logging.getLogger(__name__)
 
-# A feed that uses ids as names must not widen the table without end. Beyond this, bodies are kept whole instead.
-MAX_ADDED_COLUMNS = 1_000
+FIELD_KINDS = TableSpec("bronze_field_kinds", "The kinds of values that payload fields had before bronze took them up.")
+COLLECTED_FILES = TableSpec("bronze_collected_files", "The small files of a landing tree, gathered into large ones.")
+
+# A stream of landed files, or a function that makes one for the version of bronze that is being fed.
+Feed = DataFrame | Callable[[Version], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -38,20 +45,39 @@ class AddedField:
         return Field(self.field_name, "text" if self.data_type == "string" else self.data_type, self.column)
 
 
-def ingest_files(files: DataFrame, bronze: Table, run_id: int = 1, rebuild: bool = False) -> None:
-    """Append each file of a stream to bronze exactly once, stamped with the time and the run that took it."""
+def ingest_files(feed: Feed, bronze: Table, run_id: int = 1, rebuild: bool = False) -> None:
+    """Append each file of a stream to bronze exactly once, stamped with the time and the run that took it.
+
+    New fields are typed over all the files of the run, so the columns do not depend on how it is cut into batches.
+    """
     version = version_to_feed(bronze, rebuild)
+    files = feed if isinstance(feed, DataFrame) else feed(version)
     version.start_empty(_stamped(bronze_rows(files), run_id).schema)
+    # The first batch asks, when the run's files are fixed, so that the survey cannot miss one that lands meanwhile.
+    fields_of_run = cache(lambda: _survey_fields(files, version, run_id))
 
     def store(batch_files: DataFrame, batch: int) -> None:
-        added, is_complete = _evolve(version.schema(), batch_files, run_id)
-        rows = bronze_rows(batch_files, [field.as_field() for field in added], rescue_all=not is_complete)
+        added = fields_of_run()
+        rows = bronze_rows(batch_files, [field.as_field() for field in added])
         with cached(rows):
             version.append(_stamped(_with_metadata(rows, added), run_id), batch)
 
     process_available(files, version, store)
 
 
+def stream_tree(root: str, bronze: Version) -> DataFrame:
+    """The files of a folder tree as a stream, empty ones included, with paths relative to the root.
+
+    Spark's own file stream would list the whole tree in one process. Here tasks list it, and read the paths that are
+    new into a table that is then streamed. A path is taken once, even if its file is rewritten.
+    """
+    collected, listed = bronze.companion(COLLECTED_FILES), list_files(bronze.spark, root)
+    new = listed if collected.is_empty() else listed.join(collected.read(), "file_path", "left_anti")
+    files = with_bodies(in_tasks(materialize(new), FILES_PER_TASK, "file_path"), root)
+    collected.append(files, collected.last_batch() + 1)
+    return collected.stream(BATCH_BYTES)
+
+
 def collect_problems(bronze: Table, problems: Table) -> None:
     """Append what bronze could not type since the last call to a table beside it."""
     source = bronze.current()
@@ -78,20 +104,23 @@ def added_column_report(bronze: DataFrame) -> DataFrame:
     return report.withColumn("null_rows", F.expr("_files - filled_rows")).drop("_files")
 
 
-def _evolve(schema: StructType, files: DataFrame, run_id: int) -> tuple[list[AddedField], bool]:
-    """The table's added fields after these files, and whether there was room for all new ones."""
+def _survey_fields(files: DataFrame, bronze: Version, run_id: int) -> list[AddedField]:
+    """The table's added fields, once a stream of its own has counted the unknown ones in all new files."""
+    schema = bronze.schema()
     added, taken = added_fields(schema), list(schema.names)
     known = [*PAYLOAD_COLUMNS, *(field.field_name for field in added)]
-    room = MAX_ADDED_COLUMNS - len(added)
-    new_fields = infer_fields(use_all_cores(files, "file_path"), "body", known).where("filled > 0")
-    found = new_fields.orderBy(F.desc("filled"), "field_name").take(room + 1)
-    for row in found[:room]:
+    kinds = bronze.companion(FIELD_KINDS)
+
+    def store(batch_files: DataFrame, batch: int) -> None:
+        kinds.append(count_kinds(use_all_cores(batch_files, "file_path"), "body", known), batch)
+
+    run_available(files, kinds, store)
+    new_fields = field_types(kinds.read()).where((F.col("filled") > 0) & ~F.col("field_name").isin(known))
+    for row in sorted(new_fields.collect(), key=lambda row: (-row.filled, row.field_name)):
         taken.append(_free_column_name(row.field_name, taken))
         added.append(AddedField(row.field_name, row.data_type, run_id, taken[-1]))
         logger.info("Payloads gained the %s field %r, stored as %s.", row.data_type, row.field_name, taken[-1])
-    if len(found) > room:
-        logger.warning("Payloads have more new fields than bronze has room for; their bodies are kept whole.")
-    return added, len(found) <= room
+    return added
 
 
 def _free_column_name(field_name: str, taken: Iterable[str]) -> str:

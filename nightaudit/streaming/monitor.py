@@ -33,13 +33,13 @@ def hourly_health(bronze: DataFrame, late_after_days: int = 1) -> DataFrame:
     )
 
 
-def monitor_feed(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def monitor_feed(warehouse: Warehouse, files: DataFrame, rebuild: bool = False) -> DataFrame:
     """Keep the hourly counts of a stream of landed files current, and return them.
 
     The state is one row per hour, whatever the volume. So it needs no watermark, and no file is too late to count.
     """
     hours = hourly_health(bronze_rows(files))
-    version = version_to_feed(warehouse.table(FEED_HEALTH))
+    version = version_to_feed(warehouse.table(FEED_HEALTH), rebuild)
     version.start_empty(hours.schema)
     process_available(hours, version, lambda changed, batch: version.merge(changed, batch, _fullest), "update")
     return version.read().drop("landed_on")

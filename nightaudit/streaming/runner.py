@@ -20,12 +20,8 @@ def version_to_feed(table: Table, rebuild: bool = False) -> Version:
     return table.current() if table.exists() and not rebuild else table.next_version()
 
 
-def process_available(stream: DataFrame, version: Version, store: StoreBatch, output_mode: str = "append") -> None:
-    """Hand the stream's new rows to ``store`` in batches numbered from 1, then stop.
-
-    Readers see each batch as soon as it is stored, except in a rebuild, which they see only when it is complete.
-    """
-    is_rebuild = version.table.exists() and version.table.current().number != version.number
+def run_available(stream: DataFrame, version: Version, store: StoreBatch, output_mode: str = "append") -> None:
+    """Hand the stream's new rows to ``store`` in batches numbered from 1, then stop."""
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         batch = batch_id + 1
@@ -33,9 +29,22 @@ def process_available(stream: DataFrame, version: Version, store: StoreBatch, ou
             # Stateful operators must see a replayed batch through, though its rows are already stored.
             rows.write.format("noop").mode("append").save()
         store(rows, batch)
-        if not is_rebuild:
-            version.publish()
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(availableNow=True)
     writer.option("checkpointLocation", version.checkpoint).start().awaitTermination()
+
+
+def process_available(stream: DataFrame, version: Version, store: StoreBatch, output_mode: str = "append") -> None:
+    """Like ``run_available``, and publish the version.
+
+    Readers see each batch as soon as it is stored, except in a rebuild, which they see only when it is complete.
+    """
+    is_rebuild = version.table.exists() and version.table.current().number != version.number
+
+    def store_and_publish(rows: DataFrame, batch: int) -> None:
+        store(rows, batch)
+        if not is_rebuild:
+            version.publish()
+
+    run_available(stream, version, store_and_publish, output_mode)
     version.publish()

@@ -5,54 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.layout import cached
-from nightaudit.operators.quality import enforce
+from nightaudit.operators.dedup import first_per_key
+from nightaudit.operators.joins import with_keys
+from nightaudit.operators.layout import days_in
+from nightaudit.operators.quality import Action, violates_any
 from nightaudit.plans.bronze import HOTEL_DAY, bronze_rows
 from nightaudit.plans.gold import GOLD, HOTEL_KPIS, hotel_day_kpis
-from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads
+from nightaudit.plans.silver import ARRIVAL_ORDER, SILVER_HOTELS, keyed_payloads
 from nightaudit.sources.warehouse import Warehouse
 from nightaudit.sources.writer import TableSpec
-from nightaudit.streaming.dedup import first_unseen_payloads
+from nightaudit.streaming.revisions import IS_LIVE, publish_newest
 from nightaudit.streaming.runner import process_available, version_to_feed
 
 GRAIN = ("market_segment", "metric_date")
-REPORTED_FIGURES = ("rooms_occupied", "occupancy_rate", "daily_revenue_eur")
-MEASURES = ("total_revenue_eur", "portfolio_occupancy_pct", "portfolio_revpar_eur")
-# The measures above are made of sums alone, so they are the same over running sums as over the hotel-days themselves.
-RUNNING_SUMS = ("hotels_reporting", "daily_revenue_eur", "rooms_occupied", "rooms_total")
+FIGURES = ("daily_revenue_eur", "rooms_occupied", "rooms_total")
+MEASURES = ("hotels_reporting", "total_revenue_eur", "portfolio_occupancy_pct", "portfolio_revpar_eur")
 
 LIVE_SEGMENTS = TableSpec(
-    "live_segment_kpis",
-    "Revenue, occupancy and RevPAR per market segment and day, as of the latest payload.",
-    period_by="trunc(metric_date, 'month')",
+    "live_segment_kpis_revisions",
+    "Revenue, occupancy and RevPAR per market segment and day, after each batch that touched them.",
 )
-COUNTED = TableSpec("live_segment_hotel_days", "The hotel-days whose first payload the live segment figures have seen.")
+COUNTED = TableSpec(
+    "live_segment_hotel_days",
+    "The figures of each batch's first payload of a hotel and day.",
+    cluster_by=("metric_date", "hotel_id"),
+    weeks_of="metric_date",
+)
+
 
+def maintain_segment_kpis(warehouse: Warehouse, files: DataFrame, rebuild: bool = False) -> DataFrame:
+    """Count each hotel-day's first payload from a stream of landed files in any order, and return the figures.
 
-def maintain_segment_kpis(warehouse: Warehouse, files: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Add each hotel-day's first payload from a stream of landed files in arrival order, and return the figures."""
-    totals = version_to_feed(warehouse.table(LIVE_SEGMENTS))
-    counted = warehouse.table(COUNTED).version_from(totals.label)
-    typed = bronze_rows(files)
-    totals.start_empty(_added_up(_contributions(typed, hotels)).schema)
-    counted.start_empty(typed.select(*HOTEL_DAY).schema)
+    A batch stores its hotel-days' few figures, with the stored silver hotels' rooms and segments. The groups that it
+    touches are then added up from the stored figures of their days, and appended. A ``rebuild`` starts afresh.
+    """
+    totals = version_to_feed(warehouse.table(LIVE_SEGMENTS), rebuild)
+    counted, hotels = totals.companion(COUNTED), warehouse.table(SILVER_HOTELS).read()
+    counted.start_empty(_figures(files, hotels).schema)
+    totals.start_empty(_added_up(counted.read([0]), batch=0).schema)
 
     def store(batch_files: DataFrame, batch: int) -> None:
-        reported = keyed_payloads(bronze_rows(batch_files)).select(*HOTEL_DAY, *ARRIVAL_ORDER, *REPORTED_FIGURES)
-        with cached(reported), cached(first_unseen_payloads(reported, counted)) as new:
-            # The keys go last: after a stop in between, the replay must still find these hotel-days unseen.
-            totals.merge(_added_up(_contributions(new, hotels)), batch, _added_up)
-            counted.append(new.select(*HOTEL_DAY), batch)
+        counted.append(_figures(batch_files, hotels), batch)
+        new = counted.read([batch])
+        touched = with_keys(counted.read(days=days_in(new, "metric_date")), new.select(*GRAIN).distinct(), GRAIN)
+        totals.append(_added_up(touched, batch), batch)
 
     process_available(files, totals, store)
     counted.publish()
-    return totals.read().select(*GRAIN, "hotels_reporting", *MEASURES)
+    return publish_newest(totals, "live_segment_kpis", GRAIN, ["_batch"]).drop("_batch")
 
 
-def _contributions(payloads: DataFrame, hotels: DataFrame) -> DataFrame:
-    return enforce(hotel_day_kpis(payloads, hotels), GOLD.rules).withColumn("hotels_reporting", F.lit(1))
+def _figures(files: DataFrame, hotels: DataFrame) -> DataFrame:
+    """A payload that gold's rules drop has no figures, but still keeps later ones of its hotel-day from counting."""
+    rows = hotel_day_kpis(first_per_key(keyed_payloads(bronze_rows(files)), HOTEL_DAY, ARRIVAL_ORDER), hotels)
+    passes = ~violates_any(GOLD.rules, Action.DROP)
+    figures = (F.when(passes, F.col(name)).alias(name) for name in FIGURES)
+    return rows.select(*HOTEL_DAY, *ARRIVAL_ORDER, "market_segment", passes.alias("passes"), *figures)
 
 
-def _added_up(rows: DataFrame) -> DataFrame:
-    view = HOTEL_KPIS.over(rows).with_measures(**{name: f"sum({name})" for name in RUNNING_SUMS})
-    return view.measure(*MEASURES, *RUNNING_SUMS, by=GRAIN)
+def _added_up(figures: DataFrame, batch: int) -> DataFrame:
+    view = HOTEL_KPIS.over(first_per_key(figures, HOTEL_DAY, ARRIVAL_ORDER))
+    groups = view.with_measures(hotels_reporting="count_if(passes)").measure(*MEASURES, by=GRAIN)
+    return groups.selectExpr("*", f"hotels_reporting > 0 AS {IS_LIVE}", f"bigint({batch}) AS _batch")

@@ -35,13 +35,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Tables of a handful of hotels."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Tables that are large enough to judge estimates and models on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -60,3 +60,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set the environment variable TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

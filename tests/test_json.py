@@ -119,3 +119,11 @@ def test_long_strings_full_of_escapes_are_read_whole(spark):
     remark = '"\\: ' * 50_000
     bronze = bronze_rows(frame(spark, "landed_files", landed("a", payload(source_endpoint=remark, walkins="1"))))
     assert tuples(bronze, "source_endpoint", "walkins", "nps_score") == [(remark, None, 60.5)]
+
+
+def test_rescued_numbers_come_back_as_they_were_written(spark):
+    numbers = ["12345678.5", "1e2", "1e400", "0.12345678901234567890123", "-0.0", "1E+2"]
+    written = {number: number for number in numbers} | {'"7"': "7"}
+    written['[1e2, {"a 1": -2.50}, "3\\" 4"]'] = '[1e2,{"a 1":-2.50},"3\\" 4"]'
+    files = frame(spark, "landed_files", *(landed(value, f'{{"note-1": 5,\n"walkins": {value}}}') for value in written))
+    assert dict(tuples(typing_problems(bronze_rows(files)), "file_path", "raw_value")) == written

@@ -12,14 +12,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import Period
-from nightaudit.jobs.exports import export_payloads
+from nightaudit.jobs.exports import archive_payloads, export_payloads
 from nightaudit.jobs.fetching import fetch_into_folders
 from nightaudit.plans.bronze import PAYLOAD_COLUMNS, bronze_rows
-from nightaudit.plans.fanout import plan_requests
+from nightaudit.plans.fanout import endpoint_health, plan_requests
 from nightaudit.queries import sql
 from nightaudit.queries.landing import payload_json_export
+from nightaudit.queries.sources import control_from_database
 from nightaudit.sources.database import embedded_database
-from nightaudit.sources.file_tree import read_files, write_files
+from nightaudit.sources.file_tree import read_files, register_entries, write_files
 from nightaudit.sources.json_folders import read_json_tree
 from nightaudit.sources.landing import LandingZone
 from nightaudit.sources.service import Answer, CallPolicy, HttpService, RecordedService, call_with_retries, fetch
@@ -116,7 +117,7 @@ def test_replacing_bundled_files_keeps_the_others(spark, tmp_path):
         return frame(spark, "landed_files", *(landed(path.format(*key), body) for *key, body in entries))
 
     zone = LandingZone(spark, str(tmp_path / "landing"))
-    zone.add(files(("A", "05", "earlier day"), ("A", "06", "old"), ("B", "06", "")))
+    zone.replace(files(("A", "05", "earlier day"), ("A", "06", "old"), ("B", "06", "")), Period(MARCH_5, MARCH_6))
     zone.replace(files(("A", "06", "new\nlines")), Period(MARCH_6, MARCH_6))
     assert tuples(zone.files(Period(MARCH_5, MARCH_6)), "body") == [("",), ("earlier day",), ("new\nlines",)]
 
@@ -129,6 +130,43 @@ def test_a_json_tree_is_read_without_its_folder_names(spark, tmp_path):
     assert tuples(records) == [("1", None, 2), ("1.5", None, None)]
 
 
+def test_an_archive_holds_json_files_and_counts_repeated_names_and_case_twins_at_any_depth(spark, tmp_path):
+    bodies = [
+        '{"hotel_id": "A", "walkins": 1, "walkins": 2}',
+        '{"hotel_id": "x", "hotel_id": "A", "HOTEL_ID": "y", "audit": {"by": 1, "by": 2}}',
+        '{"hotel_id": "B",\n "audit": {"By": 2}, "Walkins_": [], "": 1, "_corrupt_record": 5}',
+        "{}",
+        "[]",
+    ]
+    records = archive_payloads(frame(spark, "landed_files", *(landed(body, body) for body in bodies)), str(tmp_path))
+    assert tuples(records, "hotel_id", "walkins") == [(None, None), ("A", None), ("A", 2), ("B", None)]
+    assert {file.suffix for file in tmp_path.glob("year=*/month=*/part-*")} == {".json"}
+
+
+def test_a_written_tree_is_listed_from_its_recorded_entries(spark, tmp_path):
+    def add_by_hand(folder):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "file").touch()
+
+    add_by_hand("before")
+    write_files(frame(spark, "file_path string, body string", ("written/file", "")), str(tmp_path)).count()
+    add_by_hand("after")
+    assert tuples(read_files(spark, str(tmp_path)), "file_path") == [("before/file",), ("written/file",)]
+    register_entries(frame(spark, "entry string", ("after",), ("before",)), str(tmp_path))
+    assert read_files(spark, str(tmp_path)).count() == 3
+
+
+def test_every_request_of_an_endpoint_ends_in_one_column(spark):
+    ends = [(200, 1, True), (200, 3, True), *((status, 1, False) for status in (200, 204, 301, 401, 404))]
+    ends += [(status, 3, False) for status in (429, 500, None)]
+    schema = "hotel_id string, request_date date, http_status bigint, attempts bigint, delivered boolean"
+    outcomes = frame(spark, schema, *(("H-1", MARCH_5 if end[2] else MARCH_6, *end) for end in ends))
+    assert endpoint_health(outcomes).first().asDict() == {
+        **{"hotel_id": "H-1", "requests": 10, "calls": 18, "deliveries": 2, "saved_by_retry": 1, "timed_out": 1},
+        **{"throttled": 1, "refused": 2, "server_faults": 1, "other": 3, "last_delivered_day": MARCH_5},
+    }
+
+
 def test_exported_payloads_parse_back_to_silver(spark, odd_dir):
     silver = run_sql(sql.statement("silver_daily_web_metrics"), odd_dir).select(PAYLOAD_COLUMNS).to_pylist()
     expected = {(row["hotel_id"], row["metric_date"]): row | {"metric_date": str(row["metric_date"])} for row in silver}
@@ -155,3 +193,11 @@ def test_the_database_is_read_in_shards_with_the_filter_pushed_down(spark):
         assert tuples(active, "id") == [(number,) for number in range(30)]
         assert active.select(F.spark_partition_id()).distinct().count() == database.connections
         assert "*EqualTo(active,true)" in physical_plan(active)
+
+
+def test_the_control_table_can_come_from_a_given_database(spark, empty_dir):
+    control = frame(spark, "control_endpoints", ("H-1", "u", None, None, True), ("H-2", "u", None, None, False))
+    with embedded_database(spark) as database:
+        database.create(control, "feeds", "shard", shard_by=["hotel_id"])
+        mirrored = control_from_database(spark, empty_dir, table="feeds", database=database, shard_column="shard")
+    assert tuples(mirrored) == [("H-1", "u", None, None)]

@@ -3,32 +3,49 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
 from itertools import batched
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightaudit.jobs.medallion import Medallion
+from nightaudit.jobs.replay import scheduled_run_times
 from nightaudit.plans.bronze import BRONZE, BRONZE_PROBLEMS, bronze_rows
 from nightaudit.plans.layers import Layers
 from nightaudit.plans.silver import SILVER_PAYLOADS
 from nightaudit.queries import sql
 from nightaudit.queries.streams import stream_dedup_bounded_state
-from nightaudit.sources.file_tree import stream_files
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.storage import Storage
+from nightaudit.sources.warehouse import Version
 from nightaudit.sources.writer import TableSpec
 from nightaudit.streaming import ingest
-from nightaudit.streaming.booking_rollup import LIVE_ROLLUP, maintain_booking_rollup
+from nightaudit.streaming.booking_rollup import LEDGER, LIVE_ROLLUP, maintain_booking_rollup
 from nightaudit.streaming.corrected_gold import CORRECTED_GOLD, maintain_corrected_gold
-from nightaudit.streaming.dedup import PASSED_PAYLOADS, drop_resends
+from nightaudit.streaming.dedup import PASSED_PAYLOADS, drop_resends, keep_first_payloads
 from nightaudit.streaming.monitor import FEED_HEALTH, monitor_feed
 from nightaudit.streaming.runner import process_available, version_to_feed
-from nightaudit.streaming.segment_kpis import LIVE_SEGMENTS, maintain_segment_kpis
-from tests.comparison import assert_same_rows, run_sql
-from tests.samples import frame, landed, odd_tables, payload, tuples, write_tables
+from nightaudit.streaming.segment_kpis import COUNTED, LIVE_SEGMENTS, maintain_segment_kpis
+from tests.comparison import assert_same_rows, physical_plan, run_sql
+from tests.samples import at, change, frame, hotel, landed, odd_tables, payload, reservation, tuples, write_tables
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """By table name, the plan of the rows that were last appended."""
+    plans, append = {}, Version.append
+
+    def record_and_append(version, rows, batch):
+        if not version.has_batch(batch):
+            plans[version.spec.name] = physical_plan(rows)
+        append(version, rows, batch)
+
+    monkeypatch.setattr(Version, "append", record_and_append)
+    return plans
 
 
 def after_landing(spark, folder, *files):
@@ -41,11 +58,14 @@ def silver_payloads(warehouse, layers, stream):
 
 
 def corrected_gold(warehouse, layers, stream):
-    return maintain_corrected_gold(warehouse, stream, layers.hotels, layers.bookings)
+    Medallion(warehouse).refresh_hotels(layers.inputs.read("hotels"), "unchanged")
+    Medallion(warehouse).refresh_reservations(layers.inputs.read("reservations"), "unchanged")
+    return maintain_corrected_gold(warehouse, stream)
 
 
 def segment_kpis(warehouse, layers, stream):
-    return maintain_segment_kpis(warehouse, stream, layers.hotels)
+    Medallion(warehouse).refresh_hotels(layers.inputs.read("hotels"), "unchanged")
+    return maintain_segment_kpis(warehouse, stream)
 
 
 def feed_health(warehouse, layers, stream):
@@ -62,9 +82,11 @@ def booking_rollup(warehouse, layers, stream):
         (silver_payloads, "silver_daily_web_metrics", "landed_files", True, BRONZE),
         (silver_payloads, "silver_daily_web_metrics", "landed_files", True, SILVER_PAYLOADS),
         (segment_kpis, "stream_segment_kpis", "landed_files", True, LIVE_SEGMENTS),
+        (segment_kpis, "stream_segment_kpis", "landed_files", False, COUNTED),
         (corrected_gold, "stream_corrected_gold", "landed_files", False, CORRECTED_GOLD),
         (feed_health, "stream_ingest_monitor", "landed_files", False, FEED_HEALTH),
         (booking_rollup, "stream_booking_rollup", "reservation_changes", False, LIVE_ROLLUP),
+        (booking_rollup, "stream_booking_rollup", "reservation_changes", False, LEDGER),
     ],
 )
 def test_two_runs_and_a_stop_give_the_table_of_one_run(
@@ -101,7 +123,7 @@ def test_a_rebuild_in_several_batches_is_seen_only_when_complete(spark, warehous
             version.append(files, batch)
 
         version = version_to_feed(table, rebuild=True)
-        process_available(Inputs(spark, str(tmp_path)).stream("landed_files", files_per_batch=1), version, store)
+        process_available(Inputs(spark, str(tmp_path)).stream("landed_files", batch_bytes=1), version, store)
 
     table = warehouse.table(TableSpec("copied_files"))
     table.replace(frame(spark, "landed_files", landed("before", "")))
@@ -142,23 +164,106 @@ def test_bronze_takes_each_file_once_and_gains_columns_of_any_name(spark, wareho
     assert tuples(problems.read()) == [("broken", "*", "corrupt", "{")]
 
 
-def test_fields_that_bronze_has_no_room_for_are_kept_in_the_body(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_ADDED_COLUMNS", 1)
-    files = [landed("a", payload(common=1)), landed("b", payload(common=2, rare=3))]
+def test_bronze_gains_a_column_for_every_new_field(spark, warehouse, tmp_path):
+    fields = {f"extra_{number}": number for number in range(1005)}
     bronze = warehouse.table(BRONZE)
-    ingest.ingest_files(after_landing(spark, tmp_path, *files), bronze)
-    assert tuples(bronze.read(), "common", "_rescued_body") == [(1, files[0]["body"]), (2, files[1]["body"])]
+    ingest.ingest_files(after_landing(spark, tmp_path, landed("a", payload(**fields)), landed("b", payload())), bronze)
+    assert tuples(ingest.added_column_report(bronze.read())) == sorted((name, "bigint", 1, 1, 1) for name in fields)
+
+
+def test_small_batches_in_any_order_give_the_same_columns_and_the_same_silver(spark, warehouse, tmp_path):
+    for name, hour, extra in (("second", "06", 1), ("first", "05", 2.5), ("third", "07", 3)):
+        write_tables(tmp_path, landed_files=[landed(name, payload(extra=extra), f"2024-03-06 {hour}:00")])
+    medallion = Medallion(warehouse)
+    silver = medallion.refresh_payloads(Inputs(spark, str(tmp_path)).stream("landed_files", batch_bytes=1))
+    assert medallion.bronze.current().last_batch() == 3
+    assert tuples(medallion.bronze.read(), "extra") == [(1.0,), (2.5,), (3.0,)]
+    assert tuples(silver, "_file_path") == [("first",)]
+
+
+def test_a_row_that_is_hours_late_in_ingestion_time_reaches_silver(spark, warehouse):
+    bronze, silver = warehouse.table(BRONZE), warehouse.table(SILVER_PAYLOADS)
+    version = bronze.next_version()
+    for batch, hour in enumerate(["12", "13", "03"], start=1):
+        rows = bronze_rows(frame(spark, "landed_files", landed(hour, payload(f"H-{hour}"))))
+        version.append(rows.selectExpr("*", f"timestamp'2024-03-06 {hour}:00:00Z' AS _ingested_ts"), batch)
+        version.publish()
+        keep_first_payloads(bronze, silver)
+    assert tuples(spark.table(silver.catalog_name), "hotel_id") == [("H-03",), ("H-12",), ("H-13",)]
+
+
+def test_a_second_refresh_reads_only_the_weeks_of_its_files(spark, warehouse, tmp_path, written_plans):
+    def refresh(day, **tables):
+        inputs = Inputs(spark, write_tables(tmp_path, landed_files=[landed(day, payload(day=day))], **tables))
+        Medallion(warehouse).refresh_from(inputs)
 
+    may_stay = reservation("R-2", check_in="2024-05-08", check_out="2024-05-09")
+    refresh("2024-03-05", hotels=[hotel("H-1")], reservations=[reservation("R-1"), may_stay])
+    refresh("2024-05-08")
+    monday = (at("2024-05-06") - at("1970-01-01")).days
+    for table in ("silver_daily_web_metrics", "gold_hotel_daily_kpis"):
+        assert re.search(rf"PartitionFilters: \[.*_week#\d+\) = {monday}", written_plans[table])
+    assert tuples(Medallion(warehouse).gold.read(), "reservations_count") == [(1,), (1,)]
 
-def test_bronze_ingests_a_tree_of_json_files(spark, warehouse, tmp_path):
-    folder = tmp_path / "tree" / "hotel_id=from-path" / "year=2024"
+
+@pytest.mark.parametrize(
+    ("job", "spec", "source", "row", "groups"),
+    [
+        (corrected_gold, CORRECTED_GOLD, "landed_files", landed("new", payload("H-7"), "2024-03-09"), 1),
+        (segment_kpis, LIVE_SEGMENTS, "landed_files", landed("new", payload("H-7", "2024-03-06")), 1),
+        (booking_rollup, LIVE_ROLLUP, "reservation_changes", change(9, "UPDATE", reservation("H-7")), 2),
+    ],
+)
+def test_a_later_batch_writes_only_its_groups_and_reads_no_raw_source(
+    spark, warehouse, tmp_path, written_plans, job, spec, source, row, groups
+):
+    ids = [f"H-{number}" for number in range(50)]
+    stays, files = [reservation(id_, hotel_id=id_) for id_ in ids], [landed(id_, payload(id_)) for id_ in ids]
+    hotels = [hotel(id_, market_segment=id_) for id_ in ids]
+    layers = Layers(spark, write_tables(tmp_path, hotels=hotels, reservations=stays, landed_files=files))
+    assert job(warehouse, layers, layers.inputs.stream(source)).count() == 50
+    written_plans.clear()
+    write_tables(tmp_path, **{source: [row]})
+    table = job(warehouse, layers, layers.inputs.stream(source))
+
+    assert warehouse.table(spec).current().read([2]).count() == groups
+    assert not any(re.search(r"/(reservations|hotels)\.parquet", plan) for plan in written_plans.values())
+    view = spark.table(f"{warehouse.namespace}.{spec.name.removesuffix('_revisions')}")
+    assert_same_rows(view.select(table.columns), table)
+
+
+def test_a_huge_amount_enters_and_leaves_the_live_rollup_without_a_trace(spark, warehouse, tmp_path):
+    def run(*changes, rebuild=False):
+        inputs = Inputs(spark, write_tables(tmp_path, reservation_changes=list(changes)))
+        snapshot = frame(spark, "reservations", reservation("R-1", total_revenue_eur=0.25))
+        rollup = maintain_booking_rollup(warehouse, snapshot, inputs.stream("reservation_changes"), rebuild)
+        return tuples(rollup, "booked_revenue_eur", "reservations_count")
+
+    assert run(change(1, "INSERT", reservation("R-2", total_revenue_eur=1e27))) == [(1e27, 2)]
+    assert run(change(2, "DELETE", {"reservation_id": "R-2"})) == run(rebuild=True) == [(0.25, 1)]
+
+
+def test_bronze_takes_each_file_of_a_tree_once_even_an_empty_one(spark, warehouse, tmp_path):
+    def run(run_id, **files):
+        for name, text in files.items():
+            (folder / f"{name}.json").write_text(text)
+        ingest.ingest_files(partial(ingest.stream_tree, str(tmp_path / "tree")), bronze, run_id)
+
+    bronze, folder = warehouse.table(BRONZE), tmp_path / "tree" / "hotel_id=from-path" / "year=2024"
     folder.mkdir(parents=True)
-    (folder / "metrics.json").write_text(payload("from-body").replace(", ", ",\n"))
-    bronze = warehouse.table(BRONZE)
-    ingest.ingest_files(stream_files(spark, str(tmp_path / "tree")), bronze)
-    [(hotel_id, path)] = tuples(bronze.read(), "hotel_id", "_file_path")
-    assert hotel_id == "from-body"
-    assert path.endswith("hotel_id=from-path/year=2024/metrics.json")
+    run(1, lines=payload("from-body").replace(", ", ",\n"), empty="")
+    run(2, empty=payload("rewritten"), new=payload("new"))
+    assert tuples(bronze.read(), "_file_path", "_run_id", "is_corrupt", "hotel_id") == [
+        ("hotel_id=from-path/year=2024/empty.json", 1, True, None),
+        ("hotel_id=from-path/year=2024/lines.json", 1, False, "from-body"),
+        ("hotel_id=from-path/year=2024/new.json", 2, False, "new"),
+    ]
+
+
+def test_run_times_follow_the_clock_and_skip_spans_without_files(spark):
+    arrivals = ["1969-12-31 23:00", "2024-03-06 00:00", "2024-03-06 23:59", "2024-03-09 05:00"]
+    archive = frame(spark, "landed_files", *(landed(time, "", time) for time in arrivals))
+    assert scheduled_run_times(archive, timedelta(days=1)) == [at("2024-03-06"), at("2024-03-09")]
 
 
 def test_resends_are_remembered_across_runs_and_then_forgotten(spark, warehouse, tmp_path):
@@ -172,13 +277,13 @@ def test_resends_are_remembered_across_runs_and_then_forgotten(spark, warehouse,
     assert tuples(passed.read(), "_file_path") == [("first",), ("much later",), ("other hotel",)]
 
 
-@pytest.mark.parametrize("runs", [None, 4])
-def test_every_hotel_day_passes_at_least_once_and_at_most_hourly(spark, odd_dir, runs):
+@pytest.mark.parametrize("weeks", [5000, 12])
+def test_every_hotel_day_passes_at_least_once_and_at_most_hourly(spark, odd_dir, weeks):
     arrivals = defaultdict(list)
     for row in run_sql(sql.statement("bronze_web_metrics"), odd_dir).to_pylist():
         if row["hotel_id"] is not None and row["metric_date"] is not None:
             arrivals[row["hotel_id"], row["metric_date"]].append(row["landed_at"])
-    counts = tuples(stream_dedup_bounded_state(spark, odd_dir, runs))
+    counts = tuples(stream_dedup_bounded_state(spark, odd_dir, timedelta(weeks=weeks)))
     assert len(counts) == len(arrivals)
     for hotel_id, day, received, passed in counts:
         spaced = []
