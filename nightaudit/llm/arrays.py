@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -12,10 +15,11 @@ MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit values one to one to values whose bits look independent."""
     mixed = values + GOLDEN
+    shifted = np.empty_like(mixed)
     for shift, multiplier in zip((30, 27), MIXERS):
-        mixed ^= mixed >> np.uint64(shift)
+        mixed ^= np.right_shift(mixed, shift, out=shifted)
         mixed *= multiplier
-    mixed ^= mixed >> np.uint64(31)
+    mixed ^= np.right_shift(mixed, 31, out=shifted)
     return mixed
 
 
@@ -29,14 +33,19 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
+def split(items: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Each sequence as a view of its own."""
+    return [items[start:end] for start, end in pairwise([0, *np.cumsum(lengths).tolist()])]
+
+
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each stretch of rows that are equal in all columns."""
-    begins = np.zeros(len(columns[0]), dtype=bool)
-    begins[:1] = True
+    is_edge = np.zeros(len(columns[0]) + 1, dtype=bool)
+    is_edge[0] = is_edge[-1] = True
     for column in columns:
-        begins[1:] |= column[1:] != column[:-1]
-    starts = np.flatnonzero(begins)
-    return starts, np.diff(starts, append=len(begins))
+        is_edge[1:-1] |= column[1:] != column[:-1]
+    (edges,) = is_edge.nonzero()
+    return edges[:-1], edges[1:] - edges[:-1]
 
 
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -47,6 +56,14 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == wanted, at, -1)
 
 
+def doubling_steps(width: int) -> Iterator[int]:
+    """The shifts at which to combine an array with itself until each entry covers ``width`` items: 1, 2, 2 for six."""
+    reach = 1
+    while reach < width:
+        yield (step := min(reach, width - reach))
+        reach += step
+
+
 def shingles(symbols: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every ``width`` consecutive symbols of each sequence; also return each sequence's number of hashes.
 
@@ -55,10 +72,10 @@ def shingles(symbols: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.n
     padding = np.maximum(width - lengths, 0)
     if padding.any():
         symbols = np.insert(symbols, np.repeat(np.cumsum(lengths), padding), 0)
-    hashes = symbols.astype(np.uint64)
-    for step in range(1, width):
-        hashes *= GOLDEN
-        hashes[:-step] += symbols[step:]
-    whole = np.ones(len(hashes), dtype=bool)
+    hashes = symbols
+    for step, multiplier in zip(doubling_steps(width), scramble(np.arange(width, dtype=np.uint64)) | np.uint64(1)):
+        later, hashes = hashes[step:], hashes[:-step] * multiplier
+        hashes += later
+    whole = np.ones(len(symbols), dtype=bool)
     whole[(np.cumsum(lengths + padding)[:, None] - np.arange(1, width)).ravel()] = False
-    return scramble(hashes[whole]), lengths + padding - width + 1
+    return scramble(hashes[whole[: len(hashes)]]), lengths + padding - width + 1

@@ -6,16 +6,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.llm.arrays import owners, runs, scramble, shingles
-from nightaudit.llm.similarity import similar_classes
-from nightaudit.llm.tables import DOCUMENT_KEY, Workspace, document_key, keep, keyed_rows
+from nightaudit.llm.arrays import owners, runs, scramble, shingles, split
+from nightaudit.llm.similarity import PLACE, similar_classes
+from nightaudit.llm.tables import DOCUMENT_KEY, Workspace, keep, keyed_rows
 from nightaudit.llm.texts import code_points
 
 BLANKS = " \t\x0b\x0c\r"
-EMPTY_BIN = np.iinfo(np.uint64).max
+EMPTY_BIN = ~np.uint64(0)
 
 
 @dataclass(frozen=True)
@@ -31,14 +31,21 @@ class CharacterShingles:
     bands: int = 20
     band_rows: int = 5
 
+    def items(self, text: Column) -> Column:
+        """A document's lines."""
+        return F.split(text, "\n")
+
+    def is_compared(self, item: Column) -> Column:
+        """All lines but the blank ones."""
+        return F.ltrim(item, F.lit(BLANKS)) != ""
+
     def elements(self, texts: pa.Array) -> list[np.ndarray]:
         """Each line's distinct shingles."""
         hashes, counts = self._shingles(texts)
-        cuts = np.cumsum(counts)[:-1]
-        for own in np.split(hashes, cuts):
+        for own in split(hashes, counts):
             own.sort()
-        distinct, _ = runs(owners(counts), hashes)
-        return np.split(hashes[distinct], np.searchsorted(distinct, cuts))
+        distinct, _ = runs(line := owners(counts), hashes)
+        return split(hashes[distinct], np.bincount(line[distinct]))
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """One-permutation MinHash: each shingle is hashed once, into one bin, and each bin keeps its minimum.
@@ -77,16 +84,11 @@ def dedup_lines(docs: DataFrame, scheme: CharacterShingles = CharacterShingles()
     A null text stays null and has no lines. Repeated rows are one document and get the same answer. Input columns named
     like the two counts are replaced.
     """
-    place = [*DOCUMENT_KEY, "position"]
-    lines = docs.select(*document_key(), "text").select(
-        *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "text")
-    )
     with Workspace(docs.sparkSession) as work:
-        members = similar_classes(work, lines.where(F.btrim("text", F.lit(BLANKS)) != ""), place, scheme)
-        later = members.where(F.struct(*place) != F.col("first"))
+        later = similar_classes(work, docs, scheme).where(F.struct(*PLACE) != F.col("first"))
         removals = keep(later.groupBy(*DOCUMENT_KEY).agg(F.collect_set("position").alias("removed")))
 
-    rows = keyed_rows(docs).join(removals, DOCUMENT_KEY, "left").withColumn("lines", F.split("row.text", "\n"))
+    rows = keyed_rows(docs).join(removals, DOCUMENT_KEY, "left").withColumn("lines", scheme.items(F.col("row.text")))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
     shortened = F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n")
     row = (

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.llm.arrays import GOLDEN, owners, ranges, runs, scramble, shingles
-from nightaudit.llm.similarity import similar_classes
+from nightaudit.llm.arrays import GOLDEN, owners, ranges, runs, scramble, shingles, split
+from nightaudit.llm.similarity import PLACE, similar_classes
 from nightaudit.llm.tables import DOCUMENT_KEY, Workspace, document_key, keep, keyed_rows
 from nightaudit.llm.texts import hash_strings, words
 
@@ -21,7 +21,7 @@ DARTS_IN_CELL = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
 ).astype(np.uint8)
 FRACTION_BITS = np.uint64(44)
-NO_DART = np.iinfo(np.uint64).max
+NO_DART = ~np.uint64(0)
 
 
 def dart_signatures(regions: np.ndarray, weights: np.ndarray, coordinates: int) -> np.ndarray:
@@ -65,15 +65,22 @@ class WordShingles:
     bands: int = 32
     band_rows: int = 5
 
+    def items(self, text: Column) -> Column:
+        """A document is compared as a whole."""
+        return F.array(text)
+
+    def is_compared(self, item: Column) -> Column:
+        """Every text that is not null."""
+        return item.isNotNull()
+
     def elements(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's unit regions: a shingle that occurs n times covers its first n."""
         found, text = words(pc.ascii_lower(texts))
         hashes, counts = shingles(hash_strings(found), np.bincount(text, minlength=len(texts)), self.width)
-        cuts = np.cumsum(counts)[:-1]
-        for own in np.split(hashes, cuts):
+        for own in split(hashes, counts):
             own.sort()
         occurrence = ranges(0, runs(owners(counts), hashes)[1])
-        return np.split(scramble(hashes + occurrence.astype(np.uint64)), cuts)
+        return split(scramble(hashes + occurrence.astype(np.uint64)), counts)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """One DartMinHash signature per text."""
@@ -107,8 +114,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: WordShingles = WordShingles())
 
 
 def _class_members(docs: DataFrame, scheme: WordShingles) -> DataFrame:
-    texts = docs.where(F.isnotnull("text")).select(*document_key(), "text")
     with Workspace(docs.sparkSession) as work:
-        members = similar_classes(work, texts, DOCUMENT_KEY, scheme)
-        kept = (F.struct(*DOCUMENT_KEY) == F.col("first")).alias("kept")
+        members = similar_classes(work, docs, scheme)
+        kept = (F.struct(*PLACE) == F.col("first")).alias("kept")
         return keep(members.select(*DOCUMENT_KEY, F.col("first.id").alias("class_id"), "class_size", kept).distinct())

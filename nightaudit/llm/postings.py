@@ -13,16 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.llm.arrays import runs
+from nightaudit.llm.arrays import ranges, runs, split
 from nightaudit.llm.tables import Workspace
 from nightaudit.llm.texts import as_bytes, slices
 
-POSTINGS_PER_SHARD = 500_000
+POSTINGS_PER_SHARD = 200_000
 
 # Of the holders of one key that a task meets together, the smallest is the delegate and the others are its followers.
 ALONE, DELEGATE, FOLLOWER = 0, 1, 2
-POSTING = np.dtype([("key", "<i8"), ("holder", "<i8"), ("role", "i1")])
-FOLLOWING = np.dtype([("key", "<i8"), ("holder", "<i8"), ("delegate", "<i8")])
 
 Post = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 
@@ -37,7 +35,7 @@ def shared_keys(work: Workspace, rows: DataFrame, post: Post, expected_postings:
     all shards, and learn the leader from their delegate.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(partitions, expected_postings // POSTINGS_PER_SHARD + 1)
+    shards = partitions * (expected_postings // (partitions * POSTINGS_PER_SHARD) + 1)
 
     def pack_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
@@ -45,12 +43,12 @@ def shared_keys(work: Workspace, rows: DataFrame, post: Post, expected_postings:
             waiting.append(post(part))
             count += len(waiting[-1][0])
             if count >= POSTINGS_PER_SHARD:
-                yield _pack(waiting, shards)
+                yield from _pack(waiting, shards)
                 waiting, count = [], 0
         if count:
-            yield _pack(waiting, shards)
+            yield from _pack(waiting, shards)
 
-    packs = rows.mapInArrow(pack_postings, "shard long, postings binary, followers binary")
+    packs = rows.mapInArrow(pack_postings, "shard int, role byte, postings binary").repartitionById(partitions, "shard")
     found = work.store(packs.groupBy("shard").applyInArrow(_settle, "key long, holder long, leader long, role byte"))
     role = F.col("role")
     delegates = found.where(role == DELEGATE).select("key", F.col("holder").alias("delegate"), "leader")
@@ -59,58 +57,56 @@ def shared_keys(work: Workspace, rows: DataFrame, post: Post, expected_postings:
     return found.where(role != FOLLOWER).drop("role").unionByName(informed)
 
 
-def _repeated(keys: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    """The indices of the postings whose key occurs more than once, by key and holder."""
+def _distinct_in_order(keys: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """The index of the first of each distinct posting, by key and holder. Only the few ties need the slower sort."""
     order = np.argsort(keys)
     _, lengths = runs(keys[order])
-    order = order[np.repeat(lengths > 1, lengths)]
-    return order[np.lexsort((holders[order], keys[order]))]
+    tied = np.flatnonzero(np.repeat(lengths > 1, lengths))
+    order[tied] = order[tied][np.lexsort((order[tied], holders[order[tied]], keys[order[tied]]))]
+    return np.delete(order, np.delete(tied, runs(keys[order[tied]], holders[order[tied]])[0]))
 
 
-def _by_shard(records: np.ndarray, shard: np.ndarray) -> dict[int, bytes]:
-    order = np.argsort(shard.astype(np.min_scalar_type(shard.max(initial=0))), kind="stable")
-    records, shard = records.take(order), shard[order]
-    return {int(shard[start]): records[start : start + length].tobytes() for start, length in zip(*runs(shard))}
-
-
-def _pack(posted: list[tuple[np.ndarray, np.ndarray]], shards: int) -> pa.RecordBatch:
-    """Give the postings that a task has gathered their roles, and make one row for each shard."""
+def _pack(posted: list[tuple[np.ndarray, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
+    """Give the postings that a task has gathered their roles, and make one row for each role and range of keys."""
     keys, holders = (np.concatenate(column).view(np.int64) for column in zip(*posted))
-    repeated = _repeated(keys, holders)
-    distinct = repeated[runs(keys[repeated], holders[repeated])[0]]
-    starts, lengths = runs(keys[distinct])
-    roles = np.full(len(keys), ALONE, np.int8)
-    roles[repeated] = FOLLOWER
-    roles[distinct[starts]] = np.where(lengths > 1, DELEGATE, ALONE)
-
-    sent, behind = roles != FOLLOWER, np.delete(distinct, starts)
-    delegates = np.repeat(holders[distinct[starts]], lengths - 1)
-    postings = _by_shard(np.rec.fromarrays([keys[sent], holders[sent], roles[sent]], POSTING), keys[sent] % shards)
-    following = np.rec.fromarrays([keys[behind], holders[behind], delegates], FOLLOWING)
-    followers = _by_shard(following, (keys[behind] ^ holders[behind]) % shards)
-    used = sorted(postings.keys() | followers.keys())
-    return pa.record_batch({
-        "shard": used,
-        "postings": [postings.get(shard, b"") for shard in used],
-        "followers": [followers.get(shard, b"") for shard in used],
-    })
+    order = _distinct_in_order(keys, holders)
+    postings = np.column_stack([keys[order], holders[order]])
+    starts, lengths = runs(postings[:, 0])
+    alone, led, followers = starts[lengths == 1], starts[lengths > 1], lengths[lengths > 1] - 1
+    by_role = {
+        ALONE: postings.take(alone, axis=0),
+        DELEGATE: postings[led],
+        FOLLOWER: np.column_stack([postings[ranges(led + 1, followers)], np.repeat(postings[led, 1], followers)]),
+    }
+    for role, rows in by_role.items():
+        shard = ((rows[:, 0] >> 32) + (1 << 31)) * shards >> 32
+        starts, lengths = runs(shard)
+        turn = int(holders.sum()) % shards if role == FOLLOWER else 0
+        yield pa.record_batch({
+            "shard": pa.array((shard[starts] + turn) % shards, pa.int32()),
+            "role": np.full(len(starts), role, np.int8),
+            "postings": pa.array([part.tobytes() for part in split(rows, lengths)], pa.binary()),
+        })
 
 
 def _settle(packs: pa.Table) -> pa.Table:
     """A shard's shared postings with their leaders, and its followers with their delegates in the leader's place."""
-    postings = np.frombuffer(b"".join(as_bytes(packs["postings"])), POSTING)
-    followers = np.frombuffer(b"".join(as_bytes(packs["followers"])), FOLLOWING)
-    maybe_shared = postings["role"] == DELEGATE
-    maybe_shared[_repeated(postings["key"].copy(), postings["holder"])] = True
-    postings = postings[maybe_shared]
-    postings = postings.take(np.lexsort((-postings["role"], postings["holder"], postings["key"])))
-    postings = postings.take(runs(postings["key"], postings["holder"])[0])
-    starts, lengths = runs(postings["key"])
-    leaders = np.repeat(postings["holder"][starts], lengths)
-    shared = np.repeat(lengths > 1, lengths) | (postings["role"] == DELEGATE)
+
+    def unpack(role: int, width: int) -> np.ndarray:
+        blobs = as_bytes(packs["postings"].filter(packs["role"].to_numpy() == role))
+        return np.frombuffer(b"".join(blobs), np.int64).reshape(-1, width).T
+
+    delegates, followers = unpack(DELEGATE, 2), unpack(FOLLOWER, 3)
+    keys, holders = map(np.concatenate, zip(delegates, unpack(ALONE, 2)))
+    order = _distinct_in_order(keys, holders)
+    starts, lengths = runs(keys[order])
+    is_shared = (lengths > 1) | (order[starts] < delegates.shape[1])
+    starts, lengths = starts[is_shared], lengths[is_shared]
+    shared = order[ranges(starts, lengths)]
+    roles = np.append(np.where(shared < delegates.shape[1], DELEGATE, ALONE), np.full(followers.shape[1], FOLLOWER))
     return pa.table({
-        "key": np.append(postings["key"][shared], followers["key"]),
-        "holder": np.append(postings["holder"][shared], followers["holder"]),
-        "leader": np.append(leaders[shared], followers["delegate"]),
-        "role": np.append(postings["role"][shared], np.full(len(followers), FOLLOWER, np.int8)),
+        "key": np.append(keys[shared], followers[0]),
+        "holder": np.append(holders[shared], followers[1]),
+        "leader": np.append(np.repeat(holders[order[starts]], lengths), followers[2]),
+        "role": roles.astype(np.int8),
     })

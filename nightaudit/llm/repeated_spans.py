@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.llm.arrays import GOLDEN, find, owners, ranges, runs, scramble
+from nightaudit.llm.arrays import GOLDEN, doubling_steps, find, owners, ranges, runs, scramble
 from nightaudit.llm.postings import shared_keys
 from nightaudit.llm.suffix_array import adjacent_common_prefixes, suffix_array
 from nightaudit.llm.tables import DOCUMENT_KEY, Workspace, document_key, join_groups, keep
@@ -138,10 +138,8 @@ def _anchor_runs(texts: pa.Array, length: int, anchor_length: int) -> tuple[np.n
         smallest += eight_bytes[offset : offset + len(data)] << unwanted_bits
         smallest ^= smallest >> np.uint64(32)
         smallest *= GOLDEN
-    reach, choices = 1, length - anchor_length + 1
-    while reach < choices:
-        step = min(reach, choices - reach)
-        smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+    for step in doubling_steps(length - anchor_length + 1):
+        smallest = np.minimum(smallest[:-step], smallest[step:])
 
     ends = np.cumsum(sizes)
     begins_run = np.append(True, smallest[1:] != smallest[:-1])

@@ -19,15 +19,17 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.llm.arrays import GOLDEN, owners, runs, scramble
 from nightaudit.llm.postings import shared_keys
-from nightaudit.llm.tables import Workspace, join_groups
+from nightaudit.llm.tables import DOCUMENT_KEY, Workspace, document_key, join_groups
 from nightaudit.llm.texts import Columns, map_slices, slices
 from nightaudit.llm.union_find import LINKS, components, unite
 
+PLACE = [*DOCUMENT_KEY, "position"]
+
 # A tile compares two blocks. Every member is charged a least size, which bounds their number in a block as well.
 BLOCK_BYTES = 1 << 19
 LEAST_MEMBER_BYTES = 1 << 10
@@ -35,11 +37,17 @@ MATRIX_COLUMNS = 2048
 
 
 class Scheme(Protocol):
-    """How texts are sketched and compared."""
+    """Which parts of documents are compared, and how they are sketched."""
 
     threshold: float
     bands: int
 
+    def items(self, text: Column) -> Column:
+        """The array of the texts that a document consists of."""
+
+    def is_compared(self, item: Column) -> Column:
+        """Whether an item takes part. A null one never does."""
+
     def signatures(self, texts: pa.Array) -> np.ndarray:
         """One row of unsigned MinHash values per text, which ``bands`` divides evenly."""
 
@@ -47,31 +55,35 @@ class Scheme(Protocol):
         """For each text, the distinct 64-bit elements whose Jaccard similarity the signatures estimate."""
 
 
-def similar_classes(work: Workspace, items: DataFrame, place: list[str], scheme: Scheme) -> DataFrame:
-    """The items that are not alone in their class: their ``place`` columns, the class's ``first`` place and its size.
+def similar_classes(work: Workspace, docs: DataFrame, scheme: Scheme) -> DataFrame:
+    """The items that are not alone in their class: their ``PLACE``, the class's ``first`` place and ``class_size``.
 
-    Items have a non-null ``text``. Texts are taken as equal if two 64-bit hashes agree. The result reads from ``work``.
+    Texts are taken as equal if two 64-bit hashes agree. The result reads from ``work``.
     """
-    hashed = items.select(*place, "text", F.xxhash64("text").alias("node"), F.xxhash64(F.lit(1), "text").alias("check"))
+    keyed = docs.select(*document_key(), "text")
+    items = keyed.select(*DOCUMENT_KEY, F.posexplode(scheme.items(F.col("text"))).alias("position", "text"))
+    hashes = {"node": F.xxhash64("text"), "check": F.xxhash64(F.lit(1), "text")}
+    hashed = items.where(scheme.is_compared(F.col("text"))).withColumns(hashes)
     places = work.store(hashed.drop("text"))
     buckets = _buckets(work, hashed.select("node", "text"), places.count(), scheme)
-    nodes = work.store(_nodes(hashed, place, buckets))
-    texts = nodes.where(F.isnotnull("text")).select("node", "text")
+    pairs = work.store(buckets.select("node", "leader").distinct())
+    nodes = work.store(_nodes(places, pairs))
+    texts = work.store(_texts_of(nodes.where("candidate"), keyed, scheme))
 
-    forest = components(work, work.store(_links_to_leaders(buckets, texts, scheme)))
+    forest = components(work, work.store(_verified(pairs, texts, scheme)))
     weights = texts.select("node", F.greatest(F.octet_length("text"), F.lit(LEAST_MEMBER_BYTES)).alias("weight"))
-    members = buckets.select("key", "node").join(_with_component(weights, forest), "node")
+    members = buckets.select("key", "node").join(_with_component(weights, forest), "node").distinct()
     further = _links_among_members(work, work.store(members), texts, scheme)
     if further is not None and not further.isEmpty():
         forest = components(work, forest.unionByName(further))
 
-    labelled = work.store(_with_component(nodes.drop("text"), forest))
+    labelled = work.store(_with_component(nodes, forest))
     totals = labelled.groupBy("component").agg(F.min("place").alias("first"), F.sum("copies").alias("class_size"))
     classes = work.store(totals.where("class_size > 1"))
     classed = join_groups(labelled, classes, "component", size="class_size", spread_by=["node"])
     classed = work.store(classed.select("node", F.col("check").alias("node_check"), "copies", "first", "class_size"))
-    found = join_groups(places, classed, "node", size="copies", spread_by=place)
-    return found.where("check = node_check").select(*place, "first", "class_size")
+    found = join_groups(places, classed, "node", size="copies", spread_by=PLACE)
+    return found.where("check = node_check").select(*PLACE, "first", "class_size")
 
 
 def _buckets(work: Workspace, texts: DataFrame, count: int, scheme: Scheme) -> DataFrame:
@@ -89,21 +101,31 @@ def _buckets(work: Workspace, texts: DataFrame, count: int, scheme: Scheme) -> D
     return shared.where("holder != leader").withColumnRenamed("holder", "node")
 
 
-def _nodes(hashed: DataFrame, place: list[str], buckets: DataFrame) -> DataFrame:
-    """The distinct texts that have copies or lie in a bucket. Only the latter keep their ``text``."""
-    earliest = F.min(F.struct(F.struct(*place).alias("place"), "check", "text")).alias("earliest")
-    distinct = hashed.groupBy("node").agg(earliest, F.count("*").alias("copies"))
-    candidates = buckets.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
+def _nodes(places: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct texts that have ``copies`` or are a ``candidate`` for a link, each with its earliest ``place``."""
+    earliest = F.min(F.struct(F.struct(*PLACE).alias("place"), "check")).alias("earliest")
+    distinct = places.groupBy("node").agg(earliest, F.count("*").alias("copies"))
+    candidates = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
     flagged = distinct.join(candidates.withColumn("candidate", F.lit(True)), "node", "left")
-    text = F.when(F.col("candidate"), F.col("earliest.text")).alias("text")
-    return flagged.where("candidate OR copies > 1").select("node", "earliest.check", "earliest.place", "copies", text)
+    return flagged.where("candidate OR copies > 1").select("node", "earliest.*", "copies", "candidate")
+
+
+def _texts_of(nodes: DataFrame, docs: DataFrame, scheme: Scheme) -> DataFrame:
+    """Fetch each node's ``text`` from its earliest place. Only the documents that hold one are cut into items."""
+    wanted = nodes.select("place.*", "node").groupBy(*DOCUMENT_KEY)
+    wanted = wanted.agg(F.collect_list(F.struct("position", "node")).alias("wanted"))
+    # A generator of one row keeps the cutting from being repeated for every wanted item.
+    items = F.explode(F.array(scheme.items(F.col("text")))).alias("items")
+    holders = docs.join(wanted, DOCUMENT_KEY).select("wanted", items)
+    texts = holders.selectExpr("inline(transform(wanted, it -> struct(it.node, items[it.position]))) AS (node, text)")
+    return texts.dropDuplicates(["node"])
 
 
 def _with_component(nodes: DataFrame, forest: DataFrame) -> DataFrame:
     return nodes.join(forest, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
 
 
-def _links_to_leaders(buckets: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
     """Verify each member against each of its leaders, once however many bands they share."""
 
     def verify_pairs(part: pa.RecordBatch) -> Columns:
@@ -113,9 +135,9 @@ def _links_to_leaders(buckets: DataFrame, texts: DataFrame, scheme: Scheme) -> D
             similar.append(common / (len(one) + len(other) - common) >= scheme.threshold)
         return {"node": part["node"].filter(similar), "parent": part["leader"].filter(similar)}
 
-    pairs = buckets.select("node", "leader").distinct().join(texts, "node")
+    members = pairs.join(texts, "node")
     # Both sides come straight from a shuffle, so adaptive execution splits the partition of a hot leader.
-    return map_slices(pairs.join(texts.toDF("leader", "leader_text"), "leader"), verify_pairs, LINKS)
+    return map_slices(members.join(texts.toDF("leader", "leader_text"), "leader"), verify_pairs, LINKS)
 
 
 def _links_among_members(work: Workspace, members: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame | None:
@@ -134,22 +156,26 @@ def _links_among_members(work: Workspace, members: DataFrame, texts: DataFrame,
 def _in_open_buckets(work: Workspace, members: DataFrame) -> DataFrame:
     """The members of buckets that hold several components, with their bucket's division into ``blocks``.
 
-    A bucket that needs more than one block sets its largest component, ``main``, apart. The first ``outer_blocks``
-    hold everything else.
+    Bands often repeat a bucket; of those with the same members, one is enough. A bucket that needs more than one block
+    sets its largest component, ``main``, apart. The first ``outer_blocks`` hold everything else.
     """
-    parts = members.groupBy("key", "component").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+    parts = members.groupBy("key", "component").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("size"), F.bit_xor("node").alias("nodes")
+    )
     totals = parts.groupBy("key").agg(
-        F.max(F.struct("weight", "component")).alias("largest"),
+        F.max("weight").alias("largest_weight"),
+        F.max_by("component", "weight").alias("largest"),
         F.sum("weight").alias("total"),
         F.sum("size").alias("size"),
+        F.bit_xor("nodes").alias("nodes"),
     )
     divided = F.col("total") > BLOCK_BYTES
-    main_weight = F.when(divided, F.col("largest.weight")).otherwise(0)
+    main_weight = F.when(divided, F.col("largest_weight")).otherwise(0)
     outer_blocks = F.ceil((F.col("total") - main_weight) / BLOCK_BYTES)
-    layouts = totals.where("total > largest.weight").select(
+    layouts = totals.where("total > largest_weight").dropDuplicates(["nodes", "size", "total"]).select(
         "key",
         "size",
-        F.when(divided, F.col("largest.component")).alias("main"),
+        F.when(divided, F.col("largest")).alias("main"),
         outer_blocks.alias("outer_blocks"),
         (outer_blocks + F.ceil(main_weight / BLOCK_BYTES)).alias("blocks"),
     )

@@ -22,7 +22,7 @@ from tests.llm.corpus import bag
 def test_shared_keys_have_all_their_holders_however_they_are_packed(spark, monkeypatch):
     monkeypatch.setattr(postings, "POSTINGS_PER_SHARD", 700)
     rng = random.Random(0)
-    rows = [(rng.choice([7, rng.randint(-4000, 4000)]), rng.randint(-900, 900), "") for _ in range(9000)]
+    rows = [(rng.choice([7, rng.randint(-4000, 4000) << 51]), rng.randint(-900, 900), "") for _ in range(9000)]
     rows += [(99_999, 1, "")] * 50
     holders = defaultdict(set)
     for key, holder, _ in rows:
