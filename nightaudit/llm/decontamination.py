@@ -18,60 +18,64 @@ from nightaudit.operators.joins import fits_broadcast
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Every document has one posting of this term, whose position is its number of words.
 END = ""
+# Where a phrase may lie: the anchor is the position of its rarest word.
+PLACE = ["phrase_id", *DOCUMENT_KEY, "anchor"]
 
 
 def build_index(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """The postings: ``term``, the document's key, and the ``position`` counted in words from zero.
 
-    An index of all terms serves any benchmark. Given a stored table of the ``terms`` that will be looked up, and if that
+    An index of all terms serves any benchmark. Given a stored table of the ``terms`` that will be looked up, and if it
     is within the broadcast threshold, the other postings are left out where they arise.
     """
     words = F.array_append(_words("text"), END)
     postings = docs.select(*document_key(), "text").select(*DOCUMENT_KEY, F.posexplode(words).alias("position", "word"))
     postings = postings.select(_lower_ascii(F.col("word")).alias("term"), *DOCUMENT_KEY, "position")
-    if terms is None or not fits_broadcast(terms):
+    if terms is None:
         return postings
-    wanted = terms.select("term").unionByName(docs.sparkSession.range(1).select(F.lit(END).alias("term")))
-    return postings.join(F.broadcast(wanted), "term", "left_semi")
+    return _narrowed(postings, terms.select("term").union(docs.sparkSession.range(1).select(F.lit(END))))
 
 
 def benchmark_phrases(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each item's ``phrase`` of every ``window`` consecutive words. A shorter item is one; a wordless one has none."""
+    """Each distinct ``phrase`` of ``window`` consecutive words, with the ``items`` that have it.
+
+    A shorter item is one phrase, and an item without words has none.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), F.transform(_words("text"), _lower_ascii).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.array_size("words") - window + 1, F.lit(1)))
     cut = items.where(F.array_size("words") > 0).withColumn("start", F.explode(starts))
-    return cut.select("item_id", F.array_join(F.slice("words", "start", window), " ").alias("phrase")).distinct()
+    phrase = F.array_join(F.slice("words", "start", window), " ").alias("phrase")
+    return cut.groupBy(phrase).agg(F.collect_set("item_id").alias("items"))
 
 
 def find_phrases(work: Workspace, index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Where a stored index has each ``phrase``: the document's key, the ``first`` and ``last`` position, and ``gaps``.
+    """Each row of distinct phrases for every match in a stored index, with the document's key and where it lies.
 
-    A match has the phrase's words in their order, with at most ``slop`` other words among them in all. Around each
-    occurrence of the rarest word the tightest one is returned, so every exact occurrence appears, with no gaps.
+    A match has the words of the ``phrase`` in their order from position ``first`` to ``last``, and among them ``gaps``
+    other words, at most ``slop``. Around each occurrence of the rarest word the tightest one is returned, so every
+    exact occurrence appears, with no gaps. A term or phrase that very many documents hold is salted in every join.
     """
-    slots = work.store(_slots_by_rarity(work, index, phrases))
-    postings = index.where(F.col("term") != END)
-    rarest = slots.where("rarity = 0").select("phrase_id", "term")
-    places = postings.join(rarest, "term").select("phrase_id", *DOCUMENT_KEY, F.col("position").alias("anchor"))
+    plans = work.store(_plans(work, index, phrases))
+    spread = {"size": "frequency", "spread_by": [*DOCUMENT_KEY, "anchor"]}
 
     # A phrase of one word has no second rarest, and is confirmed by the same word.
-    second = work.store(slots.where("rarity = least(1, length - 1)"))
-    places = work.store(_probe(places, second, _narrowed(postings, second, ["term"]), slop).select(*places.columns).distinct())
+    trial = F.expr("struct(phrase_id, anchor_offset, slots[least(1, length - 1)] AS slot)")
+    by_rarest = plans.groupBy(F.expr("slots[0].term AS term"), "frequency").agg(F.collect_list(trial).alias("trials"))
+    anchors = join_groups(index.withColumnRenamed("position", "anchor"), work.store(by_rarest), "term", **spread)
+    trials = anchors.select(*DOCUMENT_KEY, "anchor", F.inline("trials"))
+    second_terms = work.store(plans.select(trial["slot"]["term"].alias("term")).distinct())
+    places = work.store(_probe(trials, _narrowed(index, second_terms), slop).select(*PLACE).distinct())
+
+    slots = join_groups(places, plans.drop("wanted"), "phrase_id", **spread).withColumn("slot", F.explode("slots"))
     suspects = work.store(places.select(*DOCUMENT_KEY).distinct())
-    found = _probe(places, slots, _narrowed(postings, suspects, DOCUMENT_KEY), slop)
-
-    near = found.groupBy(*places.columns, "anchor_offset", "length")
+    near = _probe(slots, _narrowed(index, suspects), slop).groupBy(*PLACE, "anchor_offset", "length")
     near = near.agg(F.sort_array(F.collect_set(F.struct("offset", "position"))).alias("found"))
     ends = near.select("*", _walk(F.reverse("found"), -1).alias("left"), _walk(F.col("found"), 1).alias("right"))
     matches = ends.where("left.offset = 0 AND right.offset = length - 1").selectExpr(
-        "phrase_id",
-        *DOCUMENT_KEY,
-        "left.position AS first",
-        "right.position AS last",
-        "right.position - left.position + 1 - length AS gaps",
+        *PLACE, "left.position AS first", "right.position AS last", "last - first + 1 - length AS gaps"
     )
-    names = phrases.select("phrase").distinct().withColumn("phrase_id", _phrase_id())
-    return matches.where(F.col("gaps") <= slop).join(work.store(names), "phrase_id").drop("phrase_id")
+    named = join_groups(matches.where(F.col("gaps") <= slop), plans.drop("slots"), "phrase_id", **spread)
+    return named.select("wanted.*", *DOCUMENT_KEY, "first", "last", "gaps")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
@@ -119,7 +123,7 @@ def _search(
 
     covered = matches.where("gaps = 0").select(*DOCUMENT_KEY, F.explode(F.sequence("first", "last")).alias("position"))
     hit_words = covered.groupBy(*DOCUMENT_KEY).agg(F.count_distinct("position").alias("n_hit"))
-    items = matches.join(phrases, "phrase").groupBy(*DOCUMENT_KEY).agg(
+    items = matches.withColumn("item_id", F.explode_outer("items")).groupBy(*DOCUMENT_KEY).agg(
         F.sort_array(F.collect_set(F.when(F.col("gaps") == 0, F.col("item_id")))).alias("items"),
         F.sort_array(F.collect_set("item_id")).alias("all_items"),
     )
@@ -136,38 +140,37 @@ def _lower_ascii(word: Column) -> Column:
     return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def _phrase_id() -> Column:
-    return F.unhex(F.md5("phrase"))
-
-
-def _slots_by_rarity(work: Workspace, index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """One row for each word of each phrase: its ``offset``, its rank by ``rarity``, and the rarest word's offset."""
-    slots = phrases.select("phrase").distinct()
-    slots = slots.select(_phrase_id().alias("phrase_id"), F.posexplode(F.split("phrase", " ")).alias("offset", "term"))
+def _plans(work: Workspace, index: DataFrame, phrases: DataFrame) -> DataFrame:
+    """For each phrase whose words all occur: their ``slots`` from the rarest on, and that one's ``frequency``."""
+    words = F.posexplode(F.split("phrase", " ")).alias("offset", "term")
     frequencies = work.store(index.groupBy("term").agg(F.count("*").alias("frequency")))
-    counted = join_groups(slots, frequencies, "term", size="frequency", spread_by=["phrase_id"], how="left")
+    counted = phrases.select(F.struct("*").alias("wanted"), words).join(frequencies, "term", "left")
     slot = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "offset", "term")
-    ordered = counted.groupBy("phrase_id").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
-    ranked = ordered.where("slots[0].frequency > 0").selectExpr(
-        "phrase_id", "size(slots) AS length", "slots[0].offset AS anchor_offset", "posexplode(slots) AS (rarity, slot)"
+    ordered = counted.groupBy("wanted").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
+    return ordered.where("slots[0].frequency > 0").selectExpr(
+        "monotonically_increasing_id() AS phrase_id",
+        "wanted",
+        "slots",
+        "size(slots) AS length",
+        "slots[0].frequency AS frequency",
+        "slots[0].offset AS anchor_offset",
     )
-    return ranked.select("phrase_id", "length", "anchor_offset", "rarity", "slot.offset", "slot.term")
 
 
-def _narrowed(postings: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+def _narrowed(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop postings that cannot match before they are shuffled, if what is wanted is small enough to broadcast."""
-    return postings.join(F.broadcast(wanted.select(*keys)), keys, "left_semi") if fits_broadcast(wanted) else postings
+    return postings.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else postings
 
 
-def _probe(places: DataFrame, slots: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """Intersect places with the postings of other words of their phrases, shifted by those words' offsets.
+def _probe(places: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
+    """Intersect places with the postings of the word in their ``slot``, shifted by its offset from the anchor.
 
     The join is on document, position and term together, so a frequent term is no hot key.
     """
-    distance = F.col("offset") - F.col("anchor_offset")
+    distance = F.col("slot.offset") - F.col("anchor_offset")
     expected = F.col("anchor") + distance
     positions = F.sequence(expected, expected + F.signum(distance).cast("int") * slop)
-    probes = places.join(slots, "phrase_id").withColumn("position", F.explode(positions))
+    probes = places.select("*", "slot.offset", "slot.term", F.explode(positions).alias("position"))
     return probes.join(postings, [*DOCUMENT_KEY, "position", "term"])
 
 

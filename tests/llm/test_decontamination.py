@@ -55,14 +55,15 @@ def test_proximity_matches_equal_a_search_of_every_choice_of_positions(spark):
     with Workspace(spark) as work:
         index = work.store(build_index(documents(spark, as_rows([" ".join(words) for words in texts]))))
         matches = find_phrases(work, index, spark.createDataFrame(zip(phrases), "phrase string"), slop=2)
-        assert {(row[0], row[1]): row[2] for row in matches.groupBy("id", "phrase").min("gaps").collect()} == fewest_gaps
+        found = matches.groupBy("id", "phrase").min("gaps").collect()
+    assert {(doc_id, phrase): gaps for doc_id, phrase, gaps in found} == fewest_gaps
 
 
 def test_odd_rows_are_reported_and_dropped_without_python_in_any_plan(spark, monkeypatch):
     plans, store = [], Workspace.store
     monkeypatch.setattr(Workspace, "store", lambda work, rows: plans.append(physical_plan(rows)) or store(work, rows))
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    benchmark = with_clashing_columns(documents(spark, as_rows([prose(1, 12), None])).withColumnRenamed("doc_id", "item_id"))
+    benchmark = keep(with_clashing_columns(spark.createDataFrame([(0, prose(1, 12))] * 2 + [(1, None)], BENCHMARK)))
     leaks = [(doc_id, prose(1, 12) in (text or "").lower()) for doc_id, text, *_ in odd_rows()]
 
     report, kept = contamination_report(docs, benchmark), drop_contaminated(docs, benchmark)
