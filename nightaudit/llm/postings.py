@@ -32,7 +32,8 @@ def shared_keys(work: Workspace, rows: DataFrame, post: Post, expected_postings:
     posted repeatedly may be returned repeatedly.
 
     Only delegates travel to their key's shard, so a hot key adds one posting to it per pack. Followers are spread over
-    all shards, and learn the leader from their delegate.
+    all shards, and learn the leader from their delegate. A task that runs again must deal the same roles, so rows are
+    taken in the order of their first column, which must decide what a row posts.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = partitions * (expected_postings // (partitions * POSTINGS_PER_SHARD) + 1)
@@ -48,8 +49,9 @@ def shared_keys(work: Workspace, rows: DataFrame, post: Post, expected_postings:
         if count:
             yield from _pack(waiting, shards)
 
-    packs = rows.mapInArrow(pack_postings, "shard int, role byte, postings binary").repartitionById(partitions, "shard")
-    found = work.store(packs.groupBy("shard").applyInArrow(_settle, "key long, holder long, leader long, role byte"))
+    packs = rows.sortWithinPartitions(rows[0]).mapInArrow(pack_postings, "shard int, role byte, postings binary")
+    by_shard = packs.repartitionById(partitions, "shard").groupBy("shard")
+    found = work.store(by_shard.applyInArrow(_settle, "key long, holder long, leader long, role byte"))
     role = F.col("role")
     delegates = found.where(role == DELEGATE).select("key", F.col("holder").alias("delegate"), "leader")
     followers = found.where(role == FOLLOWER).select("key", "holder", F.col("leader").alias("delegate"))

@@ -50,8 +50,8 @@ def write_warc(
     revisit record without payload. A null html is an empty payload, a null url becomes ``about:blank``, and a null page
     id is the smallest. Repeated rows give repeated records. ``date`` is the capture time, as 2024-06-07T00:00:00Z.
 
-    A task writes to a hidden file and renames it when complete. The names depend only on the call and the partition,
-    so a task that runs again replaces its own file, and nothing else in the folder is touched.
+    A task writes to a hidden file and renames it when complete. Its name and content depend only on the call and the
+    partition, so a task that runs again replaces its own file by an equal one. Nothing else in the folder is touched.
     """
     spark = pages.sparkSession
     storage = Storage(spark, folder)
@@ -70,7 +70,8 @@ def write_warc(
             yield pa.record_batch({"path": [path] * len(lengths), "offset": cuts[:-1], "length": lengths})
 
     with Workspace(spark) as work:
-        chunks = _chunked(_records(work, pages, revisit_from_bytes), chunk_bytes)
+        records = _records(work, pages, revisit_from_bytes).sortWithinPartitions("page_id", "sha1", "url")
+        chunks = _chunked(records, chunk_bytes)
         return keep(chunks.withColumn("partition", F.spark_partition_id()).mapInArrow(write_partition, SPLITS))
 
 
@@ -175,7 +176,7 @@ def _chunked(records: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def _open_location(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
