@@ -11,7 +11,8 @@ from tests.llm.corpus import as_rows, odd_texts, prose, write_corpus
 def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Odd documents with unique ids, and a benchmark whose long, short and empty items some of them hold."""
     items = [prose(1, 30), "ONE, two!", None, "", "?!", "x", "ab " * 12, "É İ K", prose(1, 30), prose(99, 15), "é"]
-    return write_corpus(tmp_path_factory.mktemp("corpus"), documents=as_rows(odd_texts()), benchmark=[*enumerate(items, 2)])
+    folder = tmp_path_factory.mktemp("corpus")
+    return write_corpus(folder, documents=as_rows(odd_texts()), benchmark=[*enumerate(items, 2)])
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ import re
 import string
 from collections import Counter
 from collections.abc import Callable, Hashable, Sequence
+from contextlib import AbstractContextManager
 from itertools import combinations
 from pathlib import Path
 
@@ -16,6 +17,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightaudit.session import setting
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SCHEMAS = {
     "documents": pa.schema(
@@ -85,6 +88,11 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in WORKING_NAMES if name not in rows.columns))
 
 
+def without_broadcasts(spark: SparkSession) -> AbstractContextManager:
+    """Make joins take the way that they take when their tables are large."""
+    return setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write the corpus tables; those not given are empty."""
     for name in SCHEMAS:

@@ -30,7 +30,8 @@ def test_counts_match_sql(request, spark, tables):
 
 
 def test_a_host_is_rejected_on_evidence_but_not_on_bad_luck(spark):
-    failures_and_passes = {f"fine{at}": (at % 4, 20) for at in range(30)} | {"spam": (90, 10), "new": (2, 1), None: (40, 1)}
+    failures_and_passes = {f"fine{at}": (at % 4, 20) for at in range(30)}
+    failures_and_passes |= {"spam": (90, 10), "new": (2, 1), None: (40, 1)}
     rows = [
         (at, prose(at, 10 if at < failures else 70), None, host, None)
         for host, (failures, passes) in failures_and_passes.items()

@@ -48,7 +48,8 @@ def test_profiles_and_distances_of_odd_rows_match_plain_counting(spark):
 
 
 def test_held_out_documents_are_identified(spark, medium_dir):
-    predictions = queries.language_id(spark, medium_dir).join(queries.read_table(spark, medium_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, medium_dir, "documents")
+    predictions = queries.language_id(spark, medium_dir).join(docs, "doc_id")
     assert predictions.where("held_out").agg(F.avg(F.expr("int(lang_pred = lang)"))).first()[0] >= 0.98
 
 

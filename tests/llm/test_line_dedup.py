@@ -11,9 +11,8 @@ import pytest
 
 from nightaudit.llm import similarity
 from nightaudit.llm.line_dedup import CharacterShingles, dedup_lines
-from nightaudit.session import setting
 from tests.llm import corpus
-from tests.llm.corpus import as_rows, bag, documents, edited, odd_rows, prose, sort_id
+from tests.llm.corpus import as_rows, bag, documents, edited, odd_rows, prose, sort_id, without_broadcasts
 
 COLUMNS = ["doc_id", "text", "n_lines", "n_lines_removed"]
 
@@ -69,7 +68,7 @@ def test_many_variants_of_a_hot_line_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_BYTES", 20_000)
     footer, notice = prose(1, 24), prose(2, 30)
     rows = as_rows([f"{prose(at, 12)}\n{footer}\n{edited(notice, at, 1 + at % 3)}" for at in range(10, 610)])
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with without_broadcasts(spark):
         cleaned = dedup_lines(documents(spark, rows), CharacterShingles(bands=40))
         assert bag(cleaned.select(COLUMNS)) == dedup_by_all_pairs(rows)
 

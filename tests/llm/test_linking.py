@@ -16,7 +16,7 @@ from nightaudit.llm.similarity import jaccard_matrix
 from nightaudit.llm.tables import Workspace, join_groups, keep
 from nightaudit.llm.union_find import LINKS, components
 from nightaudit.session import setting
-from tests.llm.corpus import bag
+from tests.llm.corpus import bag, without_broadcasts
 
 
 def test_shared_keys_have_all_their_holders_however_they_are_packed(spark, monkeypatch):
@@ -40,7 +40,8 @@ def test_shared_keys_have_all_their_holders_however_they_are_packed(spark, monke
 def test_union_find_joins_a_long_shuffled_path_and_a_large_star(spark):
     rng = random.Random(1)
     path = rng.sample(range(-1000, 1000), 2000)
-    links = [*zip(path, path[1:]), *((9000, leaf) for leaf in range(5000, 8000)), (2000, 2001), (2001, 2000), (3000, 3000)]
+    links = [*zip(path, path[1:]), *((9000, leaf) for leaf in range(5000, 8000))]
+    links += [(2000, 2001), (2001, 2000), (3000, 3000)]
     rng.shuffle(links)
     with Workspace(spark) as work:
         found = bag(components(work, work.store(spark.createDataFrame(links, LINKS))))
@@ -58,7 +59,7 @@ def test_the_similarity_matrix_is_exact():
 def test_a_hot_group_is_spread_over_tasks_when_nothing_may_be_broadcast(spark):
     rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     groups = keep(rows.groupBy("key").count().where("key != 1"))
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with without_broadcasts(spark), setting(spark, "spark.sql.adaptive.enabled", "false"):
         joined = join_groups(rows, groups, "key", size="count", spread_by=["id"], how="left")
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows")).collect()
         assert bag(joined.select("count")) == {(10_000,): 10_000, (1,): 19_999, (None,): 1}

@@ -15,10 +15,9 @@ from nightaudit.llm import lm_scoring, queries
 from nightaudit.llm.lattice import Lattice, Vocabulary
 from nightaudit.llm.lm_scoring import score_documents
 from nightaudit.llm.sql import WORD_UNIGRAM_SCORES_SQL
-from nightaudit.session import setting
 from tests.comparison import assert_same_rows
 from tests.llm import corpus
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, without_broadcasts
 
 VOCABULARY = Vocabulary.of({b"a": 9, b"b": 5, b" ": 4, b"ab": 6, b" a": 3, b"aba": 2, b"bab": 1, "é".encode(): 0.5})
 WORDS = [" abab", "a", "", " baéab", "ababababa", "x"]
@@ -57,7 +56,7 @@ def test_a_documents_score_is_that_of_its_whole_lattice(spark, monkeypatch):
         "n_known": [0] * len(words),
         "score": whole / math.log(10),
     })
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with without_broadcasts(spark):
         docs = corpus.with_clashing_columns(documents(spark, odd_rows()))
         scores = score_documents(docs, VOCABULARY, is_training=F.lit(None).cast("boolean"))
     assert np.isfinite(whole).all()

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from nightaudit.llm import queries
 from nightaudit.llm.mixing import cyclic_weights, mix_sources, named_weights, plan_mix
-from nightaudit.session import setting
-from tests.llm.corpus import bag, documents, odd_rows, split_words, with_clashing_columns
+from tests.llm.corpus import bag, documents, odd_rows, split_words, with_clashing_columns, without_broadcasts
 
 
 def sized(spark, sizes):
@@ -33,7 +32,9 @@ def test_excess_is_shared_again_until_no_target_is_above_its_limit(spark):
 def test_sources_without_words_or_weight_get_nothing_and_a_budget_beyond_the_limits_is_left(spark):
     docs = sized(spark, [("empty", 0), ("unwanted", 90), ("wanted", 10)])
     plan = plan_mix(docs, named_weights({"empty": 9, "wanted": 1}), budget=1, max_rate=3)
-    assert bag(plan.select("source", "target", "copies")) == Counter([("empty", 0, 0), ("unwanted", 0, 0), ("wanted", 30, 3)])
+    assert bag(plan.select("source", "target", "copies")) == Counter(
+        [("empty", 0, 0), ("unwanted", 0, 0), ("wanted", 30, 3)]
+    )
 
 
 def test_documents_get_the_whole_rate_and_the_fraction_by_chance(spark):
@@ -42,12 +43,13 @@ def test_documents_get_the_whole_rate_and_the_fraction_by_chance(spark):
     copies = Counter(row.copies for row in plans[0].collect())
     assert set(copies) == {2, 3} and copies[3] == pytest.approx(1200, abs=100)
     assert bag(plans[0]) != bag(plans[1])
-    assert bag(plans[0]) == bag(plan_mix(docs.repartition(7), named_weights({"only": 1}), 2.3).select("doc_id", "copies"))
+    again = plan_mix(docs.repartition(7), named_weights({"only": 1}), 2.3)
+    assert bag(again.select("doc_id", "copies")) == bag(plans[0])
 
 
 def test_odd_rows_are_repeated_with_their_own_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with without_broadcasts(spark):
         mixed = mix_sources(docs, cyclic_weights([1]), budget=2, max_rate=2)
         got = bag(mixed.select("doc_id", "size", "copy", "row", "weight", "`odd.name`"))
     rows = [(row[0], len(split_words(row[1])), copy, "mine", "mine", "mine") for row in odd_rows() for copy in (1, 2)]

@@ -11,9 +11,8 @@ import pytest
 from nightaudit.llm import similarity
 from nightaudit.llm.arrays import scramble
 from nightaudit.llm.near_duplicates import dart_signatures, drop_near_duplicates, near_duplicate_classes
-from nightaudit.session import setting
 from tests.llm import corpus
-from tests.llm.corpus import as_rows, bag, documents, edited, odd_rows, prose, sort_id
+from tests.llm.corpus import as_rows, bag, documents, edited, odd_rows, prose, sort_id, without_broadcasts
 
 
 @cache
@@ -65,7 +64,7 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
     variants = [edited(base, seed, 1 + seed % 4) for seed in range(150)]
     sharing = [f"{passage} {prose(seed, 30)}" for seed in range(100, 200)]
     rows = as_rows([*variants, *chain, *sharing, *(edited(text, 0, 2) for text in sharing[:10]), *[chain[9]] * 600])
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with without_broadcasts(spark):
         assert bag(near_duplicate_classes(documents(spark, rows)).drop("kept")) == classes_by_all_pairs(rows)
 
 

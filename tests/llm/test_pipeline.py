@@ -37,7 +37,8 @@ def test_every_stage_removes_what_it_is_for(spark, tmp_path):
     # The junk is made up for the test.
     junk = [" ".join(f"{word}$$$" for word in prose(seed, 80).split()) for seed in range(60, 64)]
     rewrapped = clean[3].replace(". ", ".\n")
-    texts = [*(f"{text}\n{footer}" for text in clean[:2]), *clean[2:], *junk, clean[4], rewrapped, f"{prose(52, 90)} {item}"]
+    leaking = f"{prose(52, 90)} {item}"
+    texts = [*(f"{text}\n{footer}" for text in clean[:2]), *clean[2:], *junk, clean[4], rewrapped, leaking]
     rows = [(doc_id, text, lang, "only", n_chars) for doc_id, text, lang, _, n_chars in as_rows(texts)]
     mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows, benchmark=[(0, item)]))
 

@@ -15,9 +15,8 @@ from hypothesis import strategies as st
 from nightaudit.llm import queries, repeated_spans
 from nightaudit.llm.repeated_spans import remove_repeated_spans
 from nightaudit.llm.suffix_array import adjacent_common_prefixes, suffix_array
-from nightaudit.session import setting
 from tests.llm import corpus
-from tests.llm.corpus import as_rows, bag, documents, edited, odd_rows, prose, sort_id
+from tests.llm.corpus import as_rows, bag, documents, edited, odd_rows, prose, sort_id, without_broadcasts
 
 
 def by_every_window(rows, length=50):
@@ -34,7 +33,8 @@ def by_every_window(rows, length=50):
 
 
 def outcomes(cleaned):
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in cleaned.collect())
+    rows = cleaned.collect()
+    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.spans)), bytes(row.kept)) for row in rows)
 
 
 @settings(deadline=None, database=None)
@@ -50,8 +50,9 @@ def test_two_stage_sorting_orders_like_plain_sorting(text, depth):
 
 def test_fifty_bytes_are_removed_and_forty_nine_are_not(spark):
     text = prose(1, 60)
-    texts = [text[:100], f"<{text[:50]}>", f"[{text[:49]}]", text[100:200], f"({text[75:125]})", f"{text[:60]}{text[140:200]}"]
-    spans = {row.doc_id: list(map(tuple, row.spans)) for row in remove_repeated_spans(documents(spark, as_rows(texts))).collect()}
+    across_documents, abutting = f"({text[75:125]})", text[:60] + text[140:200]
+    texts = [text[:100], f"<{text[:50]}>", f"[{text[:49]}]", text[100:200], across_documents, abutting]
+    spans = {row[0]: list(row[2]) for row in outcomes(remove_repeated_spans(documents(spark, as_rows(texts))))}
     assert spans == {0: [], 1: [(1, 51)], 2: [], 3: [], 4: [], 5: [(0, 120)]}
 
 
@@ -62,7 +63,7 @@ def test_hot_homes_are_split_without_losing_a_match(spark, monkeypatch, length):
     base, notice = prose(1, 90), prose(2, 7)
     contexts = [f"{prose(at % 40, 5, 'ab')}{notice}{prose(at % 23, 5, 'éa')}" for at in range(300)]
     rows = as_rows([*contexts, *(edited(base, at % 70, 3) for at in range(100)), *[base] * 50, *["z" * 5000] * 2])
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with without_broadcasts(spark):
         assert outcomes(remove_repeated_spans(documents(spark, rows), length)) == by_every_window(rows, length)
 
 

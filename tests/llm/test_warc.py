@@ -24,11 +24,13 @@ def digest(payload):
 
 def expected_records(pages, revisit_from_bytes=0):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
-    largest = {payload: page_id for page_id, payload in sorted(payloads, key=lambda page: (page[0] is not None, page[0]))}
+    null_first = sorted(payloads, key=lambda page: (page[0] is not None, page[0]))
+    largest = {payload: page_id for page_id, payload in null_first}
     expected = Counter()
     for page_id, payload in payloads:
         revisits = len(payload) >= revisit_from_bytes and largest[payload] != page_id
-        expected[page_id, len(payload), digest(payload), *(("revisit", largest[payload]) if revisits else ("response", None))] += 1
+        kind = ("revisit", largest[payload]) if revisits else ("response", None)
+        expected[page_id, len(payload), digest(payload), *kind] += 1
     return expected
 
 
@@ -53,7 +55,8 @@ def test_odd_pages_come_back_chunk_by_chunk(spark, tmp_path, monkeypatch, revisi
 
     splits = warc.write_warc(rows, str(tmp_path / "a b+c%20"), DATE, revisit_from_bytes, chunk_bytes=777)
     chunks = warc.read_chunks(splits, chunk_bytes=1000)
-    records = warc.resolve_records(chunks).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to_page")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to_page"]
+    records = warc.resolve_records(chunks).select(columns)
     assert splits.count() > 2 and bag(records) == expected_records(pages, revisit_from_bytes)
     for chunk in chunks.where("record_type = 'response' AND page_id IS NOT NULL").collect():
         so_far = (htmls[chunk.page_id] or "").encode()[: 1000 * (chunk.chunk_number + 1)]
@@ -67,7 +70,8 @@ def test_files_are_plain_warc_and_revisits_hold_no_payload(spark, tmp_path):
     warc.write_warc(pages, str(tmp_path), DATE)
     [archive] = tmp_path.iterdir()
     _, revisit, response = gzip.decompress(archive.read_bytes()).decode().split("WARC/1.1\r\n")
-    fields = [dict(line.split(": ") for line in text.split("\r\n\r\n")[0].split("\r\n")) for text in (revisit, response)]
+    heads = [text.split("\r\n\r\n")[0] for text in (revisit, response)]
+    fields = [dict(line.split(": ") for line in head.split("\r\n")) for head in heads]
     assert fields[0]["WARC-Refers-To"] == fields[1]["WARC-Record-ID"] != fields[0]["WARC-Record-ID"]
     assert fields[0]["WARC-Payload-Digest"] == fields[1]["WARC-Payload-Digest"] == f"sha1:{digest(b'<p>hi')}"
     assert "<p>hi" not in revisit and response.endswith("\r\n\r\n<p>hi\r\n\r\n")
@@ -76,7 +80,8 @@ def test_files_are_plain_warc_and_revisits_hold_no_payload(spark, tmp_path):
 
 
 def test_uncompressed_archives_with_other_record_types_are_read(spark, tmp_path):
-    (tmp_path / "other.warc").write_bytes(record(b"a: b\r\n", "warc-type: warcinfo") + record(b"", "WARC-Type: revisit"))
+    content = record(b"a: b\r\n", "warc-type: warcinfo") + record(b"", "WARC-Type: revisit")
+    (tmp_path / "other.warc").write_bytes(content)
     records = warc.resolve_records(warc.read_chunks(warc.list_archives(spark, str(tmp_path))))
     assert bag(records.select("record_type", "payload_bytes")) == Counter([("warcinfo", 6), ("revisit", None)])
 
@@ -101,7 +106,8 @@ def test_a_huge_record_is_read_in_little_memory(tmp_path):
     content = gzip.compress(record(random.Random(0).randbytes(1000) * 80_000), 1)
     (tmp_path / "huge.warc.gz").write_bytes(content)
     tracemalloc.start()
-    total = sum(len(chunk["data"]) for chunk in warc.read_split(f"file:{tmp_path}/huge.warc.gz", 0, len(content), 1 << 15))
+    chunks = warc.read_split(f"file:{tmp_path}/huge.warc.gz", 0, len(content), warc.CHUNK_BYTES)
+    total = sum(len(chunk["data"]) for chunk in chunks)
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert total == 80_000_000 and peak < 10_000_000
