@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from nightaudit.sources.inputs import SCHEMAS
 
 
-def run_sql(statement: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with the raw tables of a folder as views."""
+def run_sql(statement: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
+    """Run DuckDB SQL with the raw tables of a folder as views, or other rows in place of some of them."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name, rows in replaced.items():
+            connection.register(name, rows)
+        for name in SCHEMAS.keys() - replaced.keys():
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
