@@ -68,7 +68,7 @@ def similar_classes(work: Workspace, docs: DataFrame, scheme: Scheme) -> DataFra
     buckets = _buckets(work, hashed.select("node", "text"), places.count(), scheme)
     pairs = work.store(buckets.select("node", "leader").distinct())
     nodes = work.store(_nodes(places, pairs))
-    texts = work.store(_texts_of(nodes.where("candidate"), keyed, scheme))
+    texts = work.store(_texts_of(nodes.where("pairs > 0"), keyed, scheme))
 
     forest = components(work, work.store(_verified(pairs, texts, scheme)))
     weights = texts.select("node", F.greatest(F.octet_length("text"), F.lit(LEAST_MEMBER_BYTES)).alias("weight"))
@@ -102,23 +102,23 @@ def _buckets(work: Workspace, texts: DataFrame, count: int, scheme: Scheme) -> D
 
 
 def _nodes(places: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The distinct texts that have ``copies`` or are a ``candidate`` for a link, each with its earliest ``place``."""
+    """The distinct texts that have ``copies`` or are part of candidate ``pairs``, each with its earliest ``place``."""
     earliest = F.min(F.struct(F.struct(*PLACE).alias("place"), "check")).alias("earliest")
     distinct = places.groupBy("node").agg(earliest, F.count("*").alias("copies"))
-    candidates = pairs.select(F.explode(F.array("node", "leader")).alias("node")).distinct()
-    flagged = distinct.join(candidates.withColumn("candidate", F.lit(True)), "node", "left")
-    return flagged.where("candidate OR copies > 1").select("node", "earliest.*", "copies", "candidate")
+    ends = pairs.select(F.explode(F.array("node", "leader")).alias("node"))
+    counted = distinct.join(ends.groupBy("node").agg(F.count("*").alias("pairs")), "node", "left")
+    return counted.where("pairs > 0 OR copies > 1").select("node", "earliest.*", "copies", "pairs")
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame, scheme: Scheme) -> DataFrame:
     """Fetch each node's ``text`` from its earliest place. Only the documents that hold one are cut into items."""
-    wanted = nodes.select("place.*", "node").groupBy(*DOCUMENT_KEY)
-    wanted = wanted.agg(F.collect_list(F.struct("position", "node")).alias("wanted"))
+    wanted = nodes.select("place.*", "node", "pairs").groupBy(*DOCUMENT_KEY)
+    wanted = wanted.agg(F.collect_list(F.struct("position", "node", "pairs")).alias("wanted"))
     # A generator of one row keeps the cutting from being repeated for every wanted item.
     items = F.explode(F.array(scheme.items(F.col("text")))).alias("items")
     holders = docs.join(wanted, DOCUMENT_KEY).select("wanted", items)
-    texts = holders.selectExpr("inline(transform(wanted, it -> struct(it.node, items[it.position]))) AS (node, text)")
-    return texts.dropDuplicates(["node"])
+    texts = holders.selectExpr("inline(transform(wanted, it -> struct(it.node, it.pairs, items[it.position])))")
+    return texts.toDF("node", "pairs", "text").dropDuplicates(["node"])
 
 
 def _with_component(nodes: DataFrame, forest: DataFrame) -> DataFrame:
@@ -135,9 +135,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
             similar.append(common / (len(one) + len(other) - common) >= scheme.threshold)
         return {"node": part["node"].filter(similar), "parent": part["leader"].filter(similar)}
 
-    members = pairs.join(texts, "node")
-    # Both sides come straight from a shuffle, so adaptive execution splits the partition of a hot leader.
-    return map_slices(members.join(texts.toDF("leader", "leader_text"), "leader"), verify_pairs, LINKS)
+    members, leaders = pairs.join(texts.drop("pairs"), "node"), texts.toDF("leader", "pairs", "leader_text")
+    return map_slices(join_groups(members, leaders, "leader", size="pairs", spread_by=["node"]), verify_pairs, LINKS)
 
 
 def _links_among_members(work: Workspace, members: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame | None:
