@@ -72,9 +72,10 @@ def mix_sources(docs: DataFrame, weigh: Weigh, budget: float = 1.0, max_rate: fl
     return repeat_rows(plan_mix(docs, weigh, budget, max_rate, seed))
 
 
-def repeat_rows(plan: DataFrame) -> DataFrame:
-    """Emit each row ``copies`` times, numbered from 1 in ``copy``. Nothing is shuffled."""
-    return plan.withColumn("copy", F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))))
+def repeat_rows(plan: DataFrame, keep_untaken: bool = False) -> DataFrame:
+    """Emit each row ``copies`` times, numbered from 1 in ``copy``. For reports, a row with none may stay, with null."""
+    explode = F.explode_outer if keep_untaken else F.explode
+    return plan.withColumn("copy", explode(F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))))
 
 
 def _uniform(*seeds: Column) -> Column:

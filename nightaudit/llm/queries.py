@@ -12,7 +12,7 @@ from nightaudit.llm.language_id import identify_languages, learn_profiles
 from nightaudit.llm.lattice import Vocabulary
 from nightaudit.llm.line_dedup import dedup_lines
 from nightaudit.llm.lm_scoring import score_documents
-from nightaudit.llm.mixing import cyclic_weights, plan_mix
+from nightaudit.llm.mixing import cyclic_weights, plan_mix, repeat_rows
 from nightaudit.llm.near_duplicates import near_duplicate_classes
 from nightaudit.llm.quality_classifier import classify_quality, train_quality_scorer
 from nightaudit.llm.repeated_spans import remove_repeated_spans
@@ -35,8 +35,8 @@ def is_held_out(folds: int, fold: int = 2) -> Column:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes from each document, with no source repeated more than twice."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), **MIX_SETTINGS)
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    emitted = repeat_rows(plan, keep_untaken=True).groupBy("doc_id", "size", "source_size", "target")
+    return emitted.agg((F.count("copy") * F.col("size")).alias("taken"), F.count("copy").alias("copies"))
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
