@@ -28,11 +28,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if that leaves it without a word. One that loses nothing stays as it is, even if null or empty.
     """
-    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("original")))
+    others = F.struct("*").withField("text", F.lit("")).alias("others")
+    cleaned = dedup_lines(docs.select("doc_id", "text", others))
     is_changed = F.col("n_lines_removed") > 0
-    changed = F.col("original").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    remaining = cleaned.where(~is_changed | F.col("text").rlike(r"\S"))
-    return remaining.select(F.when(is_changed, changed).otherwise(F.col("original")).alias("row")).select("row.*")
+    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("others.n_chars"))
+    row = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)
+    # Unlike a filter, a generator of at most one row is not pushed below the rewriting, which would repeat it.
+    return cleaned.select(F.inline(F.when(~is_changed | F.col("text").rlike(r"\S"), F.array(row))))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
