@@ -35,8 +35,9 @@ def is_held_out(folds: int, fold: int = 2) -> Column:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes from each document, with no source repeated more than twice."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), **MIX_SETTINGS)
-    emitted = repeat_rows(plan, keep_untaken=True).groupBy("doc_id", "size", "source_size", "target")
-    return emitted.agg((F.count("copy") * F.col("size")).alias("taken"), F.count("copy").alias("copies"))
+    columns = ["doc_id", "size", "source_size", "target"]
+    emitted = repeat_rows(plan, keep_untaken=True).groupBy(*columns, "source").agg(F.count("copy").alias("copies"))
+    return emitted.select(*columns, (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
