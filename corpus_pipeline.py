@@ -33,8 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     is_changed = F.col("n_lines_removed") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("others.n_chars"))
     row = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)
-    # Unlike a filter, a generator of at most one row is not pushed below the rewriting, which would repeat it.
-    return cleaned.select(F.inline(F.when(~is_changed | F.col("text").rlike(r"\S"), F.array(row))))
+    return cleaned.where(~is_changed | F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
