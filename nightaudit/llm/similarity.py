@@ -33,6 +33,7 @@ PLACE = [*DOCUMENT_KEY, "position"]
 # A tile compares two blocks. Every member is charged a least size, which bounds their number in a block as well.
 BLOCK_BYTES = 1 << 19
 LEAST_MEMBER_BYTES = 1 << 10
+FEW_BLOCKS = 4
 MATRIX_COLUMNS = 2048
 
 
@@ -144,10 +145,12 @@ def _links_among_members(work: Workspace, members: DataFrame, texts: DataFrame,
     undecided = _in_open_buckets(work, members)
     if undecided.isEmpty():
         return None
-    crowded = undecided.where("blocks > 2")
+    # With few outer blocks, the number of tiles is only linear in a bucket's size.
+    is_crowded = F.col("outer_blocks") > FEW_BLOCKS
+    crowded = undecided.where(is_crowded)
     if not crowded.isEmpty():
         hopeful = _able_to_link(work, crowded.select("node", "component").distinct().join(texts, "node"), scheme)
-        remaining = undecided.where("blocks <= 2").unionByName(crowded.join(hopeful, "node", "left_semi"))
+        remaining = undecided.where(~is_crowded).unionByName(crowded.join(hopeful, "node", "left_semi"))
         undecided = _in_open_buckets(work, remaining.select(*members.columns))
     return work.store(_compare_tiles(_deal_to_tiles(undecided.join(texts, "node")), scheme))
 
@@ -221,9 +224,10 @@ def _compare_tiles(dealt: DataFrame, scheme: Scheme) -> DataFrame:
         )
         for _, tile in groupby(members, key=itemgetter(0)):
             _, labels, sets = zip(*tile)
-            left, right = np.array(labels)[np.argwhere(np.triu(jaccard_matrix(sets) >= scheme.threshold, 1)).T]
-            if (left != right).any():
-                yield pa.record_batch(unite(left, right))
+            labels = np.array(labels)
+            left, right = ((jaccard_matrix(sets) >= scheme.threshold) & (labels[:, None] < labels)).nonzero()
+            if len(left):
+                yield pa.record_batch(unite(labels[left], labels[right]))
 
     return dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(verify_tiles, LINKS)
 
@@ -232,13 +236,14 @@ def jaccard_matrix(sets: tuple[np.ndarray, ...]) -> np.ndarray:
     """The exact similarity of every two different sets, as a product of incidence matrices over shared elements."""
     sizes = np.array([len(elements) for elements in sets])
     elements = np.concatenate(sets)
-    order = np.argsort(elements)
+    order = elements.argsort()
     _, holders = runs(elements[order])
-    rows, columns = owners(sizes)[order][np.repeat(holders > 1, holders)], owners(holders[holders > 1])
+    rows, columns = owners(sizes)[order][(holders > 1).repeat(holders)], owners(holders[holders > 1])
     common = np.zeros((len(sets), len(sets)))
-    for start, length in zip(*runs(columns // MATRIX_COLUMNS)):
-        part = slice(start, start + length)
-        incidence = np.zeros((len(sets), columns[part][-1] % MATRIX_COLUMNS + 1), np.float32)
-        incidence[rows[part], columns[part] % MATRIX_COLUMNS] = 1
+    while len(columns):
+        end = columns.searchsorted(columns[0] + MATRIX_COLUMNS)
+        incidence = np.zeros((len(sets), columns[end - 1] - columns[0] + 1), np.float32)
+        incidence[rows[:end], columns[:end] - columns[0]] = 1
         common += incidence @ incidence.T
+        rows, columns = rows[end:], columns[end:]
     return common / (sizes[:, None] + sizes - common)
