@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -50,6 +51,7 @@ LABELLERS = {
     ),
 }
 
+BAD_SHARE_OF_SAMPLE = 0.15
 DESCENT_STEPS = 200
 # A text's word frequencies, its shape frequencies and the intercept each have a norm of at most one, which bounds the
 # curvature of the logistic loss by three quarters.
@@ -89,9 +91,9 @@ def train_quality_scorer(
 ) -> QualityScorer:
     """Estimate the labellers' accuracies on all rows, and fit the scorer to the posterior labels of a sample.
 
-    The sample is the ``sample_size`` distinct texts with the smallest hashes, so it is the same in every run, and
-    copies count once in it. Only its sparse vectors, of at most ``features`` entries each, leave the cluster. If there
-    is nothing to tell apart, all texts with a word get the same score: high unless the whole sample is bad.
+    The sample has at most ``sample_size`` distinct texts, and a fixed part of it is reserved for those labelled bad,
+    however rare they are. It takes the smallest hashes, so it is the same in every run. Only its sparse vectors, of at
+    most ``features`` entries each, leave the cluster. If all texts get the same label, so does every text with a word.
     """
     texts = docs.select(F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
     signals = map_slices(texts, _count_signals, ", ".join(f"{name} long" for name in ("text_hash", *SIGNALS)))
@@ -103,7 +105,10 @@ def train_quality_scorer(
         votes = work.store(signals.select("text_hash", (F.col("n_words") > 0).alias("has_words"), *ballots))
         model = fit_label_model(votes, list(labellers))
         posteriors = votes.where("has_words").groupBy("text_hash").agg(F.max(model.posterior()).alias("posterior"))
-        chosen = work.store(posteriors.orderBy("text_hash").limit(sample_size))
+        most_bad = math.ceil(BAD_SHARE_OF_SAMPLE * sample_size)
+        bad = posteriors.where("posterior < 0.5").orderBy("text_hash").limit(most_bad)
+        good = posteriors.where("posterior >= 0.5").orderBy("text_hash").limit(sample_size - most_bad)
+        chosen = work.store(bad.unionByName(good))
         lowest, highest = chosen.agg(F.min("posterior"), F.max("posterior")).first()
         if lowest is None or lowest >= 0.5 or highest < 0.5:
             return QualityScorer(np.zeros(1), -np.inf if highest is not None and highest < 0.5 else np.inf, model)
