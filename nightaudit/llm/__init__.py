@@ -4,6 +4,7 @@ The operators take documents as a DataFrame with an integer ``doc_id`` and a ``t
 
 - A document is a ``doc_id`` together with a text. A null id counts as larger than every other.
 - Columns that an operator does not name are never read, whatever they are called.
+- Texts are processed whole, however long. An empty table gives an empty result with the usual columns.
 - Intermediate tables lie in the folder that ``spark.checkpoint.dir`` names, so they outlive any executor.
 """
 

@@ -45,7 +45,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles:
         language, grams, counts = _count_grams(part["text"], languages.indices.to_numpy().astype(np.int64))
         return {"lang": languages.dictionary.take(language), "gram": grams, "count": counts}
 
-    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), "text")
+    labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), F.col("text").cast("string"))
     partial = map_slices(labelled, count_by_language, "lang string, gram long, count long", slice_bytes=1 << 20)
     totals = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     with Workspace(docs.sparkSession) as work:

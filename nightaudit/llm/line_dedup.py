@@ -89,8 +89,8 @@ def dedup_lines(docs: DataFrame, scheme: CharacterShingles = CharacterShingles()
         removals = keep(later.groupBy(*DOCUMENT_KEY).agg(F.collect_set("position").alias("removed")))
 
     rows = keyed_rows(docs).join(removals, DOCUMENT_KEY, "left").withColumn("lines", scheme.items(F.col("row.text")))
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(staying, lambda position: F.col("lines")[position]), "\n")
+    # As the argument of a lambda, the lines are split once even if a caller's filter inlines this expression.
+    shortened = F.transform(F.array("lines"), _without_removed)[0]
     row = (
         F.col("row")
         .withField("text", F.when(F.isnull("removed"), F.col("row.text")).otherwise(shortened))
@@ -98,3 +98,8 @@ def dedup_lines(docs: DataFrame, scheme: CharacterShingles = CharacterShingles()
         .withField("n_lines_removed", F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"))
     )
     return rows.select(row.alias("row")).select("row.*")
+
+
+def _without_removed(lines: Column) -> Column:
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed")
+    return F.array_join(F.transform(staying, lambda position: lines[position]), "\n")

@@ -92,10 +92,10 @@ class WordShingles:
 def near_duplicate_classes(docs: DataFrame, scheme: WordShingles = WordShingles()) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id``, ``class_size``, and whether it is the one ``kept``.
 
-    A class holds the documents that chains of verified links connect. Its id is the smallest ``doc_id`` in it, and that
-    document is kept; between texts that share this id, their hash decides. A text of fewer words than a shingle is one
-    shingle, so all texts without a word form one class. A null text is alone in its class. Repeated rows get the same
-    answer and each count in the size.
+    A class holds the documents that chains of verified links connect. Its id is the smallest ``doc_id`` in it, with
+    null as the largest long, and that document is kept; between texts that share this id, their hash decides. A text of
+    fewer words than a shingle is one shingle, so all texts without a word form one class. A null text is alone in its
+    class. Repeated rows get the same answer and each count in the size.
     """
     members = _class_members(docs, scheme)
     rows = docs.select("doc_id", *document_key()).join(members, DOCUMENT_KEY, "left")
