@@ -53,8 +53,8 @@ def ingest_files(feed: Feed, bronze: Table, run_id: int = 1, rebuild: bool = Fal
     version = version_to_feed(bronze, rebuild)
     files = feed if isinstance(feed, DataFrame) else feed(version)
     version.start_empty(_stamped(bronze_rows(files), run_id).schema)
-    # The first batch asks, when the run's files are fixed, so that the survey cannot miss one that lands meanwhile.
-    fields_of_run = cache(lambda: _survey_fields(files, version, run_id))
+    # The first batch asks, when the run's files are fixed, so that none can land between looking and ingesting.
+    fields_of_run = cache(lambda: _discover_fields(files, version, run_id))
 
     def store(batch_files: DataFrame, batch: int) -> None:
         added = fields_of_run()
@@ -81,7 +81,7 @@ def stream_tree(root: str, bronze: Version) -> DataFrame:
 def collect_problems(bronze: Table, problems: Table) -> None:
     """Append what bronze could not type since the last call to a table beside it."""
     source = bronze.current()
-    version, stream = problems.version_from(source.label), typing_problems(source.stream())
+    version, stream = problems.version_from(source.label), typing_problems(source.stream(BATCH_BYTES))
     version.start_empty(stream.schema)
     process_available(stream, version, version.append)
 
@@ -104,7 +104,7 @@ def added_column_report(bronze: DataFrame) -> DataFrame:
     return report.withColumn("null_rows", F.expr("_files - filled_rows")).drop("_files")
 
 
-def _survey_fields(files: DataFrame, bronze: Version, run_id: int) -> list[AddedField]:
+def _discover_fields(files: DataFrame, bronze: Version, run_id: int) -> list[AddedField]:
     """The table's added fields, once a stream of its own has counted the unknown ones in all new files."""
     schema = bronze.schema()
     added, taken = added_fields(schema), list(schema.names)
