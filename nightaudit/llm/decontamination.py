@@ -61,9 +61,11 @@ def find_phrases(work: Workspace, index: DataFrame, phrases: DataFrame, slop: in
     # A phrase of one word has no second rarest, and is confirmed by the same word.
     trial = F.expr("struct(phrase_id, anchor_offset, slots[least(1, length - 1)] AS slot)")
     by_rarest = plans.groupBy(F.expr("slots[0].term AS term"), "frequency").agg(F.collect_list(trial).alias("trials"))
-    anchors = join_groups(index.withColumnRenamed("position", "anchor"), work.store(by_rarest), "term", **spread)
-    trials = anchors.select(*DOCUMENT_KEY, "anchor", F.inline("trials"))
+    rarest_terms = work.store(by_rarest.select("term"))
     second_terms = work.store(plans.select(trial["slot"]["term"].alias("term")).distinct())
+    anchors = _narrowed(index, rarest_terms).withColumnRenamed("position", "anchor")
+    anchors = join_groups(anchors, work.store(by_rarest), "term", **spread)
+    trials = anchors.select(*DOCUMENT_KEY, "anchor", F.inline("trials"))
     places = work.store(_probe(trials, _narrowed(index, second_terms), slop).select(*PLACE).distinct())
 
     slots = join_groups(places, plans.drop("wanted"), "phrase_id", **spread).withColumn("slot", F.explode("slots"))
@@ -144,10 +146,10 @@ def _plans(work: Workspace, index: DataFrame, phrases: DataFrame) -> DataFrame:
     """For each phrase whose words all occur: their ``slots`` from the rarest on, and that one's ``frequency``."""
     words = F.posexplode(F.split("phrase", " ")).alias("offset", "term")
     frequencies = work.store(index.groupBy("term").agg(F.count("*").alias("frequency")))
-    counted = phrases.select(F.struct("*").alias("wanted"), words).join(frequencies, "term", "left")
-    slot = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "offset", "term")
+    counted = phrases.select(F.struct("*").alias("wanted"), words).join(frequencies, "term")
+    slot = F.struct("frequency", "offset", "term")
     ordered = counted.groupBy("wanted").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
-    return ordered.where("slots[0].frequency > 0").selectExpr(
+    return ordered.where("size(slots) = size(split(wanted.phrase, ' '))").selectExpr(
         "monotonically_increasing_id() AS phrase_id",
         "wanted",
         "slots",
