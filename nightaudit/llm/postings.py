@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from nightaudit.llm.arrays import ranges, runs, split
@@ -35,6 +35,22 @@ def shared_keys(work: Workspace, rows: DataFrame, post: Post, expected_postings:
     all shards, and learn the leader from their delegate. A task that runs again must deal the same roles, so rows are
     taken in the order of their first column, which must decide what a row posts.
     """
+    shards = _by_shard(rows, post, expected_postings)
+    found = work.store(shards.applyInArrow(_settle, "key long, holder long, leader long, role byte"))
+    role = F.col("role")
+    delegates = found.where(role == DELEGATE).select("key", F.col("holder").alias("delegate"), "leader")
+    followers = found.where(role == FOLLOWER).select("key", "holder", F.col("leader").alias("delegate"))
+    informed = followers.join(delegates, ["key", "delegate"]).drop("delegate")
+    return found.where(role != FOLLOWER).drop("role").unionByName(informed)
+
+
+def count_shared_keys(rows: DataFrame, post: Post, expected_postings: int) -> DataFrame:
+    """For each ``holder``, how many rows ``shared_keys`` would give it, as ``shared``. They are never written out."""
+    counts = _by_shard(rows, post, expected_postings).applyInArrow(_count_by_holder, "holder long, shared long")
+    return counts.groupBy("holder").agg(F.sum("shared").alias("shared"))
+
+
+def _by_shard(rows: DataFrame, post: Post, expected_postings: int) -> GroupedData:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = partitions * (expected_postings // (partitions * POSTINGS_PER_SHARD) + 1)
 
@@ -50,13 +66,7 @@ def shared_keys(work: Workspace, rows: DataFrame, post: Post, expected_postings:
             yield from _pack(waiting, shards)
 
     packs = rows.sortWithinPartitions(rows[0]).mapInArrow(pack_postings, "shard int, role byte, postings binary")
-    by_shard = packs.repartitionById(partitions, "shard").groupBy("shard")
-    found = work.store(by_shard.applyInArrow(_settle, "key long, holder long, leader long, role byte"))
-    role = F.col("role")
-    delegates = found.where(role == DELEGATE).select("key", F.col("holder").alias("delegate"), "leader")
-    followers = found.where(role == FOLLOWER).select("key", "holder", F.col("leader").alias("delegate"))
-    informed = followers.join(delegates, ["key", "delegate"]).drop("delegate")
-    return found.where(role != FOLLOWER).drop("role").unionByName(informed)
+    return packs.repartitionById(partitions, "shard").groupBy("shard")
 
 
 def _distinct_in_order(keys: np.ndarray, holders: np.ndarray) -> np.ndarray:
@@ -112,3 +122,8 @@ def _settle(packs: pa.Table) -> pa.Table:
         "leader": np.append(np.repeat(holders[order[starts]], lengths), followers[2]),
         "role": roles.astype(np.int8),
     })
+
+
+def _count_by_holder(packs: pa.Table) -> pa.Table:
+    holders, counts = np.unique(_settle(packs)["holder"].to_numpy(), return_counts=True)
+    return pa.table({"holder": holders, "shared": counts})

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.llm.arrays import GOLDEN, owners, runs, scramble
-from nightaudit.llm.postings import shared_keys
+from nightaudit.llm.postings import count_shared_keys, shared_keys
 from nightaudit.llm.tables import DOCUMENT_KEY, Workspace, document_key, join_groups
 from nightaudit.llm.texts import Columns, map_slices, slices
 from nightaudit.llm.union_find import LINKS, components, unite
@@ -199,9 +199,8 @@ def _able_to_link(work: Workspace, nodes: DataFrame, scheme: Scheme) -> DataFram
         return np.concatenate(scheme.elements(part["text"])), holders
 
     sized = work.store(map_slices(nodes, count_elements, "node long, component long, text string, elements long"))
-    shared = shared_keys(work, sized, post_elements, sized.agg(F.sum("elements")).first()[0])
-    overlaps = shared.groupBy(F.col("holder").alias("component")).agg(F.count("*").alias("overlap"))
-    bounded = sized.drop("text").join(work.store(overlaps), "component")
+    overlaps = count_shared_keys(sized, post_elements, sized.agg(F.sum("elements")).first()[0])
+    bounded = sized.drop("text").join(work.store(overlaps.toDF("component", "overlap")), "component")
     return work.store(bounded.where(F.col("overlap") / F.col("elements") >= scheme.threshold).select("node"))
 
 

@@ -58,6 +58,7 @@ def test_the_threshold_is_exact_and_counts_are_weights(spark):
 
 def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_BYTES", 12_000)
+    monkeypatch.setattr(similarity, "FEW_BLOCKS", 1)
     base, passage, chain = prose(1, 150), prose(2, 100), [prose(3, 150)]
     for step in range(25):
         chain.append(edited(chain[-1], step, 3))
