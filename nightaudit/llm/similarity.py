@@ -117,7 +117,8 @@ def _texts_of(nodes: DataFrame, docs: DataFrame, scheme: Scheme) -> DataFrame:
     wanted = wanted.agg(F.collect_list(F.struct("position", "node", "pairs")).alias("wanted"))
     # A generator of one row keeps the cutting from being repeated for every wanted item.
     items = F.explode(F.array(scheme.items(F.col("text")))).alias("items")
-    holders = docs.join(wanted, DOCUMENT_KEY).select("wanted", items)
+    # Hashing the small side spares sorting the texts, and is the same plan at every size.
+    holders = docs.join(wanted.hint("shuffle_hash"), DOCUMENT_KEY).select("wanted", items)
     texts = holders.selectExpr("inline(transform(wanted, it -> struct(it.node, it.pairs, items[it.position])))")
     return texts.toDF("node", "pairs", "text").dropDuplicates(["node"])
 
