@@ -18,12 +18,13 @@ LINKS = "node long, parent long"
 def components(work: Workspace, links: DataFrame) -> DataFrame:
     """Turn stored links between ``node`` and ``parent`` into stars whose ``parent`` is the component's smallest node.
 
-    The smallest node has no row of its own. In each pass, all links of a node meet in one task, which unites what it
-    holds; then every node moves up to its grandparent. A task leaves one link per node, so no node brings more links to
-    a shuffle than there were tasks, and the children of a large component's root are never gathered.
+    The smallest node has no row of its own. Each task unites about ``LINKS_PER_TASK`` links. Then, until only stars are
+    left, every node moves up to its grandparent, and all links of a node meet in one task to be united again. A task
+    leaves one link per node, so no node brings more links to a shuffle than there were tasks, and the children of a
+    large component's root are never gathered.
     """
-    tasks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // LINKS_PER_TASK + 1)
-    forest = work.store(links.mapInArrow(_unite_partition, LINKS))
+    tasks = links.count() // LINKS_PER_TASK + 1
+    forest = work.store(links.repartition(tasks).mapInArrow(_unite_partition, LINKS))
     while not (unsettled := work.store(_unsettled(forest))).isEmpty():
         joined = join_groups(forest, unsettled, "parent", size="children", spread_by=["node"], how="left")
         halved = joined.select("node", F.coalesce("grandparent", "parent").alias("parent"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nightaudit.llm import postings
+from nightaudit.llm import postings, union_find
 from nightaudit.llm.similarity import jaccard_matrix
 from nightaudit.llm.tables import Workspace, join_groups, keep
 from nightaudit.llm.union_find import LINKS, components
@@ -37,7 +37,8 @@ def test_shared_keys_have_all_their_holders_however_they_are_packed(spark, monke
     assert set(found) == {(key, one, min(own)) for key, own in holders.items() if len(own) > 1 for one in own}
 
 
-def test_union_find_joins_a_long_shuffled_path_and_a_large_star(spark):
+def test_union_find_joins_a_long_shuffled_path_and_a_large_star(spark, monkeypatch):
+    monkeypatch.setattr(union_find, "LINKS_PER_TASK", 700)
     rng = random.Random(1)
     path = rng.sample(range(-1000, 1000), 2000)
     links = [*zip(path, path[1:]), *((9000, leaf) for leaf in range(5000, 8000))]

@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 import pytest
 
-from nightaudit.llm import similarity
+from nightaudit.llm import similarity, union_find
 from nightaudit.llm.arrays import scramble
 from nightaudit.llm.near_duplicates import dart_signatures, drop_near_duplicates, near_duplicate_classes
 from tests.llm import corpus
@@ -59,6 +59,7 @@ def test_the_threshold_is_exact_and_counts_are_weights(spark):
 def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK_BYTES", 12_000)
     monkeypatch.setattr(similarity, "FEW_BLOCKS", 1)
+    monkeypatch.setattr(union_find, "LINKS_PER_TASK", 40)
     base, passage, chain = prose(1, 150), prose(2, 100), [prose(3, 150)]
     for step in range(25):
         chain.append(edited(chain[-1], step, 3))
