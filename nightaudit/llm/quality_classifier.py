@@ -28,6 +28,8 @@ WORD_TRAITS = {
     "sentence_ends": r"""\pL[.!?。][)"'\p{Pf}]?$""",
 }
 SIGNALS = ("n_words", "n_distinct", "stutters", *WORD_TRAITS)
+# The patterns are compiled for each slice and matched once per distinct word in it, so large slices cost less.
+TRAIT_SLICE_BYTES = 1 << 20
 
 # When each labeller votes for a text and when against it; otherwise it abstains. Signals count words.
 LABELLERS = {
@@ -68,12 +70,12 @@ class QualityScorer:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is good. A null text or one without a word scores 0."""
-        weights, intercept = self.weights, self.intercept
+        weights, intercept, slice_bytes = self.weights, self.intercept, TRAIT_SLICE_BYTES
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
             scores = [np.empty(0)]
-            for part in slices([pa.record_batch({"text": texts})]):
+            for part in slices([pa.record_batch({"text": texts})], slice_bytes):
                 features, text = _hashed_features(part["text"], len(weights))
                 n_words = np.bincount(text, minlength=len(part))
                 margin = intercept + np.bincount(text, weights[features].sum(axis=0), len(part)) / n_words.clip(1)
@@ -96,7 +98,8 @@ def train_quality_scorer(
     most ``features`` entries each, leave the cluster. If all texts get the same label, so does every text with a word.
     """
     texts = docs.select(F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
-    signals = map_slices(texts, _count_signals, ", ".join(f"{name} long" for name in ("text_hash", *SIGNALS)))
+    schema = ", ".join(f"{name} long" for name in ("text_hash", *SIGNALS))
+    signals = map_slices(texts, _count_signals, schema, TRAIT_SLICE_BYTES)
     ballots = [
         F.when(F.expr(against), -1).when(F.expr(in_favour), 1).otherwise(0).alias(name)
         for name, (in_favour, against) in labellers.items()
@@ -146,7 +149,7 @@ def _sparse_vectors(sample: DataFrame, size: int) -> DataFrame:
         }
 
     schema = "text_hash long, posterior double, indices array<int>, values array<float>"
-    return map_slices(sample, count_features, schema)
+    return map_slices(sample, count_features, schema, TRAIT_SLICE_BYTES)
 
 
 def _fit_logistic(vectors: pa.Table, size: int) -> tuple[np.ndarray, float]:

@@ -9,10 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from nightaudit.llm import queries
+from nightaudit.llm import quality_classifier, queries
 from nightaudit.llm.label_model import fit_label_model
 from nightaudit.llm.quality_classifier import classify_quality, drop_low_quality, train_quality_scorer
-from tests.llm.corpus import as_rows, bag, documents, odd_rows, prose, split_words, with_clashing_columns
+from tests.llm.corpus import as_rows, bag, documents, odd_rows, odd_texts, prose, split_words, with_clashing_columns
 
 
 def test_accuracies_are_recovered_without_labels_and_beat_a_majority_vote(spark):
@@ -45,6 +45,14 @@ def test_a_corpus_without_junk_is_kept_and_one_of_junk_is_not(spark):
     assert drop_low_quality(junk, train_quality_scorer(junk)).count() == 0
 
 
+def test_scores_do_not_depend_on_how_texts_are_sliced(spark, monkeypatch):
+    docs = documents(spark, as_rows(odd_texts())).coalesce(1)
+    together = dict(classify_quality(docs, train_quality_scorer(docs)).drop("kept").collect())
+    monkeypatch.setattr(quality_classifier, "TRAIT_SLICE_BYTES", 1)
+    apart = dict(classify_quality(docs, train_quality_scorer(docs)).drop("kept").collect())
+    assert apart == together and any(0 < score < 1 for score in apart.values())
+
+
 def test_odd_rows_are_scored_and_kept_with_their_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     scorer = train_quality_scorer(docs)
