@@ -37,6 +37,19 @@ def test_shared_keys_have_all_their_holders_however_they_are_packed(spark, monke
     assert set(found) == {(key, one, min(own)) for key, own in holders.items() if len(own) > 1 for one in own}
 
 
+def test_each_holder_counts_only_the_keys_that_another_holds_too(spark):
+    keys_of = {1: [10, 20, 30], 2: [10, 20, 40], 3: [10], 4: [50, 50]}
+    rows = [(key << 56, holder, "") for holder, keys in keys_of.items() for key in keys]
+
+    def post(part):
+        return part["key"].to_numpy(), part["holder"].to_numpy()
+
+    posted = spark.createDataFrame(rows, "key long, holder long, text string")
+    for tasks in (1, 4):
+        counts = postings.count_shared_keys(posted.repartition(tasks), post, len(rows))
+        assert dict(counts.collect()) == {1: 2, 2: 2, 3: 1}
+
+
 def test_union_find_joins_a_long_shuffled_path_and_a_large_star(spark, monkeypatch):
     monkeypatch.setattr(union_find, "LINKS_PER_TASK", 700)
     rng = random.Random(1)
