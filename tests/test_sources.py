@@ -201,3 +201,13 @@ def test_the_control_table_can_come_from_a_given_database(spark, empty_dir):
         database.create(control, "feeds", "shard", shard_by=["hotel_id"])
         mirrored = control_from_database(spark, empty_dir, table="feeds", database=database, shard_column="shard")
     assert tuples(mirrored) == [("H-1", "u", None, None)]
+
+
+def test_a_file_that_already_holds_its_body_is_not_written_again(spark, tmp_path):
+    def write(**bodies):
+        assert write_files(frame(spark, "file_path string, body string", *bodies.items()), str(tmp_path)).count() == 2
+        return (tmp_path / "same").stat()
+
+    first, second = write(same="é", revised="old"), write(same="é", revised="new")
+    assert (second.st_ino, second.st_mtime_ns) == (first.st_ino, first.st_mtime_ns)
+    assert (tmp_path / "revised").read_text() == "new"
