@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.operators.sequences import top_rows_per_group
+from nightaudit.operators.sieve import is_worth_sifting, sift_repeated
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -22,9 +23,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The greatest row of each key, comparing columns from left to right with null lowest.
 
-    For sources without a version column: the choice is arbitrary, but the same in every run.
+    For sources without a version column: the choice is arbitrary, but the same in every run. Of a large source, only
+    the rows whose key may repeat are sorted and shuffled.
     """
-    return first_per_key(rows, keys, [F.desc_nulls_last(name) for name in rows.columns if name not in keys] or keys)
+    order = [F.desc_nulls_last(name) for name in rows.columns if name not in keys] or keys
+    if not is_worth_sifting(rows):
+        return first_per_key(rows, keys, order)
+    repeated, single = sift_repeated(rows, keys)
+    return first_per_key(repeated, keys, order).unionByName(single)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
