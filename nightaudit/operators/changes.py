@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from nightaudit.operators.dedup import first_per_key, greatest_per_key
 from nightaudit.operators.joins import fits_broadcast
 from nightaudit.operators.sequences import with_next
+from nightaudit.operators.sieve import is_worth_sifting, sift_known
 
 LOG_COLUMNS = {"change_seq": "bigint", "change_type": "string", "commit_ts": "timestamp"}
 NOT_DELETED = "change_type IS DISTINCT FROM 'DELETE'"
@@ -63,11 +64,14 @@ def _with_validity(spans: DataFrame) -> DataFrame:
 def _merge(rows: DataFrame, changes: DataFrame, key: str, resolve: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Resolve stored rows together with changes.
 
-    If the log's keys can be broadcast, the rows that it does not name are not shuffled at all. Otherwise telling them
-    apart would cost more shuffles than resolving everything.
+    The rows that the log does not name are not shuffled. They are told apart by its keys if those can be broadcast, and
+    else by a filter, whose false alarms resolve to the rows that they already are.
     """
     keys = changes.select(key).distinct()
-    if not fits_broadcast(keys):
+    if fits_broadcast(keys):
+        touched, untouched = (rows.join(F.broadcast(keys), key, how) for how in ("left_semi", "left_anti"))
+    elif is_worth_sifting(rows):
+        touched, untouched = sift_known(rows, changes, [key])
+    else:
         return resolve(rows.select(*changes.columns).unionByName(changes), key)
-    touched, untouched = (rows.join(F.broadcast(keys), key, how) for how in ("left_semi", "left_anti"))
     return resolve(touched.select(*changes.columns).unionByName(changes), key).unionByName(untouched)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from nightaudit.operators import sieve
+from nightaudit.operators import changes, sieve
 from nightaudit.operators.dedup import greatest_per_key
+from nightaudit.operators.layout import materialize
 from nightaudit.queries import medallion
+from nightaudit.session import setting
+from nightaudit.sources.inputs import Inputs
 from tests.comparison import assert_same_rows, physical_plan
 from tests.samples import tuples
 
@@ -49,3 +52,10 @@ def test_the_greatest_rows_do_not_depend_on_how_full_the_filter_is(spark, monkey
 @pytest.mark.parametrize("query", RESERVATION_QUERIES)
 def test_only_reservations_that_may_repeat_are_sorted(spark, odd_dir, assert_sifted_alike, query):
     assert_sifted_alike(lambda: query(spark, odd_dir), "reservation_id")
+
+
+def test_a_log_too_large_to_broadcast_does_not_shuffle_the_whole_table(spark, odd_dir, assert_sifted_alike):
+    inputs, key = Inputs(spark, odd_dir), "reservation_id"
+    stored = materialize(changes.snapshot_as_changes(inputs.read("reservations"), key))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
+        assert_sifted_alike(lambda: changes.merge_changes(stored, inputs.read("reservation_changes"), key), key)
