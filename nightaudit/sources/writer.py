@@ -14,6 +14,7 @@ from nightaudit.operators.quality import Action, Rule
 
 KEPT, DROPPED = "_dropped=false", "_dropped=true"
 WEEK = "_week"
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def write_audited(rows: DataFrame, spec: TableSpec, folder: str) -> Audit:
         subfolders.append(name)
     if spec.cluster_by:
         rows = rows.sortWithinPartitions(*subfolders, *spec.cluster_by)
-    rows.write.partitionBy(*subfolders).parquet(folder)
+    rows.write.options(**COMPRESSION).partitionBy(*subfolders).parquet(folder)
 
     counts = observation.get
     audit = Audit(counts["checked"], dict(zip(spec.rules, counts["violations"], strict=True)))

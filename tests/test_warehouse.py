@@ -145,3 +145,8 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     with pytest.raises(ValueError, match="not an external table"):
         table.replace(spark.range(1))
     assert tuples(spark.table(table.catalog_name)) == [(7,)]
+
+
+def test_tables_are_compressed_with_zstd(spark, warehouse):
+    files = [urlparse(uri).path for uri in warehouse.table(NUMBERS).replace(spark.range(3)).inputFiles()]
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
