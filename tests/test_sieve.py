@@ -7,7 +7,7 @@ import pytest
 from nightaudit.operators import changes, sieve
 from nightaudit.operators.dedup import greatest_per_key
 from nightaudit.operators.layout import materialize
-from nightaudit.queries import medallion
+from nightaudit.queries import medallion, sources
 from nightaudit.session import setting
 from nightaudit.sources.inputs import Inputs
 from tests.comparison import assert_same_rows, physical_plan
@@ -59,3 +59,7 @@ def test_a_log_too_large_to_broadcast_does_not_shuffle_the_whole_table(spark, od
     stored = materialize(changes.snapshot_as_changes(inputs.read("reservations"), key))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
         assert_sifted_alike(lambda: changes.merge_changes(stored, inputs.read("reservation_changes"), key), key)
+
+
+def test_only_the_recorded_answers_that_may_be_requested_are_sorted(spark, odd_dir, assert_sifted_alike):
+    assert_sifted_alike(lambda: sources.fetch_payloads(spark, odd_dir), "endpoint_url")
