@@ -47,13 +47,15 @@ def visible_reservations(reservations: DataFrame, hotels: DataFrame, policy: Acc
 def stay_nights(reservations: DataFrame) -> DataFrame:
     """Rooms, guests and revenue on the books per hotel and night. A same-day stay takes its one day.
 
-    Stays with the same dates are added up first, so only distinct stays are multiplied by their nights.
+    Stays with the same dates are added up first, so only distinct stays are multiplied by their nights. They are then
+    gathered by hotel and month, so that a task adds up overlapping nights instead of holding some of every hotel's.
     """
     length = F.greatest(F.datediff("check_out", "check_in"), F.lit(1)).alias("length")
     stays = reservations.groupBy("hotel_id", "check_in", length).agg(
         F.expr("count(*) AS rooms"), F.expr("sum(guests) AS guests"), F.expr("sum(total_revenue_eur) AS revenue")
     )
-    nights = stays.withColumn("night", F.expr("explode(sequence(0, length - 1))"))
+    gathered = stays.withColumn("month", month_start("check_in")).hint("rebalance", "hotel_id", "month")
+    nights = gathered.withColumn("night", F.expr("explode(sequence(0, length - 1))"))
     return nights.groupBy("hotel_id", F.date_add("check_in", "night").alias("stay_date")).agg(
         F.sum("rooms").alias("rooms_booked"),
         zero_fill(F.sum("guests")).alias("guests"),

@@ -63,3 +63,10 @@ def test_questions_to_stored_gold_reach_its_files(spark, warehouse, small_dir):
     plan = physical_plan(hotel_adr_trend(HOTEL_KPIS.over(Medallion(warehouse).gold.read()), "H-1"))
     assert "EqualTo(hotel_id,H-1)" in plan
     assert "ReadSchema: struct<hotel_id:string,metric_date:date,adr_eur:double>" in plan
+
+
+def test_stays_are_gathered_by_hotel_and_month_before_they_become_nights(spark, small_dir):
+    nights = bookings.stay_night_revenue(spark, small_dir)
+    used = operators(nights)
+    assert used[: used.index("Generate")].count("Exchange") == 3
+    assert re.search(r"hashpartitioning\(hotel_id#\d+, month#\d+, \d+\), REBALANCE", physical_plan(nights))

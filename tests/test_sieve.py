@@ -7,7 +7,7 @@ import pytest
 from nightaudit.operators import changes, sieve
 from nightaudit.operators.dedup import greatest_per_key
 from nightaudit.operators.layout import materialize
-from nightaudit.queries import medallion, sources
+from nightaudit.queries import bookings, medallion, sources
 from nightaudit.session import setting
 from nightaudit.sources.inputs import Inputs
 from tests.comparison import assert_same_rows, physical_plan
@@ -15,6 +15,7 @@ from tests.samples import tuples
 
 RESERVATION_QUERIES = [
     medallion.booking_rollup,
+    bookings.stay_night_revenue,
 ]
 
 
