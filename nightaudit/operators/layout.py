@@ -73,6 +73,12 @@ def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def file_ranges(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each non-empty file that rows were read from: its ``lowest`` and ``highest`` key, and its ``row_count``."""
-    key = F.struct(*keys)
-    files = stored.groupBy(F.col("_metadata.file_path").alias("file_path"))
-    return files.agg(F.min(key).alias("lowest"), F.max(key).alias("highest"), F.count("*").alias("row_count"))
+    key, path = F.struct(*keys), F.col("_metadata.file_path")
+    ranges = stored.groupBy(path.alias("_file")).agg(
+        # With a collecting aggregate, a task keeps one entry for each of its files. Without, it would sort their rows.
+        F.collect_set(path)[0].alias("file_path"),
+        F.min(key).alias("lowest"),
+        F.max(key).alias("highest"),
+        F.count("*").alias("row_count"),
+    )
+    return ranges.drop("_file")

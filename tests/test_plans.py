@@ -7,6 +7,7 @@ import re
 import pytest
 
 from nightaudit.jobs.medallion import Medallion
+from nightaudit.operators.layout import file_ranges
 from nightaudit.plans.gold import HOTEL_KPIS
 from nightaudit.plans.layers import Layers
 from nightaudit.plans.questions import hotel_adr_trend
@@ -70,3 +71,8 @@ def test_stays_are_gathered_by_hotel_and_month_before_they_become_nights(spark,
     used = operators(nights)
     assert used[: used.index("Generate")].count("Exchange") == 3
     assert re.search(r"hashpartitioning\(hotel_id#\d+, month#\d+, \d+\), REBALANCE", physical_plan(nights))
+
+
+def test_files_are_described_without_sorting_their_rows(spark, small_dir):
+    ranges = file_ranges(Layers(spark, small_dir).inputs.read("reservations"), ["hotel_id", "check_in"])
+    assert not [name for name in operators(ranges) if "Sort" in name]
