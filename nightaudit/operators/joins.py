@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightaudit.operators.layout import estimated_bytes
+from nightaudit.operators.sieve import narrowed
 
 HOT_KEYS = 1_000
 SALTS = 256
@@ -40,7 +41,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, spread_by: str) -
 
 def with_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is among the known ones. Null equals null within a key."""
-    return _filter_by_keys(rows, known, keys, "left_semi")
+    return _filter_by_keys(narrowed(rows, known, keys), known, keys, "left_semi")
 
 
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

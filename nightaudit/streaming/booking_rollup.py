@@ -10,6 +10,7 @@ from nightaudit.operators.dedup import first_per_key
 from nightaudit.operators.joins import with_keys
 from nightaudit.operators.layout import cached, days_in
 from nightaudit.operators.quality import Action, violates_any
+from nightaudit.operators.sieve import narrowed
 from nightaudit.plans.bronze import HOTEL_DAY
 from nightaudit.plans.silver import IS_BOOKED, SILVER_RESERVATIONS, with_stay_dates
 from nightaudit.sources.warehouse import Version, Warehouse
@@ -75,7 +76,8 @@ def _moves(entries: DataFrame, ledger: Version) -> DataFrame:
     The ledger's files are sorted by id, so the range of the batch's ids skips those of long settled reservations.
     """
     lowest, highest = entries.agg(F.min(KEY), F.max(KEY)).first()
-    named = ledger.read().where(F.col(KEY).between(lowest, highest)).join(entries.select(KEY), KEY, "left_semi")
+    in_range = ledger.read().where(F.col(KEY).between(lowest, highest))
+    named = narrowed(in_range, entries, [KEY]).join(entries.select(KEY), KEY, "left_semi")
     known = _newest(named, [KEY]).select(KEY, F.struct("change_seq", IS_LIVE, *HOTEL_DAY).alias("before"))
     news = entries.join(known, KEY, "left").where("before.change_seq IS NULL OR before.change_seq < change_seq")
     exits = news.where(f"before.{IS_LIVE}").select(KEY, "change_seq", "before.hotel_id", "before.metric_date")

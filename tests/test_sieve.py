@@ -6,6 +6,7 @@ import pytest
 
 from nightaudit.operators import changes, sieve
 from nightaudit.operators.dedup import greatest_per_key
+from nightaudit.operators.joins import with_keys
 from nightaudit.operators.layout import materialize
 from nightaudit.queries import bookings, medallion, sources
 from nightaudit.session import setting
@@ -47,7 +48,7 @@ def test_few_single_rows_are_suspected_of_repeating(spark):
 def test_the_greatest_rows_do_not_depend_on_how_full_the_filter_is(spark, monkeypatch, assert_sifted_alike, words):
     monkeypatch.setattr(sieve, "FILTER_WORDS", words)
     rows = spark.range(3_000).selectExpr("string(if(id < 1000, nullif(id % 300, 7), id)) AS key", "id % 7 AS value")
-    assert_sifted_alike(lambda: greatest_per_key(rows, ["key"]), "key")
+    assert_sifted_alike(lambda: greatest_per_key(materialize(rows), ["key"]), "key")
 
 
 @pytest.mark.parametrize("query", RESERVATION_QUERIES)
@@ -64,3 +65,10 @@ def test_a_log_too_large_to_broadcast_does_not_shuffle_the_whole_table(spark, od
 
 def test_only_the_recorded_answers_that_may_be_requested_are_sorted(spark, odd_dir, assert_sifted_alike):
     assert_sifted_alike(lambda: sources.fetch_payloads(spark, odd_dir), "endpoint_url")
+
+
+def test_known_keys_are_found_with_nulls_and_in_another_width(spark, assert_sifted_alike):
+    rows = spark.range(500).selectExpr("nullif(id, 3) AS key", "string(nullif(id % 3, 0)) AS part")
+    known = spark.range(9).selectExpr("int(nullif(id, 3)) AS key", "string(nullif(id % 3, 0)) AS part")
+    assert with_keys(rows, known, ["key", "part"]).count() == 9
+    assert_sifted_alike(lambda: with_keys(materialize(rows), known, ["key", "part"]), "key")
