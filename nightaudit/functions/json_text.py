@@ -18,6 +18,8 @@ SEAL = "#nightaudit end of text#"
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 NAME_OR_STRING = rf'("{STRING_CONTENT}"\s*+:)|("){STRING_CONTENT}(")'
 UP_TO_NEXT_NUMBER = rf'\G((?:"{STRING_CONTENT}"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+# By the first letters of each type that the variant of a JSON value can have.
+OUTLINE_OF_TYPE = {"STR": "", "BOO": "true", "ARR": "[]", "OBJ": "{}", "BIG": "0", "DEC": "0.0", "DOU": "0.0"}
 
 
 def parse_sealed(text: str, types: Mapping[str, str]) -> Column:
@@ -26,9 +28,7 @@ def parse_sealed(text: str, types: Mapping[str, str]) -> Column:
     The text is parsed as the first element of an array whose second element is a seal: the text's own hash. Only one
     complete object lets the parser arrive at the seal in second place, and no text can bring its own hash along.
     """
-    sealed = F.expr(f"""concat('{{"pair":[', {text}, ',{{"{SEAL}":', xxhash64({text}), '}}]}}')""")
-    options = {**STRICT, "columnNameOfCorruptRecord": "unreadable"}
-    return F.from_json(sealed, _sealed_type(types), options).cast(_sealed_type(_by_position(types)))
+    return _parse_pair(text, _sealed_type(types)).cast(_sealed_type(_by_position(types)))
 
 
 def unseal(parsed: str, text: str) -> Column:
@@ -40,6 +40,20 @@ def unseal(parsed: str, text: str) -> Column:
     return F.expr(f"CASE WHEN {is_intact} THEN get({parsed}.pair, 0) END")
 
 
+def parse_sealed_values(text: str) -> Column:
+    """Like ``parse_sealed``, for all top-level fields whatever their names, for ``unseal_values`` to open."""
+    return _parse_pair(text, "struct<pair: array<map<string, variant>>, unreadable: string>")
+
+
+def unseal_values(parsed: str, text: str) -> Column:
+    """The fields as a map of variants, which keeps all entries of a repeated name.
+
+    It is null unless the text is exactly one valid JSON object, and a variant can hold each of its values.
+    """
+    seal = f"try_cast(get({parsed}.pair, 1)['{SEAL}'] AS bigint)"
+    return F.expr(f"CASE WHEN {parsed}.unreadable IS NULL AND {seal} = xxhash64({text}) THEN get({parsed}.pair, 0) END")
+
+
 def is_json_object(text: str) -> Column:
     """Whether a text column holds exactly one valid JSON object, with nothing but white space around it."""
     intact = f"struct(array(struct(NULL AS seal), struct(xxhash64({text}) AS seal)), NULL)"
@@ -70,6 +84,12 @@ def outline(valid_json: str) -> Column:
     return F.regexp_replace(valid_json, NAME_OR_STRING, "$1$2$3")
 
 
+def outline_of_variant(value: Column) -> Column:
+    """The text in an ``outline`` of some value of the variant's kind; null for JSON null."""
+    examples = F.create_map(*(F.lit(text) for example in OUTLINE_OF_TYPE.items() for text in example))
+    return examples[F.substring(F.schema_of_variant(value), 1, 3)]
+
+
 def kind_of(outlined_value: str) -> Column:
     """The kind of a value from its text in an ``outline``; null for JSON null."""
     return F.expr(f"""
@@ -87,6 +107,11 @@ def json_record(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
+def _parse_pair(text: str, pair_type: str) -> Column:
+    sealed = F.expr(f"""concat('{{"pair":[', {text}, ',{{"{SEAL}":', xxhash64({text}), '}}]}}')""")
+    return F.from_json(sealed, pair_type, {**STRICT, "columnNameOfCorruptRecord": "unreadable"})
+
+
 def _by_position(types: Mapping[str, str]) -> dict[str, str]:
     """Spark looks names up regardless of case, so names that JSON tells apart must be replaced."""
     return {f"field_{at}": data_type for at, data_type in enumerate(types.values())}

@@ -11,7 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import parse_date
-from nightaudit.functions.json_text import field_texts, is_json_object, kind_of, outline, parse_sealed, unseal
+from nightaudit.functions.json_text import (
+    field_texts,
+    is_json_object,
+    kind_of,
+    outline,
+    outline_of_variant,
+    parse_sealed,
+    parse_sealed_values,
+    unseal,
+    unseal_values,
+)
 
 # For each kind of field: the type it is parsed to, and how to get that from a value's text and its outline.
 KINDS = {
@@ -79,12 +89,18 @@ def infer_fields(rows: DataFrame, text: str) -> DataFrame:
 
 
 def count_kinds(rows: DataFrame, text: str, known: Sequence[str] = ()) -> DataFrame:
-    """How often each top-level field, other than the ``known`` ones, has each ``kind`` of value. Counts add up."""
-    is_wanted = is_json_object(text)
+    """How often each top-level field, other than the ``known`` ones, has each ``kind`` of value. Counts add up.
+
+    Texts are parsed once, to variants. Only where that fails is a text checked, outlined and parsed again.
+    """
     if known:
         # Listing the names is much cheaper than examining the values, and most objects have nothing new.
-        is_wanted = (F.size(F.array_except(F.json_object_keys(text), F.lit(list(known)))) > 0) & is_wanted
-    objects = rows.select(F.when(is_wanted, F.from_json(outline(text), "map<string,string>")).alias("object"))
+        rows = rows.where(F.size(F.array_except(F.json_object_keys(text), F.lit(list(known)))) > 0)
+    parsed = rows.select(text, parse_sealed_values(text).alias("_parsed"))
+    unknown = F.filter(F.map_entries(unseal_values("_parsed", text)), lambda entry: ~entry.key.isin(*known))
+    outlines = F.transform(unknown, lambda entry: entry.withField("value", outline_of_variant(entry.value)))
+    examined = F.when(is_json_object(text), F.map_entries(F.from_json(outline(text), "map<string,string>")))
+    objects = parsed.select(F.coalesce(outlines, examined).alias("entries"))
     values = _last_of_each_name(objects).where(~F.col("key").isin(*known))
     return values.groupBy(F.col("key").alias("field_name"), kind_of("value").alias("kind")).count()
 
@@ -114,7 +130,7 @@ def _value(field: Field, at: int) -> Column:
 
 
 def _last_of_each_name(objects: DataFrame) -> DataFrame:
-    """The ``key`` and ``value`` entries of the parsed maps in ``object``, which keep all entries of a repeated name."""
-    listed = objects.selectExpr("map_entries(object) AS entries", "map_keys(object) AS names")
+    """The ``key`` and ``value`` of the parsed objects' ``entries``, which include all those of a repeated name."""
+    listed = objects.selectExpr("entries", "entries.key AS names")
     last_ones = "filter(entries, (entry, at) -> NOT array_contains(slice(names, at + 2, size(names)), entry.key))"
     return listed.selectExpr(f"inline(if(size(array_distinct(names)) < size(names), {last_ones}, entries))")
