@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightaudit.operators.layout import use_all_cores
+from nightaudit.operators.layout import SMALLEST_SCAN_SPLIT_BYTES, use_all_cores
 from nightaudit.session import scratch_folder
 from nightaudit.sources.inputs import BATCH_BYTES, batch_limit
 from nightaudit.sources.storage import Storage
@@ -34,7 +34,9 @@ def replay_runs(
     waiting, inbox = f"{storage.root}/waiting", f"{storage.root}/inbox"
     times = F.array(*map(F.lit, run_times)).cast("array<timestamp>")
     run = F.size(F.filter(times, lambda time: time <= F.col("landed_at"))) + 1
-    use_all_cores(archive, "file_path").withColumn("run", run).write.partitionBy("run").parquet(waiting)
+    writer = use_all_cores(archive, "file_path").withColumn("run", run).write.partitionBy("run")
+    # An archive in order of arrival gives a run only a few files, and a row group is never shared between tasks.
+    writer.option("parquet.block.size", SMALLEST_SCAN_SPLIT_BYTES // 2).parquet(waiting)
     storage.make_folder(inbox)
     for run_id in range(1, len(run_times) + 2):
         if storage.exists(f"{waiting}/run={run_id}"):

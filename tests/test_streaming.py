@@ -9,16 +9,18 @@ from datetime import timedelta
 from functools import partial
 from itertools import batched
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightaudit.jobs.medallion import Medallion
-from nightaudit.jobs.replay import scheduled_run_times
+from nightaudit.jobs.replay import replay_runs, scheduled_run_times
 from nightaudit.plans.bronze import BRONZE, BRONZE_PROBLEMS, bronze_rows
 from nightaudit.plans.layers import Layers
 from nightaudit.plans.silver import SILVER_PAYLOADS
 from nightaudit.queries import sql
 from nightaudit.queries.streams import stream_dedup_bounded_state
+from nightaudit.session import setting
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.storage import Storage
 from nightaudit.sources.warehouse import Version
@@ -291,3 +293,13 @@ def test_every_hotel_day_passes_at_least_once_and_at_most_hourly(spark, odd_dir,
             spaced += [instant] if not spaced or instant - spaced[-1] >= timedelta(hours=1) else []
         assert received == len(arrivals[hotel_id, day])
         assert 1 <= passed <= len(spaced)
+
+
+def test_one_file_of_a_replayed_run_can_be_shared_between_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nightaudit.jobs.replay.use_all_cores", lambda rows, key: rows)
+    columns = "string(id) AS file_path", "timestamp_seconds(id) AS landed_at", "sha2(string(id), 512) AS body"
+    with setting(spark, "spark.sql.parquet.compression.codec", "none"), monkeypatch.context() as patch:
+        patch.setattr("nightaudit.jobs.replay.scratch_folder", lambda spark, purpose: str(tmp_path))
+        assert len(list(replay_runs(spark.range(0, 100_000, 1, 1).selectExpr(*columns), []))) == 1
+    [file] = tmp_path.glob("inbox/*/*.parquet")
+    assert pq.read_metadata(file).num_row_groups >= 4
