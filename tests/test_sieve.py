@@ -17,6 +17,7 @@ from tests.samples import tuples
 RESERVATION_QUERIES = [
     medallion.booking_rollup,
     bookings.stay_night_revenue,
+    bookings.approx_rate_percentiles,
 ]
 
 
