@@ -18,6 +18,7 @@ RESERVATION_QUERIES = [
     medallion.booking_rollup,
     bookings.stay_night_revenue,
     bookings.approx_rate_percentiles,
+    bookings.booking_pace,
 ]
 
 
