@@ -19,6 +19,7 @@ RESERVATION_QUERIES = [
     bookings.stay_night_revenue,
     bookings.approx_rate_percentiles,
     bookings.booking_pace,
+    bookings.channel_mix,
 ]
 
 
