@@ -8,7 +8,7 @@ from nightaudit.operators import changes, sieve
 from nightaudit.operators.dedup import greatest_per_key
 from nightaudit.operators.joins import with_keys
 from nightaudit.operators.layout import materialize
-from nightaudit.queries import bookings, medallion, sources
+from nightaudit.queries import bookings, medallion, quality, sources
 from nightaudit.session import setting
 from nightaudit.sources.inputs import Inputs
 from tests.comparison import assert_same_rows, physical_plan
@@ -20,6 +20,7 @@ RESERVATION_QUERIES = [
     bookings.approx_rate_percentiles,
     bookings.booking_pace,
     bookings.channel_mix,
+    quality.expectation_report,
 ]
 
 
