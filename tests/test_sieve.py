@@ -21,6 +21,7 @@ RESERVATION_QUERIES = [
     bookings.booking_pace,
     bookings.channel_mix,
     quality.expectation_report,
+    quality.expectation_warnings,
 ]
 
 
