@@ -22,6 +22,7 @@ RESERVATION_QUERIES = [
     bookings.channel_mix,
     quality.expectation_report,
     quality.expectation_warnings,
+    bookings.reservations_normalised,
 ]
 
 
