@@ -16,6 +16,7 @@ from nightaudit.functions.numbers import percent, ratio, zero_fill
 from nightaudit.functions.text import as_code
 from nightaudit.operators.access import AccessPolicy
 from nightaudit.operators.joins import lookup
+from nightaudit.operators.layout import estimated_bytes
 from nightaudit.operators.stacking import stacked
 from nightaudit.plans.bronze import HOTEL_DAY
 from nightaudit.plans.gold import BOOKING_TOTALS
@@ -28,6 +29,8 @@ BOOKING_SKETCHES = TableSpec("booking_sketches", "A mergeable sketch of each hot
 SKETCH_PRECISION = 14
 # An estimated quantile is off by at most a 2,000th of the group's rows.
 QUANTILE_ACCURACY = 2_000
+# All the nights of fewer reservations fit into any task, so gathering them would not repay its shuffle.
+GATHER_FROM_BYTES = 8 << 20
 
 
 def normalised_reservations(raw_reservations: DataFrame, hotels: DataFrame) -> DataFrame:
@@ -47,15 +50,16 @@ def visible_reservations(reservations: DataFrame, hotels: DataFrame, policy: Acc
 def stay_nights(reservations: DataFrame) -> DataFrame:
     """Rooms, guests and revenue on the books per hotel and night. A same-day stay takes its one day.
 
-    Stays with the same dates are added up first, so only distinct stays are multiplied by their nights. They are then
+    Stays with the same dates are added up first, so only distinct stays are multiplied by their nights. Many are then
     gathered by hotel and month, so that a task adds up overlapping nights instead of holding some of every hotel's.
     """
     length = F.greatest(F.datediff("check_out", "check_in"), F.lit(1)).alias("length")
     stays = reservations.groupBy("hotel_id", "check_in", length).agg(
         F.expr("count(*) AS rooms"), F.expr("sum(guests) AS guests"), F.expr("sum(total_revenue_eur) AS revenue")
     )
-    gathered = stays.withColumn("month", month_start("check_in")).hint("rebalance", "hotel_id", "month")
-    nights = gathered.withColumn("night", F.expr("explode(sequence(0, length - 1))"))
+    if estimated_bytes(reservations) > GATHER_FROM_BYTES:
+        stays = stays.withColumn("month", month_start("check_in")).hint("rebalance", "hotel_id", "month")
+    nights = stays.withColumn("night", F.expr("explode(sequence(0, length - 1))"))
     return nights.groupBy("hotel_id", F.date_add("check_in", "night").alias("stay_date")).agg(
         F.sum("rooms").alias("rooms_booked"),
         zero_fill(F.sum("guests")).alias("guests"),

@@ -13,7 +13,7 @@ from nightaudit.plans.layers import Layers
 from nightaudit.plans.questions import hotel_adr_trend
 from nightaudit.queries import bookings, changes, dashboard, landing, medallion, metrics, quality, questions
 from nightaudit.session import setting
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_rows, physical_plan
 
 LAZY_QUERIES = [
     *(bookings.reservations_normalised, bookings.channel_mix, bookings.approx_rate_percentiles),
@@ -66,11 +66,14 @@ def test_questions_to_stored_gold_reach_its_files(spark, warehouse, small_dir):
     assert "ReadSchema: struct<hotel_id:string,metric_date:date,adr_eur:double>" in plan
 
 
-def test_stays_are_gathered_by_hotel_and_month_before_they_become_nights(spark, small_dir):
+def test_stays_are_gathered_by_hotel_and_month_before_they_become_nights(spark, small_dir, monkeypatch):
+    expected = bookings.stay_night_revenue(spark, small_dir)
+    monkeypatch.setattr("nightaudit.plans.bookings.GATHER_FROM_BYTES", 0)
     nights = bookings.stay_night_revenue(spark, small_dir)
     used = operators(nights)
     assert used[: used.index("Generate")].count("Exchange") == 3
     assert re.search(r"hashpartitioning\(hotel_id#\d+, month#\d+, \d+\), REBALANCE", physical_plan(nights))
+    assert_same_rows(nights, expected)
 
 
 def test_files_are_described_without_sorting_their_rows(spark, small_dir):
