@@ -64,6 +64,12 @@ def bronze_rows(files: DataFrame, added: Sequence[Field] = ()) -> DataFrame:
     )
 
 
+def named_hotel_days(files: DataFrame) -> DataFrame:
+    """The ``hotel_id`` and ``metric_date`` of each file's bronze row, without the work of typing its other fields."""
+    keys = [field for field in PAYLOAD_FIELDS if field.name in HOTEL_DAY]
+    return with_typed_fields(use_all_cores(files, "file_path"), "body", keys).select("fields.*")
+
+
 def typing_problems(bronze: DataFrame) -> DataFrame:
     """One row per corrupt file and per payload field that does not fit, with the raw text.
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightaudit.jobs.medallion import Medallion
 from nightaudit.jobs.replay import replay_runs, scheduled_run_times
-from nightaudit.plans.bronze import bronze_rows
+from nightaudit.plans.bronze import bronze_rows, named_hotel_days
 from nightaudit.plans.gold import GOLD_COLUMNS
-from nightaudit.plans.layers import Layers
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.warehouse import Warehouse
 from nightaudit.streaming.booking_rollup import maintain_booking_rollup
@@ -33,12 +32,11 @@ def stream_dedup_bounded_state(
     spark: SparkSession, data_dir: str, run_every: timedelta = timedelta(weeks=4)
 ) -> DataFrame:
     """Drop payloads that are resent within an hour, and count per hotel-day what was received and what passed."""
-    layers, passed = Layers(spark, data_dir), Warehouse.shared(spark).table(PASSED_PAYLOADS)
-    archive = layers.inputs.read("landed_files")
+    archive, passed = Inputs(spark, data_dir).read("landed_files"), Warehouse.shared(spark).table(PASSED_PAYLOADS)
     # Hotel-days are forgotten only between batches, so the backlog is fed as one batch for each span of arrival times.
     for _, files in replay_runs(archive, scheduled_run_times(archive, run_every), batch_bytes=None):
         drop_resends(bronze_rows(files), passed)
-    return resend_counts(layers.bronze, passed.read())
+    return resend_counts(named_hotel_days(archive), passed.read())
 
 
 def stream_booking_rollup(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:

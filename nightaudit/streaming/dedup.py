@@ -13,7 +13,7 @@ from nightaudit.plans.bronze import BRONZE_ONLY_COLUMNS, HOTEL_DAY
 from nightaudit.plans.silver import ARRIVAL_ORDER, keyed_payloads, payloads_to_check
 from nightaudit.sources.warehouse import Table, Version
 from nightaudit.sources.writer import TableSpec
-from nightaudit.streaming.runner import process_available, version_to_feed
+from nightaudit.streaming.runner import process_available, state_stores, version_to_feed
 
 INGESTION_DELAY = "1 hour"
 RESEND_SALTS = 256
@@ -46,10 +46,13 @@ def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | s
     process_available(stream.withWatermark("_ingested_ts", INGESTION_DELAY), version, store)
 
 
-def drop_resends(bronze_stream: DataFrame, passed: Table, within: str = "1 hour", rebuild: bool = False) -> None:
+def drop_resends(
+    bronze_stream: DataFrame, passed: Table, within: str = "1 hour", rebuild: bool = False, stores: int | None = None
+) -> None:
     """Append the payloads of a stream in arrival order, remembering each hotel-day only until its time has run out.
 
-    A first, salted pass thins out a hotel-day that is resent in floods before its rows meet in one task.
+    A first, salted pass thins out a hotel-day that is resent in floods before its rows meet in one task. A cluster
+    that will gain cores later should name the number of state ``stores`` in its first run.
     """
     # A watermark starts at 1970, so a file from a machine whose clock was never set would count as late.
     clock = F.greatest("landed_at", F.timestamp_seconds(F.lit(1)))
@@ -59,7 +62,8 @@ def drop_resends(bronze_stream: DataFrame, passed: Table, within: str = "1 hour"
     stream = thinned.dropDuplicatesWithinWatermark(list(HOTEL_DAY)).drop("_clock")
     version = version_to_feed(passed, rebuild)
     version.start_empty(stream.schema)
-    process_available(stream, version, version.append)
+    with state_stores(passed.spark, stores):
+        process_available(stream, version, version.append)
 
 
 def resend_counts(bronze: DataFrame, passed: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ The checkpoint lies inside the version, so a rebuild forgets progress and conten
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from nightaudit.session import setting
 from nightaudit.sources.warehouse import Table, Version
 
 StoreBatch = Callable[[DataFrame, int], None]
@@ -20,6 +22,15 @@ def version_to_feed(table: Table, rebuild: bool = False) -> Version:
     return table.current() if table.exists() and not rebuild else table.next_version()
 
 
+def state_stores(spark: SparkSession, stores: int | None = None) -> AbstractContextManager[None]:
+    """Give each stateful step of a stream that starts in this block so many stores, by default at most one per core.
+
+    Every store commits files of its own in every batch, even without rows. A resumed stream keeps its first number.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return setting(spark, key, str(stores or min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism)))
+
+
 def run_available(stream: DataFrame, version: Version, store: StoreBatch, output_mode: str = "append") -> None:
     """Hand the stream's new rows to ``store`` in batches numbered from 1, then stop."""
 

@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 
 from nightaudit.jobs.medallion import Medallion
 from nightaudit.jobs.replay import replay_runs, scheduled_run_times
-from nightaudit.plans.bronze import BRONZE, BRONZE_PROBLEMS, bronze_rows
+from nightaudit.plans.bronze import BRONZE, BRONZE_PROBLEMS, HOTEL_DAY, bronze_rows, named_hotel_days
 from nightaudit.plans.layers import Layers
 from nightaudit.plans.silver import SILVER_PAYLOADS
 from nightaudit.queries import sql
@@ -303,3 +303,19 @@ def test_one_file_of_a_replayed_run_can_be_shared_between_tasks(spark, tmp_path,
         assert len(list(replay_runs(spark.range(0, 100_000, 1, 1).selectExpr(*columns), []))) == 1
     [file] = tmp_path.glob("inbox/*/*.parquet")
     assert pq.read_metadata(file).num_row_groups >= 4
+
+
+def test_resends_are_remembered_in_no_more_stores_than_there_are_cores(spark, warehouse, tmp_path):
+    passed, cores = warehouse.table(PASSED_PAYLOADS), spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.shuffle.partitions", str(cores + 3)):
+        drop_resends(bronze_rows(after_landing(spark, tmp_path, landed("first", payload()))), passed)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    drop_resends(bronze_rows(after_landing(spark, tmp_path, landed("resent", payload()))), passed, stores=cores + 1)
+    assert len(list(tmp_path.glob("warehouse/*/v*/_checkpoint/state/0/[0-9]*"))) == cores
+    assert tuples(passed.read(), "_file_path") == [("first",)]
+
+
+def test_received_hotel_days_are_those_of_bronze_without_typing_the_figures(spark, odd_dir):
+    files = Inputs(spark, odd_dir).read("landed_files")
+    assert "rooms_occupied" not in physical_plan(named_hotel_days(files))
+    assert tuples(named_hotel_days(files)) == tuples(bronze_rows(files), *HOTEL_DAY)
