@@ -6,6 +6,7 @@ string field as text. A feed that is audited needs the opposite.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -18,6 +19,8 @@ SEAL = "#nightaudit end of text#"
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 NAME_OR_STRING = rf'("{STRING_CONTENT}"\s*+:)|("){STRING_CONTENT}(")'
 UP_TO_NEXT_NUMBER = rf'\G((?:"{STRING_CONTENT}"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+SPACE = r"[ \t\r\n]*+"
+PLAIN_VALUE = r'(?:"[^"\\\x00-\x1F]*+"|-?+(?:0|[1-9][0-9]{0,18}+)(?:\.[0-9]{1,20}+)?+|null|true|false)'
 # By the first letters of each type that the variant of a JSON value can have.
 OUTLINE_OF_TYPE = {"STR": "", "BOO": "true", "ARR": "[]", "OBJ": "{}", "BIG": "0", "DEC": "0.0", "DOU": "0.0"}
 
@@ -79,6 +82,18 @@ def written_texts(valid_object: str, names: Sequence[str]) -> Column:
     return F.transform(listed, lambda text: F.regexp_replace(text, marks, F.lit("")))
 
 
+def without_leading_fields(text: str, names: Sequence[str]) -> Column:
+    """An object's text less its first fields, as far as they have one of the names and a plainly written scalar.
+
+    Only valid fields go, and a comma only if another name follows. So the rest is a valid object just if the text is.
+    """
+    plain_names = "|".join(name for name in names if re.fullmatch(r"\w+", name, re.ASCII))
+    if not plain_names:
+        return F.col(text)
+    field = rf'"(?:{plain_names})"{SPACE}:{SPACE}{PLAIN_VALUE}{SPACE}(?:,{SPACE}(?=")|(?=\}}))'
+    return F.regexp_replace(text, rf"\A{SPACE}\{{{SPACE}(?:{field})*+", "{")
+
+
 def outline(valid_json: str) -> Column:
     """The JSON with every string value emptied. A value's text then tells its kind: ``"1"`` cannot pass for ``1``."""
     return F.regexp_replace(valid_json, NAME_OR_STRING, "$1$2$3")

@@ -21,6 +21,7 @@ from nightaudit.functions.json_text import (
     parse_sealed_values,
     unseal,
     unseal_values,
+    without_leading_fields,
 )
 
 # For each kind of field: the type it is parsed to, and how to get that from a value's text and its outline.
@@ -94,8 +95,11 @@ def count_kinds(rows: DataFrame, text: str, known: Sequence[str] = ()) -> DataFr
     Texts are parsed once, to variants. Only where that fails is a text checked, outlined and parsed again.
     """
     if known:
+        # Known fields need no parser. The generator keeps the filter below from cutting them off a second time.
+        rows = rows.select(F.explode(F.array(without_leading_fields(text, known))).alias(text))
         # Listing the names is much cheaper than examining the values, and most objects have nothing new.
-        rows = rows.where(F.size(F.array_except(F.json_object_keys(text), F.lit(list(known)))) > 0)
+        names = F.when(F.col(text) != "{}", F.json_object_keys(text))
+        rows = rows.where(F.size(F.array_except(names, F.lit(list(known)))) > 0)
     parsed = rows.select(text, parse_sealed_values(text).alias("_parsed"))
     unknown = F.filter(F.map_entries(unseal_values("_parsed", text)), lambda entry: ~entry.key.isin(*known))
     outlines = F.transform(unknown, lambda entry: entry.withField("value", outline_of_variant(entry.value)))

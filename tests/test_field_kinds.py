@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from nightaudit.functions.json_text import without_leading_fields
 from nightaudit.operators import json_fields
 from tests.samples import frame, tuples
 
@@ -29,3 +30,26 @@ def test_ordinary_objects_need_no_outline(spark, monkeypatch):
 def test_a_value_that_no_variant_holds_counts_and_a_broken_text_does_not(spark):
     broken = ['{"c": 1} trailing', '{"c": 1}, {"c": 2}', '{"c": NaN}', '{"c": 1']
     assert kinds(spark, '{"a": {"k": 1, "k": 2}, "b": 1}', *broken) == [("a", "struct", 1), ("b", "bigint", 1)]
+
+
+def test_leading_known_fields_are_kept_from_the_parser(spark):
+    rests = {
+        '{"a": "x, y", "b": -1.5, "new": 2, "a": 1}': '{"new": 2, "a": 1}',
+        '{ "b" : null,\n"a":true }': "{}",
+        '{"a": 1, "b": {"a": 1}}': '{"b": {"a": 1}}',
+        '{"a": 1, "b": 2,}': '{"b": 2,}',
+        '{"cxd": 1}': '{"cxd": 1}',
+    }
+    bodies = frame(spark, "body string", *zip(rests))
+    assert dict(tuples(bodies.select("body", without_leading_fields("body", ["a", "b", "c.d"])))) == rests
+
+
+def test_skipping_known_fields_hides_no_damage_and_no_new_name(spark, monkeypatch):
+    whole = '{"known": "x", "known": -10.25, "known": null, "new_%d": 1, "known": 0}'
+    damage = ["", *'{}[],:"\\ \n\x0b\x00' + "0-.eé"]
+    cuts = [(at, at + width) for at in range(whole.index("%")) for width in (0, 1)]
+    damaged = [whole[:start] + text + whole[end:] for start, end in cuts for text in damage]
+    bodies = [body % number for number, body in enumerate(damaged)]
+    counted = kinds(spark, *bodies)
+    monkeypatch.setattr(json_fields, "without_leading_fields", lambda text, names: F.col(text))
+    assert counted == kinds(spark, *bodies) != []
