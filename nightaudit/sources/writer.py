@@ -50,7 +50,11 @@ def write_audited(rows: DataFrame, spec: TableSpec, folder: str) -> Audit:
     week = spec.weeks_of and f"trunc({spec.weeks_of}, 'week')"
     date_folders = {name: value for name, value in (("_period", spec.period_by), (WEEK, week)) if value}
     ranges = [F.expr(key) for key in (*date_folders.values(), *spec.cluster_by, spec.spread_by) if key]
-    if ranges:
+    if date_folders and not (spec.cluster_by or spec.files):
+        # Folders alone need no ranges, whose sample would compute the rows twice and repeat any calls behind them.
+        rows = rows.withColumns({name: F.expr(value) for name, value in date_folders.items()})
+        rows = rows.hint("rebalance", *date_folders)
+    elif ranges:
         rows = rows.repartitionByRange(spec.files, *ranges) if spec.files else rows.repartitionByRange(*ranges)
     # Counting after the shuffle counts each row once: not again for the range sample, nor for a retried task.
     observation = Observation()
