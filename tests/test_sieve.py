@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from nightaudit.operators import changes, sieve
@@ -78,3 +80,28 @@ def test_known_keys_are_found_with_nulls_and_in_another_width(spark, assert_sift
     known = spark.range(9).selectExpr("int(nullif(id, 3)) AS key", "string(nullif(id % 3, 0)) AS part")
     assert with_keys(rows, known, ["key", "part"]).count() == 9
     assert_sifted_alike(lambda: with_keys(materialize(rows), known, ["key", "part"]), "key")
+
+
+@pytest.mark.parametrize("share", [0.0, 0.5, 1.0])
+def test_repeated_keys_are_found_whichever_of_them_count_as_frequent(spark, monkeypatch, share):
+    monkeypatch.setattr(sieve, "SAMPLED_SHARE", share)
+    rows = spark.range(0, 400, 1, 4).selectExpr("if(id % 100 < 20, nullif(id % 100, 7), id) AS key", "id")
+    suspects, others = sieve.sift_repeated(rows, ["key"])
+    assert tuples(suspects, "id") == [(number,) for number in range(400) if number % 100 < 20]
+    assert others.count() == 320
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        bookings.channel_mix,
+    ],
+)
+def test_more_reservations_are_counted_by_more_tasks(spark, odd_dir, monkeypatch, query):
+    def tasks(bytes_per_task):
+        monkeypatch.setattr(sieve, "COUNTED_BYTES_PER_TASK", bytes_per_task)
+        shuffle = r"hashpartitioning\(_hash#\w+, _salt#\w+, (\d+)\), REPARTITION_BY_NUM"
+        return max(map(int, re.findall(shuffle, physical_plan(query(spark, odd_dir)))))
+
+    monkeypatch.setattr(sieve, "SIFT_FROM_BYTES", 0)
+    assert tasks(20) >= 2 * tasks(40)
