@@ -12,6 +12,7 @@ from nightaudit.operators.sieve import narrowed
 
 HOT_KEYS = 1_000
 SALTS = 256
+HASHED_BYTES_PER_TASK = 2 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -19,6 +20,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_worth_hashing(dimension: DataFrame) -> bool:
+    """Whether a dimension is too large to broadcast, yet leaves each task of a shuffled join a small share.
+
+    Facts stream past a hash table of that share and need no sorting. Such a table cannot spill, hence the limit.
+    """
+    tasks = int(dimension.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return not fits_broadcast(dimension) and estimated_bytes(dimension) <= tasks * HASHED_BYTES_PER_TASK
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, spread_by: str) -> DataFrame:
     """Left-join a dimension that has one row per key to facts among which a key may be hot.
 
@@ -36,6 +46,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, spread_by: str) -
     ways = F.expr(f"if({key_hash} IN ({hot or 'NULL'}), {SALTS}, 1)")
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    if is_worth_hashing(dimension):
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
