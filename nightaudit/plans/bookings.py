@@ -16,7 +16,7 @@ from nightaudit.functions.numbers import percent, ratio, zero_fill
 from nightaudit.functions.text import as_code
 from nightaudit.operators.access import AccessPolicy
 from nightaudit.operators.joins import lookup
-from nightaudit.operators.layout import estimated_bytes
+from nightaudit.operators.layout import estimated_bytes, is_large, tasks_to_hold
 from nightaudit.operators.stacking import stacked
 from nightaudit.plans.bronze import HOTEL_DAY
 from nightaudit.plans.gold import BOOKING_TOTALS
@@ -29,6 +29,8 @@ BOOKING_SKETCHES = TableSpec("booking_sketches", "A mergeable sketch of each hot
 SKETCH_PRECISION = 14
 # An estimated quantile is off by at most a 2,000th of the group's rows.
 QUANTILE_ACCURACY = 2_000
+# A group's rates go to one task in so many: a task meets few groups, and a group with all rates still spans many tasks.
+TASKS_PER_GROUP_SHARE = 8
 # All the nights of fewer reservations fit into any task, so gathering them would not repay its shuffle.
 GATHER_FROM_BYTES = 8 << 20
 
@@ -145,12 +147,18 @@ def estimate_distinct_bookings(sketches: DataFrame, hotels: DataFrame) -> DataFr
 
 
 def rate_percentiles(reservations: DataFrame, hotels: DataFrame, points: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the nightly rate per segment and check-in month, from mergeable summaries."""
+    """Estimated percentiles of the nightly rate per segment and check-in month, from mergeable summaries.
+
+    A task that meets many groups sorts all its rates. So many rates are first dealt to tasks that follow their number.
+    """
     rates = reservations.select("reservation_id", "hotel_id", "check_in", "adr_eur").dropna(subset="adr_eur")
     with_segment = lookup(rates, hotels.select("hotel_id", "market_segment"), "hotel_id", spread_by="reservation_id")
+    dated, keys = with_segment.withColumn("month_start", month_start("check_in")), ("market_segment", "month_start")
+    if is_large(rates):
+        tasks = tasks_to_hold(rates)
+        share = F.pmod(F.hash("reservation_id"), F.lit(tasks // TASKS_PER_GROUP_SHARE + 1))
+        dated = dated.withColumn("_share", share).repartition(tasks, *keys, "_share")
     estimates = F.percentile_approx("adr_eur", [point / 100 for point in points], QUANTILE_ACCURACY)
-    groups = with_segment.groupBy("market_segment", month_start("check_in").alias("month_start")).agg(
-        F.count("*").alias("reservations_count"), estimates.alias("estimates")
-    )
+    groups = dated.groupBy(*keys).agg(F.count("*").alias("reservations_count"), estimates.alias("estimates"))
     columns = {f"adr_p{point}": F.get("estimates", at) for at, point in enumerate(points)}
     return groups.withColumns(columns).drop("estimates")

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
+from nightaudit.operators import layout
 from nightaudit.queries import bookings
 from nightaudit.session import setting
 from tests.comparison import assert_same_rows, physical_plan
@@ -21,3 +26,16 @@ def test_a_master_too_large_for_hash_tables_is_joined_in_a_way_that_can_spill(sp
     monkeypatch.setattr("nightaudit.operators.joins.HASHED_BYTES_PER_TASK", 1)
     with setting(spark, BROADCAST_LIMIT, "1"):
         assert "SortMergeJoin" in physical_plan(bookings.reservations_normalised(spark, odd_dir))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1", "10m"])
+def test_more_rates_are_summarised_by_more_tasks(spark, odd_dir, monkeypatch, broadcast_limit):
+    def tasks(bytes_per_task):
+        monkeypatch.setattr(layout, "STORED_BYTES_PER_TASK", bytes_per_task)
+        plan = physical_plan(bookings.approx_rate_percentiles(spark, odd_dir))
+        return int(re.search(r"_share#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    expected = bookings.approx_rate_percentiles(spark, odd_dir).toArrow()
+    with setting(spark, BROADCAST_LIMIT, broadcast_limit):
+        assert tasks(10) > tasks(40) > tasks(1_000)
+        assert_same_rows(bookings.approx_rate_percentiles(spark, odd_dir), expected)
