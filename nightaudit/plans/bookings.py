@@ -92,15 +92,18 @@ def booking_pace(reservations: DataFrame, hotels: DataFrame, days_ahead: Sequenc
     """Per segment and check-in month, what was on the books so many days before arrival, and its share of the revenue.
 
     Reservations whose booking day is unknown count in the month's revenue but at none of the earlier points.
+    Many reservations get their segment first, so that a task holds totals for each segment instead of each hotel.
     """
     check_in = F.col("check_in")
     reached = F.array_max(F.array(*(F.when(F.col("lead_days") >= days, days) for days in days_ahead))).alias("reached")
-    per_hotel = (
-        reservations.withColumn("lead_days", lead_days(check_in))
-        .groupBy("hotel_id", month_start(check_in).alias("month_start"), reached)
-        .agg(F.expr("count(*) AS stays"), F.expr("sum(total_revenue_eur) AS revenue"))
-    )
-    with_segment = per_hotel.join(hotels.select("hotel_id", "market_segment"), "hotel_id", "left")
+    stays = reservations.withColumns({"lead_days": lead_days(check_in), "month_start": month_start(check_in)})
+    totals = F.expr("count(*) AS stays"), F.expr("sum(total_revenue_eur) AS revenue")
+    segments = hotels.select("hotel_id", "market_segment")
+    if is_large(reservations):
+        stays = lookup(stays, segments, "hotel_id", spread_by="reservation_id")
+        with_segment = stays.groupBy("market_segment", "month_start", reached).agg(*totals)
+    else:
+        with_segment = stays.groupBy("hotel_id", "month_start", reached).agg(*totals).join(segments, "hotel_id", "left")
     points = with_segment.withColumn("days_ahead", F.explode(F.lit(list(days_ahead)).cast("array<bigint>")))
     revenue = F.expr("sum(if(reached >= days_ahead, revenue, 0))")
     return points.groupBy("market_segment", "month_start", "days_ahead").agg(

@@ -39,3 +39,13 @@ def test_more_rates_are_summarised_by_more_tasks(spark, odd_dir, monkeypatch, br
     with setting(spark, BROADCAST_LIMIT, broadcast_limit):
         assert tasks(10) > tasks(40) > tasks(1_000)
         assert_same_rows(bookings.approx_rate_percentiles(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1", "10m"])
+def test_the_pace_of_many_reservations_needs_no_totals_per_hotel(spark, odd_dir, monkeypatch, broadcast_limit):
+    expected = bookings.booking_pace(spark, odd_dir).toArrow()
+    monkeypatch.setattr(layout, "STORED_BYTES_PER_TASK", 1_000)
+    with setting(spark, BROADCAST_LIMIT, broadcast_limit):
+        pace = bookings.booking_pace(spark, odd_dir)
+        assert not re.search(r"Keys \[\d+\]: \[hotel_id#|SortMergeJoin", physical_plan(pace))
+        assert_same_rows(pace, expected)
