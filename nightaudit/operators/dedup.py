@@ -20,6 +20,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_rows_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def first_stored_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Like ``first_per_key`` for rows that are cheap to read again. Of many, only those that may repeat are sorted."""
+    if not is_worth_sifting(rows):
+        return first_per_key(rows, keys, order)
+    repeated, single = sift_repeated(rows, keys)
+    return first_per_key(repeated, keys, order).unionByName(single)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The greatest row of each key, comparing columns from left to right with null lowest.
 
@@ -27,10 +35,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     the rows whose key may repeat are sorted and shuffled.
     """
     order = [F.desc_nulls_last(name) for name in rows.columns if name not in keys] or keys
-    if not is_worth_sifting(rows):
-        return first_per_key(rows, keys, order)
-    repeated, single = sift_repeated(rows, keys)
-    return first_per_key(repeated, keys, order).unionByName(single)
+    return first_stored_per_key(rows, keys, order)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

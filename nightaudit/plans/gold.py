@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions import kpis
+from nightaudit.operators.joins import is_worth_hashing
 from nightaudit.operators.metrics import MetricDefinition
 from nightaudit.operators.quality import Action, Rule, enforce
 from nightaudit.plans.bronze import HOTEL_DAY, PAYLOAD_COLUMNS
@@ -76,7 +77,10 @@ def with_kpis(hotel_days: DataFrame) -> DataFrame:
 
 def hotel_day_kpis(payloads: DataFrame, hotels: DataFrame) -> DataFrame:
     """Payloads with their hotel's attributes and KPIs. With one payload a day, no hotel is a hot key in this join."""
-    return with_kpis(payloads.join(hotels.selectExpr("hotel_id", *HOTEL_ATTRIBUTES, "rooms"), "hotel_id", "left"))
+    attributes = hotels.selectExpr("hotel_id", *HOTEL_ATTRIBUTES, "rooms")
+    if is_worth_hashing(attributes):
+        attributes = attributes.hint("shuffle_hash")
+    return with_kpis(payloads.join(attributes, "hotel_id", "left"))
 
 
 def gold_to_check(payloads: DataFrame, hotels: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightaudit.functions.dates import parse_date
-from nightaudit.operators.dedup import first_per_key, greatest_per_key
+from nightaudit.operators.dedup import first_per_key, first_stored_per_key, greatest_per_key
+from nightaudit.operators.layout import materialize
 from nightaudit.operators.quality import Action, Rule, enforce
 from nightaudit.plans.bronze import BRONZE_ONLY_COLUMNS, HOTEL_DAY
 from nightaudit.sources.writer import TableSpec
@@ -101,6 +102,11 @@ def payloads_to_check(bronze: DataFrame, order: Sequence[Column | str] = ARRIVAL
     return first_per_key(bronze.drop(*BRONZE_ONLY_COLUMNS), HOTEL_DAY, order)
 
 
+def stored_payloads_to_check(bronze: DataFrame) -> DataFrame:
+    """``payloads_to_check`` for many files: they are parsed and stored once, so only repeats need to be sorted."""
+    return first_stored_per_key(materialize(bronze.drop(*BRONZE_ONLY_COLUMNS)), HOTEL_DAY, ARRIVAL_ORDER)
+
+
 def clean_payloads(bronze: DataFrame) -> DataFrame:
     """The rows of ``silver_daily_web_metrics``."""
     return enforce(payloads_to_check(bronze), SILVER_PAYLOADS.rules)

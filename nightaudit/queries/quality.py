@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightaudit.operators.layout import materialize
+from nightaudit.operators.layout import is_large, materialize
 from nightaudit.plans import audits, silver
 from nightaudit.plans.layers import Layers
 from nightaudit.sources.warehouse import Warehouse
@@ -47,6 +47,11 @@ def payload_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checked_tables(layers: Layers, parse_once: bool) -> list[audits.Checked]:
     """With ``parse_once`` the payloads are materialized, for reports that read them as both silver and gold."""
-    payloads = silver.payloads_to_check(layers.bronze)
+    if parse_once and is_large(layers.inputs.read("landed_files")):
+        payloads = silver.stored_payloads_to_check(layers.bronze)
+    elif parse_once:
+        payloads = materialize(silver.payloads_to_check(layers.bronze))
+    else:
+        payloads = silver.payloads_to_check(layers.bronze)
     hotels, reservations = layers.inputs.read("hotels"), layers.inputs.read("reservations")
-    return audits.checked_tables(materialize(payloads) if parse_once else payloads, hotels, reservations)
+    return audits.checked_tables(payloads, hotels, reservations)

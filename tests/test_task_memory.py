@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from nightaudit.operators import layout
-from nightaudit.queries import bookings
+from nightaudit.operators import layout, sieve
+from nightaudit.queries import bookings, quality
 from nightaudit.session import setting
 from tests.comparison import assert_same_rows, physical_plan
 
@@ -49,3 +49,15 @@ def test_the_pace_of_many_reservations_needs_no_totals_per_hotel(spark, odd_dir,
         pace = bookings.booking_pace(spark, odd_dir)
         assert not re.search(r"Keys \[\d+\]: \[hotel_id#|SortMergeJoin", physical_plan(pace))
         assert_same_rows(pace, expected)
+
+
+@pytest.mark.parametrize("query", [quality.expectation_report])
+def test_only_payloads_that_may_repeat_are_sorted(spark, odd_dir, monkeypatch, query):
+    expected = query(spark, odd_dir).toArrow()
+    monkeypatch.setattr(layout, "STORED_BYTES_PER_TASK", 1_000)
+    monkeypatch.setattr(sieve, "SIFT_FROM_BYTES", 0)
+    with setting(spark, BROADCAST_LIMIT, "1"):
+        report = query(spark, odd_dir)
+        assert re.search(r"xxhash64\(hotel_id#\d+, metric_date#", physical_plan(report))
+        assert "SortMergeJoin" not in physical_plan(report)
+        assert_same_rows(report, expected)
