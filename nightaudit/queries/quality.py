@@ -46,8 +46,8 @@ def payload_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked_tables(layers: Layers, parse_once: bool) -> list[audits.Checked]:
-    """With ``parse_once`` the payloads are materialized, for reports that read them as both silver and gold."""
-    if parse_once and is_large(layers.inputs.read("landed_files")):
+    """Many payloads are materialized. With ``parse_once`` so are few, for reports that read them as silver and gold."""
+    if is_large(layers.inputs.read("landed_files")):
         payloads = silver.stored_payloads_to_check(layers.bronze)
     elif parse_once:
         payloads = materialize(silver.payloads_to_check(layers.bronze))

@@ -51,7 +51,7 @@ def test_the_pace_of_many_reservations_needs_no_totals_per_hotel(spark, odd_dir,
         assert_same_rows(pace, expected)
 
 
-@pytest.mark.parametrize("query", [quality.expectation_report])
+@pytest.mark.parametrize("query", [quality.expectation_report, quality.expectation_warnings])
 def test_only_payloads_that_may_repeat_are_sorted(spark, odd_dir, monkeypatch, query):
     expected = query(spark, odd_dir).toArrow()
     monkeypatch.setattr(layout, "STORED_BYTES_PER_TASK", 1_000)
