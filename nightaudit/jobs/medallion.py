@@ -73,7 +73,8 @@ class Medallion:
         self, reservations: DataFrame, stamp: str | None = None, ids_are_unique: bool = False
     ) -> DataFrame:
         """Rebuild silver from the raw reservations."""
-        return self.reservations.replace(silver.reservations_to_check(reservations, ids_are_unique), stamp)
+        table = self.reservations.keyed_like(silver.with_stay_dates(reservations))
+        return table.replace(silver.reservations_to_check(reservations, ids_are_unique), stamp)
 
     def refresh_gold(self) -> DataFrame:
         """Rebuild gold if a silver table was rebuilt. Otherwise add only the hotel-days that silver has gained."""

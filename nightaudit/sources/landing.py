@@ -49,8 +49,9 @@ class LandingZone:
 
     def replace(self, files: DataFrame, period: Period) -> None:
         """Land files of a period in place of earlier ones with the same path. All other files stay."""
-        others = self.files(period).join(files.select("file_path"), "file_path", "left_anti")
-        self._write(files.unionByName(others), self.latest, replace=True)
+        if self.storage.find(self.latest, "request_date=*"):
+            files = files.unionByName(self.files(period).join(files.select("file_path"), "file_path", "left_anti"))
+        self._write(files, self.latest, replace=True)
 
     def _write(self, files: DataFrame, folder: str, replace: bool) -> None:
         write_json_folders(files.withColumn("request_date", folder_day("file_path")), folder, ["request_date"], replace)
