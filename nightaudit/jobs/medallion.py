@@ -85,7 +85,7 @@ class Medallion:
             hotel_days = payloads.read(due)
             days = None if version.is_empty() else days_in(hotel_days, "metric_date")
             bookings = gold.booking_rollup(reservations.read(days=days))
-            version.append(gold.gold_to_check(hotel_days, hotels.read(), bookings), due[-1])
+            version.keyed_like(hotel_days).append(gold.gold_to_check(hotel_days, hotels.read(), bookings), due[-1])
         version.publish()
         return version.read()
 

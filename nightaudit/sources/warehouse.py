@@ -139,6 +139,10 @@ class Version:
         """The version of a side table that belongs to this one: it is resumed and rebuilt whenever this one is."""
         return Version(self.table.warehouse.table(spec), self.number)
 
+    def keyed_like(self, stored: DataFrame | None) -> Version:
+        """This version, for appending rows with about the same keys as some stored ones."""
+        return Version(self.table.keyed_like(stored), self.number)
+
     def origin(self) -> str | None:
         """What this version was started from, if that was named."""
         return next((marker.removeprefix("_from_") for marker in self.storage.find(self.folder, "_from_*")), None)

@@ -41,7 +41,8 @@ def keep_first_payloads(bronze: Table, silver: Table, order: Sequence[Column | s
     version.start_empty(stream.schema)
 
     def store(rows: DataFrame, batch: int) -> None:
-        version.append(first_unseen_payloads(rows, version, order), batch)
+        whole_bronze = source.read() if version.is_empty() else None
+        version.keyed_like(whole_bronze).append(first_unseen_payloads(rows, version, order), batch)
 
     process_available(stream.withWatermark("_ingested_ts", INGESTION_DELAY), version, store)
 
