gold_after_changes: store merged sources without sorting them

Symptom: the tasks that store merged reservations held their whole scan split in memory, so a full-size split spills.
Evidence: the write sorted every row only to separate deletes from live rows. With 4.3 million reservations its tasks peaked at 158 MB for the snapshot and 295 MB for the merge, the largest of the job.
Fix: while the change logs are merged, a task keeps one file open for live rows and one for deletes, and streams into both.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1983 -> 2197 s, shuffle 8.76 -> 8.70 GB, spill 3.91 -> 0.00 GB, read 5.65 -> 5.55 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 893 -> 422 MB; at 6 GB of input CPU 11246 -> 10241 s, shuffle 62.95 -> 62.70 GB, spill 26.08 -> 7.78 GB, read 35.91 -> 35.26 GB, longest task 38 -> 24 s, peak JVM execution memory of a task 1162 -> 872 MB; with hot keys, at 1 GB of input CPU 2377 -> 2211 s, shuffle 8.68 -> 8.62 GB, spill 3.87 -> 0.00 GB, read 5.61 -> 5.51 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 893 -> 422 MB.

@@ -16,7 +16,7 @@ from nightaudit.operators.quality import Action, Rule
 from nightaudit.session import in_parallel
 from nightaudit.sources.inputs import Inputs
 from nightaudit.sources.warehouse import Table, Warehouse
-from nightaudit.sources.writer import TableSpec
+from nightaudit.sources.writer import TableSpec, unsorted_writes
 
 HIDE_DELETES = (Rule("not_deleted", log.NOT_DELETED, Action.DROP),)
 
@@ -68,11 +68,12 @@ def merge_into_history(
 def merge_sources(warehouse: Warehouse, inputs: Inputs, logs: Inputs, full: bool = False) -> CurrentSources:
     """Bring hotels and reservations up to date from the snapshots in ``inputs`` and the changes in ``logs``."""
     hotels, reservations = warehouse.table(CURRENT_HOTELS), warehouse.table(CURRENT_RESERVATIONS)
-    merged = in_parallel(
-        warehouse.spark,
-        lambda: merge_into_current(hotels, HOTELS, inputs, logs, full),
-        lambda: merge_into_current(reservations, RESERVATIONS, inputs, logs, full),
-    )
+    with unsorted_writes(warehouse.spark):
+        merged = in_parallel(
+            warehouse.spark,
+            lambda: merge_into_current(hotels, HOTELS, inputs, logs, full),
+            lambda: merge_into_current(reservations, RESERVATIONS, inputs, logs, full),
+        )
     return CurrentSources(*merged, f"{hotels.current().label}+{reservations.current().label}")
 
 

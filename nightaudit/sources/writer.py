@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nightaudit.operators import quality
 from nightaudit.operators.layout import in_ranges, is_large
 from nightaudit.operators.quality import Action, Rule
+from nightaudit.session import setting
 
 KEPT, DROPPED = "_dropped=false", "_dropped=true"
 WEEK = "_week"
@@ -93,6 +95,16 @@ def write_audited(rows: DataFrame, spec: TableSpec, folder: str, keyed_like: Dat
     return audit
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let tables without a layout that are written in this block stream their rows into ``KEPT`` and ``DROPPED``.
+
+    Otherwise a task has one file open at a time, and sorts all its rows just to tell the two apart. The setting is the
+    session's, so the block belongs around steps that run side by side, not inside them.
+    """
+    # Spark goes back to sorting as soon as the limit is reached, so it is one more than the two folders.
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "3")
+
+
 def _side_by_side(rows: DataFrame, keys: list[Column]) -> DataFrame:
     """Move a task's rows with equal leading keys together in memory, where they are then much faster to put in order.
 

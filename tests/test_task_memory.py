@@ -6,10 +6,13 @@ import re
 
 import pytest
 
+from nightaudit.jobs.change_capture import merge_sources
 from nightaudit.operators import layout, sieve
-from nightaudit.queries import bookings, quality
+from nightaudit.queries import bookings, quality, sql
 from nightaudit.session import setting
-from tests.comparison import assert_same_rows, physical_plan
+from nightaudit.sources.inputs import Inputs
+from nightaudit.sources.writer import write_audited
+from tests.comparison import assert_same_rows, physical_plan, run_sql
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -61,3 +64,22 @@ def test_only_payloads_that_may_repeat_are_sorted(spark, odd_dir, monkeypatch, q
         assert re.search(r"xxhash64\(hotel_id#\d+, metric_date#", physical_plan(report))
         assert "SortMergeJoin" not in physical_plan(report)
         assert_same_rows(report, expected)
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_merged_sources_are_not_sorted_to_set_their_deletes_apart(spark, warehouse, monkeypatch, request, tables):
+    def would_sort():
+        return "Sort" in spark.sql(f"EXPLAIN INSERT INTO {split} SELECT id, id > 0 FROM range(2)").first().plan
+
+    def note_and_write(*arguments):
+        sorts.append(would_sort())
+        return write_audited(*arguments)
+
+    inputs, split, sorts = Inputs(spark, request.getfixturevalue(tables)), f"{warehouse.namespace}.split", []
+    spark.sql(f"CREATE TABLE {split} (id bigint, _dropped boolean) USING parquet PARTITIONED BY (_dropped)")
+    monkeypatch.setattr("nightaudit.sources.warehouse.write_audited", note_and_write)
+    merged = merge_sources(warehouse, inputs, inputs)
+    assert sorts == [False] * 4
+    # Later tables may have many folders, and are still written one file at a time.
+    assert would_sort()
+    assert_same_rows(merged.reservations, run_sql(sql.statement("apply_reservation_changes"), inputs.folder))
