daily_job_from_change_logs: size sorted ranges by their rows

Symptom: tasks that sort reservations for storage got more rows the better the table compressed, and so came close to spilling.
Evidence: ranges were sized by compressed bytes alone. With 4.3 million reservations, six tasks sorted silver at up to 711,000 rows and 185 MB each, and the raw load peaked at 235 MB a task.
Fix: the number of ranges also follows the size of the key sample, which gives a task about 260,000 rows. The sample needs no separate count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5105 -> 4640 s, shuffle 14.80 -> 14.28 GB, spill 8.20 -> 0.00 GB, read 14.05 -> 13.32 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 956 -> 470 MB; at 6 GB of input CPU 20172 -> 19563 s, shuffle 98.66 -> 95.57 GB, spill 83.84 -> 44.01 GB, read 90.36 -> 84.68 GB, longest task 43 -> 36 s, peak JVM execution memory of a task 1611 -> 1208 MB; with hot keys, at 1 GB of input CPU 4703 -> 4669 s, shuffle 14.65 -> 14.16 GB, spill 8.09 -> 0.00 GB, read 14.05 -> 13.25 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 956 -> 470 MB.

@@ -16,6 +16,8 @@ TARGET_FILE_BYTES = 128 << 20
 STORED_BYTES_PER_TASK = 8 << 20
 MOST_TASKS = 2_000
 SAMPLED_KEYS_PER_RANGE = 200
+# Rows that compress well take no less memory to sort, so in a range each counts as at least this many stored bytes.
+LEAST_ROW_BYTES = 32
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -61,10 +63,11 @@ def in_ranges(rows: DataFrame, keys: Sequence[Column], keyed_like: DataFrame) ->
     """Give each task one range of the keys, computing the rows once where ``repartitionByRange`` does so twice.
 
     The cuts come from a sample of ``keyed_like``: stored rows with about the same keys, of which nothing else is read.
-    They decide only how even the ranges are.
+    They decide only how many ranges there are, and how even.
     """
-    tasks, key = tasks_to_hold(keyed_like), F.struct(*(key.alias(f"key_{at}") for at, key in enumerate(keys)))
-    cuts, ranged = _even_cuts(keyed_like, key, tasks), rows.withColumns({"_key": key, "_range": F.lit(0)})
+    key = F.struct(*(key.alias(f"key_{at}") for at, key in enumerate(keys)))
+    tasks, cuts = _even_cuts(keyed_like, key, tasks_to_hold(keyed_like))
+    ranged = rows.withColumns({"_key": key, "_range": F.lit(0)})
     for bit in reversed(range((tasks - 1).bit_length())):
         higher = F.col("_range") + (1 << bit)
         is_reached = F.col("_key") >= F.get(cuts, higher - 1)
@@ -114,10 +117,19 @@ def file_ranges(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.drop("_file")
 
 
-def _even_cuts(rows: DataFrame, key: Column, ranges: int) -> Column:
-    """A constant array of the keys that cut a bounded sample of the rows into equal ranges."""
-    sample = rows.sample(min(1.0, SAMPLED_KEYS_PER_RANGE * ranges / max(rows.count(), 1)), seed=0)
-    keys = sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    starts = f"transform(sequence(0L, {ranges - 1}), at -> get(keys, int(at * size(keys) div {ranges})))"
-    cuts = keys.selectExpr(f"slice({starts}, 2, {ranges}) AS cuts")
-    return F.from_json(F.lit(cuts.select(F.to_json("cuts")).first()[0]), cuts.schema["cuts"].dataType)
+def _even_cuts(rows: DataFrame, key: Column, fewest_ranges: int) -> tuple[int, Column]:
+    """How many equal ranges hold a bounded number of rows each, and a constant array of the keys that cut them.
+
+    The size of the sample tells how many rows there are, so they need no pass of their own to be counted.
+    """
+    share = min(1.0, SAMPLED_KEYS_PER_RANGE * LEAST_ROW_BYTES / STORED_BYTES_PER_TASK)
+    sample = rows.sample(share, seed=0).select(key.alias("key"))
+    bounded = sample.orderBy(F.rand(seed=1)).limit(SAMPLED_KEYS_PER_RANGE * MOST_TASKS)
+    keys = bounded.agg(
+        F.sort_array(F.collect_list("key")).alias("keys"),
+        F.greatest(F.ceil(F.count("*") / SAMPLED_KEYS_PER_RANGE), F.lit(fewest_ranges)).alias("ranges"),
+    )
+    starts = "transform(sequence(0L, ranges - 1), at -> get(keys, int(at * size(keys) div ranges)))"
+    cuts = keys.selectExpr("ranges", f"slice({starts}, 2, int(ranges)) AS cuts")
+    ranges, as_json = cuts.select("ranges", F.to_json("cuts")).first()
+    return ranges, F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)
