@@ -10,6 +10,11 @@ from nightaudit.operators.metrics import MetricView
 from nightaudit.operators.stacking import stacked
 
 ALERT_KEY = ("alert_name", "hotel_id", "period_start")
+HOTEL_WEEK = ("hotel_id", "week_start")
+WEEKLY_MEASURES = ("portfolio_revpar_eur", "avg_nps_score")
+
+# What a weekly alert looks at: a metric view, or hotel-weeks that already have the measure it needs.
+Weekly = MetricView | DataFrame
 
 
 def occupancy_drops(view: MetricView, more_than_pct: float = 10) -> DataFrame:
@@ -19,15 +24,15 @@ def occupancy_drops(view: MetricView, more_than_pct: float = 10) -> DataFrame:
     return _drops(occupancy, "month", "occupancy_pct", more_than_pct)
 
 
-def revpar_drops(view: MetricView, more_than_pct: float = 15) -> DataFrame:
+def revpar_drops(view: Weekly, more_than_pct: float = 15) -> DataFrame:
     """Hotel-weeks that lost more than a share of the RevPAR of the week before."""
-    weeks = _by_period(view, "week").measure("portfolio_revpar_eur", by=["hotel_id", "week_start"])
+    weeks = _hotel_weeks(view, "portfolio_revpar_eur")
     return _drops(weeks.withColumnRenamed("portfolio_revpar_eur", "revpar_eur"), "week", "revpar_eur", more_than_pct)
 
 
-def low_nps_weeks(view: MetricView, below: float = 50) -> DataFrame:
+def low_nps_weeks(view: Weekly, below: float = 50) -> DataFrame:
     """Hotel-weeks whose mean guest score is below a limit."""
-    weeks = _by_period(view, "week").measure("avg_nps_score", by=["hotel_id", "week_start"])
+    weeks = _hotel_weeks(view, "avg_nps_score")
     return weeks.where(settled("avg_nps_score") < below)
 
 
@@ -39,9 +44,11 @@ def cancellation_spikes(view: MetricView, more_than: int) -> DataFrame:
 
 def holding_alerts(view: MetricView, revpar_drop_pct: float, nps_below: float, cancellations_over: int) -> DataFrame:
     """The alerts on RevPAR, guest score and cancellations in one shape, with the ``alert_value`` behind each."""
+    # A week with neither figure raises nothing. As that test needs both, the two alerts share one scan and shuffle.
+    weeks = _hotel_weeks(view, *WEEKLY_MEASURES).dropna(how="all", subset=WEEKLY_MEASURES)
     found = {
-        "alert_revpar_wow": (revpar_drops(view, revpar_drop_pct), "week_start", "drop_pct"),
-        "alert_low_nps": (low_nps_weeks(view, nps_below), "week_start", "avg_nps_score"),
+        "alert_revpar_wow": (revpar_drops(weeks, revpar_drop_pct), "week_start", "drop_pct"),
+        "alert_low_nps": (low_nps_weeks(weeks, nps_below), "week_start", "avg_nps_score"),
         "alert_cancellations": (cancellation_spikes(view, cancellations_over), "metric_date", "total_cancellations"),
     }
     alike = {
@@ -66,6 +73,12 @@ def alert_events(holding: DataFrame, log: DataFrame) -> DataFrame:
     return changed.selectExpr(*ALERT_KEY, "if(holds, 'raised', 'cleared') AS event", "alert_value")
 
 
+def _hotel_weeks(view: Weekly, *measures: str) -> DataFrame:
+    if isinstance(view, MetricView):
+        return _by_period(view, "week").measure(*measures, by=HOTEL_WEEK)
+    return view.select(*HOTEL_WEEK, *measures)
+
+
 def _by_period(view: MetricView, unit: str) -> MetricView:
     return view.with_dimensions(**{f"{unit}_start": f"trunc(metric_date, '{unit}')"})
 
