@@ -83,8 +83,7 @@ class Medallion:
         due = range(version.last_batch() + 1, payloads.last_batch() + 1)
         if due:
             hotel_days = payloads.read(due)
-            days = None if version.is_empty() else days_in(hotel_days, "metric_date")
-            bookings = gold.booking_rollup(reservations.read(days=days))
+            bookings = gold.booking_rollup(reservations.read(days=days_in(hotel_days, "metric_date")))
             version.keyed_like(hotel_days).append(gold.gold_to_check(hotel_days, hotels.read(), bookings), due[-1])
         version.publish()
         return version.read()
